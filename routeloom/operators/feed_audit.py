@@ -1,0 +1,78 @@
+"""Checks on the feeds as delivered: their size, their line format and what their fields hold."""
+
+from collections.abc import Mapping, Sequence
+from itertools import chain, product
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from routeloom.functions.aggregates import total
+from routeloom.functions.parsing import null_if_missing
+from routeloom.operators.frames import literal_table, union_all
+from routeloom.schemas import FEED_SCHEMAS
+from routeloom.sources.feeds import LandingZone, read_lines, refuses_file, split_lines
+
+# A download below either size is an error page or was cut off.
+MIN_CHARS = 1000
+MIN_LINES = 100
+
+
+def size_figures(min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> list[Column]:
+    """Aggregates over ``line`` for a feed's size and the verdict on it. Each line end counts as one."""
+    lines, chars = F.count("line"), total(F.length("line") + 1)
+    verdict = (
+        F.when(lines == 0, "missing")
+        .when(chars < min_chars, "too_small")
+        .when(lines < min_lines, "too_few_lines")
+        .otherwise("ok")
+    )
+    size_in_bytes = total(F.octet_length("line") + 1).alias("byte_count")
+    return [lines.alias("line_count"), chars.alias("char_count"), size_in_bytes, verdict.alias("verdict")]
+
+
+def _audit(lines: DataFrame, expected: DataFrame, figures: Sequence[Column]) -> DataFrame:
+    """Each expected file joins the lines as a row without one, so that it is listed even if absent."""
+    return union_all([lines, expected]).groupBy(*expected.columns).agg(*figures)
+
+
+def audit_feeds(
+    spark: SparkSession, paths: Mapping[str, str], min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES
+) -> DataFrame:
+    """Lines, characters, bytes and a verdict for each feed, given its name and path."""
+    lines = union_all(read_lines(spark, path).withColumn("feed", F.lit(feed)) for feed, path in paths.items())
+    expected = literal_table(spark, [(feed,) for feed in paths], "feed string")
+    return _audit(lines, expected, size_figures(min_chars, min_lines))
+
+
+def audit_landed_feeds(zone: LandingZone, min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> DataFrame:
+    """The same for both feeds on every day of a landing zone, in one pass over its files."""
+    files = list(product(zone.run_dates(), FEED_SCHEMAS))
+    expected = literal_table(zone.spark, files, "run_date date, feed string")
+    return _audit(zone.lines(), expected, size_figures(min_chars, min_lines))
+
+
+def malformed_feed_lines(feed_lines: DataFrame) -> DataFrame:
+    """The lines that are blank, have a broken quote or the wrong number of fields, to trace a failed run."""
+    widths = F.create_map(*chain(*((F.lit(feed), F.lit(len(schema))) for feed, schema in FEED_SCHEMAS.items())))
+    faulty = split_lines(feed_lines, widths[F.col("feed")]).where(F.col("fault").isNotNull())
+    field_count = F.when(F.col("fault") != "blank", F.array_size("fields")).cast("long").alias("field_count")
+    return faulty.select("line_id", "run_date", "feed", "fault", field_count, refuses_file().alias("refuses_file"))
+
+
+def raw_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, missing values and exact distinct values of each text column of the given feeds, uncleaned."""
+    spark = next(iter(feeds.values())).sparkSession
+    columns = [(feed, name, place) for feed, raw in feeds.items() for place, name in enumerate(raw.columns, 1)]
+    listed = literal_table(spark, columns, "feed string, column_name string, ordinal long")
+    profiles = union_all(_profile(raw).withColumn("feed", F.lit(feed)) for feed, raw in feeds.items())
+    return listed.join(profiles, ["feed", "ordinal"], "left").fillna(0).select(*listed.columns, *profiles.columns[1:4])
+
+
+def _profile(raw: DataFrame) -> DataFrame:
+    cells = raw.select(F.posexplode(F.array(*raw.columns)).alias("place", "text"))
+    values = cells.groupBy("place", "text").count().withColumn("text", null_if_missing(F.col("text")))
+    return values.groupBy((F.col("place") + 1).cast("long").alias("ordinal")).agg(
+        F.sum("count").alias("row_count"),
+        total(F.when(F.col("text").isNull(), F.col("count"))).alias("missing_count"),
+        F.count("text").alias("distinct_count"),
+    )

@@ -1,0 +1,47 @@
+"""General DataFrame helpers."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few given rows. Handed over through Arrow, they become part of the plan and need no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def combine_rows(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several tables of at most one row each, null for those without a row."""
+    stacked = union_all(single_rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark copies an ordinary column's expression into every filter that uses it, but not a generator's.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
+
+
+def rows_of(*variants: dict[str, Column | str]) -> Column:
+    """A generator of one output row per variant, each of which gives the same columns their values."""
+    return F.inline(F.array(*(struct_of(**variant) for variant in variants)))
+
+
+def struct_of(**fields: Column | str) -> Column:
+    """A struct with the given field names. Text stands for the column of that name."""
+    return F.struct(*((F.col(v) if isinstance(v, str) else v).alias(name) for name, v in fields.items()))

@@ -1,0 +1,127 @@
+"""Joins that stay balanced when one key, such as a hub airport, holds a large share of all rows."""
+
+import math
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SLICE = "_slice"
+_PROFILE_FRACTION = 0.01
+_MIN_PROFILED_ROWS = 30
+# A key outside the busiest thousand holds under 0.1% of the rows. It is joined whole, in one slice.
+_MAX_SLICED_KEYS = 1000
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate. It comes from file sizes, runs no job and errs high after a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _settings(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of very few file splits among all cores, ahead of costly per-row work.
+
+    A table large enough to be split among them anyway is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(scan)
+    splits = math.ceil(size / max(_settings(scan).filesOpenCostInBytes(), 1))
+    wanted = min(cores, size // 2**18)
+    return scan.repartition(wanted) if wanted > 2 * splits else scan
+
+
+class HotKeys:
+    """The keys of a table that would overload one task, and how many slices each needs.
+
+    They are found on a sample. That only decides how the work is divided: every row is joined either way.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str]):
+        self._hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        sampled = df.select(F.expr(self._hash).alias("key")).sample(_PROFILE_FRACTION, seed=0)
+        counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(_MAX_SLICED_KEYS + 1))
+        half_a_task = counts.pop(None, 0) / (2 * _settings(df).numShufflePartitions())
+        slice_rows = max(half_a_task, _MIN_PROFILED_ROWS)
+        self._slices = {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
+        self.join_keys = [*keys, _SLICE] if self._slices else list(keys)
+
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        """Put each row in one slice of its key.
+
+        The slice follows from the row's input partition. Unlike a hash of the row that separates identical
+        copies, and unlike a random number it is the same when a lost task is run again.
+        """
+        return facts.withColumn(_SLICE, F.spark_partition_id() % self._slice_count()) if self._slices else facts
+
+    def replicate(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row in every slice of its key."""
+        if not self._slices:
+            return dimension
+        return dimension.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+
+    def _slice_count(self) -> Column:
+        keys = ", ".join(f"{key}L" for key in self._slices)
+        entries = ", ".join(f"{key}L, {slices}" for key, slices in self._slices.items())
+        return F.expr(f"IF({self._hash} IN ({keys}), map({entries})[{self._hash}], 1)")
+
+
+def lookup_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Equi-join a large, skewed table to a smaller one. ``how`` is inner, left, left_semi or left_anti.
+
+    A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, with
+    the facts of each hot key sliced over several tasks. Finding those keys costs a pass over ``facts``, or
+    over ``skewed_like`` if a cheaper table has the same keys in about the same proportions. The key columns
+    must have the same types on both sides.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
+    return hot.scatter(facts).join(hot.replicate(dimension), hot.join_keys, how).drop(_SLICE)
+
+
+class RepeatedJoin:
+    """A stored, skewed table to which an iterative job joins new values many times.
+
+    Beyond the broadcast limit the table is sliced, partitioned and cached once, so each pass shuffles only
+    the values. Lost cache blocks are rebuilt from the stored table. Use it as a context manager.
+    """
+
+    def __init__(self, facts: DataFrame, on: str | Sequence[str]):
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._facts = facts
+        self._hot: HotKeys | None = None
+        self._laid_out: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
+
+    def join(self, values: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """Inner-join ``values``. ``sized_like`` is a stored table known to be no smaller than they are."""
+        if fits_broadcast(values if sized_like is None else sized_like):
+            return self._facts.join(F.broadcast(values), self._keys)
+        if self._hot is None:
+            self._hot = HotKeys(self._facts, self._keys)
+            keys = self._hot.join_keys
+            self._laid_out = self._hot.scatter(self._facts).repartition(*keys).sortWithinPartitions(*keys).persist()
+        return self._laid_out.join(self._hot.replicate(values), self._hot.join_keys).drop(_SLICE)

@@ -1,0 +1,144 @@
+"""Files on any file system that Spark can reach, and private folders in the cluster's shared one."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from routeloom.session import is_single_process
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _open(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, target = _open(spark, path)
+    return file_system.exists(target)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, target = _open(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of a folder's entries; none if the folder is absent."""
+    file_system, target = _open(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(target))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, target = _open(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that appears whole or not at all."""
+    file_system, target = _open(spark, path)
+    folder = target.getParent().toString()
+    _, draft = _open(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, target):
+        raise OSError(f"Could not create {path}")
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as read back.
+
+    Rebalancing keeps a partitioned table to few files, yet splits a large partition over several tasks.
+    """
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Replace only the partitions of a Parquet table that ``df`` has rows for, and return the whole table."""
+    writer = df.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not is_single_process(spark):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="routeloom-"))
+    return context.getCheckpointDir()
+
+
+class Workspace:
+    """A new folder, in the shared one, for the intermediate tables of one job.
+
+    Saving a table cuts its lineage, survives the loss of any executor and tells the planner its true size.
+    A workspace removes nothing but what it made. A run that is resumed finds its own again by ``run_id``.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, run_id: uuid.UUID | None = None):
+        self._spark = spark
+        self._root = f"{shared_folder(spark)}/routeloom-{purpose}-{(run_id or uuid.uuid4()).hex}"
+        self._saved: dict[DataFrame, str] = {}
+
+    def path(self, name: str) -> str:
+        """A path inside the workspace."""
+        return f"{self._root}/{name}"
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and return it as read back."""
+        path = self.path(uuid.uuid4().hex)
+        stored = write_table(df, path)
+        self._saved[stored] = path
+        return stored
+
+    def save_measured(self, df: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+        """Save ``df`` and evaluate one aggregate over its rows in the same pass."""
+        observation = Observation()
+        stored = self.save(df.observe(observation, metric.alias("metric")))
+        return stored, observation.get["metric"]
+
+    def save_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Save ``df`` and count its rows in the same pass."""
+        return self.save_measured(df, F.count("*"))
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Free the files of saved tables that nothing will read again. Other DataFrames are ignored."""
+        for table in tables:
+            if table in self._saved:
+                self._remove(self._saved.pop(table))
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Discard every saved table but the given ones."""
+        self.discard(*(self._saved.keys() - set(tables)))
+
+    def clear(self) -> None:
+        """Remove the workspace with everything in it."""
+        self._saved.clear()
+        self._remove(self._root)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, target = _open(self._spark, own_path)
+        file_system.delete(target, True)
