@@ -3,3 +3,38 @@
 Every ``<topic>.py`` has a ``<topic>_sql.py`` beside it that states the same results in DuckDB SQL, where SQL
 can. The tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "refreshes",
+    "feeds",
+    "cleaning",
+    "quality",
+    "serving",
+    "reports",
+    "markets",
+    "places",
+    "history",
+    "streams",
+    "network",
+    "estimates",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

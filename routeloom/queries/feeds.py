@@ -8,43 +8,29 @@ from routeloom.sources import feeds
 from routeloom.sources.tables import read_table
 
 
-def landed_feeds(spark: SparkSession, data_dir: str) -> feeds.LandingZone:
-    """Land the downloaded lines as one folder of text per day and feed."""
-    zone = feeds.LandingZone(spark, inputs.output_path(spark, "landing"))
-    zone.land(read_table(spark, data_dir, "feed_lines"))
-    return zone
-
-
-def exported_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
-    """Write a raw table, unchanged, as the headerless CSV feed it came from, and return the path."""
-    path = inputs.output_path(spark, feed)
-    feeds.write_feed(read_table(spark, data_dir, f"raw_{feed}"), path)
-    return path
-
-
 def audit_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's feeds, and check that both are there and large enough."""
-    return feed_audit.audit_landed_feeds(landed_feeds(spark, data_dir))
+    return feed_audit.audit_landed_feeds(inputs.landed_feeds(spark, data_dir))
 
 
 def read_airport_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport records of every day whose file is well formed."""
-    return landed_feeds(spark, data_dir).read("airports")
+    return inputs.landed_feeds(spark, data_dir).read("airports")
 
 
 def read_route_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route records of every day whose file is well formed."""
-    return landed_feeds(spark, data_dir).read("routes")
+    return inputs.landed_feeds(spark, data_dir).read("routes")
 
 
 def scan_raw_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw airports, read from a feed file."""
-    return feeds.scan_raw_airports(spark, exported_feed(spark, data_dir, "airports"))
+    return feeds.scan_raw_airports(spark, inputs.exported_feed(spark, data_dir, "airports"))
 
 
 def scan_raw_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw routes, read from a feed file."""
-    return feeds.scan_raw_routes(spark, exported_feed(spark, data_dir, "routes"))
+    return feeds.scan_raw_routes(spark, inputs.exported_feed(spark, data_dir, "routes"))
 
 
 def malformed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,25 @@ from routeloom.operators.distances import with_distance
 from routeloom.operators.joins import fits_broadcast, spread
 from routeloom.operators.merging import between_known_airports, merge_routes
 from routeloom.sources.catalog import SERVED_TABLE, replace_table
+from routeloom.sources.feeds import LandingZone, write_feed
 from routeloom.sources.storage import Workspace
 from routeloom.sources.tables import read_table
 
 
+def landed_feeds(spark: SparkSession, data_dir: str) -> LandingZone:
+    """Land the downloaded lines as one folder of text per day and feed."""
+    zone = LandingZone(spark, output_path(spark, "landing"))
+    zone.land(read_table(spark, data_dir, "feed_lines"))
+    return zone
+
+
+def exported_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """Write a raw table, unchanged, as the headerless CSV feed it came from, and return the path."""
+    path = output_path(spark, feed)
+    write_feed(read_table(spark, data_dir, f"raw_{feed}"), path)
+    return path
+
+
 def raw_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport feed's fields, uncleaned."""
     return read_table(spark, data_dir, "raw_airports")

@@ -8,13 +8,12 @@ from routeloom.plans import refresh as job
 from routeloom.plans.daily import refresh_daily
 from routeloom.plans.report import report_items
 from routeloom.queries import inputs
-from routeloom.queries.feeds import exported_feed, landed_feeds
 from routeloom.session import side_by_side
 from routeloom.sources.catalog import SERVED_TABLE, scan_table
 
 
 def _feed_paths(spark: SparkSession, data_dir: str) -> list[str]:
-    return side_by_side(spark, partial(exported_feed, spark, data_dir), ["airports", "routes"])
+    return side_by_side(spark, partial(inputs.exported_feed, spark, data_dir), ["airports", "routes"])
 
 
 def _options(spark: SparkSession) -> job.RefreshOptions:
@@ -51,4 +50,5 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from each day's download in turn, and return how every run ended."""
     log_dir, report_dir = inputs.output_path(spark, "runs"), inputs.output_path(spark, "reports")
-    return refresh_daily(landed_feeds(spark, data_dir), SERVED_TABLE, log_dir, report_dir, _options(spark)).drop("error")
+    zone = inputs.landed_feeds(spark, data_dir)
+    return refresh_daily(zone, SERVED_TABLE, log_dir, report_dir, _options(spark)).drop("error")

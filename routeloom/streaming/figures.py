@@ -11,7 +11,7 @@ from routeloom.operators.snapshots import with_snapshot_date
 from routeloom.operators.summary import is_direct
 from routeloom.schemas import ROUTE_ATTRIBUTES, ROUTE_ENDS, ROUTE_KEY
 from routeloom.sources.batches import KeyedTable
-from routeloom.streaming.runner import RecordStreamJob, StreamJob
+from routeloom.streaming.runner import RecordStreamJob, StreamJob, cached
 
 
 class DailyAirlineCounts(RecordStreamJob):
@@ -49,10 +49,11 @@ class BusiestAirports(RecordStreamJob):
         return with_snapshot_date(self.first_deliveries(stream)).select("snapshot_date", *ROUTE_ENDS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        added = count_routes(merge_routes(rows, self._airports), *self._key)
-        earlier = self._counts.read().join(added, self._key, "left_semi")
-        totals = added.unionByName(earlier).groupBy(*self._key).agg(F.sum("route_count").alias("route_count"))
-        self._counts.upsert(batch, totals)
+        with cached(rows):
+            added = count_routes(merge_routes(rows, self._airports), *self._key)
+            earlier = self._counts.read().join(added, self._key, "left_semi")
+            totals = added.unionByName(earlier).groupBy(*self._key).agg(F.sum("route_count").alias("route_count"))
+            self._counts.upsert(batch, totals)
 
         # Counts only grow, so a day's new leaders are among its old ones and the names this batch raised.
         raised = self._counts.layers(self._counts.commits()[-1:])

@@ -11,7 +11,7 @@ from routeloom.operators.quality import unmatched_routes
 from routeloom.schemas import FEED_LINES, RAW_ROUTES, ROUTE_SNAPSHOTS, ROUTES
 from routeloom.sources import feeds
 from routeloom.sources.batches import BatchTable
-from routeloom.streaming.runner import RecordStreamJob, StreamJob
+from routeloom.streaming.runner import RecordStreamJob, StreamJob, cached
 
 _CLEAN_LINES = StructType([FEED_LINES["line_id"], FEED_LINES["run_date"], *ROUTES])
 _REJECTED_LINES = "line_id long, run_date date, line string, reason string"
@@ -38,8 +38,9 @@ class RouteFeedStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         accepted = F.col("reason").isNull()
-        self.table.append(batch, clean_routes(rows.where(accepted), keep=["line_id", "run_date"]))
-        self.quarantine.append(batch, rows.where(~accepted))
+        with cached(rows):
+            self.quarantine.append(batch, rows.where(~accepted))
+            self.table.append(batch, clean_routes(rows.where(accepted), keep=["line_id", "run_date"]))
 
 
 class MergeRoutesStream(RecordStreamJob):
@@ -56,5 +57,6 @@ class MergeRoutesStream(RecordStreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Joined here, not in the stream, so that a hub's records can be sliced over several tasks.
-        self.table.append(batch, with_distance(merge_routes(rows, self._airports)))
-        self.quarantine.append(batch, unmatched_routes(rows, self._airports))
+        with cached(rows):
+            self.quarantine.append(batch, unmatched_routes(rows, self._airports))
+            self.table.append(batch, with_distance(merge_routes(rows, self._airports)))

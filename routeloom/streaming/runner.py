@@ -39,7 +39,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Write one micro-batch to the job's tables."""
+        """Write one micro-batch to the job's tables, ``table`` last."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a batch at each interval, such as ``"1 minute"``; without one, stop once caught up."""
@@ -54,12 +54,11 @@ class StreamJob(ABC):
         return self.table.read()
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        # State is committed only by reading the batch to its end, also when the tables have it already.
-        rows.persist().count()
-        try:
+        if self.table.has(batch):
+            # A replayed batch must still be read to its end, or the stream's state is not committed.
+            rows.count()
+        else:
             self.store(rows, batch)
-        finally:
-            rows.unpersist()
 
 
 class RecordStreamJob(StreamJob):
@@ -80,6 +79,16 @@ class RecordStreamJob(StreamJob):
         return records.dropDuplicates(["record_id", "fetched_at"])
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a micro-batch once for a job that reads it several times."""
+    rows.persist().count()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them as it starts."""

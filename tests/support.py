@@ -2,16 +2,61 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.sources.tables import TABLE_SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def great_circle_km(start: tuple[float, float], end: tuple[float, float]) -> float:
+    """The distance between two positions, from the angle between their vectors rather than by haversine."""
+    a, b = vector(*start), vector(*end)
+    return 6371 * math.atan2(np.linalg.norm(np.cross(a, b)), a @ b)
+
+
+def vector(latitude: float, longitude: float) -> np.ndarray:
+    north, east = math.radians(latitude), math.radians(longitude)
+    return np.array([math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)])
+
+
+def airport(airport_id: int, latitude=1.0, longitude=1.0, name=None, country="Xland") -> tuple:
+    """A staged airport row."""
+    return airport_id, name or f"Field {airport_id}", None, country, None, None, float(latitude), float(longitude), None
+
+
+def route(source: int, dest: int, airline="ZA", stops=0, equipment=None) -> tuple:
+    """A staged route row."""
+    return airline, None, source, dest, stops, equipment
+
+
+def write_lines(path: Path, lines: list[str]) -> str:
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def bag(df: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (df.select(*columns) if columns else df).collect()))
