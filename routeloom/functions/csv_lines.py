@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# Where no field matches, the token is the rest of the line. Only such a token ends in a comma.
+_TOKEN = rf"(?s)({_FIELD}(?=,)|.++),?"
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return line.rlike(r"^[ \t]*+\z")
+    return (line < "!") & line.rlike(r"^[ \t]*+\z")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if a quoted field is not closed properly."""
-    quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_split)
+    """The text of the line's fields. They end with a null at a quoted field that is not closed properly."""
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TOKEN), 1)
+    return F.when(line.contains('"'), F.transform(tokens, _field_text)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def has_bad_quote(fields: Column) -> Column:
+    """Whether :func:`split_fields` met a quoted field that is not closed properly."""
+    return F.element_at(fields, -1).isNull()
+
+
+def _field_text(token: Column) -> Column:
+    inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~token.startswith('"'), token).when(~token.endswith(","), inner)

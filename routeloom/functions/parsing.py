@@ -14,12 +14,11 @@ NULL_TOKENS = (
 # Spark's casts also accept "7F", "1d" and "Infinity", so text must match one of these before it is cast.
 _DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _WHOLE = r"^\s*+[+-]?[0-9]++\s*+\z"
-_LONG_LIMIT = float(2**63)
 
 
-def is_missing(text: Column, tokens: Sequence[str | Column] = NULL_TOKENS) -> Column:
+def is_missing(text: Column) -> Column:
     """Whether a field is null or spells a missing value. Never null itself."""
-    return text.isNull() | text.isin(*tokens)
+    return text.isNull() | text.isin(*NULL_TOKENS)
 
 
 def null_if_missing(text: Column, tokens: Sequence[str | Column] = NULL_TOKENS) -> Column:
@@ -39,7 +38,8 @@ def parse_integer(text: Column) -> Column:
     Plain digits never pass through a double, so ids above 2^53 stay exact.
     """
     number = text.try_cast("double")
-    fits = text.rlike(_DECIMAL) & (number >= -_LONG_LIMIT) & (number < _LONG_LIMIT)
+    # The cast rejects every double beyond 64 bits except 2^63 itself.
+    fits = text.rlike(_DECIMAL) & (number < float(2**63))
     return F.when(text.rlike(_WHOLE), text.try_cast("long")).when(fits, number.try_cast("long"))
 
 

@@ -1,4 +1,7 @@
-"""From raw feed text to typed airports and routes. No step shuffles, and none removes repeated rows."""
+"""From raw feed text to typed airports and routes. No step shuffles, and none removes repeated rows.
+
+No spelling of a missing value is a number, so numeric fields are parsed without looking for those first.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,11 +16,11 @@ from routeloom.schemas import AIRPORTS, ROUTE_ENDS, ROUTES
 UNKNOWN_AIRLINE = "Unknown"
 
 
-def normalize_nulls(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Turn every spelling of "no value" in the text columns into null."""
+def normalize_nulls(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = ()) -> DataFrame:
+    """Turn every spelling of "no value" into null, in the given columns or else in all text columns."""
     literals = [F.lit(token) for token in tokens]
-    text_columns = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: null_if_missing(F.col(name), literals) for name in text_columns})
+    columns = columns or [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({name: null_if_missing(F.col(name), literals) for name in columns})
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,7 +40,7 @@ def cast_ids(df: DataFrame, columns: Sequence[str], strict: bool = True) -> Data
         # As a filter, the check still runs when a later step does not read the id or drops the row.
         for name, value in parsed.items():
             message = F.concat(F.lit(f"Unreadable {name}: "), F.col(name))
-            df = df.where(F.assert_true(F.col(name).isNull() | value.isNotNull(), message).isNull())
+            df = df.where(F.assert_true(value.isNotNull() | is_missing(F.col(name)), message).isNull())
     return df.withColumns(parsed)
 
 
@@ -89,7 +92,7 @@ def clean_airports(raw: DataFrame, strict: bool = True) -> DataFrame:
     """
     return (
         project_airports(raw)
-        .transform(normalize_nulls)
+        .transform(normalize_nulls, columns=["name", "city", "country", "iata", "icao"])
         .transform(require_airport_identity)
         .transform(cast_ids, ["airport_id"], strict)
         .transform(require_columns, ["airport_id"])
@@ -102,7 +105,7 @@ def clean_routes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed routes that have an integer id at both ends. ``keep`` names further columns to carry along."""
     return (
         project_routes(raw, keep)
-        .transform(normalize_nulls)
+        .transform(normalize_nulls, columns=["airline", "equipment"])
         .transform(drop_non_numeric_ids)
         .transform(cast_ids, ["airline_id"], strict=False)
         .transform(default_stops)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.errors import MalformedFeedError, UnusableFeedError
-from routeloom.functions.csv_lines import is_blank, split_fields, unquote
+from routeloom.functions.csv_lines import has_bad_quote, is_blank, split_fields
 from routeloom.operators.cleaning import normalize_nulls
 from routeloom.operators.frames import computed_once, literal_table
 from routeloom.schemas import FEED_SCHEMAS
@@ -32,7 +32,7 @@ def split_lines(lines: DataFrame, width: int | Column) -> DataFrame:
     fields = F.col("fields")
     fault = (
         F.when(is_blank(F.col("line")), "blank")
-        .when(fields.isNull(), "bad_quote")
+        .when(has_bad_quote(fields), "bad_quote")
         .when(F.size(fields) > width, "too_many_fields")
         .when(F.size(fields) < width, "too_few_fields")
     )
@@ -52,8 +52,7 @@ def is_record() -> Column:
 def name_fields(split: DataFrame, feed: str) -> DataFrame:
     """Replace ``fields`` by one text column per field of the feed, null past the end of a short line."""
     names = FEED_SCHEMAS[feed].names
-    columns = {name: unquote(F.get("fields", index)) for index, name in enumerate(names)}
-    return computed_once(split, **columns).drop("fields")
+    return split.withColumns({name: F.get("fields", index) for index, name in enumerate(names)}).drop("fields")
 
 
 def records(split: DataFrame, feed: str, *carried: str) -> DataFrame:
@@ -86,8 +85,8 @@ def scan_raw_routes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_feed(raw: DataFrame, path: str) -> None:
-    """Replace a headerless feed with the rows of a table of its text fields."""
-    raw.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    """Replace a headerless feed with a table of its text fields. In a feed, empty and null are the same."""
+    raw.write.options(**CSV_DIALECT).csv(path, mode="overwrite", emptyValue="")
 
 
 class LandingZone:

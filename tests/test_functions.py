@@ -45,7 +45,8 @@ def test_aircraft_types_are_split_at_spaces_only(spark):
 
 
 def fields_of(line):
-    return F.transform(csv_lines.split_fields(line), csv_lines.unquote)
+    fields = csv_lines.split_fields(line)
+    return F.when(~csv_lines.has_bad_quote(fields), fields)
 
 
 def test_lines_are_split_strictly(spark):
