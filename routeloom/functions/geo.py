@@ -25,7 +25,8 @@ def haversine_km(start: Position, end: Position, radius_km: float = EARTH_RADIUS
     squared_half_chord = north + F.cos(start_lat) * F.cos(end_lat) * east
     # Floating-point error can leave [0, 1] at antipodes and for latitudes beyond a pole.
     clamped = F.least(F.greatest(squared_half_chord, F.lit(0.0)), F.lit(1.0))
-    return F.when(squared_half_chord.isNotNull(), F.asin(F.sqrt(clamped)) * (2 * radius_km))
+    all_known = (start_lat + start_lon + end_lat + end_lon).isNotNull()
+    return F.when(all_known, F.asin(F.sqrt(clamped)) * (2 * radius_km))
 
 
 def whole_metres(km: Column) -> Column:

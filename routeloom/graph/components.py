@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, workspace: Workspace, scope: tuple[st
             return labels
         merges = _merge_with_neighbours(edges, scope, seed, workspace)
         labels = relabel(labels, merges, scope) if seed else merges
-        contracted, remaining = workspace.save_counted(_contract(edges, merges, scope))
+        contracted, remaining = workspace.save_counted(_edges_between_labels(edges, merges, scope))
         workspace.discard(edges)
         edges = contracted
 
@@ -53,7 +53,7 @@ def _merge_with_neighbours(edges: DataFrame, scope: tuple[str, ...], seed: int,
     return merges
 
 
-def _contract(edges: DataFrame, merges: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def _edges_between_labels(edges: DataFrame, merges: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """The distinct edges between different labels."""
     relabelled = annotate_ends(edges, merges, scope=scope).select(*scope, "source_label", "dest_label")
     return relabelled.toDF(*scope, "source", "dest").where(F.col("source") != F.col("dest")).distinct()
@@ -98,7 +98,7 @@ def round_trip_groups(links: DataFrame, airports: DataFrame) -> DataFrame:
     # first ancestor or descendant share no cycle, so the edges between them can go.
     settled = F.col("ancestor") == F.col("descendant")
     alike = F.col("source_relatives") == F.col("dest_relatives")
-    edges, remaining = workspace.save_counted(_contract(links, labels))
+    edges, remaining = workspace.save_counted(_edges_between_labels(links, labels))
     for seed in count():
         if not remaining:
             break

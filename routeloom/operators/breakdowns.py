@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from routeloom.functions.aggregates import percent, total
 from routeloom.functions.parsing import aircraft_types
 from routeloom.operators.cleaning import require_columns
-from routeloom.operators.distances import describe_distances
+from routeloom.operators.distances import DISTANCE_BOUNDS
 from routeloom.operators.frames import computed_once, rows_of
+from routeloom.operators.medians import describe_groups
 from routeloom.operators.summary import is_direct
 from routeloom.schemas import ROUTE_ENDS
 
@@ -30,7 +31,9 @@ def routes_by_airline(routes: DataFrame) -> DataFrame:
     stations = _at_both_ends(routes, "airline", "stops").groupBy("airline", "airport_id")
     stations = stations.agg(F.count_if(F.col("outgoing") & is_direct()).alias("direct"))
     reach = stations.groupBy("airline").agg(F.sum("direct").alias("direct_routes"), F.count("*").alias("airports"))
-    figures = describe_distances(routes, ["airline"]).join(reach, "airline")
+    distances = describe_groups(routes, ["airline"], "distance_km", DISTANCE_BOUNDS)
+    distances = distances.withColumnsRenamed({"rows": "route_count", "mean": "mean_km", "median": "median_km"})
+    figures = distances.join(reach, "airline")
     return figures.select("airline", "route_count", "direct_routes", "airports", "mean_km", "median_km")
 
 
@@ -87,7 +90,7 @@ def equipment_usage(routes: DataFrame) -> DataFrame:
     """On how many routes, by how many airlines and over what distances each aircraft type is flown."""
     typed = computed_once(routes, types=aircraft_types(F.col("equipment")))
     return (
-        typed.select("airline", "distance_km", F.size("types").alias("listed"), F.explode("types").alias("aircraft_type"))
+        typed.withColumns({"listed": F.size("types"), "aircraft_type": F.explode("types")})
         .groupBy("aircraft_type")
         .agg(
             F.count("*").alias("route_count"),

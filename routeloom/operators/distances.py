@@ -1,16 +1,17 @@
 """Great-circle distances of merged routes, and how they are distributed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.aggregates import percent
 from routeloom.functions.geo import EARTH_RADIUS_KM, HALF_CIRCUMFERENCE_KM, haversine_km, position, whole_metres
-from routeloom.operators.frames import combine_rows, rows_of
-from routeloom.operators.medians import describe
+from routeloom.operators.frames import computed_once, literal_table, rows_of
+from routeloom.operators.medians import Description, describe
 from routeloom.schemas import ROLES, ROUTE_KEY, endpoint_column
 
+DISTANCE_BOUNDS = (0.0, HALF_CIRCUMFERENCE_KM)
 HISTOGRAM_BINS = 50
 
 
@@ -24,10 +25,15 @@ def positive_distances(routes: DataFrame) -> DataFrame:
     return routes.where((F.col("distance_km") > 0) & ~F.isnan("distance_km"))
 
 
-def describe_distances(routes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Route count and the mean, exact median, least and greatest distance of each group that has routes."""
-    described = describe(routes, "distance_km", (0.0, HALF_CIRCUMFERENCE_KM), keys)
-    return described.toDF(*keys, "route_count", "mean_km", "median_km", "min_km", "max_km")
+def _distances_only(routes: DataFrame) -> DataFrame:
+    """Just ``distance_km``, in a form that later filters do not compute all over again."""
+    return computed_once(routes, km=F.col("distance_km")).select(F.col("km").alias("distance_km"))
+
+
+def describe_distances(routes: DataFrame, positive_only: bool = False) -> Description:
+    """The mean, exact median, least and greatest distance."""
+    distances = _distances_only(routes)
+    return describe(positive_distances(distances) if positive_only else distances, "distance_km", DISTANCE_BOUNDS)
 
 
 def distance_stats(routes: DataFrame) -> DataFrame:
@@ -39,12 +45,13 @@ def distance_stats(routes: DataFrame) -> DataFrame:
 
 def distance_median(routes: DataFrame) -> DataFrame:
     """One row with the exact median of all distances, zeros included."""
-    return combine_rows(describe_distances(routes).select("median_km"))
+    return literal_table(routes.sparkSession, [(describe_distances(routes).median,)], "median_km double")
 
 
 def distance_markers(routes: DataFrame) -> DataFrame:
     """One row with the mean and exact median of the positive distances, which mark the histogram."""
-    return combine_rows(describe_distances(positive_distances(routes)).select("mean_km", "median_km"))
+    positive = describe_distances(routes, positive_only=True)
+    return literal_table(routes.sparkSession, [(positive.mean, positive.median)], "mean_km double, median_km double")
 
 
 def distance_histogram(routes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -54,12 +61,10 @@ def distance_histogram(routes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     distances are equal, the bins span half a kilometre on either side.
     """
     km, bin_number = F.col("distance_km"), F.col("bin")
-    distances = positive_distances(routes).select(km)
+    distances = positive_distances(_distances_only(routes))
     low, high = distances.agg(F.min(km), F.max(km)).first()
     if low is None:
-        low, high, listed_bins = 0.0, 0.0, 0
-    else:
-        listed_bins = bins
+        return literal_table(routes.sparkSession, [], "bin long, lower_km double, upper_km double, route_count long")
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
@@ -69,7 +74,7 @@ def distance_histogram(routes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     guessed = distances.withColumn("bin", F.floor((km - low) / width))
     step = F.when(km < lower_km, -1).when(km >= (bin_number + 1) * width + low, 1).otherwise(0)
     binned = guessed.select(F.least(bin_number + step, F.lit(bins - 1)).alias("bin"), F.lit(1).alias("routes"))
-    all_bins = routes.sparkSession.range(0, listed_bins, numPartitions=1).select("id", F.lit(0))
+    all_bins = routes.sparkSession.range(0, bins, numPartitions=1).select("id", F.lit(0))
     counts = binned.union(all_bins).groupBy("bin").agg(F.sum("routes").alias("route_count"))
     edges = lower_km.alias("lower_km"), (lower_km + width).alias("upper_km")
     return counts.select("bin", *edges, "route_count").orderBy("bin").limit(bins)

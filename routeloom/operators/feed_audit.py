@@ -55,7 +55,8 @@ def malformed_feed_lines(feed_lines: DataFrame) -> DataFrame:
     """The lines that are blank, have a broken quote or the wrong number of fields, to trace a failed run."""
     widths = F.create_map(*chain(*((F.lit(feed), F.lit(len(schema))) for feed, schema in FEED_SCHEMAS.items())))
     faulty = split_lines(feed_lines, widths[F.col("feed")]).where(F.col("fault").isNotNull())
-    field_count = F.when(F.col("fault") != "blank", F.array_size("fields")).cast("long").alias("field_count")
+    is_countable = ~F.col("fault").isin("blank", "bad_quote")
+    field_count = F.when(is_countable, F.size("fields")).cast("long").alias("field_count")
     return faulty.select("line_id", "run_date", "feed", "fault", field_count, refuses_file().alias("refuses_file"))
 
 

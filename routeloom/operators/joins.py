@@ -122,6 +122,7 @@ class RepeatedJoin:
             return self._facts.join(F.broadcast(values), self._keys)
         if self._hot is None:
             self._hot = HotKeys(self._facts, self._keys)
-            keys = self._hot.join_keys
-            self._laid_out = self._hot.scatter(self._facts).repartition(*keys).sortWithinPartitions(*keys).persist()
+            keys, partitions = self._hot.join_keys, _settings(values).numShufflePartitions()
+            partitioned = self._hot.scatter(self._facts).repartition(partitions, *keys)
+            self._laid_out = partitioned.sortWithinPartitions(*keys).persist()
         return self._laid_out.join(self._hot.replicate(values), self._hot.join_keys).drop(_SLICE)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.geo import AXES, EARTH_RADIUS_KM, haversine_km, position, unit_vector, whole_metres
-from routeloom.operators.frames import union_all
+from routeloom.operators.frames import computed_once, union_all
 from routeloom.operators.joins import lookup_join
 from routeloom.sources.storage import Workspace
 
@@ -39,10 +39,15 @@ def cube(per_axis: Column) -> Column:
     return _cube_id(per_axis, *(_slot(F.col(axis), per_axis) for axis in AXES))
 
 
+def _slots_within(radius: Column, per_axis: Column) -> list[list[Column]]:
+    """On each axis, the first and the last slot within ``radius`` of the row's point."""
+    return [[_slot(F.col(axis) + offset, per_axis) for offset in (-radius, radius)] for axis in AXES]
+
+
 def _cubes_within(radius: Column, per_axis: Column) -> Column:
     """One row per cube within ``radius`` of the row's point; cubes must be at least twice that wide."""
-    slots = ([_slot(F.col(axis) + offset, per_axis) for offset in (-radius, radius)] for axis in AXES)
-    return F.explode(F.array_distinct(F.array(*(_cube_id(per_axis, *corner) for corner in product(*slots)))))
+    corners = product(*_slots_within(radius, per_axis))
+    return F.explode(F.array_distinct(F.array(*(_cube_id(per_axis, *corner) for corner in corners))))
 
 
 def close_pairs(places: DataFrame, key: str, max_metres: int) -> DataFrame:
@@ -65,27 +70,27 @@ def close_pairs(places: DataFrame, key: str, max_metres: int) -> DataFrame:
 def join_nearest(points: DataFrame, sites: DataFrame, label: str, leaf_sites: int = _LEAF_SITES) -> DataFrame:
     """Add to each point the ``label`` of the nearest site and its ``distance_m``; null if there is no site.
 
-    The result is exact at any distance, and ties in whole metres go to the smaller label. Each point starts
-    from the few cubes that a nearby site proves sufficient. Cubes with more than ``leaf_sites`` sites are
-    opened, level by level, and those that cannot hold the nearest are dropped, so a remote point does not
-    meet all the sites of a dense region.
+    The result is exact at any distance, and ties in whole metres go to the smaller label. The sites form a
+    tree in which a cube with more than ``leaf_sites`` is divided. Each point starts from the smallest cube
+    that a nearby site proves sufficient, and opens only the parts that could hold the nearest. So a remote
+    point does not meet all the sites of a dense region.
     """
     workspace = Workspace(points.sparkSession, "nearest")
     vector = unit_vector(position())
-    distinct_sites = sites.groupBy(*_PLACE).agg(F.min(label).alias(label)).withColumns(vector)
-    memberships = _on_every_level(workspace.save(distinct_sites))
+    sites = workspace.save(sites.groupBy(*_PLACE).agg(F.min(label).alias(label)).withColumns(vector))
+    divided = (F.col("sites") > leaf_sites) & (F.col("per_axis") < _LEVELS[-1])
+    memberships, levels = _tree_memberships(sites, divided, workspace)
     tree = workspace.save(_describe_cubes(memberships))
-    origins = points.select(*_PLACE).distinct().withColumns(vector)
 
-    crowded = (F.col("sites") > leaf_sites) & (F.col("per_axis") < _LEVELS[-1])
-    leaves, candidates = [], _starting_cubes(origins, tree)
+    origins = points.select(*_PLACE).distinct().withColumns(vector)
+    leaves, candidates = [], _starting_cubes(origins, tree, levels)
     while True:
-        kept, to_open = workspace.save_measured(_prune(candidates), F.count_if(crowded))
-        leaves.append(kept.where(~crowded).select(*_PLACE, "cube"))
+        candidates = candidates.select(*_PLACE, *AXES, "radius", "cube", divided.alias("divided"))
+        kept, to_open = workspace.save_measured(candidates, F.count_if("divided"))
+        leaves.append(kept.where(~F.col("divided")).select(*_PLACE, "cube"))
         if not to_open:
             break
-        opened = kept.where(crowded).select(*_PLACE, *AXES, "radius", F.col("cube").alias("parent"))
-        candidates = lookup_join(opened, tree, "parent")
+        candidates = _prune(lookup_join(kept.where("divided").withColumnRenamed("cube", "parent"), tree, "parent"))
 
     members = memberships.select("cube", label, *_PLACE).toDF("cube", label, "site_latitude", "site_longitude")
     distance = whole_metres(haversine_km(position(), position("site_"))).alias("distance_m")
@@ -96,16 +101,25 @@ def join_nearest(points: DataFrame, sites: DataFrame, label: str, leaf_sites: in
     return lookup_join(points, nearest, _PLACE, "left").select(*points.columns, label, "distance_m")
 
 
-def _on_every_level(located: DataFrame) -> DataFrame:
-    return located.withColumn("per_axis", F.explode(F.lit(_LEVELS))).withColumn("cube", cube(F.col("per_axis")))
+def _on_levels(located: DataFrame, levels: list[int]) -> DataFrame:
+    return located.withColumn("per_axis", F.explode(F.lit(levels))).withColumn("cube", cube(F.col("per_axis")))
+
+
+def _tree_memberships(sites: DataFrame, divided: Column, workspace: Workspace) -> tuple[DataFrame, list[int]]:
+    """Each site in every ``cube`` from the root down to its leaf, and the levels that the tree has."""
+    cubes = _on_levels(sites, _LEVELS).groupBy("cube", "per_axis").agg(F.count("*").alias("sites"))
+    parents, finest = workspace.save_measured(cubes.where(divided), F.max("per_axis"))
+    levels = _LEVELS[: _LEVELS.index(finest) + 2] if finest else _LEVELS[:1]
+    parts = _on_levels(sites, levels).where(F.col("per_axis") > 1)
+    parts = parts.withColumn("parent", cube(F.floor(F.col("per_axis") / _BRANCHING)))
+    parts = lookup_join(parts, parents.select(F.col("cube").alias("parent")), "parent", "left_semi")
+    return workspace.save(union_all([_on_levels(sites, levels[:1]), parts])), levels
 
 
 def _describe_cubes(memberships: DataFrame) -> DataFrame:
-    """Each occupied cube with its ``parent``, its number of ``sites``, the box around them and one of them."""
-    per_axis = F.col("per_axis")
-    parent = F.when(per_axis > 1, cube(F.floor(per_axis / _BRANCHING))).alias("parent")
+    """Each cube with its ``parent``, its number of ``sites``, the box around them and one of them as witness."""
     box = (bound(axis).alias(f"{end}_{axis}") for axis in AXES for end, bound in (("low", F.min), ("high", F.max)))
-    cubes = memberships.groupBy("cube", "per_axis", parent)
+    cubes = memberships.groupBy("cube", "per_axis", "parent")
     return cubes.agg(F.count("*").alias("sites"), F.min(F.struct(*AXES)).alias("witness"), *box)
 
 
@@ -123,13 +137,17 @@ def _gap_to_box(axis: str) -> Column:
     return F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
 
 
-def _starting_cubes(origins: DataFrame, tree: DataFrame) -> DataFrame:
-    """For each point, the at most eight smallest cubes that cover a radius proven by the cubes it lies in."""
-    around = lookup_join(_on_every_level(origins), tree.select("cube", "witness"), "cube")
-    bounded = around.groupBy(*_PLACE, *AXES).agg(F.min(_proven_radius()).alias("radius"))
-    wide_enough = F.filter(F.lit(_LEVELS), lambda per_axis: per_axis * F.col("radius") <= 1)
-    levelled = bounded.withColumn("level", F.coalesce(F.array_max(wide_enough), F.lit(1)))
-    return lookup_join(levelled.withColumn("cube", _cubes_within(F.col("radius"), F.col("level"))), tree, "cube")
+def _starting_cubes(origins: DataFrame, tree: DataFrame, levels: list[int]) -> DataFrame:
+    """For each point, a radius proven by the cubes it lies in, and the smallest of them that contains that radius."""
+    around = lookup_join(_on_levels(origins, levels), tree.select("cube", "witness"), "cube").groupBy(*_PLACE, *AXES)
+    bounded = around.agg(F.min(_proven_radius()).alias("radius"), F.max("per_axis").alias("deepest"))
+
+    def suffices(per_axis: Column) -> Column:
+        x, y, z = (low == high for low, high in _slots_within(F.col("radius"), per_axis))
+        return (per_axis <= F.col("deepest")) & x & y & z
+
+    levelled = bounded.withColumn("level", F.array_max(F.filter(F.lit(levels), suffices)))
+    return lookup_join(computed_once(levelled, cube=cube(F.col("level"))), tree, "cube")
 
 
 def _prune(candidates: DataFrame) -> DataFrame:
@@ -137,5 +155,4 @@ def _prune(candidates: DataFrame) -> DataFrame:
     in_reach = F.col("gap") <= F.col("radius")
     bounds = {"gap": _length(map(_gap_to_box, AXES)), "radius": F.least("radius", _proven_radius())}
     bounded = candidates.withColumns(bounds).where(in_reach)
-    tightened = bounded.withColumn("radius", F.min("radius").over(Window.partitionBy(*_PLACE)))
-    return tightened.where(in_reach).select(*_PLACE, *AXES, "radius", "cube", "per_axis", "sites")
+    return bounded.withColumn("radius", F.min("radius").over(Window.partitionBy(*_PLACE))).where(in_reach)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routeloom.functions.aggregates import percent
 from routeloom.functions.display import fixed_width, grouped_digits
 from routeloom.operators.distances import describe_distances
-from routeloom.operators.frames import combine_rows, rows_of, union_all
+from routeloom.operators.frames import rows_of, union_all
 from routeloom.operators.rankings import top_airlines, top_countries
 
 # Layout of the printed top lists.
@@ -66,8 +66,9 @@ def network_summary(routes: DataFrame) -> DataFrame:
     The statistics include zero distances, and are null unless some distance is positive.
     """
     counts = routes.agg(F.count("*").alias("total_routes"), *distinct_figures(COVERAGE), *direct_figures())
-    distances = describe_distances(routes).where(F.col("max_km") > 0).drop("route_count")
-    return combine_rows(counts, distances)
+    km = describe_distances(routes)
+    shown = {"mean_km": km.mean, "median_km": km.median, "min_km": km.min, "max_km": km.max}
+    return counts.withColumns({name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()})
 
 
 def with_display_values(df: DataFrame, decimals: Mapping[str, int], min_width: int = 0) -> DataFrame:

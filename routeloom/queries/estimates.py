@@ -10,7 +10,7 @@ from routeloom.sources.tables import read_table
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct airlines, airports and airport pairs, per country and overall."""
-    return sketches.approx_distinct_counts(inputs.merged(spark, data_dir))
+    return sketches.approx_distinct_counts(inputs.merged(spark, data_dir, "country"))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

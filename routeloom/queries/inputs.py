@@ -1,5 +1,7 @@
 """The inputs that many queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.operators.distances import with_distance
@@ -50,20 +52,28 @@ def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return routes(spark, data_dir), airports(spark, data_dir)
 
 
-def merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged routes with both of their airports."""
-    return merge_routes(*staged(spark, data_dir))
+def merged(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The staged routes with the named attributes of both airports. Only those count toward the broadcast limit."""
+    return merge_routes(routes(spark, data_dir), airports(spark, data_dir).select("airport_id", *attributes))
+
+
+def measured(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The same with the coordinates of both airports and the distance between them."""
+    return with_distance(merged(spark, data_dir, *attributes, "latitude", "longitude"))
 
 
-def measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged routes with their distance."""
-    return with_distance(merged(spark, data_dir))
+def measured_for_rereading(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), attributes: Sequence[str] = ()
+) -> DataFrame:
+    """The distance and a few other ``columns`` of those, saved first if merging them takes a shuffle."""
+    narrow = measured(spark, data_dir, *attributes).select(*columns, "distance_km")
+    is_cheap = fits_broadcast(airports(spark, data_dir).select("airport_id", *attributes, "latitude", "longitude"))
+    return narrow if is_cheap else Workspace(spark, "merged").save(narrow)
 
 
-def measured_for_rereading(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The distance and a few columns of the merged routes, saved first if merging them takes a shuffle."""
-    narrow = measured(spark, data_dir).select(*columns, "distance_km")
-    return narrow if fits_broadcast(airports(spark, data_dir)) else Workspace(spark, "merged").save(narrow)
+def served_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the merged routes, in enough partitions to keep every core busy writing them."""
+    return merge_routes(spread(routes(spark, data_dir)), airports(spark, data_dir))
 
 
 def flown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +83,7 @@ def flown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_table(spark: SparkSession, data_dir: str) -> str:
     """Publish the merged routes, and return the table's name."""
-    rows = merge_routes(spread(routes(spark, data_dir)), airports(spark, data_dir))
-    replace_table(rows, SERVED_TABLE, output_path(spark, "served"))
+    replace_table(served_rows(spark, data_dir), SERVED_TABLE, output_path(spark, "served"))
     return SERVED_TABLE
 
 

@@ -9,12 +9,12 @@ from routeloom.schemas import ROUTE_KEY
 
 def routes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airline's routes, airports and typical distance."""
-    return breakdowns.routes_by_airline(inputs.measured_for_rereading(spark, data_dir, *ROUTE_KEY, "stops"))
+    return breakdowns.routes_by_airline(inputs.measured_for_rereading(spark, data_dir, [*ROUTE_KEY, "stops"]))
 
 
 def routes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's domestic and international routes."""
-    return breakdowns.routes_by_country(inputs.merged(spark, data_dir))
+    return breakdowns.routes_by_country(inputs.merged(spark, data_dir, "country"))
 
 
 def routes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def routes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-to-country matrix of routes."""
-    return breakdowns.country_pair_flows(inputs.measured(spark, data_dir))
+    return breakdowns.country_pair_flows(inputs.measured(spark, data_dir, "country"))
 
 
 def equipment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def equipment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airlines_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading airlines of every country."""
-    return rankings.top_airlines_per_country(inputs.merged(spark, data_dir))
+    return rankings.top_airlines_per_country(inputs.merged(spark, data_dir, "country"))
 
 
 def airport_carrier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

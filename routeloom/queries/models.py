@@ -16,7 +16,7 @@ def airport_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely main aircraft type of every merged route."""
-    routes = inputs.measured_for_rereading(spark, data_dir, *ROUTE_KEY, "equipment")
+    routes = inputs.measured_for_rereading(spark, data_dir, [*ROUTE_KEY, "equipment"])
     return equipment.predict_equipment(routes, inputs.output_path(spark, "equipment_model"))
 
 
@@ -33,7 +33,8 @@ def fill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which country pairs have more or fewer routes than their size and distance suggest."""
-    return gravity.gravity_model(inputs.measured(spark, data_dir), inputs.output_path(spark, "gravity_model"))
+    routes = inputs.measured(spark, data_dir, "country")
+    return gravity.gravity_model(routes, inputs.output_path(spark, "gravity_model"))
 
 
 def suggest_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:

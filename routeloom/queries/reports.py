@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.operators import distances, rankings, summary
 from routeloom.plans import report
 from routeloom.queries import inputs
-from routeloom.schemas import ROUTE_KEY
+from routeloom.schemas import AIRPORT_ATTRIBUTES, ROUTE_KEY
 
-_SUMMARY_COLUMNS = (*ROUTE_KEY, "source_country", "stops")
+
+def _summarized_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.measured_for_rereading(spark, data_dir, [*ROUTE_KEY, "source_country", "stops"], ["country"])
 
 
 def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +25,12 @@ def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 countries with the most outgoing routes."""
-    return rankings.top_countries(inputs.merged(spark, data_dir))
+    return rankings.top_countries(inputs.merged(spark, data_dir, "country"))
 
 
 def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 airport names with the most outgoing routes."""
-    return rankings.busiest_airports(inputs.merged(spark, data_dir))
+    return rankings.busiest_airports(inputs.merged(spark, data_dir, "name"))
 
 
 def with_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def with_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outgoing routes of every airport name, with its chart label."""
-    counts = rankings.count_routes(inputs.merged(spark, data_dir), "source_airport_name")
+    counts = rankings.count_routes(inputs.merged(spark, data_dir, "name"), "source_airport_name")
     return rankings.with_label(counts, "source_airport_name", rankings.AIRPORT_LABEL_WIDTH)
 
 
@@ -50,22 +52,22 @@ def with_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest airports with city, country and mean distance."""
-    return rankings.hub_profile(inputs.measured(spark, data_dir))
+    return rankings.hub_profile(inputs.measured(spark, data_dir, "name", "city", "country"))
 
 
 def hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that leave the 15 busiest airports together."""
-    return rankings.hub_concentration(inputs.merged(spark, data_dir))
+    return rankings.hub_concentration(inputs.merged(spark, data_dir, "name"))
 
 
 def leader_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading country's lead over the second."""
-    return rankings.leader_margin(inputs.merged(spark, data_dir))
+    return rankings.leader_margin(inputs.merged(spark, data_dir, "country"))
 
 
 def preview_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three merged routes, as a spot check."""
-    return rankings.preview_routes(inputs.merged(spark, data_dir))
+    return rankings.preview_routes(inputs.merged(spark, data_dir, "name", "city"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the merged routes, and their distance."""
-    return inputs.measured(spark, data_dir)
+    return distances.with_distance(inputs.merged(spark, data_dir, *AIRPORT_ATTRIBUTES))
 
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def distance_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest route."""
-    return distances.longest_route(inputs.measured(spark, data_dir))
+    return distances.longest_route(inputs.measured(spark, data_dir, "name", "city", "country"))
 
 
 def direct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines, airports and countries that the merged routes cover."""
-    return summary.distinct_counts(inputs.merged(spark, data_dir))
+    return summary.distinct_counts(inputs.merged(spark, data_dir, "country"))
 
 
 def direct_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +143,9 @@ def direct_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served network in one row."""
-    return summary.network_summary(inputs.measured_for_rereading(spark, data_dir, *_SUMMARY_COLUMNS))
+    return summary.network_summary(_summarized_routes(spark, data_dir))
 
 
 def summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and the top five airlines and countries, ready to print."""
-    return summary.summary_display(inputs.measured_for_rereading(spark, data_dir, *_SUMMARY_COLUMNS))
+    return summary.summary_display(_summarized_routes(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.operators import merging
 from routeloom.operators.frames import literal_table
-from routeloom.operators.joins import spread
 from routeloom.plans import load
 from routeloom.queries import inputs
 from routeloom.schemas import AIRPORTS, ROUTES
@@ -39,7 +38,7 @@ def complete_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the served table, without storing it."""
-    return inputs.merged(spark, data_dir)
+    return merging.merge_routes(*inputs.staged(spark, data_dir))
 
 
 def _staged_csv(df: DataFrame) -> str:
@@ -89,7 +88,7 @@ def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the merged routes, and reconcile what is stored with them."""
-    return load.verify_load(spark, inputs.merged(spark, data_dir), inputs.served_table(spark, data_dir))
+    return load.verify_load(spark, merge_routes(spark, data_dir), inputs.served_table(spark, data_dir))
 
 
 def _through_database(spark: SparkSession, load_and_read: Callable[[Database], DataFrame]) -> DataFrame:
@@ -113,5 +112,5 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the merged routes into a database, verify them, and read them back."""
-    merged = merging.merge_routes(spread(inputs.routes(spark, data_dir)), inputs.airports(spark, data_dir))
+    merged = inputs.served_rows(spark, data_dir)
     return _through_database(spark, lambda target: load.load_database_table(merged, target))

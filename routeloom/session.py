@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting, where the smaller side's partitions are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The iterative jobs cycle through more generated classes than the default cache of 100 holds.

@@ -1,18 +1,22 @@
 """Served tables in a relational database, over JDBC."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.errors import VerificationError
 from routeloom.session import is_single_process
 
+log = logging.getLogger(__name__)
+
 BATCH_ROWS = 1000
+_LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.routeloom.jdbc."
 
 
@@ -28,19 +32,34 @@ class Database:
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
         """The database named by ``spark.routeloom.jdbc.url``, if set. Other settings with that prefix are options."""
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(_SETTINGS): value for name, value in settings if name.startswith(_SETTINGS)}
+        names = (name for name in spark.conf.getAll if name.startswith(_SETTINGS))
+        options = {name.removeprefix(_SETTINGS): spark.conf.get(name) for name in names}
         return cls(options.pop("url"), options) if "url" in options else None
 
-    def replace(self, df: DataFrame, table: str, batch_size: int = BATCH_ROWS) -> None:
-        """Drop and recreate a table, and fill it over parallel connections in batched inserts."""
+    def replace(self, df: DataFrame, table: str, rows: int | None = None, batch_size: int = BATCH_ROWS) -> None:
+        """Replace a table with ``df``, whose number of ``rows`` is counted unless it is given.
+
+        Parallel connections fill a second table in batched inserts. Each commits on its own, so a task that
+        is lost just after its commit inserts its rows twice, and the load is then repeated. Only a table with
+        the right row count takes the old one's place, in one transaction.
+        """
+        spark, incoming = df.sparkSession, f"{table}_incoming"
+        rows = df.count() if rows is None else rows
         writer = df.write.options(batchsize=batch_size, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.options))
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.jdbc(self.url, incoming, "overwrite", dict(self.options))
+            loaded = self.count(spark, incoming)
+            if loaded == rows:
+                dropping = [f"DROP TABLE {table}"] if self.has_table(spark, table) else []
+                self._transact(spark, [*dropping, self._rename(incoming, table)])
+                return
+            log.warning("Loaded %d rows into %s instead of %d", loaded, incoming, rows)
+        raise VerificationError(f"Could not load exactly {rows} rows for {table}")
 
     def read(self, spark: SparkSession, table: str, split_on: Sequence[str] = ()) -> DataFrame:
         """The whole table. ``split_on`` names integer columns by which to share it among the connections."""
         shares = self._shares(split_on) if split_on else None
-        return spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.options))
+        return spark.read.jdbc(self.url, table, predicates=shares, properties={"fetchsize": "1000", **self.options})
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, computed in the database."""
@@ -50,7 +69,7 @@ class Database:
         """Whether the table exists. Any other failure, such as a refused connection, is raised."""
         try:
             self.read(spark, table)
-        except (Py4JJavaError, PySparkException) as error:
+        except Py4JJavaError as error:
             if _sql_state(error).startswith("42"):
                 return False
             raise
@@ -65,16 +84,40 @@ class Database:
         mixed = " + ".join(f"ABS(MOD(COALESCE({quote}{name}{quote}, 0), {count}))" for name in columns)
         return [f"MOD({mixed}, {count}) = {share}" for share in range(count)]
 
+    def _rename(self, table: str, new_name: str) -> str:
+        statement = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        return statement.format(table, new_name.rpartition(".")[2])
+
+    def _transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        with closing(_connect(spark, self.url, self.options)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _connect(spark: SparkSession, url: str, options: Mapping[str, str]):
+    properties = spark._jvm.java.util.Properties()
+    for name, value in options.items():
+        properties.setProperty(name, value)
+    return spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+
 
-def _sql_state(error: Exception) -> str:
-    """The SQLSTATE of a failure. Class 42 covers unknown names, class 08 connections."""
-    origin = getattr(error, "java_exception", error)
-    return (origin.getSQLState() if "getSQLState" in dir(origin) else getattr(origin, "getSqlState", str)()) or ""
+def _sql_state(error: Py4JJavaError) -> str:
+    """The database's own code for a failure. Class 42 covers unknown names, class 08 connections."""
+    cause = error.java_exception
+    while cause is not None and "getSQLState" not in dir(cause):
+        cause = cause.getCause()
+    return (cause and cause.getSQLState()) or ""
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = BATCH_ROWS, **options: str) -> None:
     """Replace a database table with ``df``."""
-    Database(url, options).replace(df, table, batch_size)
+    Database(url, options).replace(df, table, batch_size=batch_size)
 
 
 @contextmanager
@@ -84,17 +127,16 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     Executors in other processes cannot see it, so a cluster needs a real database.
     """
     if not is_single_process(spark):
-        raise ValueError("An embedded database is invisible to other processes; pass a Database instead")
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        raise ValueError(f"Executors cannot see an embedded database; name a real one in {_SETTINGS}url")
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:routeloom{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    _connect(spark, url, {"create": "true"}).close()
     try:
         # Derby stores text as CLOB, which it cannot compare, so filters stay in Spark.
         yield Database(url, {"pushDownPredicate": "false"})
     finally:
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            _connect(spark, url, {"drop": "true"})
         except Py4JJavaError as error:
             # Derby reports a successful drop as a closed connection.
             if _sql_state(error) != "08006":

@@ -47,7 +47,7 @@ class Network:
     def __init__(self, folder: str):
         self.folder = folder
         tables = open_duckdb(folder)
-        airports = tables.sql("SELECT airport_id, min((latitude, longitude)), min(country) FROM staged_airports GROUP BY 1")
+        airports = tables.table("staged_airports").aggregate("airport_id, min((latitude, longitude)), min(country)")
         self.positions = {node: position for node, position, _ in airports.fetchall()}
         self.countries = {node: country for node, _, country in airports.fetchall()}
         routes = tables.sql("SELECT airline, source_airport_id, dest_airport_id FROM staged_routes").fetchall()

@@ -53,7 +53,7 @@ def test_a_daily_summary_may_be_combined_twice(spark, data_dir):
 
 
 def test_quantiles_are_within_a_percent_of_their_rank(spark, folder):
-    exact = f"WITH {MERGED} SELECT airline, list(distance_km ORDER BY distance_km) FROM merged GROUP BY ROLLUP (airline)"
+    exact = f"WITH {MERGED} SELECT airline, list_sort(list(distance_km)) FROM merged GROUP BY ROLLUP (airline)"
     distances = dict(open_duckdb(folder).sql(exact).fetchall())
     rows = estimates.approx_distance_quantiles(spark, folder).collect()
     assert len(rows) == len(distances)
@@ -66,7 +66,8 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, folder):
 
 
 def test_heavy_airports(spark, folder):
-    counts = dict(open_duckdb(folder).sql("SELECT source_airport_id, count(*) FROM staged_routes GROUP BY 1").fetchall())
+    exact = "SELECT source_airport_id, count(*) FROM staged_routes GROUP BY 1"
+    counts = dict(open_duckdb(folder).sql(exact).fetchall())
     routes, reported = sum(counts.values()), by_key(estimates.approx_heavy_airports(spark, folder))
     assert {airport for airport, count in counts.items() if count >= 0.002 * routes} <= reported.keys()
     for airport, (estimate, total) in reported.items():

@@ -29,8 +29,9 @@ def test_missing_values_are_whole_case_sensitive_fields(spark):
 
 def test_numbers_are_finite_ascii_decimals(spark):
     numbers = {"5.": 5.0, ".5": 0.5, " \t-1.5e+2\x0b": -150.0, "+0012": 12.0, "1e-999": 0.0}
-    junk = [None, "", ".", "7F", "1d", "inf", "Infinity", "NAN", "12,5", "0x1A", "1e", "1e999", "１２", "\xa01", "1\u2028"]
-    check(spark, parsing.parse_number, numbers | dict.fromkeys(junk))
+    junk = [None, "", ".", "7F", "1d", "inf", "Infinity", "NAN", "12,5", "0x1A", "1e", "1e999"]
+    not_ascii = ["１２", "\xa01", "1\u2028"]
+    check(spark, parsing.parse_number, numbers | dict.fromkeys(junk + not_ascii))
 
 
 def test_integers_are_cut_toward_zero_and_exact_in_64_bits(spark):
@@ -88,7 +89,9 @@ def distances(spark, trips) -> list:
 
 def test_known_distances(spark):
     trips = [(0, 0, 0, 90), (0, 0, 0, 180), (0, 179.5, 0, -179.5), (12.3, 45.6, 12.3, 45.6), (None, 0, 0, 0)]
-    assert distances(spark, trips) == [pytest.approx(km, abs=1e-3) for km in (10007.543, 20015.087, 111.195)] + [0, None]
+    *lengths, same_place, unknown = distances(spark, trips)
+    assert lengths == pytest.approx([10007.543, 20015.087, 111.195], abs=1e-3)
+    assert (same_place, unknown) == (0, None)
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -22,7 +22,7 @@ def _awkward_folder(folder) -> str:
     rings = [*pairwise([70, 71, 72, 73, 74, 70]), (72, 75), *pairwise([75, 76, 77, 75]), *pairwise([77, 78, 79])]
     clique = [(a, b) for a in range(80, 85) for b in range(a + 1, 85)]
     routes = [route(*link, airline=generator.choice(["ZA", "ZB", "za"])) for link in tangle + star + rings + clique]
-    airports = [airport(number, generator.uniform(-80, 80), generator.choice([-179, 0, 179])) for number in range(20, 90)]
+    airports = [airport(node, generator.uniform(-80, 80), generator.choice([-179, 0, 179])) for node in range(20, 90)]
     return odd_data.write_folder(
         folder, staged_airports=odd_data.STAGED_AIRPORTS + airports, staged_routes=odd_data.STAGED_ROUTES + routes
     )
@@ -50,7 +50,8 @@ def test_strongly_connected_groups(spark, network):
     def there_and_back(node):
         return legs_from(network.outgoing, node).keys() & legs_from(network.incoming, node).keys()
 
-    assert by_key(queries.round_trip_groups(spark, network.folder)) == named(groups_of(network.positions, there_and_back))
+    expected = groups_of(network.positions, there_and_back)
+    assert by_key(queries.round_trip_groups(spark, network.folder)) == named(expected)
 
 
 def test_airline_islands(spark, network):
@@ -79,7 +80,8 @@ def test_legs(spark, network):
     legs = legs_from(network.outgoing, network.hub)
 
     def previous(node):
-        return min((other for other in network.incoming[node] if legs.get(other) == legs.get(node, 0) - 1), default=None)
+        one_leg_nearer = (other for other in network.incoming[node] if legs.get(other) == legs.get(node, 0) - 1)
+        return min(one_leg_nearer, default=None)
 
     expected = {node: (network.hub, legs.get(node), previous(node)) for node in network.positions}
     assert by_key(queries.legs_from_hub(spark, network.folder)) == expected
@@ -124,7 +126,8 @@ def test_core_numbers(spark, network):
 
 def test_reach(spark, network):
     actual = by_key(queries.approx_airport_reach(spark, network.folder))
-    assert {node: reach[0] for node, reach in actual.items()} == {n: len(network.outgoing[n]) for n in network.positions}
+    destinations = {node: len(network.outgoing[node]) for node in network.positions}
+    assert {node: reach[0] for node, reach in actual.items()} == destinations
     assert all(one <= two <= three and (one or not three) for one, two, three in actual.values())
     within = {node: 1 << place for place, node in enumerate(network.positions)}
     for flights in range(3):

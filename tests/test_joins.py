@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routeloom.operators.frames import literal_table
 from routeloom.operators.joins import RepeatedJoin, lookup_join
-from routeloom.operators.medians import describe
+from routeloom.operators.medians import describe, describe_groups
 from routeloom.queries import reports
 from tests.support import bag, by_key, physical_plan, settings
 
@@ -51,9 +51,10 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts, dimension)
 def test_a_repeated_join_reuses_its_layout(facts, dimension, no_broadcast):
     with RepeatedJoin(facts, "key") as repeated:
         for values in dimension, dimension.where("key < 10"):
-            joined = repeated.join(values)
-            assert bag(joined.groupBy("key", "tag").count()) == bag(facts.join(values, "key").groupBy("key", "tag").count())
-            assert "InMemoryTableScan" in physical_plan(joined)
+            joined, plain = repeated.join(values), facts.join(values, "key")
+            assert bag(joined.groupBy("key", "tag").count()) == bag(plain.groupBy("key", "tag").count())
+            above_the_cache, cache, _ = physical_plan(joined).partition("InMemoryTableScan")
+            assert cache and "Exchange" not in above_the_cache
 
 
 def test_a_ranking_reads_few_columns_and_sorts_no_whole_table(spark, data_dir):
@@ -77,8 +78,12 @@ def test_medians_are_exact(spark, sortable_rows):
         "powers": [2.0**-exponent for exponent in range(60)],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
-    described = describe(literal_table(spark, rows, "name string, x double"), "x", (0.0, 100.0), ["name"], sortable_rows)
-    assert by_key(described) == {
-        name: (len(values), pytest.approx(statistics.fmean(values)), statistics.median(values), min(values), max(values))
-        for name, values in groups.items()
+    table = literal_table(spark, rows, "name string, x double")
+    expected = {
+        name: (len(xs), pytest.approx(statistics.fmean(xs)), statistics.median(xs), min(xs), max(xs))
+        for name, xs in groups.items()
     }
+    assert by_key(describe_groups(table, ["name"], "x", (0.0, 100.0), sortable_rows)) == expected
+    for name in [*groups, "no values"]:
+        described = describe(table.where(F.col("name") == name), "x", (0.0, 100.0), sortable_rows)
+        assert described == expected.get(name, (0, None, None, None, None))

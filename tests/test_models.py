@@ -111,8 +111,8 @@ def test_gravity_is_the_least_squares_fit(spark, folder, tmp_path):
     logs = np.log(np.array([row[2:] for row in rows], dtype=float))
     design = np.column_stack([np.ones(len(rows)), logs[:, 1:]])
     fitted = np.exp(design @ np.linalg.lstsq(design, logs[:, 0])[0])
-    expected = {row[:2]: pytest.approx((*row[2:4], value, row[2] / value), rel=1e-8) for row, value in zip(rows, fitted)}
-    result = gravity.gravity_model(inputs.measured(spark, folder), str(tmp_path / "model"))
+    expected = {row[:2]: pytest.approx((*row[2:4], fit, row[2] / fit), rel=1e-8) for row, fit in zip(rows, fitted)}
+    result = gravity.gravity_model(inputs.measured(spark, folder, "country"), str(tmp_path / "model"))
     assert {row[:2]: row[2:] for row in result.collect()} == expected
     assert spark.read.parquet(str(tmp_path / "model")).count() == 4
 

@@ -83,7 +83,7 @@ def test_a_stage_is_tried_again_twice(spark, feeds, table, monkeypatch):
     assert (len(attempts), spark.table(table).count()) == (3, 5)
 
 
-def test_a_third_failure_ends_the_run_and_a_restart_stages_afresh(spark, feeds, table, tmp_path, shared_dir, monkeypatch):
+def test_a_run_that_failed_three_times_stages_afresh(spark, feeds, table, tmp_path, shared_dir, monkeypatch):
     fail_publishing(monkeypatch, OSError, times=3)
     with pytest.raises(OSError):
         RefreshRun(spark, *feeds, table, OPTIONS, str(tmp_path / "run")).load()
@@ -160,7 +160,8 @@ def test_verification_notices_what_differs(spark, table):
     with pytest.raises(errors.VerificationError, match="does not exist"):
         load.verify_load(spark, meant, table)
     replace_table(literal_table(spark, [(1, "a"), (2, None)], "id long, text string"), table)
-    assert load.verify_load(spark, meant, table).collect() == [(1, "id", 2, 2, 2, 2, True), (2, "text", 2, 2, 2, 1, False)]
+    columns = load.verify_load(spark, meant, table).collect()
+    assert columns == [(1, "id", 2, 2, 2, 2, True), (2, "text", 2, 2, 2, 1, False)]
     with pytest.raises(errors.VerificationError, match="columns"):
         load.check_table(spark, table, ["text", "id"], 2)
     with pytest.raises(errors.VerificationError, match="rows"):

@@ -59,7 +59,8 @@ def test_rankings_break_ties_by_key_skip_nulls_and_merge_namesakes(routes):
     assert rankings.top_airlines(routes).drop("label").collect() == [(1, "Unknown", 2), (2, "ZA", 2), (3, "ZB", 1)]
     assert rankings.top_airlines(routes.repartition(5), k=1).first().airline == "Unknown"
     assert bag(rankings.top_countries(routes), "source_country", "route_count") == {("Xland", 4): 1}
-    assert by_key(rankings.busiest_airports(routes).select("label", "route_count")) == {"Alpha": 4, 'Beta "East", Intl': 1}
+    busiest = rankings.busiest_airports(routes).select("label", "route_count")
+    assert by_key(busiest) == {"Alpha": 4, 'Beta "East", Intl': 1}
     assert rankings.busiest_airports(routes, key="source_airport_id").first().route_count == 3
 
 

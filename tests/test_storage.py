@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from routeloom.errors import VerificationError
 from routeloom.operators.frames import literal_table
 from routeloom.sources import catalog, storage
 from routeloom.sources.batches import BatchTable, KeyedTable
@@ -82,6 +83,16 @@ def test_a_database_table_is_replaced_and_read_in_shares(spark):
         database.has_table(spark, "pairs")
 
 
+def test_a_database_load_that_fails_or_miscounts_leaves_the_table_as_it_was(spark):
+    with embedded_database(spark) as database:
+        database.replace(spark.range(2), "numbers")
+        with pytest.raises(VerificationError):
+            database.replace(spark.range(5), "numbers", rows=4)
+        with pytest.raises(Exception, match="made up for the test"):
+            database.replace(spark.range(5).where("assert_true(id < 4, 'made up for the test') IS NULL"), "numbers", 5)
+        assert bag(database.read(spark, "numbers")) == {(0,): 1, (1,): 1}
+
+
 def test_a_database_comes_from_the_session_and_hides_its_credentials(spark):
     assert Database.from_session(spark) is None
     # The address and password are made up for the test.
