@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.sizing import fits_broadcast, shuffle_partitions
+
 _SLICE = "_slice"
 _PROFILE_FRACTION = 0.01
 _MIN_PROFILED_ROWS = 30
@@ -14,32 +16,6 @@ _MIN_PROFILED_ROWS = 30
 _MAX_SLICED_KEYS = 1000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size estimate. It comes from file sizes, runs no job and errs high after a join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _settings(df: DataFrame):
-    return df.sparkSession._jsparkSession.sessionState().conf()
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of very few file splits among all cores, ahead of costly per-row work.
-
-    A table large enough to be split among them anyway is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    splits = math.ceil(size / max(_settings(scan).filesOpenCostInBytes(), 1))
-    wanted = min(cores, size // 2**18)
-    return scan.repartition(wanted) if wanted > 2 * splits else scan
-
-
 class HotKeys:
     """The keys of a table that would overload one task, and how many slices each needs.
 
@@ -47,10 +23,12 @@ class HotKeys:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
-        self._hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        # The casts make equal keys hash alike even if the two sides of the join differ in type.
+        typed_keys = ", ".join(f"try_cast(`{key}` AS {kind})" for key, kind in df.select(*keys).dtypes)
+        self._hash = f"xxhash64({typed_keys})"
         sampled = df.select(F.expr(self._hash).alias("key")).sample(_PROFILE_FRACTION, seed=0)
         counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(_MAX_SLICED_KEYS + 1))
-        half_a_task = counts.pop(None, 0) / (2 * _settings(df).numShufflePartitions())
+        half_a_task = counts.pop(None, 0) / (2 * shuffle_partitions(df))
         slice_rows = max(half_a_task, _MIN_PROFILED_ROWS)
         self._slices = {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
         self.join_keys = [*keys, _SLICE] if self._slices else list(keys)
@@ -86,8 +64,7 @@ def lookup_join(
 
     A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, with
     the facts of each hot key sliced over several tasks. Finding those keys costs a pass over ``facts``, or
-    over ``skewed_like`` if a cheaper table has the same keys in about the same proportions. The key columns
-    must have the same types on both sides.
+    over ``skewed_like`` if a cheaper table has the same keys in about the same proportions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
@@ -122,7 +99,7 @@ class RepeatedJoin:
             return self._facts.join(F.broadcast(values), self._keys)
         if self._hot is None:
             self._hot = HotKeys(self._facts, self._keys)
-            keys, partitions = self._hot.join_keys, _settings(values).numShufflePartitions()
-            partitioned = self._hot.scatter(self._facts).repartition(partitions, *keys)
+            keys = self._hot.join_keys
+            partitioned = self._hot.scatter(self._facts).repartition(shuffle_partitions(values), *keys)
             self._laid_out = partitioned.sortWithinPartitions(*keys).persist()
         return self._laid_out.join(self._hot.replicate(values), self._hot.join_keys).drop(_SLICE)

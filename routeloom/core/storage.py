@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.core.sizing import in_one_partition_if_tiny
 from routeloom.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,11 +62,21 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"Could not create {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds only Spark's output. Overwriting would wipe anything else too."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in list_names(spark, path) if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table and will not be replaced: it holds {foreign[0]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back.
 
     Rebalancing keeps a partitioned table to few files, yet splits a large partition over several tasks.
     """
+    require_replaceable(df.sparkSession, path)
     rows = df.hint("rebalance", partition_by) if partition_by else df
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
@@ -110,7 +121,7 @@ class Workspace:
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return it as read back."""
         path = self.path(uuid.uuid4().hex)
-        stored = write_table(df, path)
+        stored = in_one_partition_if_tiny(write_table(df, path))
         self._saved[stored] = path
         return stored
 

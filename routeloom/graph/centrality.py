@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import union_all
+from routeloom.core.joins import RepeatedJoin, lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.graph.links import nodes_of, partnerships
-from routeloom.operators.frames import union_all
-from routeloom.operators.joins import RepeatedJoin, lookup_join
-from routeloom.sources.storage import Workspace
 
 _PAGERANK_STEPS_PER_SAVE = 6
 _CORE_STEPS_PER_SAVE = 3
@@ -65,8 +65,7 @@ def airport_core_numbers(links: DataFrame, airports: DataFrame) -> DataFrame:
             previous_sum, lowered = estimate_sum, cores
             for _ in range(_CORE_STEPS_PER_SAVE):
                 tallies = outgoing.join(lowered, sized_like=partners).groupBy("dest", "core").count()
-                lowered = tallies.select(F.col("dest").alias("source"), supported)
-                lowered = lowered.groupBy("source").agg(F.max("core").alias("core"))
+                lowered = tallies.select("dest", supported).groupBy("dest").max("core").toDF("source", "core")
             cores, estimate_sum = workspace.save_measured(lowered, F.sum("core"))
             workspace.keep_only(edges, partners, cores)
     workspace.discard(edges)

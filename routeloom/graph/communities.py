@@ -7,10 +7,11 @@ modularity, discounts links to busy airports, so the hub does not draw the netwo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import union_all
+from routeloom.core.joins import RepeatedJoin, lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.functions.aggregates import total
 from routeloom.graph.links import annotate_ends, name_groups, partnerships, relabel
-from routeloom.operators.joins import RepeatedJoin, lookup_join
-from routeloom.sources.storage import Workspace
 
 
 def airport_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
@@ -48,30 +49,37 @@ def _each_on_its_own(edges: DataFrame, ends: int, workspace: Workspace) -> tuple
 
 def _move_nodes(edges: DataFrame, nodes: DataFrame, ends: int, seeds: range, workspace: Workspace) -> DataFrame:
     """The ``label`` of each ``node`` after one sweep per seed."""
-    with RepeatedJoin(edges.where(F.col("source") != F.col("dest")), "source") as outgoing:
+    degrees = nodes.select(F.col("node").alias("dest"), "degree")
+    between_nodes = workspace.save(lookup_join(edges.where(F.col("source") != F.col("dest")), degrees, "dest"))
+    with RepeatedJoin(between_nodes, "source") as outgoing:
         for seed in seeds:
             # After the first sweep a quarter of the nodes rest, which breaks cycles of moves.
             awake = F.lit(True) if seed == seeds.start else F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(4)) > 0
-            moved = workspace.save(_sweep(outgoing, nodes, ends, awake))
+            moved = workspace.save(_best_labels(_options(outgoing, nodes), ends, awake))
             workspace.discard(nodes)
             nodes = moved
+    workspace.discard(between_nodes)
     return nodes.select("node", "label")
 
 
-def _sweep(outgoing: RepeatedJoin, nodes: DataFrame, ends: int, awake: Column) -> DataFrame:
-    """Give each node that is awake the label, its own or a partner's, with the highest gain in modularity."""
-    groups = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("alone"))
+def _options(outgoing: RepeatedJoin, nodes: DataFrame) -> DataFrame:
+    """Each node's own community and those of its partners, with the ``weight`` of its edges into each."""
+    groups = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("lone"))
     placed = lookup_join(nodes, groups, "label")
-    choice = ["label", "volume", "alone"]
-    offered = outgoing.join(placed.select(F.col("node").alias("source"), *choice), sized_like=nodes)
-    options = placed.select("node", *choice, F.lit(0).alias("weight")).union(offered.select("dest", *choice, "weight"))
-    options = options.groupBy("node", *choice).agg(F.sum("weight").alias("weight"))
-    own = placed.select("node", "degree", F.col("label").alias("own_label"), F.col("alone").alias("is_alone"))
+    senders = placed.drop("degree").withColumnRenamed("node", "source")
+    offered = outgoing.join(senders, sized_like=nodes).withColumnRenamed("dest", "node")
+    options = union_all([placed, offered]).groupBy(*placed.columns)
+    return options.agg(total("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_own"))
 
-    staying = F.col("label") == F.col("own_label")
-    others_volume = F.col("volume") - F.when(staying, F.col("degree")).otherwise(0)
+
+def _best_labels(options: DataFrame, ends: int, awake: Column) -> DataFrame:
+    """Give each node that is awake the option with the highest gain in modularity."""
+    is_own, lone = F.col("is_own"), F.col("lone")
+    others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - others_volume / ends * F.col("degree")
-    # Two lone nodes would trade places for ever, so only the one with the larger label may move.
-    may_move = awake & (~(F.col("alone") & F.col("is_alone")) | (F.col("label") < F.col("own_label")))
-    best = F.max_by("label", F.struct(gain, F.bitwise_not("label"))).alias("label")
-    return options.join(own, "node").where(staying | may_move).groupBy("node", "degree").agg(best)
+    option = F.struct(gain.alias("gain"), F.bitwise_not("label").alias("order"), "label", "lone")
+    chosen = options.where(is_own | awake).groupBy("node", "degree")
+    chosen = chosen.agg(F.max(option).alias("best"), F.max(F.when(is_own & lone, F.col("label"))).alias("lone_label"))
+    # Two lone nodes would trade places for ever, so only the one with the larger label moves.
+    label = F.when(F.col("best.lone"), F.least("best.label", "lone_label")).otherwise(F.col("best.label"))
+    return chosen.select("node", "degree", label.alias("label"))

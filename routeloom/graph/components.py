@@ -5,12 +5,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of, union_all
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.graph.links import annotate_ends, both_ways, linked_pairs, name_groups, relabel
-from routeloom.operators.frames import rows_of, union_all
-from routeloom.operators.joins import lookup_join
 from routeloom.operators.merging import airport_ids
 from routeloom.schemas import ROUTE_ENDS
-from routeloom.sources.storage import Workspace
 
 _POINTER_HOPS = 4
 

@@ -5,11 +5,11 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of, struct_of, union_all
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.functions.aggregates import total
 from routeloom.graph.links import annotate_ends, linked_pairs
-from routeloom.operators.frames import rows_of, struct_of, union_all
-from routeloom.operators.joins import lookup_join
-from routeloom.sources.storage import Workspace
 
 
 def detours(pairs: DataFrame, workspace: Workspace) -> DataFrame:

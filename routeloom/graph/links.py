@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of
+from routeloom.core.joins import lookup_join
 from routeloom.operators.distances import with_distance
-from routeloom.operators.frames import rows_of
-from routeloom.operators.joins import lookup_join
 from routeloom.operators.merging import between_known_airports, merge_routes
 from routeloom.operators.places import positions
 from routeloom.schemas import ROUTE_ENDS

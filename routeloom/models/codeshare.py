@@ -4,18 +4,14 @@ The model is naive Bayes over the airline and the number of airlines on the airp
 value adds to the log-odds. One aggregation trains it, however many airlines there are.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.models.evaluation import held_out_auc, is_held_out
-from routeloom.operators.frames import literal_table, rows_of
-from routeloom.operators.joins import lookup_join
+from routeloom.core.frames import literal_table, rows_of
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace, write_table
+from routeloom.models.evaluation import Evaluated, held_out_auc, is_held_out, report
 from routeloom.schemas import ROUTE_ENDS, ROUTE_KEY
-from routeloom.sources.storage import Workspace, write_table
-
-log = logging.getLogger(__name__)
 
 _FEATURES = ("airline", "crowding")
 _MODEL = "feature string, value string, weight double"
@@ -56,11 +52,10 @@ def predict(featured: DataFrame, model: DataFrame) -> DataFrame:
     return weighted.select(*featured.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
-def predict_codeshare(flagged: DataFrame, model_path: str) -> DataFrame:
+def predict_codeshare(flagged: DataFrame, model_path: str) -> Evaluated:
     """Train on four fifths of the flagged routes, save the model, and score every route with it."""
     rows = flagged.select(*ROUTE_KEY, "is_codeshare", is_held_out(*ROUTE_ENDS).alias("held_out"))
     featured = Workspace(flagged.sparkSession, "codeshare").save(with_features(rows))
     model = write_table(fit(featured.where(~F.col("held_out"))), model_path)
     scored = predict(featured, model).drop("crowding")
-    log.info("Held-out area under the curve: %s", held_out_auc(scored, "is_codeshare", "probability"))
-    return scored
+    return report(scored, "area under the curve of codeshares", held_out_auc(scored, "is_codeshare", "probability"))

@@ -1,16 +1,12 @@
 """An airport's country, learned from its position, for the gaps that drop routes from the country ranking."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.aggregates import commonest
-from routeloom.models.evaluation import held_out_accuracy, is_held_out
+from routeloom.models.evaluation import Evaluated, held_out_accuracy, is_held_out, report
 from routeloom.operators.spatial import join_nearest
 
-log = logging.getLogger(__name__)
-
 
 def predict(airports: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``predicted_country``: that of the nearest example, or of most examples at that very position."""
@@ -19,10 +15,9 @@ def predict(airports: DataFrame, examples: DataFrame) -> DataFrame:
     return join_nearest(airports, sites, "predicted_country").drop("distance_m")
 
 
-def fill_missing_country(airports: DataFrame) -> DataFrame:
+def fill_missing_country(airports: DataFrame) -> Evaluated:
     """Learn from four fifths of the airports, and predict the country of every row."""
     held_out = is_held_out("airport_id").alias("held_out")
     rows = airports.select("airport_id", "latitude", "longitude", "country", held_out)
     scored = predict(rows, rows.where(~F.col("held_out")))
-    log.info("Held-out accuracy: %s", held_out_accuracy(scored, "country", "predicted_country"))
-    return scored
+    return report(scored, "accuracy of countries", held_out_accuracy(scored, "country", "predicted_country"))

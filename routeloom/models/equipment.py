@@ -4,19 +4,15 @@ The model is a table of the commonest type per airline and distance band. It fal
 then on the whole network. Being a table, it is trained by one aggregation and grows with the airlines.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import write_table
 from routeloom.functions.aggregates import commonest
 from routeloom.functions.parsing import aircraft_types
-from routeloom.models.evaluation import held_out_accuracy, is_held_out
-from routeloom.operators.joins import lookup_join
+from routeloom.models.evaluation import Evaluated, held_out_accuracy, is_held_out, report
 from routeloom.schemas import ROUTE_ENDS, ROUTE_KEY
-from routeloom.sources.storage import write_table
-
-log = logging.getLogger(__name__)
 
 _BANDS_PER_DOUBLING = 2
 
@@ -45,11 +41,10 @@ def predict(routes: DataFrame, model: DataFrame) -> DataFrame:
     return matched.select(*routes.columns, predicted.alias("predicted_type"))
 
 
-def predict_equipment(routes: DataFrame, model_path: str) -> DataFrame:
+def predict_equipment(routes: DataFrame, model_path: str) -> Evaluated:
     """Train on four fifths of the merged routes, save the model, and predict every route with it."""
     main_type = F.get(aircraft_types(F.col("equipment")), 0).alias("actual_type")
     rows = routes.select(*ROUTE_KEY, main_type, is_held_out(*ROUTE_ENDS).alias("held_out"), "distance_km")
     model = write_table(fit(rows.where(~F.col("held_out") & F.col("actual_type").isNotNull())), model_path)
     scored = predict(rows, model).drop("distance_km")
-    log.info("Held-out accuracy: %s", held_out_accuracy(scored, "actual_type", "predicted_type"))
-    return scored
+    return report(scored, "accuracy of aircraft types", held_out_accuracy(scored, "actual_type", "predicted_type"))

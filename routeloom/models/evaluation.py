@@ -1,15 +1,33 @@
 """Holding data out of training, and scoring a model on it."""
 
+import logging
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _FOLDS = 5
 _SCORE_STEPS = 100_000
 
 
+class Evaluated(NamedTuple):
+    """A model's predictions, and its ``score`` by some ``measure`` on held-out data; None if there is none."""
+
+    predictions: DataFrame
+    measure: str
+    score: float | None
+
+
+def report(predictions: DataFrame, measure: str, score: float | None) -> Evaluated:
+    """Log a held-out score, and return it with the predictions."""
+    log.info("Held-out %s: %s", measure, score)
+    return Evaluated(predictions, measure, score)
+
+
 def is_held_out(*ids: str) -> Column:
     """Whether a row is in the fifth kept for testing. The sum of its ids decides, so a route and its return agree."""
     folds = F.lit(_FOLDS)

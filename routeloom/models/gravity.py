@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.operators.frames import literal_table
+from routeloom.core.frames import literal_table
+from routeloom.core.storage import Workspace, write_table
 from routeloom.schemas import ROLES
-from routeloom.sources.storage import Workspace, write_table
 
 
 def _terms() -> dict[str, Column]:

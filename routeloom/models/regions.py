@@ -8,11 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table
+from routeloom.core.storage import Workspace, write_table
 from routeloom.functions.geo import AXES, haversine_km, position, unit_vector
-from routeloom.operators.frames import literal_table
 from routeloom.operators.places import plausible_positions
 from routeloom.operators.spatial import cube
-from routeloom.sources.storage import Workspace, write_table
 
 Vector = Sequence[float]
 

@@ -5,18 +5,14 @@ already. Two airports score the product of their affinities in the common circle
 regional base so counts for much, and a world hub for little.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.graph.connections import detours
 from routeloom.graph.links import both_ways, linked_pairs
-from routeloom.models.evaluation import is_held_out
-from routeloom.operators.joins import lookup_join
-from routeloom.sources.storage import Workspace
-
-log = logging.getLogger(__name__)
+from routeloom.models.evaluation import Evaluated, is_held_out, report
 
 _SORTABLE_PARTNERS = 100_000
 
@@ -61,7 +57,7 @@ def _with_place(circles: DataFrame, sortable_partners: int) -> DataFrame:
     return numbered.join(offsets, block).select(*circles.columns, (F.col("offset") + F.col("number")).alias("place"))
 
 
-def suggest_new_routes(links: DataFrame, k: int = 5) -> DataFrame:
+def suggest_new_routes(links: DataFrame, k: int = 5) -> Evaluated:
     """Hide a fifth of the partnerships, suggest from the rest, and mark the suggestions that were hidden."""
     hidden = is_held_out("source", "dest")
     pairs = linked_pairs(links).select("source", "dest")
@@ -71,7 +67,6 @@ def suggest_new_routes(links: DataFrame, k: int = 5) -> DataFrame:
     suggestion = ["airport_id", "suggested_airport_id"]
     answers = both_ways(pairs.where(hidden)).toDF(*suggestion).withColumn("is_hidden_partner", F.lit(True))
     judged = suggestions.join(answers, suggestion, "left").fillna({"is_hidden_partner": False})
-    if hidden_pairs:
-        found = judged.where("is_hidden_partner").count()
-        log.info("Share of hidden partnerships found: %s", found / (2 * hidden_pairs))
-    return judged.select("airport_id", "rank", "suggested_airport_id", "is_hidden_partner")
+    judged = judged.select("airport_id", "rank", "suggested_airport_id", "is_hidden_partner")
+    found = judged.where("is_hidden_partner").count() / (2 * hidden_pairs) if hidden_pairs else None
+    return report(judged, "share of partnerships found", found)

@@ -7,12 +7,12 @@ spread over all tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import computed_once, rows_of
+from routeloom.core.medians import describe_groups
 from routeloom.functions.aggregates import percent, total
 from routeloom.functions.parsing import aircraft_types
 from routeloom.operators.cleaning import require_columns
 from routeloom.operators.distances import DISTANCE_BOUNDS
-from routeloom.operators.frames import computed_once, rows_of
-from routeloom.operators.medians import describe_groups
 from routeloom.operators.summary import is_direct
 from routeloom.schemas import ROUTE_ENDS
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import computed_once, literal_table, rows_of
+from routeloom.core.medians import Description, describe
 from routeloom.functions.aggregates import percent
 from routeloom.functions.geo import EARTH_RADIUS_KM, HALF_CIRCUMFERENCE_KM, haversine_km, position, whole_metres
-from routeloom.operators.frames import computed_once, literal_table, rows_of
-from routeloom.operators.medians import Description, describe
 from routeloom.schemas import ROLES, ROUTE_KEY, endpoint_column
 
 DISTANCE_BOUNDS = (0.0, HALF_CIRCUMFERENCE_KM)

@@ -6,12 +6,12 @@ Except for :func:`codeshare_share`, these take the routes between two different,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.functions.aggregates import commonest, percent, total
 from routeloom.operators.cleaning import clean_routes
-from routeloom.operators.joins import lookup_join
 from routeloom.operators.summary import is_direct
 from routeloom.schemas import ROUTE_ENDS, ROUTE_KEY
-from routeloom.sources.storage import Workspace
 
 MARKET = ["airport_a", "airport_b"]
 _LINEUP_SIZE = 256
@@ -118,8 +118,9 @@ def airline_overlap(routes: DataFrame, lineup_size: int = _LINEUP_SIZE) -> DataF
     ).agg(F.sum("count").alias("shared_markets"))
 
     sizes = presence.groupBy("airline").count()
-    for side in "ab":
-        shared = shared.join(sizes.toDF(f"airline_{side}", f"markets_{side}"), f"airline_{side}")
+    for airline, markets in ("airline_a", "markets_a"), ("airline_b", "markets_b"):
+        by_airline = presence.withColumnRenamed("airline", airline)
+        shared = lookup_join(shared, sizes.toDF(airline, markets), airline, skewed_like=by_airline)
     either = F.col("markets_a") + F.col("markets_b") - F.col("shared_markets")
     overlap = (F.col("shared_markets") / either).alias("overlap")
     return shared.select("airline_a", "airline_b", "markets_a", "markets_b", "shared_markets", overlap)

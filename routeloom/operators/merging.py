@@ -6,7 +6,7 @@ Airport ids need not be unique: a route appears once for each pair of airport ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.joins import lookup_join
+from routeloom.core.joins import lookup_join
 from routeloom.schemas import ROLES, endpoint_column
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of, union_all
+from routeloom.core.storage import Workspace
 from routeloom.functions.geo import is_in_range, is_zero_position, position
 from routeloom.operators.distances import with_distance
-from routeloom.operators.frames import rows_of, union_all
 from routeloom.operators.merging import between_known_airports, merge_routes
 from routeloom.operators.spatial import close_pairs, join_nearest
 from routeloom.schemas import ROUTE_ENDS
-from routeloom.sources.storage import Workspace
 
 
 def positions(airports: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import combine_rows, computed_once, rows_of, union_all
+from routeloom.core.joins import lookup_join
 from routeloom.errors import DataCheckError
 from routeloom.functions.aggregates import percent, total
 from routeloom.functions.parsing import parse_integer
 from routeloom.operators import cleaning
 from routeloom.operators.distances import with_distance
-from routeloom.operators.frames import combine_rows, computed_once, rows_of, union_all
-from routeloom.operators.joins import lookup_join
 from routeloom.operators.merging import join_endpoints, merge_routes
 from routeloom.operators.summary import direct_figures, distinct_figures
 from routeloom.schemas import AIRPORTS, ROLES, ROUTE_ENDS, ROUTE_KEY

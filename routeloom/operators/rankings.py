@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import combine_rows
 from routeloom.functions.aggregates import percent, total
 from routeloom.operators.cleaning import require_columns
-from routeloom.operators.frames import combine_rows
 
 CHART_ROWS = 15
 # Code points of a name that fit beside a bar of the chart.

@@ -3,17 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of, union_all
 from routeloom.functions.aggregates import total
 from routeloom.functions.dates import week_start
-from routeloom.operators.frames import rows_of, union_all
 from routeloom.operators.snapshots import with_snapshot_date
 from routeloom.schemas import ROUTE_ENDS
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 _PRECISION = 14
+_MERGE_SHARDS = 256
 _QUANTILES = {"p25_km": 0.25, "p50_km": 0.5, "p75_km": 0.75, "p95_km": 0.95}
 
 
+def _shard() -> Column:
+    """Merging in two steps, by shard first, spares one task from reading a sketch of every input partition."""
+    return F.spark_partition_id() % _MERGE_SHARDS
+
+
 def _distinct_sketch(*columns: str) -> Column:
     """Hashing first admits several columns, and empty text, which the sketch would skip."""
     return F.hll_sketch_agg(F.xxhash64(*columns), _PRECISION)
@@ -32,7 +38,8 @@ def approx_distinct_counts(merged: DataFrame) -> DataFrame:
         "airport_pairs": ROUTE_ENDS,
     }
     sketches = (_distinct_sketch(*columns).alias(name) for name, columns in counted.items())
-    countries = merged.groupBy(F.col("source_country").alias("country")).agg(F.count("*").alias("routes"), *sketches)
+    shards = merged.withColumn("shard", _shard()).groupBy(F.col("source_country").alias("country"), "shard")
+    countries = shards.agg(F.count("*").alias("routes"), *sketches)
 
     whole_network = {"scope": F.lit("all"), "source_country": F.lit(None).cast("string")}
     scoped = countries.select("*", rows_of({"scope": F.lit("country"), "source_country": "country"}, whole_network))
@@ -56,10 +63,14 @@ def approx_heavy_airports(routes: DataFrame, share: float = 0.002) -> DataFrame:
 
     A frequent-items sketch bounds every count's error by an eighth of that share, whatever the row order.
     """
-    candidates, tracked = int(2 / share), int(21 / share)
-    frequent = F.call_function("approx_top_k", F.col("source_airport_id"), F.lit(candidates), F.lit(tracked))
-    sketched = routes.agg(frequent.alias("frequent"), F.count("*").alias("total_routes"))
-    listed = sketched.select(F.inline("frequent").alias("source_airport_id", "estimated_routes"), "total_routes")
+    candidates, tracked = F.lit(int(2 / share)), F.lit(int(21 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("source_airport_id"), tracked).alias("sketch")
+    shards = routes.withColumn("shard", _shard()).groupBy("shard").agg(sketch, F.count("*").alias("routes"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+    # Grouped by a constant, so that a table without routes gives no sketch rather than an untyped one.
+    overall = shards.groupBy(F.lit("all")).agg(merged, F.sum("routes").alias("total_routes"))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
+    listed = overall.select(F.inline(frequent).alias("source_airport_id", "estimated_routes"), "total_routes")
     return listed.where(F.col("estimated_routes") >= F.col("total_routes") * (0.75 * share))
 
 

@@ -10,8 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table
 from routeloom.functions.dates import utc_date
-from routeloom.operators.frames import literal_table
 from routeloom.schemas import ROUTE_ATTRIBUTES, ROUTE_KEY
 
 

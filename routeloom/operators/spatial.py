@@ -10,10 +10,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import computed_once, union_all
+from routeloom.core.joins import lookup_join
+from routeloom.core.storage import Workspace
 from routeloom.functions.geo import AXES, EARTH_RADIUS_KM, haversine_km, position, unit_vector, whole_metres
-from routeloom.operators.frames import computed_once, union_all
-from routeloom.operators.joins import lookup_join
-from routeloom.sources.storage import Workspace
 
 _METRE = 1 / (EARTH_RADIUS_KM * 1000)
 # Distances are compared in whole metres, so a search must look a little beyond the nearest point.

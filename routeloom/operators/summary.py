@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import rows_of, union_all
 from routeloom.functions.aggregates import percent
 from routeloom.functions.display import fixed_width, grouped_digits
 from routeloom.operators.distances import describe_distances
-from routeloom.operators.frames import rows_of, union_all
 from routeloom.operators.rankings import top_airlines, top_countries
 
 # Layout of the printed top lists.

@@ -7,13 +7,13 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.core import storage
+from routeloom.core.frames import literal_table
 from routeloom.errors import DataCheckError
-from routeloom.operators.frames import literal_table
 from routeloom.plans.refresh import RefreshOptions, RefreshRun, transform_stage
 from routeloom.plans.report import write_reports
 from routeloom.plans.transform import AIRPORTS, ROUTES
 from routeloom.session import side_by_side
-from routeloom.sources import storage
 from routeloom.sources.feeds import LandingZone
 
 log = logging.getLogger(__name__)
@@ -42,20 +42,17 @@ def refresh_daily(
     served = {name: latest.get(name) for name in ("served_run_date", "served_rows")}
     backlog = [day for day in zone.run_dates() if day.isoformat() > latest.get("run_date", "")]
 
-    def staged_run(day: date) -> RefreshRun | DataCheckError:
-        run = RefreshRun(spark, zone.path(day, AIRPORTS.name), zone.path(day, ROUTES.name), table, options)
-        try:
-            run.stage_feeds()
-        except DataCheckError as error:
-            return error
-        return run
-
     for days in batched(backlog, _DAYS_STAGED_AT_ONCE):
-        for day, run in zip(days, side_by_side(spark, staged_run, days)):
-            outcome = _failure(day, run) if isinstance(run, DataCheckError) else _load(day, run)
-            entry = {"run_date": day.isoformat(), **served, **outcome}
-            served = {name: entry[name] for name in served}
-            storage.write_note(spark, f"{log_dir}/{day.isoformat()}.json", json.dumps(entry))
+        feeds = ((zone.path(day, AIRPORTS.name), zone.path(day, ROUTES.name)) for day in days)
+        runs = [RefreshRun(spark, *paths, table, options) for paths in feeds]
+        try:
+            for day, run, error in zip(days, runs, side_by_side(spark, _stage, runs)):
+                entry = {"run_date": day.isoformat(), **served, **(_failure(day, error) if error else _load(day, run))}
+                served = {name: entry[name] for name in served}
+                storage.write_note(spark, f"{log_dir}/{day.isoformat()}.json", json.dumps(entry))
+        finally:
+            for run in runs:
+                run.unstage()
     if report_dir and served["served_rows"]:
         write_reports(spark, table, report_dir)
     return read_run_log(spark, log_dir)
@@ -71,6 +68,14 @@ def _latest_entry(spark: SparkSession, log_dir: str) -> dict:
     return json.loads(storage.read_note(spark, f"{log_dir}/{names[-1]}")) if names else {}
 
 
+def _stage(run: RefreshRun) -> DataCheckError | None:
+    try:
+        run.stage_feeds()
+    except DataCheckError as error:
+        return error
+    return None
+
+
 def _load(day: date, run: RefreshRun) -> dict:
     finished = run.record.finished
     clean_rows = {f"clean_{feed.name}": finished[transform_stage(feed)].output_rows for feed in (AIRPORTS, ROUTES)}

@@ -5,22 +5,25 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.core import storage
 from routeloom.errors import CleaningError, DataCheckError, MalformedFeedError, UnusableFeedError
-from routeloom.operators.feed_audit import MIN_CHARS, MIN_LINES
 from routeloom.plans.load import load_database_table, load_routes
 from routeloom.plans.report import REPORTS, write_reports
 from routeloom.plans.run_record import RunRecord
 from routeloom.plans.transform import AIRPORTS, ROUTES, Feed, check_and_stage
 from routeloom.session import side_by_side
-from routeloom.sources import storage
 from routeloom.sources.catalog import table_exists
 from routeloom.sources.database import Database
+from routeloom.sources.feed_audit import MIN_CHARS, MIN_LINES
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 LOAD_STAGE = "merge_and_load"
 REPORT_STAGE = "analysis"
 # When both feeds fail, the earlier check is the one reported.
@@ -103,7 +106,7 @@ class RefreshRun:
             self.stage_feeds()
             with self._unstaged_on_failure():
                 self.record.finish(LOAD_STAGE, self._retrying(LOAD_STAGE, self._load_staged))
-        self._staging.clear()
+        self.unstage()
         return self.record.finished[LOAD_STAGE].output_rows
 
     def report(self, report_dir: str) -> dict[str, DataFrame]:
@@ -114,6 +117,10 @@ class RefreshRun:
         self.record.finish(REPORT_STAGE, reports["summary"].first().total_routes)
         return reports
 
+    def unstage(self) -> None:
+        """Remove the feeds that this run has staged."""
+        self._staging.clear()
+
     def _is_staged(self, feed: Feed) -> bool:
         return storage.exists(self._spark, self._staging.path(f"{feed.name}.checked"))
 
@@ -138,7 +145,7 @@ class RefreshRun:
             load_database_table(self._spark.table(self._table), self._options.database, self._table)
         return audit["complete_rows"]
 
-    def _retrying[T](self, stage: str, work: Callable[[], T]) -> T:
+    def _retrying(self, stage: str, work: Callable[[], T]) -> T:
         for _ in range(self._options.retries):
             try:
                 return work()
@@ -154,5 +161,5 @@ class RefreshRun:
         try:
             yield
         except Exception:
-            self._staging.clear()
+            self.unstage()
             raise

@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeloom.operators.frames import literal_table
-from routeloom.sources import storage
+from routeloom.core import storage
+from routeloom.core.frames import literal_table
 
 
 class FinishedStage(NamedTuple):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeloom import schemas
+from routeloom.core import storage
 from routeloom.errors import CleaningError, MalformedFeedError, UnusableFeedError, VerificationError
 from routeloom.operators import cleaning, quality
-from routeloom.operators.feed_audit import MIN_CHARS, MIN_LINES, size_figures
 from routeloom.operators.summary import is_direct
-from routeloom.sources import feeds, storage
+from routeloom.sources import feeds
+from routeloom.sources.feed_audit import MIN_CHARS, MIN_LINES, size_figures
 from routeloom.sources.staging import scan_staged_csv, write_staged_csv
 
 log = logging.getLogger(__name__)

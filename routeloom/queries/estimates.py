@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.operators import sketches
+from routeloom.plans import exports
 from routeloom.queries import inputs
-from routeloom.sources.storage import replace_partitions
 from routeloom.sources.tables import read_table
 
 
@@ -25,5 +25,5 @@ def approx_heavy_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_route_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily summaries per airline, and estimate each week from them."""
-    daily = sketches.daily_route_sketches(read_table(spark, data_dir, "route_snapshots"))
-    return sketches.weekly_estimates(replace_partitions(daily, inputs.output_path(spark, "sketches"), "snapshot_date"))
+    records = read_table(spark, data_dir, "route_snapshots")
+    return sketches.weekly_estimates(exports.write_daily_sketches(records, inputs.output_path(spark, "sketches")))

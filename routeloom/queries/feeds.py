@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeloom.operators import feed_audit
 from routeloom.queries import inputs
-from routeloom.sources import feeds
+from routeloom.sources import feed_audit, feeds
 from routeloom.sources.tables import read_table
 
 

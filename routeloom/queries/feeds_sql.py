@@ -41,7 +41,7 @@ RAW_FEED_PROFILE = " UNION ALL ".join(
     f"""
 SELECT '{feed}' AS feed, '{name}' AS column_name, {ordinal}::BIGINT AS ordinal, count(*) AS row_count,
     count(*) - count(cell) AS missing_count, count(DISTINCT cell) AS distinct_count
-FROM (SELECT {present(f'"{name}"')} AS cell FROM raw_{feed})"""
+FROM (SELECT {present(name)} AS cell FROM raw_{feed})"""
     for feed, schema in FEED_SCHEMAS.items()
     for ordinal, name in enumerate(schema.names, 1)
 )

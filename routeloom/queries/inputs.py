@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.core.sizing import fits_broadcast, spread
+from routeloom.core.storage import Workspace
 from routeloom.operators.distances import with_distance
-from routeloom.operators.joins import fits_broadcast, spread
 from routeloom.operators.merging import between_known_airports, merge_routes
 from routeloom.sources.catalog import SERVED_TABLE, replace_table
 from routeloom.sources.feeds import LandingZone, write_feed
-from routeloom.sources.storage import Workspace
 from routeloom.sources.tables import read_table
 
 

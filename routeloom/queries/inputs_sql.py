@@ -42,7 +42,7 @@ def utc(instant: str) -> str:
 
 def normalized(feed: str) -> str:
     """The select list of a feed's fields with null for missing values."""
-    return ", ".join(f"{present(f'"{name}"')} AS \"{name}\"" for name in FEED_SCHEMAS[feed].names)
+    return ", ".join(f"{present(name)} AS {name}" for name in FEED_SCHEMAS[feed].names)
 
 
 def endpoint(alias: str, role: str) -> str:

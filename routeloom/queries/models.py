@@ -17,18 +17,18 @@ def airport_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely main aircraft type of every merged route."""
     routes = inputs.measured_for_rereading(spark, data_dir, [*ROUTE_KEY, "equipment"])
-    return equipment.predict_equipment(routes, inputs.output_path(spark, "equipment_model"))
+    return equipment.predict_equipment(routes, inputs.output_path(spark, "equipment_model")).predictions
 
 
 def predict_codeshare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each clean route is a codeshare."""
     flagged = flagged_routes(inputs.raw_routes(spark, data_dir))
-    return codeshare.predict_codeshare(flagged, inputs.output_path(spark, "codeshare_model"))
+    return codeshare.predict_codeshare(flagged, inputs.output_path(spark, "codeshare_model")).predictions
 
 
 def fill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely country of every airport."""
-    return country.fill_missing_country(inputs.airports(spark, data_dir))
+    return country.fill_missing_country(inputs.airports(spark, data_dir)).predictions
 
 
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five new partners for each airport, judged on links hidden from the model."""
-    return suggestions.suggest_new_routes(links(*inputs.staged(spark, data_dir)))
+    return suggestions.suggest_new_routes(links(*inputs.staged(spark, data_dir))).predictions

@@ -6,12 +6,8 @@ from routeloom.errors import CleaningError
 from routeloom.operators import quality
 from routeloom.operators.cleaning import clean_airports, clean_routes
 from routeloom.operators.merging import merge_routes
+from routeloom.plans import exports
 from routeloom.queries import inputs
-from routeloom.sources.storage import write_table
-
-
-def _known_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_airports(inputs.raw_airports(spark, data_dir), strict=False)
 
 
 def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +29,19 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the airport rows that cleaning does not accept."""
-    rejected = quality.rejected_airports(inputs.raw_airports(spark, data_dir))
-    return write_table(rejected, inputs.output_path(spark, "rejected_airports"))
+    return exports.quarantine_airports(inputs.raw_airports(spark, data_dir), inputs.output_path(spark, "quarantine"))
 
 
 def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the route rows that never reach the served table."""
-    rejected = quality.rejected_routes(inputs.raw_routes(spark, data_dir), _known_airports(spark, data_dir))
-    return write_table(rejected, inputs.output_path(spark, "rejected_routes"))
+    raw = inputs.raw_routes(spark, data_dir), inputs.raw_airports(spark, data_dir)
+    return exports.quarantine_routes(*raw, inputs.output_path(spark, "quarantine"))
 
 
 def recover_route_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped routes, with their ids looked up by airport code."""
-    return quality.recover_route_ids(inputs.raw_routes(spark, data_dir), _known_airports(spark, data_dir))
+    airports = clean_airports(inputs.raw_airports(spark, data_dir), strict=False)
+    return quality.recover_route_ids(inputs.raw_routes(spark, data_dir), airports)
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.core.frames import literal_table
+from routeloom.core.storage import Workspace
 from routeloom.operators import merging
-from routeloom.operators.frames import literal_table
 from routeloom.plans import load
 from routeloom.queries import inputs
 from routeloom.schemas import AIRPORTS, ROUTES
@@ -13,7 +14,6 @@ from routeloom.session import side_by_side
 from routeloom.sources import catalog, database, staging
 from routeloom.sources.catalog import SERVED_TABLE
 from routeloom.sources.database import Database
-from routeloom.sources.storage import Workspace
 
 
 def as_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:

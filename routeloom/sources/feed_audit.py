@@ -6,9 +6,9 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table, union_all
 from routeloom.functions.aggregates import total
 from routeloom.functions.parsing import null_if_missing
-from routeloom.operators.frames import literal_table, union_all
 from routeloom.schemas import FEED_SCHEMAS
 from routeloom.sources.feeds import LandingZone, read_lines, refuses_file, split_lines
 

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.core import storage
+from routeloom.core.frames import computed_once, literal_table
 from routeloom.errors import MalformedFeedError, UnusableFeedError
 from routeloom.functions.csv_lines import has_bad_quote, is_blank, split_fields
 from routeloom.operators.cleaning import normalize_nulls
-from routeloom.operators.frames import computed_once, literal_table
 from routeloom.schemas import FEED_SCHEMAS
-from routeloom.sources import storage
 from routeloom.sources.staging import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -86,6 +86,7 @@ def scan_raw_routes(spark: SparkSession, path: str) -> DataFrame:
 
 def write_feed(raw: DataFrame, path: str) -> None:
     """Replace a headerless feed with a table of its text fields. In a feed, empty and null are the same."""
+    storage.require_replaceable(raw.sparkSession, path)
     raw.write.options(**CSV_DIALECT).csv(path, mode="overwrite", emptyValue="")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import union_all
 from routeloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_hour
-from routeloom.operators.frames import union_all
 from routeloom.operators.merging import merge_routes
 from routeloom.operators.rankings import CHART_ROWS, count_routes, top_k_per_group
 from routeloom.operators.snapshots import with_snapshot_date

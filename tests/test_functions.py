@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table
 from routeloom.functions import csv_lines, dates, display, geo, parsing
-from routeloom.operators.frames import literal_table
 from tests.support import great_circle_km
 
 

@@ -7,8 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from routeloom.core.frames import literal_table
 from routeloom.graph import communities, components, paths
-from routeloom.operators.frames import literal_table
 from routeloom.queries import network as queries
 from tests import odd_data
 from tests.brute_force import Network, groups_of, legs_from, modularity, neighbours

@@ -6,9 +6,9 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from routeloom.operators.frames import literal_table
-from routeloom.operators.joins import RepeatedJoin, lookup_join
-from routeloom.operators.medians import describe, describe_groups
+from routeloom.core.frames import literal_table
+from routeloom.core.joins import RepeatedJoin, lookup_join
+from routeloom.core.medians import describe, describe_groups
 from routeloom.queries import reports
 from tests.support import bag, by_key, physical_plan, settings
 
@@ -35,6 +35,11 @@ def test_a_sliced_join_gives_the_rows_of_a_plain_one(facts, dimension, no_broadc
     assert sliced.columns == plain.columns
 
 
+def test_the_sides_of_a_sliced_join_may_differ_in_key_type(facts, dimension, no_broadcast):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert lookup_join(facts, narrow, "key").count() == facts.join(dimension, "key").count()
+
+
 def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark, facts, dimension, no_broadcast):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         joined = lookup_join(facts, dimension.where("tag = 'a'"), "key", "left")

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table
+from routeloom.core.storage import write_table
 from routeloom.graph.links import linked_pairs, links
 from routeloom.models import codeshare, country, equipment, evaluation, gravity, regions, suggestions
-from routeloom.operators.frames import literal_table
 from routeloom.operators.markets import flagged_routes
 from routeloom.queries import inputs, models
 from routeloom.queries.inputs_sql import MERGED
 from routeloom.schemas import AIRPORTS, ROUTE_ENDS, ROUTE_KEY
-from routeloom.sources.storage import write_table
 from tests import odd_data
 from tests.brute_force import Network
 from tests.support import airport, bag, by_key, great_circle_km, open_duckdb, vector
@@ -57,7 +57,7 @@ def test_equipment_beats_each_airlines_commonest_type(spark, data_dir):
 def test_equipment_ignores_held_out_rows(spark, folder, tmp_path):
     routes = inputs.measured(spark, folder)
     original, changed = (
-        bag(equipment.predict_equipment(df, str(tmp_path / "model")), *ROUTE_KEY, "predicted_type")
+        bag(equipment.predict_equipment(df, str(tmp_path / "model")).predictions, *ROUTE_KEY, "predicted_type")
         for df in (routes, with_held_out_replaced(routes, "equipment", "XXX", *ROUTE_ENDS))
     )
     assert original == changed
@@ -79,7 +79,7 @@ def test_codeshares_are_ranked_above_own_flights(spark, data_dir):
 def test_codeshare_scores_every_row_and_ignores_held_out_flags(spark, folder, tmp_path):
     flagged = flagged_routes(inputs.raw_routes(spark, folder))
     original, changed = (
-        bag(codeshare.predict_codeshare(df, str(tmp_path / "model")), *ROUTE_KEY, "probability")
+        bag(codeshare.predict_codeshare(df, str(tmp_path / "model")).predictions, *ROUTE_KEY, "probability")
         for df in (flagged, with_held_out_replaced(flagged, "is_codeshare", True, *ROUTE_ENDS))
     )
     assert original == changed and original.total() == flagged.count()
@@ -87,14 +87,16 @@ def test_codeshare_scores_every_row_and_ignores_held_out_flags(spark, folder, tm
 
 
 def test_countries_are_mostly_right(spark, data_dir):
-    scored = models.fill_missing_country(spark, data_dir)
-    assert evaluation.held_out_accuracy(scored, "country", "predicted_country") >= 0.7
+    predictions, _, reported = country.fill_missing_country(inputs.airports(spark, data_dir))
+    tested = predictions.where("held_out AND country IS NOT NULL").collect()
+    assert reported == pytest.approx(np.mean([row.predicted_country == row.country for row in tested]))
+    assert reported >= 0.7
 
 
 def test_country_is_predicted_for_every_row_and_ignores_held_out_ones(spark, folder):
     airports = inputs.airports(spark, folder)
     original, changed = (
-        bag(country.fill_missing_country(df), "latitude", "longitude", "predicted_country")
+        bag(country.fill_missing_country(df).predictions, "latitude", "longitude", "predicted_country")
         for df in (airports, with_held_out_replaced(airports, "country", "Nowhere", "airport_id"))
     )
     assert original == changed and original.total() == airports.count()

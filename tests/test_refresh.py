@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from routeloom import errors
-from routeloom.operators.frames import literal_table
+from routeloom.core.frames import literal_table
 from routeloom.plans import load, refresh, report, transform
 from routeloom.plans.daily import refresh_daily
 from routeloom.plans.refresh import RefreshOptions, RefreshRun

@@ -4,14 +4,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import literal_table
+from routeloom.core.storage import write_table
 from routeloom.errors import MalformedFeedError, UnusableFeedError
 from routeloom.operators import cleaning, distances, quality, rankings, summary
-from routeloom.operators.feed_audit import audit_feeds
-from routeloom.operators.frames import literal_table
 from routeloom.operators.merging import merge_routes
 from routeloom.schemas import MERGED_ROUTES, RAW_ROUTES
 from routeloom.sources import feeds
-from routeloom.sources.storage import write_table
+from routeloom.sources.feed_audit import audit_feeds
 from tests.odd_data import AIRPORT_LINES, ROUTE_LINES
 from tests.support import bag, by_key, write_lines
 

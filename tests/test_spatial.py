@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from routeloom.operators.frames import literal_table
+from routeloom.core.frames import literal_table
 from routeloom.operators.spatial import close_pairs, join_nearest
 from tests.support import bag, by_key, great_circle_km
 

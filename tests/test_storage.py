@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from routeloom.core import storage
+from routeloom.core.frames import literal_table
 from routeloom.errors import VerificationError
-from routeloom.operators.frames import literal_table
-from routeloom.sources import catalog, storage
+from routeloom.sources import catalog
 from routeloom.sources.batches import BatchTable, KeyedTable
 from routeloom.sources.database import Database, embedded_database
 from routeloom.sources.feeds import LandingZone
@@ -39,6 +40,15 @@ def test_staged_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, lines):
         scan_staged_csv(spark, write_lines(tmp_path / "t.csv", lines), PAIRS).collect()
 
 
+@pytest.mark.parametrize("write", [storage.write_table, write_staged_csv])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, write):
+    notes = write_lines(tmp_path / "notes.txt", ["keep me"])
+    for path in str(tmp_path), notes:
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), path)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_landing_again_replaces_only_the_same_day_and_feed(spark, tmp_path):
     first, second = date(2024, 3, 1), date(2024, 3, 2)
     zone, schema = LandingZone(spark, str(tmp_path)), "run_date date, feed string, line string"
