@@ -14,12 +14,14 @@ from routeloom.plans.refresh import RefreshOptions, refresh
 from routeloom.plans.report import write_reports
 from routeloom.queries import all_queries
 from routeloom.session import cluster_session, local_session
-from routeloom.sources.catalog import SERVED_TABLE
+from routeloom.sources.catalog import SERVED_TABLE, attach_table
 from routeloom.sources.database import Database
 from routeloom.sources.feeds import LandingZone
 
 log = logging.getLogger("routeloom")
 
+_QUIET = {"spark.log.level": "ERROR"}
+
 
 def _options(spark: SparkSession, args: argparse.Namespace) -> RefreshOptions:
     return RefreshOptions(args.location, Database.from_session(spark))
@@ -60,6 +62,7 @@ def _merge_and_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the reports on the served table."""
+    attach_table(spark, args.table, args.location)
     _print_summary(write_reports(spark, args.table, args.report_dir))
 
 
@@ -78,7 +81,7 @@ _COMMANDS = {
     "transform-airports": (_transform_airports, "feed staged"),
     "transform-routes": (_transform_routes, "feed staged"),
     "merge-and-load": (_merge_and_load, "staged_routes staged_airports --table --location"),
-    "report": (_report, "report_dir --table"),
+    "report": (_report, "report_dir --table --location"),
     "query": (_query, "name data_dir --output"),
 }
 
@@ -108,7 +111,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(spark or (local_session() if args.local else cluster_session()), args)
+        args.run(spark or (local_session(settings=_QUIET) if args.local else cluster_session()), args)
     except DataCheckError as error:
         log.error("%s: %s", error.status, error)
         return 1

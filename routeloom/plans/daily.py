@@ -14,6 +14,7 @@ from routeloom.plans.refresh import RefreshOptions, RefreshRun, transform_stage
 from routeloom.plans.report import write_reports
 from routeloom.plans.transform import AIRPORTS, ROUTES
 from routeloom.session import side_by_side
+from routeloom.sources.catalog import attach_table
 from routeloom.sources.feeds import LandingZone
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def refresh_daily(
         finally:
             for run in runs:
                 run.unstage()
-    if report_dir and served["served_rows"]:
+    if served["served_rows"] and attach_table(spark, table, options.location) and report_dir:
         write_reports(spark, table, report_dir)
     return read_run_log(spark, log_dir)
 

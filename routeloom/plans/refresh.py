@@ -16,7 +16,7 @@ from routeloom.plans.report import REPORTS, write_reports
 from routeloom.plans.run_record import RunRecord
 from routeloom.plans.transform import AIRPORTS, ROUTES, Feed, check_and_stage
 from routeloom.session import side_by_side
-from routeloom.sources.catalog import table_exists
+from routeloom.sources.catalog import attach_table
 from routeloom.sources.database import Database
 from routeloom.sources.feed_audit import MIN_CHARS, MIN_LINES
 
@@ -102,7 +102,7 @@ class RefreshRun:
 
     def load(self) -> int:
         """Stage the feeds if need be, then replace and verify the served table. Returns its row count."""
-        if LOAD_STAGE not in self.record.finished or not table_exists(self._spark, self._table):
+        if LOAD_STAGE not in self.record.finished or not attach_table(self._spark, self._table, self._options.location):
             self.stage_feeds()
             with self._unstaged_on_failure():
                 self.record.finish(LOAD_STAGE, self._retrying(LOAD_STAGE, self._load_staged))

@@ -10,11 +10,12 @@ from routeloom.core.frames import literal_table
 from routeloom.plans import load, refresh, report, transform
 from routeloom.plans.daily import refresh_daily
 from routeloom.plans.refresh import RefreshOptions, RefreshRun
+from routeloom.schemas import AIRPORTS, ROUTES
 from routeloom.sources.catalog import PendingLoad, replace_table
 from routeloom.sources.database import embedded_database
 from routeloom.sources.feeds import LandingZone
 from tests.odd_data import AIRPORT_LINES, ROUTE_LINES
-from tests.support import bag, by_key, write_lines
+from tests.support import airport, bag, by_key, route, write_lines
 
 OPTIONS = RefreshOptions(min_chars=10, min_lines=2, retry_delay_seconds=0)
 ORPHANS = ["ZA,1,A,101,B,102,,0,320"] * 3
@@ -99,6 +100,7 @@ def test_an_interrupted_run_resumes_from_its_staged_feeds(spark, feeds, table, t
     assert staged_folders(shared_dir)
 
     for _ in range(2):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         assert refresh.refresh(spark, gone, gone, table, report_dir, OPTIONS, run_dir)["summary"].first()[0] == 5
     assert spark.table(table).count() == 5
     assert not staged_folders(shared_dir)
@@ -130,6 +132,7 @@ def test_daily_runs_carry_on_from_their_log(spark, table, tmp_path, shared_dir):
 
     land_and_refresh(1, ROUTE_LINES)
     land_and_refresh(2, ROUTE_LINES[:2])
+    spark.sql(f"DROP TABLE {table}")
     assert land_and_refresh(3, ORPHANS) == {
         date(2024, 3, 1): ("ok", 4, 8, date(2024, 3, 1), 5),
         date(2024, 3, 2): ("ok", 4, 2, date(2024, 3, 2), 2),
@@ -155,6 +158,14 @@ def test_the_stages_also_run_as_separate_jobs(spark, feeds, table, tmp_path):
     assert list(audit.values()) == [8, 2, 2, 1, 3, 5]
 
 
+@pytest.mark.parametrize(("routes", "airports"), [([], [airport(1)]), ([route(1, 1)], [])], ids=["routes", "airports"])
+def test_a_load_without_input_rows_fails(spark, table, no_broadcast, routes, airports):
+    staged = literal_table(spark, routes, ROUTES), literal_table(spark, airports, AIRPORTS)
+    with pytest.raises(errors.MergeError):
+        load.load_routes(*staged, table)
+    assert not spark.catalog.tableExists(table)
+
+
 def test_verification_notices_what_differs(spark, table):
     meant = literal_table(spark, [(1, "a"), (2, "")], "id long, text string")
     with pytest.raises(errors.VerificationError, match="does not exist"):

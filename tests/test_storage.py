@@ -71,6 +71,16 @@ def test_a_load_is_invisible_until_it_is_published(spark, table, tmp_path):
     assert storage.list_names(spark, location) == ["blue", "green"]
 
 
+def test_the_last_published_load_outlives_the_catalog(spark, table, tmp_path):
+    assert not catalog.attach_table(spark, table, str(tmp_path))
+    for rows in 1, 2, 3:
+        catalog.replace_table(spark.range(rows), table, str(tmp_path))
+    spark.sql(f"DROP TABLE {table}")
+    catalog.PendingLoad(spark.range(9), table, str(tmp_path))
+    assert catalog.attach_table(spark, table, str(tmp_path))
+    assert spark.table(table).count() == 3
+
+
 def test_a_table_of_another_kind_or_shape_is_replaced_too(spark, table):
     assert not catalog.table_exists(spark, table)
     spark.range(3).write.saveAsTable(table)
