@@ -60,13 +60,14 @@ def direct_share(routes: DataFrame) -> DataFrame:
     return routes.agg(*direct_figures())
 
 
-def network_summary(routes: DataFrame) -> DataFrame:
-    """One row: size, coverage, direct share and distance statistics of merged routes with distances.
+def network_summary(routes: DataFrame, distances: DataFrame | None = None) -> DataFrame:
+    """One row: size, coverage, direct share and distance statistics of merged routes.
 
-    The statistics include zero distances, and are null unless some distance is positive.
+    ``distance_km`` is read from ``routes`` unless a table of just the ``distances`` is at hand. The statistics
+    include zero distances, and are null unless some distance is positive.
     """
     counts = routes.agg(F.count("*").alias("total_routes"), *distinct_figures(COVERAGE), *direct_figures())
-    km = describe_distances(routes)
+    km = describe_distances(routes if distances is None else distances)
     shown = {"mean_km": km.mean, "median_km": km.median, "min_km": km.min, "max_km": km.max}
     return counts.withColumns({name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()})
 
