@@ -62,8 +62,9 @@ def twin_airports(airports: DataFrame, max_metres: int = 1000) -> DataFrame:
 
 def nearest_served_airport(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """For every airport without departures, the nearest one that has some."""
-    sources = between_known_airports(routes, airports).select(F.col("source_airport_id").alias("airport_id"))
-    marked = plausible_positions(airports).join(sources.groupBy("airport_id").count(), "airport_id", "left")
+    links = between_known_airports(routes.select(*ROUTE_ENDS).distinct(), airports)
+    departures = links.groupBy(F.col("source_airport_id").alias("airport_id")).count()
+    marked = plausible_positions(airports).join(departures, "airport_id", "left")
     marked = Workspace(airports.sparkSession, "served").save(marked)
     served = marked.where(F.isnotnull("count")).withColumnRenamed("airport_id", "nearest_airport_id")
     nearest = join_nearest(marked.where(F.isnull("count")), served, "nearest_airport_id")

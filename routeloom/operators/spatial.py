@@ -5,7 +5,6 @@ orders points as great-circle distance does, and is never the longer of the two.
 """
 
 from collections.abc import Iterable
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,10 +43,11 @@ def _slots_within(radius: Column, per_axis: Column) -> list[list[Column]]:
     return [[_slot(F.col(axis) + offset, per_axis) for offset in (-radius, radius)] for axis in AXES]
 
 
-def _cubes_within(radius: Column, per_axis: Column) -> Column:
-    """One row per cube within ``radius`` of the row's point; cubes must be at least twice that wide."""
-    corners = product(*_slots_within(radius, per_axis))
-    return F.explode(F.array_distinct(F.array(*(_cube_id(per_axis, *corner) for corner in corners))))
+def _in_cubes_within(located: DataFrame, radius: Column, per_axis: Column) -> DataFrame:
+    """Each row once for every ``cube`` within ``radius`` of its point."""
+    for axis, (first, last) in zip(AXES, _slots_within(radius, per_axis)):
+        located = located.withColumn(f"slot_{axis}", F.explode(F.sequence(first, last)))
+    return located.withColumn("cube", _cube_id(per_axis, *(F.col(f"slot_{axis}") for axis in AXES)))
 
 
 def close_pairs(places: DataFrame, key: str, max_metres: int) -> DataFrame:
@@ -61,7 +61,7 @@ def close_pairs(places: DataFrame, key: str, max_metres: int) -> DataFrame:
     residents = located.select(cube(per_axis), key, *_PLACE).toDF("cube", "other", "other_latitude", "other_longitude")
     # A fixed partition count shares out the places of a crowded cube, whose output far exceeds its input.
     visitors = located.repartition(places.sparkSession.sparkContext.defaultParallelism, key)
-    visitors = visitors.withColumn("cube", _cubes_within(F.lit(radius), per_axis))
+    visitors = _in_cubes_within(visitors, F.lit(radius), per_axis)
     distance = whole_metres(haversine_km(position(), position("other_"))).alias("distance_m")
     pairs = lookup_join(visitors, residents, "cube").where(F.col(key) < F.col("other")).select(key, "other", distance)
     return pairs.where(F.col("distance_m") <= max_metres)

@@ -66,7 +66,8 @@ def raw_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(feed, name, place) for feed, raw in feeds.items() for place, name in enumerate(raw.columns, 1)]
     listed = literal_table(spark, columns, "feed string, column_name string, ordinal long")
     profiles = union_all(_profile(raw).withColumn("feed", F.lit(feed)) for feed, raw in feeds.items())
-    return listed.join(profiles, ["feed", "ordinal"], "left").fillna(0).select(*listed.columns, *profiles.columns[1:4])
+    profiled = listed.join(profiles, ["feed", "ordinal"], "left").fillna(0)
+    return profiled.select(*listed.columns, "row_count", "missing_count", "distinct_count")
 
 
 def _profile(raw: DataFrame) -> DataFrame:
