@@ -1,6 +1,7 @@
 """Reading missing values, numbers and code lists out of feed text."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +17,20 @@ _DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\
 _WHOLE = r"^\s*+[+-]?[0-9]++\s*+\z"
 
 
+@cache
+def _literals(*tokens: str) -> list[Column]:
+    """Built once, since each literal takes several calls to the JVM."""
+    return [F.lit(token) for token in tokens]
+
+
 def is_missing(text: Column) -> Column:
     """Whether a field is null or spells a missing value. Never null itself."""
-    return text.isNull() | text.isin(*NULL_TOKENS)
+    return text.isNull() | text.isin(_literals(*NULL_TOKENS))
 
 
-def null_if_missing(text: Column, tokens: Sequence[str | Column] = NULL_TOKENS) -> Column:
+def null_if_missing(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The field unchanged, or null where it spells a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~text.isin(_literals(*tokens)), text)
 
 
 def parse_number(text: Column) -> Column:

@@ -18,9 +18,8 @@ UNKNOWN_AIRLINE = "Unknown"
 
 def normalize_nulls(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = ()) -> DataFrame:
     """Turn every spelling of "no value" into null, in the given columns or else in all text columns."""
-    literals = [F.lit(token) for token in tokens]
     columns = columns or [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: null_if_missing(F.col(name), literals) for name in columns})
+    return df.withColumns({name: null_if_missing(F.col(name), tokens) for name in columns})
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,15 +1,18 @@
 """The summary of the served network, as figures and as printable lines."""
 
 from collections.abc import Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.core.frames import rows_of, union_all
+from routeloom.core.frames import literal_table, rows_of, union_all
 from routeloom.functions.aggregates import percent
 from routeloom.functions.display import fixed_width, grouped_digits
 from routeloom.operators.distances import describe_distances
 from routeloom.operators.rankings import top_airlines, top_countries
+from routeloom.session import side_by_side
 
 # Layout of the printed top lists.
 _PRINTED_RANKS = 5
@@ -67,9 +70,11 @@ def network_summary(routes: DataFrame, distances: DataFrame | None = None) -> Da
     include zero distances, and are null unless some distance is positive.
     """
     counts = routes.agg(F.count("*").alias("total_routes"), *distinct_figures(COVERAGE), *direct_figures())
-    km = describe_distances(routes if distances is None else distances)
+    describe = partial(describe_distances, routes if distances is None else distances)
+    counted, km = side_by_side(routes.sparkSession, call, [counts.first, describe])
     shown = {"mean_km": km.mean, "median_km": km.median, "min_km": km.min, "max_km": km.max}
-    return counts.withColumns({name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()})
+    statistics = {name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()}
+    return literal_table(routes.sparkSession, [counted], counts.schema).withColumns(statistics)
 
 
 def with_display_values(df: DataFrame, decimals: Mapping[str, int], min_width: int = 0) -> DataFrame:
