@@ -17,6 +17,11 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_column_order(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Select plain columns by name. For a wide table this takes far fewer calls to the JVM than ``select``."""
+    return df if df.columns == list(names) else df.selectExpr(*(f"`{name}`" for name in names))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -35,7 +35,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _open(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(target))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    return sorted(path.getName() for path in paths)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

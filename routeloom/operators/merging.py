@@ -6,6 +6,7 @@ Airport ids need not be unique: a route appears once for each pair of airport ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.core.frames import with_column_order
 from routeloom.core.joins import lookup_join
 from routeloom.schemas import ROLES, endpoint_column
 
@@ -19,7 +20,7 @@ def _join_end(
     routes: DataFrame, airports: DataFrame, role: str, how: str, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     joined = lookup_join(routes, as_endpoint(airports, role), f"{role}_airport_id", how, skewed_like)
-    return joined.select(*routes.columns, *(name for name in joined.columns if name not in routes.columns))
+    return with_column_order(joined, list(dict.fromkeys([*routes.columns, *joined.columns])))
 
 
 def join_source(routes: DataFrame, airports: DataFrame, how: str = "left") -> DataFrame:

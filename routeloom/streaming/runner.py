@@ -55,7 +55,7 @@ class StreamJob(ABC):
         return self.table.read()
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has(batch):
+        if batch <= self.table.last_batch():
             # A replayed batch must still be read to its end, or the stream's state is not committed.
             rows.count()
         else:

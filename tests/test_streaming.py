@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from routeloom.queries import inputs, streams_sql
-from routeloom.sources.batches import BatchTable
+from routeloom.sources.batches import BatchTable, KeyedTable
 from routeloom.sources.tables import stream_table
 from routeloom.streaming import figures, ingest
 from tests import odd_data
@@ -102,6 +102,16 @@ def test_feed_lines_survive_a_crash_and_each_is_kept_or_set_aside(spark, tmp_pat
     assert set(bag(job.quarantine.read(), "reason")) == {("missing_id",), ("non_numeric_id",), ("too_many_fields",)}
 
 
+def test_a_long_running_stream_passes_a_snapshot_of_its_table(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "route_snapshots")
+    for rows in [*RECORD_DELIVERIES, RECORDS]:
+        inbox.deliver(rows)
+    job = figures.LateArrivals(spark, str(tmp_path / "job"))
+    job.table = KeyedTable(spark, str(tmp_path / "hours"), job.table.schema, ["hour_start"], snapshot_every=2)
+    assert_matches_sql(job.catch_up(inbox.stream()), open_duckdb(inbox.data_dir), streams_sql.STREAM_LATE_ARRIVALS)
+    assert [commit.is_snapshot for commit in job.table.commits()] == [True, False, True, False]
+
+
 def test_a_horizon_drops_only_records_older_than_it(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "route_snapshots")
     job = figures.DailyAirlineCounts(spark, str(tmp_path / "job"), horizon="5 days")
