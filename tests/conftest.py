@@ -3,7 +3,7 @@ import os
 import pytest
 
 from routeloom.session import local_session
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 def pytest_addoption(parser):
@@ -36,7 +36,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as it is at full scale."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.sources.tables import TABLE_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

@@ -12,7 +12,7 @@ from routeloom.graph import communities, components, paths
 from routeloom.queries import network as queries
 from tests import odd_data
 from tests.brute_force import Network, groups_of, legs_from, modularity, neighbours
-from tests.support import airport, by_key, route, settings
+from tests.support import NO_BROADCASTS, airport, by_key, route, settings
 
 
 def _awkward_folder(folder) -> str:
@@ -33,7 +33,7 @@ def network(request, spark, data_dir, tmp_path):
     if request.param == "supplied":
         yield Network(data_dir)
     else:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with settings(spark, NO_BROADCASTS):
             yield Network(_awkward_folder(tmp_path))
 
 
