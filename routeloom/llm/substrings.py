@@ -36,7 +36,7 @@ _RESULT = "id long, copies long, n_bytes long, removed_spans array<struct<start:
 _CROWD = 16
 _SORTED_AT_ONCE = 2**18
 # A question is a number made of a bucket, 32 more bits of the key and a byte that stands for the piece's content.
-# The bucket is not sent along. In an answer, the last byte holds the level and whether the key is crowded.
+# It travels without the bucket. An answer has the level, and whether the key is crowded, in that last byte.
 _KEY_BITS, _QUESTION_BYTES, _MAX_BUCKETS = 32, 5, 2**23
 
 
@@ -146,9 +146,9 @@ def _answer(layout: _Layout, level: int, messages: pa.Table) -> pa.Table:
     is_crowded = (variants > _CROWD) & (level + 1 < len(layout.spans))
     states = np.empty(len(order), np.int8)
     states[order] = np.repeat(np.where(counts > 1, is_crowded, -1), counts)
-    told = states >= 0
-    answers = questions[told] >> 8 << 8 | level << 1 | states[told]
-    return _messages(blocks[told], messages["bucket"][0].as_py(), answers.astype("<i8"))
+    told, bucket = states >= 0, messages["bucket"][0].as_py()
+    answers = (bucket << _KEY_BITS | questions[told] >> 8) << 8 | level << 1 | states[told]
+    return _messages(blocks[told], bucket, answers.astype("<i8"))
 
 
 def _send_pieces(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table:
