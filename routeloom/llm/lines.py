@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.core.frames import struct_of
+from routeloom.core.frames import computed_once, struct_of
 from routeloom.llm.documents import KEY, keyed
 
 _PADDING = " \t\r\f\v"
@@ -17,10 +17,10 @@ def _trimmed_line(number: Column) -> Column:
     return F.btrim(F.col("lines")[number], F.lit(_PADDING))
 
 
-def _with_lines(docs: DataFrame, text: Column) -> DataFrame:
-    """Add the text's ``lines`` and ``filled``, the numbers of those that are not blank."""
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """Add the ``lines`` of ``text``, and ``filled``: the numbers of those that are not blank."""
     filled = F.filter(_numbers_below(F.size("lines")), lambda number: _trimmed_line(number) != "")
-    return docs.withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n")).withColumn("filled", filled)
+    return computed_once(docs, lines=F.split(F.coalesce("text", F.lit("")), "\n")).withColumn("filled", filled)
 
 
 def _first_windows(docs: DataFrame, window_lines: int) -> DataFrame:
@@ -30,7 +30,7 @@ def _first_windows(docs: DataFrame, window_lines: int) -> DataFrame:
     documents share leaves each task as one row, and nothing is ever joined on it.
     """
     numbers = _numbers_below(F.size("filled") - window_lines + 1)
-    windows = _with_lines(docs, F.col("text")).withColumn("window", F.explode(numbers))
+    windows = _with_lines(docs).withColumn("window", F.explode(numbers))
     lines = [_trimmed_line(F.col("filled")[F.col("window") + offset]) for offset in range(window_lines)]
     # Two differently salted hashes make 128 bits, enough for any corpus.
     by_content = windows.groupBy(*(F.xxhash64(F.lit(salt), *lines) for salt in (0, 1)))
@@ -38,19 +38,22 @@ def _first_windows(docs: DataFrame, window_lines: int) -> DataFrame:
     return firsts.groupBy(*KEY).agg(F.collect_list("window").alias("firsts"))
 
 
-def _deduplicated(docs: DataFrame, window_lines: int, id_col: str, text_col: str) -> DataFrame:
-    """Each document's ``row`` and ``lines``, the sorted line numbers that are ``covered``, and the ``kept`` text."""
+def _covered(docs: DataFrame, window_lines: int, id_col: str, text_col: str) -> DataFrame:
+    """Each document's ``text`` and lines, the rest of its ``row``, and the sorted lines that are ``covered``."""
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
-    docs, text, filled = keyed(docs, id_col, text_col), F.col("row")[text_col], F.col("filled")
-    judged = _with_lines(docs.drop("text").join(_first_windows(docs, window_lines), KEY, "left"), text)
-    windows = _numbers_below(F.size(filled) - window_lines + 1)
-    later = F.array_except(windows, F.coalesce("firsts", F.array()))
+    docs, row, filled = keyed(docs, id_col, text_col), F.col("row"), F.col("filled")
+    carried = docs.select(*KEY, row[text_col].alias("text"), row.withField(f"`{text_col}`", F.lit("")).alias("row"))
+    judged = _with_lines(carried.join(_first_windows(docs, window_lines), KEY, "left"))
+    later = F.array_except(_numbers_below(F.size(filled) - window_lines + 1), F.coalesce("firsts", F.array()))
     extents = F.transform(later, lambda window: F.sequence(filled[window], filled[window + window_lines - 1]))
-    judged = judged.withColumn("covered", F.array_distinct(F.flatten(extents)))
+    return computed_once(judged, covered=F.array_distinct(F.flatten(extents)))
+
+
+def _remaining_text() -> Column:
     staying = F.array_except(_numbers_below(F.size("lines")), "covered")
     kept = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    return judged.withColumn("kept", F.when(F.size("covered") > 0, kept).otherwise(text))
+    return F.when(F.size("covered") > 0, kept).otherwise(F.col("text"))
 
 
 def dedup_lines(docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,10 +71,10 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id",
     covered = F.col("covered")
     firsts = F.array_except(covered, F.transform(covered, lambda number: number + 1))
     lasts = F.array_except(covered, F.transform(covered, lambda number: number - 1))
-    return _deduplicated(docs, window_lines, id_col, text_col).select(
+    return _covered(docs, window_lines, id_col, text_col).select(
         F.col("row")[id_col].alias(id_col),
-        F.col("kept").alias("text"),
-        F.when(F.col("row")[text_col] != "", F.size("lines")).otherwise(0).cast("long").alias("n_lines"),
+        _remaining_text().alias("text"),
+        F.when(F.col("text") != "", F.size("lines")).otherwise(0).cast("long").alias("n_lines"),
         F.size(covered).cast("long").alias("n_removed"),
         F.zip_with(firsts, lasts, lambda first, last: struct_of(first=first, last=last)).alias("removed_spans"),
     )
@@ -81,7 +84,6 @@ def drop_repeated_lines(
     docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The documents, with all their columns, after :func:`dedup_lines`. Those that it leaves blank are dropped."""
-    is_emptied = (F.size("covered") > 0) & (F.btrim("kept", F.lit(f"{_PADDING}\n")) == "")
-    row = F.col("row").withField(f"`{text_col}`", F.col("kept"))
-    # As a generator the test reuses the computed text, whereas a filter would compute it again.
-    return _deduplicated(docs, window_lines, id_col, text_col).select(F.inline(F.when(~is_emptied, F.array(row))))
+    is_emptied = (F.size("covered") > 0) & (F.size(F.array_except("filled", "covered")) == 0)
+    kept = _covered(docs, window_lines, id_col, text_col).where(~is_emptied)
+    return kept.select(F.col("row").withField(f"`{text_col}`", _remaining_text()).alias("row")).select("row.*")
