@@ -10,10 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.core.frames import union_all
+from routeloom.core.frames import computed_once, union_all
 from routeloom.core.storage import Workspace
 from routeloom.llm.arrays import flat_lists, list_array
 from routeloom.llm.documents import chunks_of, keyed, over_texts, utf8
@@ -23,21 +23,45 @@ THRESHOLD = 0.7
 
 _DIMENSIONS = 8
 _MAX_STAGES = 6
-_SUBWORDS_PER_STAGE = 384
-# How many standard errors a subword must be more common in texts that the model rates too low.
-_MIN_EVIDENCE = 3.0
-_PENALTY, _TRAINING_STEPS = 0.3, 300
+_SUBWORDS_PER_STAGE, _SUBWORDS_TO_START = 384, 96
+# By how many standard errors a subword must be more common in the texts that the model rates too low.
+_MIN_EVIDENCE = 3.5
+_PENALTY, _TRAINING_STEPS = 0.1, 300
+_FAMILY_TESTS, _EXAMPLES_PER_FAMILY = 2, 3
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: int, workspace: Workspace) -> DataFrame:
-    """A repeatable sample of keyed documents, each distinct ``text`` once, with its ``digest`` and ``label``."""
+def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """A repeatable sample of keyed documents: each distinct ``text`` once, with its ``digest`` and ``label``."""
     known = labels.dropna().groupBy("id").agg(F.max("label").alias("label"))
     classes = (known.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(per_class) for label in (0, 1))
     texts = docs.select("id", "digest", "text").join(F.broadcast(union_all(classes)), "id")
-    one_per_id = texts.groupBy("id", "label").agg(F.min(F.struct("digest", "text")).alias("chosen"))
-    distinct = one_per_id.groupBy("chosen.digest").agg(utf8(F.first("chosen.text")).alias("text"), F.max("label").alias("label"))
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    return workspace.save(distinct.repartition(tasks))
+    one_per_id = _first_by_digest(texts, 1, "id")
+    return one_per_id.groupBy("digest").agg(F.first("text").alias("text"), F.max("label").alias("label"))
+
+
+def _first_by_digest(examples: DataFrame, count: int, *group: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("digest"))
+    return examples.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _varied(examples: DataFrame) -> DataFrame:
+    """Thin out families of near copies, whose harmless words would otherwise all look like evidence.
+
+    Near copies mostly agree in the smallest hash of any three consecutive words.
+    """
+    tasks, words = examples.sparkSession.sparkContext.defaultParallelism, F.col("words")
+
+    def family(salt: int) -> Column:
+        def shingle(word: Column, at: Column) -> Column:
+            return F.xxhash64(F.lit(salt), word, F.get(words, at + 1), F.get(words, at + 2))
+
+        return F.array_min(F.transform(words, shingle)).alias(f"family_{salt}")
+
+    split = computed_once(examples.repartition(tasks), words=F.split("text", " "))
+    varied = split.select("digest", utf8("text").alias("text"), "label", *map(family, range(_FAMILY_TESTS)))
+    for salt in range(_FAMILY_TESTS):
+        varied = _first_by_digest(varied, _EXAMPLES_PER_FAMILY, "label", f"family_{salt}")
+    return varied.select("digest", "text", "label").repartition(tasks)
 
 
 def _evidence(model: SubwordClassifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,11 +80,13 @@ def _evidence(model: SubwordClassifier, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _telling_subwords(examples: DataFrame, model: SubwordClassifier) -> np.ndarray:
+    """The subwords with the best evidence. A model without any starts with some even if the evidence is weak."""
     shares = examples.mapInArrow(lambda batches: _evidence(model, batches), "subword long, pull float, variance float")
     evidence = F.round(F.sum("pull") / F.sqrt(F.sum("variance") + 0.1), 2).alias("evidence")
-    telling = shares.groupBy("subword").agg(evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "subword").take(_SUBWORDS_PER_STAGE)
-    return np.array([row.subword for row in best], np.int64)
+    tested = shares.groupBy("subword").agg(evidence).where(F.col("evidence") > 0)
+    best = tested.orderBy(F.desc("evidence"), "subword").take(_SUBWORDS_PER_STAGE)
+    count = max(sum(row.evidence >= _MIN_EVIDENCE for row in best), 0 if len(model.vocabulary) else _SUBWORDS_TO_START)
+    return np.array([row.subword for row in best[:count]], np.int64)
 
 
 def _bag_lists(model: SubwordClassifier, texts: pa.Array) -> pa.Array:
@@ -94,7 +120,7 @@ def train_toxicity_model(
     """
     workspace = Workspace(docs.sparkSession, "toxicity")
     labels = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("boolean").cast("int")).toDF("id", "label")
-    examples = _examples(keyed(docs, id_col, text_col), labels, examples_per_class, workspace)
+    examples = workspace.save(_varied(_examples(keyed(docs, id_col, text_col), labels, examples_per_class)))
     counts = dict(examples.groupBy("label").count().collect())
     model, tried = SubwordClassifier.from_prior(counts.get(0, 0), counts.get(1, 0), _DIMENSIONS), np.zeros(0, np.int64)
     for _ in range(_MAX_STAGES):
