@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -22,24 +23,40 @@ class HotKeys:
     They are found on a sample. That only decides how the work is divided: every row is joined either way.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]):
+    def __init__(self, keys: Sequence[str], key_hash: str, slices: dict[int, int]):
+        self._keys, self._hash, self._slices = keys, key_hash, slices
+        self.join_keys = [*keys, _SLICE] if slices else list(keys)
+
+    @classmethod
+    def find(cls, df: DataFrame, *key_sets: Sequence[str]) -> list[Self]:
+        """The hot keys of each set of columns, all in one pass."""
+        if not key_sets:
+            return []
         # The casts make equal keys hash alike even if the two sides of the join differ in type.
-        typed_keys = ", ".join(f"try_cast(`{key}` AS {kind})" for key, kind in df.select(*keys).dtypes)
-        self._hash = f"xxhash64({typed_keys})"
-        sampled = df.select(F.expr(self._hash).alias("key")).sample(_PROFILE_FRACTION, seed=0)
-        counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(_MAX_SLICED_KEYS + 1))
-        half_a_task = counts.pop(None, 0) / (2 * shuffle_partitions(df))
-        slice_rows = max(half_a_task, _MIN_PROFILED_ROWS)
-        self._slices = {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
-        self.join_keys = [*keys, _SLICE] if self._slices else list(keys)
-
-    def scatter(self, facts: DataFrame) -> DataFrame:
-        """Put each row in one slice of its key.
-
-        The slice follows from the row's input partition. Unlike a hash of the row that separates identical
-        copies, and unlike a random number it is the same when a lost task is run again.
+        typed = {name: f"try_cast(`{name}` AS {kind})" for name, kind in df.dtypes}
+        hashes = [f"xxhash64({', '.join(typed[key] for key in keys)})" for keys in key_sets]
+        sampled = df.selectExpr(f"array({', '.join(hashes)}) AS hashes").sample(_PROFILE_FRACTION, seed=0)
+        counted = sampled.select(F.posexplode("hashes").alias("place", "key")).rollup("place", "key").count()
+        counts = counted.orderBy(F.desc("count")).take(len(key_sets) * (_MAX_SLICED_KEYS + 1) + 1)
+        found = []
+        for place, keys in enumerate(key_sets):
+            own = {key: rows for of, key, rows in counts if of == place}
+            slice_rows = max(own.pop(None, 0) / (2 * shuffle_partitions(df)), _MIN_PROFILED_ROWS)
+            slices = {key: math.ceil(rows / slice_rows) for key, rows in own.items() if rows > slice_rows}
+            found.append(cls(keys, hashes[place], slices))
+        return found
+
+    def scatter(self, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Put each row in one slice of its key, the same one whenever a lost task is run again.
+
+        A hash of the columns ``by`` works however the input is partitioned, and lets filters pass. Without such
+        columns the slice follows from the row's input partition, which separates even identical copies.
         """
-        return facts.withColumn(_SLICE, F.spark_partition_id() % self._slice_count()) if self._slices else facts
+        if not self._slices:
+            return facts
+        others = [name for name in by if name not in self._keys]
+        lot = F.hash(*others) if others else F.spark_partition_id()
+        return facts.withColumn(_SLICE, F.pmod(lot, self._slice_count()))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row in every slice of its key."""
@@ -59,18 +76,34 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join a large, skewed table to a smaller one. ``how`` is inner, left, left_semi or left_anti.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, with
-    the facts of each hot key sliced over several tasks. Finding those keys costs a pass over ``facts``, or
-    over ``skewed_like`` if a cheaper table has the same keys in about the same proportions.
+    the facts of each hot key sliced over several tasks, by the columns ``spread_by`` if any are named. Finding
+    those keys costs a pass over ``facts``, or over ``skewed_like`` if a cheaper table has the same keys in about
+    the same proportions.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-    hot = HotKeys(facts if skewed_like is None else skewed_like, keys)
-    return hot.scatter(facts).join(hot.replicate(dimension), hot.join_keys, how).drop(_SLICE)
+    return lookup_joins(facts, [(dimension, [on] if isinstance(on, str) else on)], how, skewed_like, spread_by)
+
+
+def lookup_joins(
+    facts: DataFrame,
+    lookups: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """A :func:`lookup_join` for each dimension and its keys, with one pass to find the hot keys of all."""
+    shuffled = [tuple(keys) for dimension, keys in lookups if not fits_broadcast(dimension)]
+    hot_keys = dict(zip(shuffled, HotKeys.find(facts if skewed_like is None else skewed_like, *shuffled)))
+    for dimension, keys in lookups:
+        if hot := hot_keys.get(tuple(keys)):
+            facts = hot.scatter(facts, spread_by).join(hot.replicate(dimension), hot.join_keys, how).drop(_SLICE)
+        else:
+            facts = facts.join(F.broadcast(dimension), list(keys), how)
+    return facts
 
 
 class RepeatedJoin:
@@ -85,6 +118,7 @@ class RepeatedJoin:
         self._facts = facts
         self._hot: HotKeys | None = None
         self._laid_out: DataFrame | None = None
+        self._laying_out = Lock()
 
     def __enter__(self) -> Self:
         return self
@@ -97,9 +131,10 @@ class RepeatedJoin:
         """Inner-join ``values``. ``sized_like`` is a stored table known to be no smaller than they are."""
         if fits_broadcast(values if sized_like is None else sized_like):
             return self._facts.join(F.broadcast(values), self._keys)
-        if self._hot is None:
-            self._hot = HotKeys(self._facts, self._keys)
-            keys = self._hot.join_keys
-            partitioned = self._hot.scatter(self._facts).repartition(shuffle_partitions(values), *keys)
-            self._laid_out = partitioned.sortWithinPartitions(*keys).persist()
+        with self._laying_out:
+            if self._laid_out is None:
+                (self._hot,) = HotKeys.find(self._facts, self._keys)
+                keys, sliced = self._hot.join_keys, self._hot.scatter(self._facts, self._facts.columns)
+                partitioned = sliced.repartition(shuffle_partitions(values), *keys)
+                self._laid_out = partitioned.sortWithinPartitions(*keys).persist()
         return self._laid_out.join(self._hot.replicate(values), self._hot.join_keys).drop(_SLICE)

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _TINY_BYTES = 2**18
+_ROW_OVERHEAD_BYTES = 32
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,9 +22,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+def bytes_per_wave(spark: SparkSession) -> int:
+    """How much of a table's files all cores together read with one task each."""
+    return spark.sparkContext.defaultParallelism * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``, by its known ``rows`` or else by estimate."""
+    size = estimated_bytes(df) if rows is None else rows * (df._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES)
+    return size <= _settings(df).autoBroadcastJoinThreshold()
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -35,11 +42,3 @@ def spread(scan: DataFrame) -> DataFrame:
     splits = math.ceil(size / max(_settings(scan).filesOpenCostInBytes(), 1))
     wanted = min(scan.sparkSession.sparkContext.defaultParallelism, size // _TINY_BYTES)
     return scan.repartition(wanted) if wanted > 2 * splits else scan
-
-
-def in_one_partition_if_tiny(scan: DataFrame) -> DataFrame:
-    """Declare a scan of at most 256 KB to be one partition, which Spark groups without a shuffle.
-
-    The late passes of an iterative job handle so few rows that a shuffle would be most of their cost.
-    """
-    return scan.coalesce(1) if estimated_bytes(scan) <= _TINY_BYTES else scan

@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.core.sizing import in_one_partition_if_tiny
 from routeloom.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -84,11 +84,33 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return stored.select(*df.columns) if partition_by else stored
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace only the partitions of a Parquet table that ``df`` has rows for, and return the whole table."""
-    writer = df.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+def _stored_like(df: DataFrame, path: str) -> DataFrame:
+    """The Parquet table at ``path``, which has the columns of ``df``; no rows if it does not exist yet."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns) if exists(spark, path) else df.limit(0)
+
+
+def merge_partitions(
+    df: DataFrame, path: str, partition_by: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fold ``df`` into a partitioned Parquet table, and return the whole table.
+
+    Only the partitions that ``df`` has rows for are rewritten, with what ``combine`` makes of their old and new rows.
+    """
+    with Workspace(df.sparkSession, "merge") as workspace:
+        rows = workspace.save(df)
+        if exists(df.sparkSession, path):
+            touched = [value for (value,) in rows.select(partition_by).distinct().collect()]
+            rows = workspace.save(combine(rows.union(_stored_like(df, path).where(F.col(partition_by).isin(touched)))))
+        writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", partition_by)
+    return _stored_like(df, path)
+
+
+def append_new_rows(df: DataFrame, path: str, key: str, partition_by: str) -> None:
+    """Add one row for each ``key`` that a partitioned Parquet table lacks. Doing it again adds nothing."""
+    new = df.dropDuplicates([key]).join(_stored_like(df, path), key, "left_anti").select(*df.columns)
+    new.hint("rebalance", partition_by).write.parquet(path, "append", partition_by)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -108,6 +130,7 @@ class Workspace:
 
     Saving a table cuts its lineage, survives the loss of any executor and tells the planner its true size.
     A workspace removes nothing but what it made. A run that is resumed finds its own again by ``run_id``.
+    Used as a context manager, it is cleared when the block ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, run_id: uuid.UUID | None = None):
@@ -115,6 +138,12 @@ class Workspace:
         self._root = f"{shared_folder(spark)}/routeloom-{purpose}-{(run_id or uuid.uuid4()).hex}"
         self._saved: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.clear()
+
     def path(self, name: str) -> str:
         """A path inside the workspace."""
         return f"{self._root}/{name}"
@@ -122,7 +151,7 @@ class Workspace:
     def save(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return it as read back."""
         path = self.path(uuid.uuid4().hex)
-        stored = in_one_partition_if_tiny(write_table(df, path))
+        stored = write_table(df, path)
         self._saved[stored] = path
         return stored
 
@@ -136,6 +165,10 @@ class Workspace:
         """Save ``df`` and count its rows in the same pass."""
         return self.save_measured(df, F.count("*"))
 
+    def together(self, *tables: DataFrame) -> DataFrame:
+        """Saved tables of one schema as a single scan, which is far cheaper to plan and run than their union."""
+        return self._spark.read.schema(tables[0].schema).parquet(*(self._saved[table] for table in tables))
+
     def discard(self, *tables: DataFrame) -> None:
         """Free the files of saved tables that nothing will read again. Other DataFrames are ignored."""
         for table in tables:

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import rows_of
-from routeloom.core.joins import lookup_join
+from routeloom.core.joins import lookup_join, lookup_joins
 from routeloom.operators.distances import with_distance
-from routeloom.operators.merging import between_known_airports, merge_routes
+from routeloom.operators.merging import between_known_airports, join_endpoints
 from routeloom.operators.places import positions
 from routeloom.schemas import ROUTE_ENDS
 
 
 def links(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """The links between different, known airports, with the number of ``routes`` on each."""
-    return between_known_airports(routes.groupBy(*ROUTE_ENDS).count(), airports).toDF("source", "dest", "routes")
+    counted = routes.groupBy(*ROUTE_ENDS).count()
+    return between_known_airports(counted, airports, skewed_like=routes).toDF("source", "dest", "routes")
 
 
 def measured_links(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """The same links with their length in ``km``."""
     pairs = routes.select(*ROUTE_ENDS).where(F.col("source_airport_id") != F.col("dest_airport_id")).distinct()
-    measured = with_distance(merge_routes(pairs, positions(airports)))
+    measured = with_distance(join_endpoints(pairs, positions(airports), "inner", skewed_like=routes))
     return measured.select(*ROUTE_ENDS, "distance_km").toDF("source", "dest", "km")
 
 
@@ -52,11 +53,11 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 def annotate_ends(edges: DataFrame, values: DataFrame, how: str = "inner", scope: tuple[str, ...] = ()) -> DataFrame:
     """Join a table keyed by ``scope`` and ``node`` to both ends, prefixing its columns ``source_`` and ``dest_``."""
-    annotated = edges
-    for end in "source", "dest":
+    ends, lookups = ("source", "dest"), []
+    for end in ends:
         names = [end if name == "node" else name if name in scope else f"{end}_{name}" for name in values.columns]
-        annotated = lookup_join(annotated, values.toDF(*names), [*scope, end], how, skewed_like=edges)
-    return annotated
+        lookups.append((values.toDF(*names), [*scope, end]))
+    return lookup_joins(edges, lookups, how, spread_by=ends)
 
 
 def relabel(members: DataFrame, merges: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:

@@ -3,12 +3,14 @@
 Airport ids need not be unique: a route appears once for each pair of airport rows that match it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import with_column_order
-from routeloom.core.joins import lookup_join
-from routeloom.schemas import ROLES, endpoint_column
+from routeloom.core.joins import lookup_joins
+from routeloom.schemas import ROLES, ROUTE_ENDS, endpoint_column
 
 
 def as_endpoint(airports: DataFrame, role: str) -> DataFrame:
@@ -16,26 +18,34 @@ def as_endpoint(airports: DataFrame, role: str) -> DataFrame:
     return airports.toDF(*(endpoint_column(role, name) for name in airports.columns))
 
 
-def _join_end(
-    routes: DataFrame, airports: DataFrame, role: str, how: str, skewed_like: DataFrame | None = None
+def _join_ends(
+    routes: DataFrame, airports: DataFrame, roles: Sequence[str], how: str, skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    joined = lookup_join(routes, as_endpoint(airports, role), f"{role}_airport_id", how, skewed_like)
+    """A hub's routes are sliced by their other end. Floods of one pair are left to Spark's adaptive skew join."""
+    lookups = [(as_endpoint(airports, role), [f"{role}_airport_id"]) for role in roles]
+    ends = [end for end in ROUTE_ENDS if end in routes.columns]
+    joined = lookup_joins(routes, lookups, how, skewed_like, spread_by=ends)
     return with_column_order(joined, list(dict.fromkeys([*routes.columns, *joined.columns])))
 
 
 def join_source(routes: DataFrame, airports: DataFrame, how: str = "left") -> DataFrame:
     """Append the source airport's columns to each route."""
-    return _join_end(routes, airports, "source", how)
+    return _join_ends(routes, airports, ["source"], how)
 
 
 def join_destination(routes: DataFrame, airports: DataFrame, how: str = "left") -> DataFrame:
     """Append the destination airport's columns to each route."""
-    return _join_end(routes, airports, "dest", how)
+    return _join_ends(routes, airports, ["dest"], how)
+
 
+def join_endpoints(
+    routes: DataFrame, airports: DataFrame, how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Append the columns of the source airport, then of the destination; null where there is none.
 
-def join_endpoints(routes: DataFrame, airports: DataFrame, how: str = "left") -> DataFrame:
-    """Append the columns of the source airport, then of the destination; null where there is none."""
-    return _join_end(join_source(routes, airports, how), airports, "dest", how, skewed_like=routes)
+    If ``routes`` is costly to compute, ``skewed_like`` names the stored table in which to look for its hubs.
+    """
+    return _join_ends(routes, airports, ROLES, how, skewed_like)
 
 
 def has_airport(role: str) -> Column:
@@ -59,7 +69,7 @@ def airport_ids(airports: DataFrame) -> DataFrame:
     return airports.select("airport_id").distinct()
 
 
-def between_known_airports(routes: DataFrame, airports: DataFrame) -> DataFrame:
+def between_known_airports(routes: DataFrame, airports: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """The routes between two different, known airports. Repeated airport rows multiply nothing here."""
     travelling = routes.where(F.col("source_airport_id") != F.col("dest_airport_id"))
-    return join_endpoints(travelling, airport_ids(airports), "left_semi")
+    return join_endpoints(travelling, airport_ids(airports), "left_semi", skewed_like)

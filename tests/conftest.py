@@ -1,9 +1,7 @@
-import os
-
 import pytest
 
 from routeloom.session import local_session
-from tests.support import NO_BROADCASTS, settings
+from tests.support import NO_BROADCASTS, data_folder, settings
 
 
 def pytest_addoption(parser):
@@ -30,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+    return data_folder(request.config.getoption("--scale"))
 
 
 @pytest.fixture

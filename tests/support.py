@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
+import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +12,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.sources.tables import TABLE_SCHEMAS
@@ -17,6 +20,13 @@ from routeloom.sources.tables import TABLE_SCHEMAS
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def data_folder(scale: str) -> str:
+    """The data folder of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -76,6 +86,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Once the block ends, the rows that each of its stages has read from files and has written to a shuffle."""
+    context, stages = spark.sparkContext, []
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(scheduler.statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids)))
+    stages += [(attempt.inputRecords(), attempt.shuffleWriteRecords()) for attempt in attempts]
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each table of a data folder."""
     connection = duckdb.connect()

@@ -3,15 +3,17 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from routeloom.operators import markets
+from routeloom.graph.links import links
+from routeloom.operators import markets, merging
 from routeloom.queries import history, history_sql, inputs, markets_sql, network, network_sql, quality, quality_sql
 from routeloom.queries import markets as market_queries
-from routeloom.queries import serving, serving_sql
+from routeloom.queries import reports, serving, serving_sql
 from tests import odd_data
-from tests.support import airport, assert_matches_sql, open_duckdb, physical_plan, route
+from tests.support import airport, assert_matches_sql, by_key, open_duckdb, physical_plan, route, settings, stages_run
 
-HUB, AIRPORTS = 1, 1500
+HUB, AIRPORTS, ROUTES = 1, 1500, 30_000
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +26,7 @@ def skewed_dir(tmp_path_factory):
     def place(airport_id: int) -> tuple:
         return airport(airport_id, generator.uniform(-60, 60), generator.uniform(-180, 180))
 
-    routes = [route(end(), end(), f"A{int(generator.paretovariate(0.7)) % 40}") for _ in range(30_000)]
+    routes = [route(end(), end(), f"A{int(generator.paretovariate(0.7)) % 40}") for _ in range(ROUTES)]
     fetches = [odd_data.at(2), odd_data.at(3)]
     edits = [odd_data.edit(n, odd_data.at(1, n / 50), odd_data.at(9), place(end())) for n in range(3000)]
     return odd_data.write_folder(
@@ -41,6 +43,41 @@ def test_the_hub_is_sliced_at_both_ends(spark, skewed_dir, no_broadcast):
     assert ["_slice" in join for join in joins] == [True, True]
 
 
+def test_one_pass_finds_the_hubs_of_both_ends(spark, skewed_dir, no_broadcast):
+    with stages_run(spark) as stages:
+        reports.top_airlines(spark, skewed_dir).collect()
+    assert [read for read, _ in stages].count(ROUTES) == 2
+
+
+def test_finding_the_hubs_repeats_no_shuffle(spark, skewed_dir, no_broadcast):
+    with stages_run(spark) as stages:
+        links(*inputs.staged(spark, skewed_dir)).collect()
+    assert sum(read == ROUTES and shuffled > 1000 for read, shuffled in stages) == 1
+
+
+def test_a_filter_on_merged_routes_reaches_the_scan(spark, skewed_dir, no_broadcast):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(airline,A1)" in physical_plan(serving.merge_routes(spark, skewed_dir).where("airline = 'A1'"))
+
+
+def test_the_hub_is_split_even_if_its_routes_arrive_in_one_partition(spark, skewed_dir, no_broadcast):
+    routes, airports = inputs.staged(spark, skewed_dir)
+    routes = routes.where("dest_airport_id > 2").repartition(20, "source_airport_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}):
+        joined = merging.join_source(routes, airports.dropDuplicates(["airport_id"]), "inner")
+        sizes = by_key(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    assert max(sizes.values()) < routes.where(f"source_airport_id = {HUB}").count() * 0.7
+
+
+def test_an_incremental_refresh_scans_the_routes_once_per_batch_and_never_shuffles_them(spark, data_dir):
+    routes = inputs.routes(spark, data_dir).count()
+    batches = open_duckdb(data_dir).sql("SELECT DISTINCT epoch_us(received_at) // 86400000000 FROM airport_updates")
+    with stages_run(spark) as stages:
+        history.incremental_refresh(spark, data_dir)
+    assert 0 < [read for read, _ in stages].count(routes) <= 1 + len(batches)
+    assert max(shuffled for _, shuffled in stages) < routes / 2
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
