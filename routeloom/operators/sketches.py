@@ -1,5 +1,7 @@
 """Estimates from sketches of fixed size: cheap alternatives to the exact figures, each in a single pass."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,10 +52,13 @@ def approx_distinct_counts(merged: DataFrame) -> DataFrame:
 
 
 def approx_distance_quantiles(routes: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Distance quantiles per airline and overall, each within ``rank_error`` of the true rank."""
-    quantiles = F.percentile_approx("distance_km", list(_QUANTILES.values()), int(1 / rank_error))
+    """Distance quantiles per airline and overall, each within ``rank_error`` of the true rank 99 times in 100."""
+    size = F.lit(min(max(math.ceil(3 / rank_error), 8), 2**16 - 1))
     scope = F.when(F.grouping("airline") == 1, "all").otherwise("airline").alias("scope")
-    groups = routes.rollup("airline").agg(scope, F.count("*").alias("route_count"), quantiles.alias("km"))
+    shards = routes.withColumn("shard", _shard()).groupingSets([["shard", "airline"], ["shard"]], "shard", "airline")
+    shards = shards.agg(scope, F.count("*").alias("routes"), F.kll_sketch_agg_double("distance_km", size).alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit([*_QUANTILES.values()]))
+    groups = shards.groupBy("scope", "airline").agg(F.sum("routes").alias("route_count"), quantiles.alias("km"))
     values = (F.col("km")[place].alias(name) for place, name in enumerate(_QUANTILES))
     return groups.select("scope", "airline", "route_count", *values)
 
@@ -81,6 +86,12 @@ def daily_route_sketches(records: DataFrame) -> DataFrame:
     return days.agg(_distinct_sketch(*ROUTE_ENDS).alias("airport_pairs"), airports.alias("airports"))
 
 
+def united_sketches(daily_sketches: DataFrame) -> DataFrame:
+    """One summary per day and airline from several, as if their records had been summarized together."""
+    united = (F.hll_union_agg(name).alias(name) for name in ("airport_pairs", "airports"))
+    return daily_sketches.groupBy("snapshot_date", "airline").agg(*united)
+
+
 def weekly_estimates(daily_sketches: DataFrame) -> DataFrame:
     """Each airline's active days and estimated airport pairs and airports per week, from daily summaries alone.
 

@@ -6,6 +6,7 @@ from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeloom.core import storage
 from routeloom.core.frames import literal_table
@@ -33,22 +34,23 @@ def refresh_daily(
     report_dir: str | None = None,
     options: RefreshOptions = RefreshOptions(),
 ) -> DataFrame:
-    """Run the refresh for each landed day after the last one in the run log, and return the log.
+    """Run the refresh for each landed day that the run log lacks, and return the log.
 
-    A day that fails a check is logged, leaves the served table alone and does not stop later days. A backlog
+    A day that fails a check is logged, leaves the served table alone and does not stop later days. A day that
+    lands when a later one is served already is checked and cleaned, then logged as ``superseded``. A backlog
     is staged several days at a time but loaded in date order, and reported on once, at the end.
     """
     spark = zone.spark
-    latest = _latest_entry(spark, log_dir)
-    served = {name: latest.get(name) for name in ("served_run_date", "served_rows")}
-    backlog = [day for day in zone.run_dates() if day.isoformat() > latest.get("run_date", "")]
+    logged, served = set(storage.list_names(spark, log_dir)), _now_served(spark, log_dir)
+    backlog = [day for day in zone.run_dates() if f"{day.isoformat()}.json" not in logged]
 
     for days in batched(backlog, _DAYS_STAGED_AT_ONCE):
         feeds = ((zone.path(day, AIRPORTS.name), zone.path(day, ROUTES.name)) for day in days)
         runs = [RefreshRun(spark, *paths, table, options) for paths in feeds]
         try:
             for day, run, error in zip(days, runs, side_by_side(spark, _stage, runs)):
-                entry = {"run_date": day.isoformat(), **served, **(_failure(day, error) if error else _load(day, run))}
+                outcome = _failure(day, error) if error else _load(day, run, served["served_run_date"])
+                entry = {"run_date": day.isoformat(), **served, **outcome}
                 served = {name: entry[name] for name in served}
                 storage.write_note(spark, f"{log_dir}/{day.isoformat()}.json", json.dumps(entry))
         finally:
@@ -64,9 +66,10 @@ def read_run_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.json(log_dir, _RUN_LOG) if storage.exists(spark, log_dir) else literal_table(spark, [], _RUN_LOG)
 
 
-def _latest_entry(spark: SparkSession, log_dir: str) -> dict:
-    names = [name for name in storage.list_names(spark, log_dir) if name.endswith(".json")]
-    return json.loads(storage.read_note(spark, f"{log_dir}/{names[-1]}")) if names else {}
+def _now_served(spark: SparkSession, log_dir: str) -> dict:
+    served = read_run_log(spark, log_dir).select(F.col("served_run_date").cast("string"), "served_rows")
+    newest = served.orderBy(F.desc_nulls_last("served_run_date")).first()
+    return newest.asDict() if newest else dict.fromkeys(served.columns)
 
 
 def _stage(run: RefreshRun) -> DataCheckError | None:
@@ -77,9 +80,11 @@ def _stage(run: RefreshRun) -> DataCheckError | None:
     return None
 
 
-def _load(day: date, run: RefreshRun) -> dict:
+def _load(day: date, run: RefreshRun, served_day: str | None) -> dict:
     finished = run.record.finished
     clean_rows = {f"clean_{feed.name}": finished[transform_stage(feed)].output_rows for feed in (AIRPORTS, ROUTES)}
+    if served_day and day.isoformat() < served_day:
+        return {**clean_rows, "status": "superseded"}
     try:
         return {**clean_rows, "served_rows": run.load(), "served_run_date": day.isoformat(), "status": "ok"}
     except DataCheckError as error:

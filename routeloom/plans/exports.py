@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from routeloom.core.storage import replace_partitions, write_table
+from routeloom.core.storage import merge_partitions, write_table
 from routeloom.operators import history, quality, sketches, snapshots
 from routeloom.operators.cleaning import clean_airports
 
@@ -28,5 +28,5 @@ def write_airport_history(updates: DataFrame, path: str) -> DataFrame:
 
 
 def write_daily_sketches(records: DataFrame, path: str) -> DataFrame:
-    """Store the summaries of the days in ``records``, and keep those of all other days."""
-    return replace_partitions(sketches.daily_route_sketches(records), path, "snapshot_date")
+    """Unite the summaries of ``records`` with those stored. Records may come late, in any order, or again."""
+    return merge_partitions(sketches.daily_route_sketches(records), path, "snapshot_date", sketches.united_sketches)

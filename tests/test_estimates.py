@@ -65,6 +65,12 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, folder):
             assert ordered[low - 1] - 1e-6 <= value <= ordered[high - 1] + 1e-6
 
 
+def test_quantiles_keep_their_rank_when_many_partitions_are_merged_by_shard(spark):
+    routes = spark.range(0, 600_000, numPartitions=300).selectExpr("'ZA' AS airline", "double(id) AS distance_km")
+    expected = pytest.approx([600_000, 150_000, 300_000, 450_000, 570_000], abs=3000)
+    assert [list(row[2:]) for row in sketches.approx_distance_quantiles(routes).collect()] == [expected] * 2
+
+
 def test_heavy_airports(spark, folder):
     exact = "SELECT source_airport_id, count(*) FROM staged_routes GROUP BY 1"
     counts = dict(open_duckdb(folder).sql(exact).fetchall())

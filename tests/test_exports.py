@@ -1,6 +1,8 @@
 from routeloom.core.frames import literal_table
+from routeloom.operators.sketches import weekly_estimates
 from routeloom.plans import exports
 from routeloom.schemas import RAW_AIRPORTS, ROUTE_SNAPSHOTS
+from routeloom.sources.tables import read_table
 from tests import odd_data
 from tests.support import bag
 
@@ -24,3 +26,12 @@ def test_daily_sketches_can_be_stored_a_few_days_at_a_time(spark, tmp_path):
         stored = exports.write_daily_sketches(literal_table(spark, rows, ROUTE_SNAPSHOTS), str(tmp_path))
     expected = {(fetched_at.date(), airline): 1 for _, fetched_at, _, airline, *_ in odd_data.ROUTE_SNAPSHOTS}
     assert bag(stored, "snapshot_date", "airline") == expected
+
+
+def test_late_records_add_to_the_sketches_of_their_day(spark, data_dir, tmp_path):
+    records, is_late = read_table(spark, data_dir, "route_snapshots"), "received_at > fetched_at + INTERVAL 1 HOUR"
+    assert not records.where(is_late).isEmpty()
+    for part in f"NOT {is_late}", is_late, is_late:
+        stored = exports.write_daily_sketches(records.where(part), str(tmp_path / "in parts"))
+    at_once = exports.write_daily_sketches(records, str(tmp_path / "at once"))
+    assert bag(weekly_estimates(stored)) == bag(weekly_estimates(at_once))
