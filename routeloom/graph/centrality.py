@@ -10,6 +10,8 @@ from routeloom.graph.links import nodes_of, partnerships
 
 _PAGERANK_STEPS_PER_SAVE = 6
 _CORE_STEPS_PER_SAVE = 3
+# While more than this share of the estimates fall, finding whom that concerns costs more than asking everyone.
+_BUSY_SHARE = 0.02
 
 
 def airport_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -51,25 +53,46 @@ def airport_core_numbers(links: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport's partners, and the largest k of a set around it in which all have k partners.
 
     Every estimate starts at the number of partners and falls to the h-index of the partners' estimates until
-    none moves (Lu, Zhou, Zhang and Stanley, 2016). Partners are counted per estimate first, so the window of
-    a hub holds one row per distinct estimate, not per partner.
+    none moves (Lu, Zhou, Zhang and Stanley, 2016). Once few still fall, only the airports that lose a supporter
+    by it are asked again, so the tail of a long chain does not cost a pass over all links per step.
     """
     workspace = Workspace(links.sparkSession, "cores")
-    edges, estimate_sum = workspace.save_counted(partnerships(links))
-    partners = cores = workspace.save(edges.groupBy("source").agg(F.count("*").alias("core")))
-    at_least = F.sum("count").over(Window.partitionBy("dest").orderBy(F.desc("core")))
-    supported = F.least("core", at_least).alias("core")
+    edges = workspace.save(partnerships(links))
+    partners, size = workspace.save_counted(edges.groupBy("source").agg(F.count("*").alias("core")))
+    cores, fallen, has_fallen = partners, size, F.col("core") < F.col("before")
     with RepeatedJoin(edges, "source") as outgoing:
-        previous_sum = None
-        while estimate_sum and estimate_sum != previous_sum:
-            previous_sum, lowered = estimate_sum, cores
-            for _ in range(_CORE_STEPS_PER_SAVE):
-                tallies = outgoing.join(lowered, sized_like=partners).groupBy("dest", "core").count()
-                lowered = tallies.select("dest", supported).groupBy("dest").max("core").toDF("source", "core")
-            cores, estimate_sum = workspace.save_measured(lowered, F.sum("core"))
+        while fallen:
+            current = lowered = cores.select("source", "core")
+            if fallen > _BUSY_SHARE * size:
+                for _ in range(_CORE_STEPS_PER_SAVE):
+                    lowered = _h_index(outgoing.join(lowered, sized_like=partners), "dest")
+            else:
+                lowered = _reconsidered(outgoing, cores.where(has_fallen), current, edges)
+            compared = current.union(lowered).groupBy("source").agg(F.min("core"), F.max("core"))
+            cores, fallen = workspace.save_measured(compared.toDF("source", "core", "before"), F.count_if(has_fallen))
             workspace.keep_only(edges, partners, cores)
     workspace.discard(edges)
-    return _per_airport(airports, partners.toDF("airport_id", "partners"), cores.toDF("airport_id", "core_number"))
+    numbers = cores.select("source", "core").toDF("airport_id", "core_number")
+    return _per_airport(airports, partners.toDF("airport_id", "partners"), numbers)
+
+
+def _h_index(estimates: DataFrame, airport: str) -> DataFrame:
+    """For each airport, the largest k such that k of its rows have a ``core`` of at least k.
+
+    Rows are counted per estimate first, so the window of a hub holds one row per distinct estimate.
+    """
+    at_least = F.sum("count").over(Window.partitionBy(airport).orderBy(F.desc("core")))
+    supported = estimates.groupBy(airport, "core").count().select(airport, F.least("core", at_least).alias("core"))
+    return supported.groupBy(airport).max("core").toDF("source", "core")
+
+
+def _reconsidered(outgoing: RepeatedJoin, fallen: DataFrame, cores: DataFrame, edges: DataFrame) -> DataFrame:
+    """New estimates for the airports with a partner whose estimate has just dropped below their own."""
+    drops = outgoing.join(fallen).groupBy("dest").agg(F.min("core"), F.max("before")).toDF("source", "to", "from")
+    concerned = drops.join(cores, "source").where((F.col("to") < F.col("core")) & (F.col("core") <= F.col("from")))
+    asked = outgoing.join(concerned.select("source"), sized_like=cores)
+    answers = lookup_join(asked, cores.toDF("dest", "core"), "dest", skewed_like=edges, spread_by=["source"])
+    return _h_index(answers, "source")
 
 
 def approx_airport_reach(links: DataFrame, airports: DataFrame, precision: int = 10) -> DataFrame:

@@ -4,6 +4,10 @@ This is the Louvain method (Blondel and others, 2008) with all nodes moving at o
 modularity, discounts links to busy airports, so the hub does not draw the network into one community.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +18,24 @@ from routeloom.functions.aggregates import total
 from routeloom.graph.links import annotate_ends, name_groups, partnerships, relabel
 
 
-def airport_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+def airport_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each linked airport's community. The same links always give the same split.
 
-    Nodes move to their best community ``sweeps`` times, then each community becomes one node of a smaller
-    graph. That repeats until a level raises the modularity by less than ``min_gain``.
+    Nodes move to their best community in sweeps, then each community becomes one node of a smaller graph. Both
+    the sweeps and those levels repeat until one raises the modularity by less than ``min_gain``.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     workspace = Workspace(links.sparkSession, "communities")
     edges, ends = workspace.save_counted(partnerships(links).withColumn("weight", F.lit(1).cast("long")))
     nodes, modularity = _each_on_its_own(edges, ends, workspace)
-    members, seeds, gain = nodes.select("node", "label"), range(sweeps), min_gain
+    members, seeds, gain = nodes.select("node", "label"), count(), min_gain
     while ends and gain >= min_gain:
-        moved = _move_nodes(edges, nodes, ends, seeds, workspace)
+        moved = _move_nodes(edges, nodes, ends, seeds, min_gain, workspace)
         labelled = annotate_ends(edges, moved).groupBy("source_label", "dest_label")
         edges = workspace.save(labelled.sum("weight").toDF("source", "dest", "weight"))
         nodes, reached = _each_on_its_own(edges, ends, workspace)
-        gain, modularity, seeds = reached - modularity, reached, range(seeds.stop, seeds.stop + sweeps)
+        gain, modularity = reached - modularity, reached
         if gain > 0:
             members = relabel(members, moved)
     members = workspace.save(members)
@@ -41,31 +47,49 @@ def _each_on_its_own(edges: DataFrame, ends: int, workspace: Workspace) -> tuple
     """Every ``node`` with its ``degree`` and itself as ``label``, and the modularity of that split."""
     inner = total(F.when(F.col("source") == F.col("dest"), F.col("weight"))).alias("inner")
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"), inner)
-    # Decimals add up exactly, so the order of the rows cannot tip a comparison of two levels.
-    term = (F.col("inner") / ends - F.pow(F.col("degree") / ends, 2)).cast("decimal(18, 17)")
-    nodes, modularity = workspace.save_measured(nodes.withColumn("label", F.col("node")), total(term).cast("double"))
+    term = F.col("inner") / ends - F.pow(F.col("degree") / ends, 2)
+    nodes, modularity = workspace.save_measured(nodes.withColumn("label", F.col("node")), _exact_sum(term))
     return nodes.drop("inner"), modularity
 
 
-def _move_nodes(edges: DataFrame, nodes: DataFrame, ends: int, seeds: range, workspace: Workspace) -> DataFrame:
-    """The ``label`` of each ``node`` after one sweep per seed."""
+def _exact_sum(term: Column) -> Column:
+    """Decimals add up exactly, so the order of the rows cannot tip a comparison of two splits."""
+    return total(term.cast("decimal(18, 17)")).cast("double")
+
+
+def _move_nodes(
+    edges: DataFrame, nodes: DataFrame, ends: int, seeds: Iterator[int], min_gain: float, workspace: Workspace
+) -> DataFrame:
+    """The ``label`` of each ``node`` once a sweep has gained less than ``min_gain``.
+
+    A sweep measures the split that it starts from. The first one's gain is not judged: all nodes leave at once
+    for communities that are being left too, which pays off only in the second.
+    """
     degrees = nodes.select(F.col("node").alias("dest"), "degree")
-    between_nodes = workspace.save(lookup_join(edges.where(F.col("source") != F.col("dest")), degrees, "dest"))
+    between_nodes = edges.where(F.col("source") != F.col("dest"))
+    between_nodes = workspace.save(lookup_join(between_nodes, degrees, "dest", spread_by=["source"]))
+    best, best_quality = nodes, -math.inf
     with RepeatedJoin(between_nodes, "source") as outgoing:
-        for seed in seeds:
+        for sweep, seed in enumerate(seeds):
             # After the first sweep a quarter of the nodes rest, which breaks cycles of moves.
-            awake = F.lit(True) if seed == seeds.start else F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(4)) > 0
-            moved = workspace.save(_best_labels(_options(outgoing, nodes), ends, awake))
-            workspace.discard(nodes)
+            awake = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(4)) > 0 if sweep else F.lit(True)
+            chosen = _best_labels(_options(outgoing, nodes), ends, awake)
+            moved, quality = workspace.save_measured(chosen, _exact_sum(F.col("quality")))
+            gain = quality - best_quality
+            if sweep and gain > 0:
+                workspace.discard(best)
+                best, best_quality = nodes, quality
+            if gain < min_gain:
+                break
             nodes = moved
-    workspace.discard(between_nodes)
-    return nodes.select("node", "label")
+    workspace.discard(between_nodes, moved)
+    return best.select("node", "label")
 
 
 def _options(outgoing: RepeatedJoin, nodes: DataFrame) -> DataFrame:
     """Each node's own community and those of its partners, with the ``weight`` of its edges into each."""
     groups = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("lone"))
-    placed = lookup_join(nodes, groups, "label")
+    placed = lookup_join(nodes.drop("quality"), groups, "label", spread_by=["node"])
     senders = placed.drop("degree").withColumnRenamed("node", "source")
     offered = outgoing.join(senders, sized_like=nodes).withColumnRenamed("dest", "node")
     options = union_all([placed, offered]).groupBy(*placed.columns)
@@ -73,13 +97,18 @@ def _options(outgoing: RepeatedJoin, nodes: DataFrame) -> DataFrame:
 
 
 def _best_labels(options: DataFrame, ends: int, awake: Column) -> DataFrame:
-    """Give each node that is awake the option with the highest gain in modularity."""
+    """Give each node that is awake its best option. ``quality`` is its part in the modularity before it moves."""
     is_own, lone = F.col("is_own"), F.col("lone")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - others_volume / ends * F.col("degree")
     option = F.struct(gain.alias("gain"), F.bitwise_not("label").alias("order"), "label", "lone")
-    chosen = options.where(is_own | awake).groupBy("node", "degree")
-    chosen = chosen.agg(F.max(option).alias("best"), F.max(F.when(is_own & lone, F.col("label"))).alias("lone_label"))
+    quality = (F.col("weight") - F.col("volume") / ends * F.col("degree")) / ends
+    by_node = options.where(is_own | awake).groupBy("node", "degree")
+    chosen = by_node.agg(
+        F.max(option).alias("best"),
+        F.max(F.when(is_own & lone, F.col("label"))).alias("lone_label"),
+        F.max(F.when(is_own, quality)).alias("quality"),
+    )
     # Two lone nodes would trade places for ever, so only the one with the larger label moves.
     label = F.when(F.col("best.lone"), F.least("best.label", "lone_label")).otherwise(F.col("best.label"))
-    return chosen.select("node", "degree", label.alias("label"))
+    return chosen.select("node", "degree", label.alias("label"), "quality")

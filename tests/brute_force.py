@@ -41,6 +41,21 @@ def modularity(partners: dict, labels: dict) -> float:
     return sum(a == b for a, b in ends) / len(ends) - sum((volume / len(ends)) ** 2 for volume in volumes.values())
 
 
+def betweenness(outgoing: dict, nodes: Iterable) -> Counter:
+    """Brandes' algorithm from every origin."""
+    scores = Counter()
+    for origin in nodes:
+        legs, itineraries, onward, steps = legs_from(outgoing, origin), Counter([origin]), Counter(), []
+        for node, own in legs.items():
+            steps += [(node, other) for other in outgoing.get(node, ()) if legs[other] > own]
+        for node, other in steps:
+            itineraries[other] += itineraries[node]
+        for node, other in reversed(steps):
+            onward[node] += 1 / itineraries[other] + onward[other]
+        scores.update({node: share * itineraries[node] for node, share in onward.items() if node != origin})
+    return scores
+
+
 class Network:
     """The staged tables of a data folder as a graph."""
 

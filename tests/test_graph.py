@@ -2,17 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from routeloom.core.frames import literal_table
-from routeloom.graph import communities, components, paths
+from routeloom.graph import closures, communities, components
+from routeloom.graph.betweenness import airport_betweenness
+from routeloom.graph.centrality import airport_core_numbers
 from routeloom.queries import network as queries
 from tests import odd_data
-from tests.brute_force import Network, groups_of, legs_from, modularity, neighbours
-from tests.support import NO_BROADCASTS, airport, by_key, route, settings
+from tests.brute_force import Network, betweenness, groups_of, legs_from, modularity, neighbours
+from tests.support import NO_BROADCASTS, airport, by_key, data_folder, route, settings, stages_run
 
 
 def _awkward_folder(folder) -> str:
@@ -177,11 +179,53 @@ def test_betweenness_is_exact_when_every_airport_is_an_origin(spark):
         for trip in trips:
             for via in trip[1:-1]:
                 expected[via] += 1 / alternatives[trip[-1]]
-    scores = paths.airport_betweenness(literal_table(spark, list(links), "source long, dest long"))
-    assert by_key(scores.drop("share")) == pytest.approx(expected)
+    scores = airport_betweenness(literal_table(spark, list(links), "source long, dest long"))
+    assert by_key(scores.drop("share", "standard_error")) == pytest.approx(expected)
 
 
-def test_sampled_betweenness_puts_the_hub_first(spark, data_dir):
-    network, scores = Network(data_dir), by_key(queries.airport_betweenness(spark, data_dir))
-    assert scores.keys() == network.linked
-    assert max(scores, key=scores.get) == network.hub
+def test_betweenness_grows_its_sample_until_the_error_is_met(spark, tmp_path, no_broadcast):
+    network = Network(_awkward_folder(tmp_path))
+    links = literal_table(spark, list(network.links), "source long, dest long")
+    exact, scores = betweenness(network.outgoing, network.linked), by_key(airport_betweenness(links, relative_error=0.01))
+    assert len(network.linked) > 50
+    assert {node: score[:2] for node, score in scores.items()} == {n: pytest.approx((exact[n], 0)) for n in network.linked}
+
+
+def test_sampled_betweenness_finds_the_true_leaders(spark):
+    network = Network(data_folder("sf0.01"))
+    scores, exact = by_key(queries.airport_betweenness(spark, network.folder)), betweenness(network.outgoing, network.linked)
+    leaders = sorted(scores, key=scores.get, reverse=True)[:20]
+    assert scores.keys() == network.linked and leaders[0] == network.hub
+    assert len(dict(exact.most_common(20)).keys() & leaders) >= 15
+    assert sum(0 < abs(scores[node][0] - exact[node]) <= 3 * scores[node][1] for node in leaders) >= 17
+
+
+def closure_impact(partners: dict) -> dict:
+    impact = {}
+    for closed in partners:
+        rest = {node: others - {closed} for node, others in partners.items()}
+        sizes = [len(group) for group in groups_of(partners[closed], lambda node: set(legs_from(rest, node)))]
+        impact[closed] = len(sizes), sum(sizes) - max(sizes), sum(a * b for a, b in combinations(sizes, 2))
+    return impact
+
+
+def test_closures(spark, network):
+    partners = {node: network.partners[node] for node in network.linked}
+    assert by_key(queries.airport_closure_impact(spark, network.folder)) == closure_impact(partners)
+
+
+def test_closures_in_sparse_networks_full_of_long_cycles(spark):
+    generator = random.Random(4)
+    links = {tuple(generator.sample(range(start, start + 40), 2)) for start in range(0, 400, 40) for _ in range(42)}
+    actual = by_key(closures.airport_closure_impact(literal_table(spark, list(links), "source long, dest long")))
+    assert actual == closure_impact(neighbours([*links, *((b, a) for a, b in links)]))
+
+
+def test_core_numbers_follow_a_chain_without_asking_the_rest_again(spark):
+    cliques = [(start + a, start + b) for start in range(100, 3100, 5) for a, b in combinations(range(5), 2)]
+    links = literal_table(spark, [*cliques, *pairwise([*range(10), 100])], "source long, dest long")
+    with stages_run(spark) as stages:
+        cores = airport_core_numbers(links, links.selectExpr("explode(array(source, dest)) AS airport_id"))
+    assert Counter(core for _, core in by_key(cores).values()) == {1: 10, 4: 3000}
+    # Only counting the partners and the first three steps tally every airport's links.
+    assert sum(3000 <= shuffled < 3020 and read > 12_000 for read, shuffled in stages) <= 4
