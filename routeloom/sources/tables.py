@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom import schemas
+from routeloom.core.sizing import bytes_per_wave
 
 TABLE_SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
@@ -21,7 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """One table as a stream of its files. ``options``, such as ``maxBytesPerTrigger``, go to the reader."""
+    """One table as a stream of its files. ``options`` go to the reader.
+
+    Unless they set another limit, a micro-batch takes about as many bytes as one wave of tasks reads. So a backlog
+    is committed bit by bit, and no batch outgrows the cluster's cache.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(bytes_per_wave(spark)))
     # A file stream insists on a folder unless its path is a pattern; the braces admit a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)

@@ -11,32 +11,32 @@ from routeloom.operators.snapshots import with_snapshot_date
 from routeloom.operators.summary import is_direct
 from routeloom.schemas import ROUTE_ATTRIBUTES, ROUTE_ENDS, ROUTE_KEY
 from routeloom.sources.batches import KeyedTable
-from routeloom.streaming.runner import RecordStreamJob, StreamJob, cached
+from routeloom.streaming.runner import StreamJob, cached, first_deliveries
 
 
-class DailyAirlineCounts(RecordStreamJob):
+class DailyAirlineCounts(StreamJob):
     """Each airline's routes and direct routes per snapshot day."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "snapshot_date date, airline string, route_count long, direct_routes long"
         self.table = KeyedTable(spark, f"{folder}/counts", schema, ["snapshot_date", "airline"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        days = with_snapshot_date(self.first_deliveries(stream)).groupBy("snapshot_date", "airline")
+        days = with_snapshot_date(first_deliveries(stream)).groupBy("snapshot_date", "airline")
         return days.agg(F.count("*").alias("route_count"), F.count_if(is_direct()).alias("direct_routes"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(batch, rows)
 
 
-class BusiestAirports(RecordStreamJob):
+class BusiestAirports(StreamJob):
     """The ``k`` airport names with the most outgoing routes on each snapshot day, published after each batch."""
 
-    def __init__(self, airports: DataFrame, folder: str, horizon: str | None = None, k: int = CHART_ROWS):
-        super().__init__(airports.sparkSession, folder, horizon)
+    def __init__(self, airports: DataFrame, folder: str, k: int = CHART_ROWS):
+        super().__init__(airports.sparkSession, folder)
         self._airports = airports.select("airport_id", "name")
         self._k = k
         self._key = ["snapshot_date", "source_airport_name"]
@@ -46,7 +46,7 @@ class BusiestAirports(RecordStreamJob):
         self.table = KeyedTable(self.spark, f"{folder}/ranking", ranking, ["snapshot_date", "rank"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_snapshot_date(self.first_deliveries(stream)).select("snapshot_date", *ROUTE_ENDS)
+        return with_snapshot_date(first_deliveries(stream)).select("snapshot_date", *ROUTE_ENDS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -90,13 +90,13 @@ class RouteRegistry(StreamJob):
         self.table.upsert(batch, rows)
 
 
-class LateArrivals(RecordStreamJob):
+class LateArrivals(StreamJob):
     """The health of the stream per UTC hour of arrival: deliveries, records, and those over an hour late."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "hour_start timestamp_ltz, deliveries long, records long, late_records long, max_delay_seconds long"
         self.table = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"])
 
@@ -107,7 +107,7 @@ class LateArrivals(RecordStreamJob):
             return records.select(hour, delay.alias("delay"), F.lit(is_first).alias("is_first"))
 
         first = F.col("is_first")
-        both = arrivals(stream, False).unionByName(arrivals(self.first_deliveries(stream), True))
+        both = arrivals(stream, False).unionByName(arrivals(first_deliveries(stream), True))
         return both.groupBy("hour_start").agg(
             F.count_if(~first).alias("deliveries"),
             F.count_if(first).alias("records"),

@@ -11,7 +11,7 @@ from routeloom.operators.quality import unmatched_routes
 from routeloom.schemas import FEED_LINES, RAW_ROUTES, ROUTE_SNAPSHOTS, ROUTES
 from routeloom.sources import feeds
 from routeloom.sources.batches import BatchTable
-from routeloom.streaming.runner import RecordStreamJob, StreamJob, cached
+from routeloom.streaming.runner import StreamJob, cached, first_deliveries
 
 _CLEAN_LINES = StructType([FEED_LINES["line_id"], FEED_LINES["run_date"], *ROUTES])
 _REJECTED_LINES = "line_id long, run_date date, line string, reason string"
@@ -43,17 +43,17 @@ class RouteFeedStream(StreamJob):
             self.table.append(batch, clean_routes(rows.where(accepted), keep=["line_id", "run_date"]))
 
 
-class MergeRoutesStream(RecordStreamJob):
+class MergeRoutesStream(StreamJob):
     """Adds both airports and the distance to each arriving route record."""
 
-    def __init__(self, airports: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(airports.sparkSession, folder, horizon)
+    def __init__(self, airports: DataFrame, folder: str):
+        super().__init__(airports.sparkSession, folder)
         self._airports = airports.select("airport_id", "name", "country", "latitude", "longitude")
         self.table = BatchTable(self.spark, f"{folder}/routes", _ENRICHED_RECORDS)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", _UNMATCHED_RECORDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(stream)
+        return first_deliveries(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Joined here, not in the stream, so that a hub's records can be sliced over several tasks.

@@ -62,22 +62,12 @@ class StreamJob(ABC):
             self.store(rows, batch)
 
 
-class RecordStreamJob(StreamJob):
-    """A job on route records that counts each ``record_id`` once.
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """A stream of route records with each ``record_id`` once.
 
-    By default no record is too late and no repeat too far from the first, so every id stays in the state.
-    A ``horizon``, such as ``"30 days"``, bounds the state and drops records fetched longer ago than that.
+    No record is too late and no repeat too far from the first, so every id stays in the state.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder)
-        self._horizon = horizon
-
-    def first_deliveries(self, records: DataFrame) -> DataFrame:
-        """The stream without repeats. Repeats are exact copies, so they share their ``fetched_at``."""
-        if self._horizon:
-            records = records.withWatermark("fetched_at", self._horizon)
-        return records.dropDuplicates(["record_id", "fetched_at"])
+    return records.dropDuplicates(["record_id", "fetched_at"])
 
 
 @contextmanager

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from routeloom.queries import inputs, streams_sql
+from routeloom.queries import inputs, streams, streams_sql
 from routeloom.sources.batches import BatchTable, KeyedTable
 from routeloom.sources.tables import stream_table
 from routeloom.streaming import figures, ingest
 from tests import odd_data
-from tests.support import assert_matches_sql, bag, open_duckdb, route
+from tests.support import assert_matches_sql, bag, open_duckdb, route, settings
 
 RECORDS = odd_data.ROUTE_SNAPSHOTS
 # Newer records first, and some of them delivered again two batches later.
@@ -112,10 +112,20 @@ def test_a_long_running_stream_passes_a_snapshot_of_its_table(spark, tmp_path):
     assert [commit.is_snapshot for commit in job.table.commits()] == [True, False, True, False]
 
 
-def test_a_horizon_drops_only_records_older_than_it(spark, tmp_path):
+def test_no_record_is_too_late_and_no_repeat_too_far(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "route_snapshots")
-    job = figures.DailyAirlineCounts(spark, str(tmp_path / "job"), horizon="5 days")
-    for days in [20], [1, 18, 20]:
-        inbox.deliver([(day, odd_data.at(day), odd_data.at(20), *route(1, 2)) for day in days])
+    job = figures.DailyAirlineCounts(spark, str(tmp_path / "job"))
+    for days in [2, 28], [27], [1, 2, 28]:
+        inbox.deliver([(day, odd_data.at(day), odd_data.at(28), *route(1, 2)) for day in days])
         result = job.catch_up(inbox.stream())
-    assert {row.snapshot_date.day: row.route_count for row in result.collect()} == {18: 1, 20: 1}
+    assert {row.snapshot_date.day: row.route_count for row in result.collect()} == {1: 1, 2: 1, 27: 1, 28: 1}
+
+
+def test_a_backlog_larger_than_one_wave_of_tasks_is_committed_in_several_batches(spark, tmp_path, shared_dir):
+    inbox = Inbox(spark, tmp_path / "in", "route_snapshots")
+    for rows in RECORD_DELIVERIES:
+        inbox.deliver(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(4000 // spark.sparkContext.defaultParallelism)}):
+        result = streams.stream_daily_airline_counts(spark, inbox.data_dir)
+    assert len(list(shared_dir.glob("*/counts/counts/_commits/0*"))) == len(RECORD_DELIVERIES)
+    assert_matches_sql(result, open_duckdb(inbox.data_dir), streams_sql.STREAM_DAILY_AIRLINE_COUNTS)
