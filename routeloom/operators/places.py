@@ -11,6 +11,8 @@ from routeloom.operators.merging import between_known_airports, merge_routes
 from routeloom.operators.spatial import close_pairs, join_nearest
 from routeloom.schemas import ROUTE_ENDS
 
+TWIN_METRES = 1000
+
 
 def positions(airports: DataFrame) -> DataFrame:
     """One position per ``airport_id``: that of its row with the smallest latitude, then longitude."""
@@ -50,7 +52,7 @@ def misplaced_airports(routes: DataFrame, airports: DataFrame, far_km: float = 3
     return by_place.agg(reason.alias("reason"), nearest.alias("nearest_partner_km")).where(F.isnotnull("reason"))
 
 
-def twin_airports(airports: DataFrame, max_metres: int = 1000) -> DataFrame:
+def twin_airports(airports: DataFrame, max_metres: int = TWIN_METRES) -> DataFrame:
     """The pairs of ids so close that they may be one place entered twice, and whether they share a name."""
     pair = ["airport_a", "airport_b", "distance_m"]
     pairs = close_pairs(plausible_positions(airports), "airport_id", max_metres).toDF(*pair)

@@ -4,7 +4,7 @@ Working in three dimensions makes the poles and the date line ordinary places. S
 orders points as great-circle distance does, and is never the longer of the two.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,21 +50,23 @@ def _in_cubes_within(located: DataFrame, radius: Column, per_axis: Column) -> Da
     return located.withColumn("cube", _cube_id(per_axis, *(F.col(f"slot_{axis}") for axis in AXES)))
 
 
-def close_pairs(places: DataFrame, key: str, max_metres: int) -> DataFrame:
+def close_pairs(places: DataFrame, key: str, max_metres: int, alike: Sequence[str] = ()) -> DataFrame:
     """Every two places at most ``max_metres`` apart: the smaller key, the ``other`` and their ``distance_m``.
 
-    A place meets only those in the cubes that its radius touches, so the work is proportional to the result.
+    A place meets only those in the cubes that its radius touches, and of them only those that agree with it in
+    the columns ``alike``, so the work is proportional to the result.
     """
     radius = max_metres * _METRE + _SLACK
     per_axis = F.lit(min(max(int(1 / radius), 1), _LEVELS[-1]))
     located = places.withColumns(unit_vector(position()))
-    residents = located.select(cube(per_axis), key, *_PLACE).toDF("cube", "other", "other_latitude", "other_longitude")
+    residents = located.select(*alike, cube(per_axis), key, *_PLACE)
+    residents = residents.toDF(*alike, "cube", "other", "other_latitude", "other_longitude")
     # A fixed partition count shares out the places of a crowded cube, whose output far exceeds its input.
     visitors = located.repartition(places.sparkSession.sparkContext.defaultParallelism, key)
     visitors = _in_cubes_within(visitors, F.lit(radius), per_axis)
     distance = whole_metres(haversine_km(position(), position("other_"))).alias("distance_m")
-    pairs = lookup_join(visitors, residents, "cube").where(F.col(key) < F.col("other")).select(key, "other", distance)
-    return pairs.where(F.col("distance_m") <= max_metres)
+    pairs = lookup_join(visitors, residents, [*alike, "cube"], spread_by=[key]).where(F.col(key) < F.col("other"))
+    return pairs.select(key, "other", distance).where(F.col("distance_m") <= max_metres)
 
 
 def join_nearest(points: DataFrame, sites: DataFrame, label: str, leaf_sites: int = _LEAF_SITES) -> DataFrame:

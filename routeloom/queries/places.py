@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeloom.operators import places
+from routeloom.operators import corridors, places
+from routeloom.plans import consolidate
 from routeloom.queries import inputs
 
 
@@ -19,3 +20,13 @@ def twin_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_served_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every airport without departures, the nearest that has some."""
     return places.nearest_served_airport(*inputs.staged(spark, data_dir))
+
+
+def consolidate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one master record per place and the routes repointed to them, and list every id with its master."""
+    return consolidate.consolidate_airports(*inputs.staged(spark, data_dir), inputs.output_path(spark, "places")).overview()
+
+
+def route_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route kilometres over each one-degree cell of the globe."""
+    return corridors.route_density_map(*inputs.staged(spark, data_dir))

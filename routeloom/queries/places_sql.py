@@ -39,3 +39,23 @@ served AS (SELECT * FROM places WHERE airport_id IN (SELECT source_airport_id FR
 SELECT airport_id, nearest[2] AS nearest_airport_id, nearest[1] AS distance_m FROM (
     SELECT a.airport_id, (SELECT min([{_METRES}, b.airport_id]) FROM served b) AS nearest
     FROM places a ANTI JOIN served USING (airport_id))"""
+
+CONSOLIDATE_AIRPORTS = f"""
+WITH RECURSIVE twins AS MATERIALIZED (
+    SELECT unnest([airport_a, airport_b]) AS one, unnest([airport_b, airport_a]) AS other
+    FROM ({TWIN_AIRPORTS}) WHERE same_name),
+chains AS (
+    SELECT airport_id, airport_id AS reached FROM staged_airports
+    UNION SELECT airport_id, other FROM chains JOIN twins ON one = reached),
+mapping AS (SELECT airport_id, min(reached) AS master_id FROM chains GROUP BY 1),
+masters AS (
+    SELECT * RENAME (airport_id AS master_id) FROM staged_airports
+    QUALIFY row_number() OVER (
+        PARTITION BY airport_id ORDER BY latitude, longitude, name, city, country, iata, icao, altitude) = 1),
+repointed AS (
+    SELECT s.master_id AS source_id, d.master_id AS dest_id FROM staged_routes
+    JOIN mapping s ON s.airport_id = source_airport_id JOIN mapping d ON d.airport_id = dest_airport_id)
+SELECT airport_id, masters.*,
+    (SELECT count(*) FROM repointed WHERE source_id = masters.master_id) AS outgoing_routes,
+    (SELECT count(*) FROM repointed WHERE dest_id = masters.master_id) AS incoming_routes
+FROM mapping JOIN masters USING (master_id)"""
