@@ -56,14 +56,20 @@ def _transform_routes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_and_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the served table with the merge of staged routes and airports."""
-    load.merge_and_load(spark, args.staged_routes, args.staged_airports, args.table, args.location)
+    """Replace the served table, in the session's database if it names one, with the merge of two staged tables."""
+    staged = args.staged_routes, args.staged_airports
+    if database := Database.from_session(spark):
+        load.merge_into_database(spark, *staged, database, args.table)
+    else:
+        load.merge_and_load(spark, *staged, args.table, args.location)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the reports on the served table."""
-    attach_table(spark, args.table, args.location)
-    _print_summary(write_reports(spark, args.table, args.report_dir))
+    """Write the reports on the served table, which is read from the session's database if it names one."""
+    database = Database.from_session(spark)
+    if not database:
+        attach_table(spark, args.table, args.location)
+    _print_summary(write_reports(spark, args.table, args.report_dir, database))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,12 +1,13 @@
 """Great-circle distances of merged routes, and how they are distributed."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import computed_once, literal_table, rows_of
-from routeloom.core.medians import Description, describe
+from routeloom.core.medians import Description, Distribution, describe_cells, middle_ranks
 from routeloom.functions.aggregates import percent
 from routeloom.functions.geo import EARTH_RADIUS_KM, HALF_CIRCUMFERENCE_KM, haversine_km, position, whole_metres
 from routeloom.schemas import ROLES, ROUTE_KEY, endpoint_column
@@ -25,15 +26,49 @@ def positive_distances(routes: DataFrame) -> DataFrame:
     return routes.where((F.col("distance_km") > 0) & ~F.isnan("distance_km"))
 
 
-def _distances_only(routes: DataFrame) -> DataFrame:
-    """Just ``distance_km``, in a form that later filters do not compute all over again."""
-    return computed_once(routes, km=F.col("distance_km")).select(F.col("km").alias("distance_km"))
+class DistanceProfile(NamedTuple):
+    """Figures of ``all`` distances and of the ``positive`` ones, and the ``bins`` of the latter's histogram."""
 
+    all: Description
+    positive: Description
+    bins: list[tuple[int, float, float, int]]
 
-def describe_distances(routes: DataFrame, positive_only: bool = False) -> Description:
-    """The mean, exact median, least and greatest distance."""
-    distances = _distances_only(routes)
-    return describe(positive_distances(distances) if positive_only else distances, "distance_km", DISTANCE_BOUNDS)
+    def markers(self, spark: SparkSession) -> DataFrame:
+        """The mean and median that mark the histogram."""
+        return literal_table(spark, [(self.positive.mean, self.positive.median)], "mean_km double, median_km double")
+
+    def histogram(self, spark: SparkSession) -> DataFrame:
+        """The bins as a table."""
+        return literal_table(spark, self.bins, "bin long, lower_km double, upper_km double, route_count long")
+
+
+def profile_distances(routes: DataFrame, bins: int = HISTOGRAM_BINS, medians: bool = True) -> DistanceProfile:
+    """All distance figures from two passes: one for the range, means and middle cells, one for bins and medians.
+
+    Only a table so large that a middle cell cannot be sorted takes a third.
+    """
+    # As a generator's result, the distance is not computed again by each condition on it.
+    distances = computed_once(routes, km=F.col("distance_km")).where(~F.isnan("km"))
+    distribution = Distribution(distances, "km", DISTANCE_BOUNDS)
+    groups = distribution.cells, [cell for cell in distribution.cells if cell.low > 0]
+    whole, positive = (describe_cells(cells, ()) for cells in groups)
+    middles = middle_ranks(whole.rows * medians), middle_ranks(positive.rows * medians, whole.rows - positive.rows)
+
+    edges, bin_number = _equal_bins(positive.min, positive.max, bins) if positive.rows and bins else ([], None)
+    values, counts = distribution.values_at(set.union(*middles), bin_number)
+    described = (describe_cells(cells, [values[rank] for rank in ranks]) for cells, ranks in zip(groups, middles))
+    return DistanceProfile(*described, [(number, *edge, counts[number]) for number, edge in enumerate(edges)])
+
+
+def _equal_bins(low: float, high: float, bins: int) -> tuple[list[tuple[float, float]], Column]:
+    """The edges of each bin, and the bin of a positive ``value``."""
+    low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+    km, width = F.col("value"), (high - low) / bins
+    # The division can land one bin off for a distance next to an edge; the published edges decide.
+    guess = F.floor((km - low) / width)
+    step = F.when(km < guess * width + low, -1).when(km >= (guess + 1) * width + low, 1).otherwise(0)
+    edges = [(number * width + low, number * width + low + width) for number in range(bins)]
+    return edges, F.when(km > 0, F.least(guess + step, F.lit(bins - 1)))
 
 
 def distance_stats(routes: DataFrame) -> DataFrame:
@@ -45,13 +80,12 @@ def distance_stats(routes: DataFrame) -> DataFrame:
 
 def distance_median(routes: DataFrame) -> DataFrame:
     """One row with the exact median of all distances, zeros included."""
-    return literal_table(routes.sparkSession, [(describe_distances(routes).median,)], "median_km double")
+    return literal_table(routes.sparkSession, [(profile_distances(routes, bins=0).all.median,)], "median_km double")
 
 
 def distance_markers(routes: DataFrame) -> DataFrame:
     """One row with the mean and exact median of the positive distances, which mark the histogram."""
-    positive = describe_distances(routes, positive_only=True)
-    return literal_table(routes.sparkSession, [(positive.mean, positive.median)], "mean_km double, median_km double")
+    return profile_distances(routes, bins=0).markers(routes.sparkSession)
 
 
 def distance_histogram(routes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -60,24 +94,7 @@ def distance_histogram(routes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     A bin includes its lower edge, and the last one its upper edge too. Empty bins are listed. If all
     distances are equal, the bins span half a kilometre on either side.
     """
-    km, bin_number = F.col("distance_km"), F.col("bin")
-    distances = positive_distances(_distances_only(routes))
-    low, high = distances.agg(F.min(km), F.max(km)).first()
-    if low is None:
-        return literal_table(routes.sparkSession, [], "bin long, lower_km double, upper_km double, route_count long")
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    width = (high - low) / bins
-    lower_km = bin_number * width + low
-
-    # The division can land one bin off for a distance next to an edge; the published edges decide.
-    guessed = distances.withColumn("bin", F.floor((km - low) / width))
-    step = F.when(km < lower_km, -1).when(km >= (bin_number + 1) * width + low, 1).otherwise(0)
-    binned = guessed.select(F.least(bin_number + step, F.lit(bins - 1)).alias("bin"), F.lit(1).alias("routes"))
-    all_bins = routes.sparkSession.range(0, bins, numPartitions=1).select("id", F.lit(0))
-    counts = binned.union(all_bins).groupBy("bin").agg(F.sum("routes").alias("route_count"))
-    edges = lower_km.alias("lower_km"), (lower_km + width).alias("upper_km")
-    return counts.select("bin", *edges, "route_count").orderBy("bin").limit(bins)
+    return profile_distances(routes, bins, medians=False).histogram(routes.sparkSession)
 
 
 def haul_bands() -> dict[str, Column]:

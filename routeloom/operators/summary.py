@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import literal_table, rows_of, union_all
-from routeloom.functions.aggregates import percent
+from routeloom.core.storage import Workspace
+from routeloom.functions.aggregates import percent, total
 from routeloom.functions.display import fixed_width, grouped_digits
-from routeloom.operators.distances import describe_distances
-from routeloom.operators.rankings import top_airlines, top_countries
+from routeloom.operators.distances import DistanceProfile, profile_distances
+from routeloom.operators.rankings import top_k
 from routeloom.session import side_by_side
 
 # Layout of the printed top lists.
@@ -63,18 +64,41 @@ def direct_share(routes: DataFrame) -> DataFrame:
     return routes.agg(*direct_figures())
 
 
-def network_summary(routes: DataFrame, distances: DataFrame | None = None) -> DataFrame:
-    """One row: size, coverage, direct share and distance statistics of merged routes.
+def _tallies(routes: DataFrame) -> DataFrame:
+    """The routes and direct routes of each airline, airport at either end and country, from one pass."""
+    groups = routes.groupingSets([[column] for column in COVERAGE.values()], *COVERAGE.values())
+    is_airline = (F.grouping("airline") == 0).alias("is_airline")
+    return groups.agg(F.count("*").alias("route_count"), F.count_if(is_direct()).alias("direct"), is_airline)
 
-    ``distance_km`` is read from ``routes`` unless a table of just the ``distances`` is at hand. The statistics
-    include zero distances, and are null unless some distance is positive.
-    """
-    counts = routes.agg(F.count("*").alias("total_routes"), *distinct_figures(COVERAGE), *direct_figures())
-    describe = partial(describe_distances, routes if distances is None else distances)
-    counted, km = side_by_side(routes.sparkSession, call, [counts.first, describe])
+
+def _counts(tallies: DataFrame) -> DataFrame:
+    """The summary's counts, computed at once."""
+    routes, direct = (total(F.when(F.col("is_airline"), F.col(name))) for name in ("route_count", "direct"))
+    covered = (F.count(column).alias(name) for name, column in COVERAGE.items())
+    directness = direct.alias("direct_routes"), percent(direct, routes).alias("direct_pct")
+    counts = tallies.agg(routes.alias("total_routes"), *covered, *directness)
+    return literal_table(tallies.sparkSession, counts.collect(), counts.schema)
+
+
+def _with_statistics(counts: DataFrame, profile: DistanceProfile) -> DataFrame:
+    km = profile.all
     shown = {"mean_km": km.mean, "median_km": km.median, "min_km": km.min, "max_km": km.max}
-    statistics = {name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()}
-    return literal_table(routes.sparkSession, [counted], counts.schema).withColumns(statistics)
+    return counts.withColumns({name: F.lit(value if km.max else None).cast("double") for name, value in shown.items()})
+
+
+def summarize(routes: DataFrame, bins: int = 0) -> tuple[DataFrame, DistanceProfile]:
+    """The :func:`network_summary`, and the profile of the distances behind it, with a histogram of so many bins."""
+    jobs = partial(_counts, _tallies(routes)), partial(profile_distances, routes, bins)
+    counts, profile = side_by_side(routes.sparkSession, call, jobs)
+    return _with_statistics(counts, profile), profile
+
+
+def network_summary(routes: DataFrame) -> DataFrame:
+    """One row: size, coverage, direct share and distance statistics of merged routes with distances.
+
+    The statistics include zero distances, and are null unless some distance is positive.
+    """
+    return summarize(routes)[0]
 
 
 def with_display_values(df: DataFrame, decimals: Mapping[str, int], min_width: int = 0) -> DataFrame:
@@ -118,5 +142,7 @@ def display_lines(summary: DataFrame, airlines: DataFrame, countries: DataFrame)
 
 def summary_display(routes: DataFrame) -> DataFrame:
     """The printable summary of merged routes with distances."""
-    rankings = top_airlines(routes, _PRINTED_RANKS), top_countries(routes, _PRINTED_RANKS)
-    return display_lines(network_summary(routes), *rankings)
+    save_tallies = partial(Workspace(routes.sparkSession, "tallies").save, _tallies(routes))
+    tallies, profile = side_by_side(routes.sparkSession, call, [save_tallies, partial(profile_distances, routes, 0)])
+    leaders = (top_k(tallies.where(F.isnotnull(key)), [key], _PRINTED_RANKS) for key in ("airline", "source_country"))
+    return display_lines(_with_statistics(_counts(tallies), profile), *leaders)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.core import storage
 from routeloom.errors import CleaningError, DataCheckError, MalformedFeedError, UnusableFeedError
-from routeloom.plans.load import load_database_table, load_routes
+from routeloom.plans.load import load_routes
 from routeloom.plans.report import REPORTS, write_reports
 from routeloom.plans.run_record import RunRecord
 from routeloom.plans.transform import AIRPORTS, ROUTES, Feed, check_and_stage
@@ -140,10 +140,8 @@ class RefreshRun:
         return self._spark.read.schema(feed.schema).parquet(self._staging.path(feed.name))
 
     def _load_staged(self) -> int:
-        audit = load_routes(self._read_staged(ROUTES), self._read_staged(AIRPORTS), self._table, self._options.location)
-        if self._options.database:
-            load_database_table(self._spark.table(self._table), self._options.database, self._table)
-        return audit["complete_rows"]
+        staged = self._read_staged(ROUTES), self._read_staged(AIRPORTS)
+        return load_routes(*staged, self._table, self._options.location, self._options.database)["complete_rows"]
 
     def _retrying(self, stage: str, work: Callable[[], T]) -> T:
         for _ in range(self._options.retries):

@@ -56,17 +56,19 @@ def transform_routes(spark: SparkSession, source: str | DataFrame, staged_path:
 
 
 def _transform(spark: SparkSession, feed: Feed, source: str | DataFrame, path: str, *figures: Column) -> Staged:
-    """The checks come before the write, so that a failed run leaves the earlier staged table in place."""
-    raw = feeds.scan_feed(spark, source, feed.name) if isinstance(source, str) else source
-    judged = raw.withColumn("reason", feed.rejection())
-    counts = _check_rules(feed, judged.agg(*_rule_figures(feed)).first().asDict())
-
+    """The one pass that parses and checks writes to a private place, so a failed run leaves the staged table alone."""
     written = Observation()
-    write_staged_csv(feed.clean(raw).observe(written, F.count("*").alias("rows_kept"), *figures), path)
+    with storage.Workspace(spark, "transform") as workspace:
+        if isinstance(source, str):
+            checked = check_and_stage(spark, feed, source, workspace.path(feed.name), min_chars=0, min_lines=0)
+        else:
+            rows, of_records = _clean_into(feed, source, workspace.path(feed.name))
+            checked = Staged(rows, _check_rules(feed, of_records))
+        write_staged_csv(checked.rows.observe(written, F.count("*").alias("rows_kept"), *figures), path)
     staged = scan_staged_csv(spark, path, feed.schema) if storage.exists(spark, path) else None
     if staged is None or staged.isEmpty():
         raise VerificationError(f"No {feed.name} were staged at {path}")
-    counts.update(written.get)
+    counts = checked.counts | written.get
     log.info("Staged %s: %s", feed.name, counts)
     return Staged(staged, counts)
 
@@ -85,23 +87,29 @@ def check_and_stage(
     """
     if not storage.exists(spark, feed_path):
         raise UnusableFeedError(f"The {feed.name} feed is missing: {feed_path}")
-    of_lines, of_records = Observation(), Observation()
+    of_lines = Observation()
     lines = feeds.split_lines(feeds.read_lines(spark, feed_path), len(schemas.FEED_SCHEMAS[feed.name]))
     malformed = F.count_if(feeds.refuses_file()).alias("malformed")
     raw = feeds.records(lines.observe(of_lines, malformed, *size_figures(min_chars, min_lines)), feed.name)
-    judged = raw.withColumn("reason", feed.rejection()).observe(of_records, *_rule_figures(feed))
-    staged = storage.write_table(feed.clean(judged.where(F.col("reason").isNull())), private_path)
+    staged, of_records = _clean_into(feed, raw, private_path)
 
     size = of_lines.get
     if size["verdict"] != "ok":
         raise UnusableFeedError(f"The {feed.name} feed at {feed_path} is not a complete download: {size}")
     if size["malformed"]:
         raise MalformedFeedError(f"The {feed.name} feed at {feed_path} has {size['malformed']} malformed lines")
-    counts = _check_rules(feed, of_records.get)
+    counts = _check_rules(feed, of_records)
     log.info("Staged %s: %s", feed.name, counts)
     return Staged(staged, counts)
 
 
+def _clean_into(feed: Feed, raw: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the clean rows as Parquet, and count on the way what each rule removes."""
+    observation = Observation()
+    judged = raw.withColumn("reason", feed.rejection()).observe(observation, *_rule_figures(feed))
+    return storage.write_table(feed.clean(judged.where(F.col("reason").isNull())), path), observation.get
+
+
 def _rule_figures(feed: Feed) -> list[Column]:
     return [*quality.removal_figures(feed.rules), F.count_if(F.col("reason") == "bad_id").alias("bad_ids")]
 

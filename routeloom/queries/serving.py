@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routeloom.core.frames import literal_table
 from routeloom.core.storage import Workspace
 from routeloom.operators import merging
-from routeloom.plans import load
+from routeloom.plans import load, report
 from routeloom.queries import inputs
 from routeloom.schemas import AIRPORTS, ROUTES
 from routeloom.session import side_by_side
@@ -15,6 +15,8 @@ from routeloom.sources import catalog, database, staging
 from routeloom.sources.catalog import SERVED_TABLE
 from routeloom.sources.database import Database
 
+LOAD_FIGURES = "routes_read airports_read missing_source missing_dest removed_rows database_rows database_columns".split()
+
 
 def as_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports, named as the source of a route."""
@@ -104,8 +106,8 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airports to a database table, and read it back."""
 
     def round_trip(target: Database) -> DataFrame:
-        database.write_jdbc(inputs.airports(spark, data_dir), target.url, "served_airports", **target.options)
-        return target.read(spark, "served_airports", split_on=["airport_id"])
+        target.replace(inputs.airports(spark, data_dir), "served_airports")
+        return catalog.scan_table(spark, "served_airports", target)
 
     return _through_database(spark, round_trip)
 
@@ -114,3 +116,16 @@ def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the merged routes into a database, verify them, and read them back."""
     merged = inputs.served_rows(spark, data_dir)
     return _through_database(spark, lambda target: load.load_database_table(merged, target))
+
+
+def database_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge staged CSV into a database, report on that table alone, and list the items with the figures of the load."""
+    staged_paths = side_by_side(spark, _staged_csv, inputs.staged(spark, data_dir))
+
+    def load_then_report(target: Database) -> DataFrame:
+        figures = load.merge_into_database(spark, *staged_paths, target, SERVED_TABLE)
+        items = report.report_items(report.write_reports(spark, SERVED_TABLE, inputs.output_path(spark, "reports"), target))
+        of_load = [("load", position, name, float(figures[name])) for position, name in enumerate(LOAD_FIGURES, 1)]
+        return items.union(literal_table(spark, of_load, items.schema))
+
+    return _through_database(spark, load_then_report)

@@ -1,6 +1,9 @@
 """DuckDB SQL for the merging and serving queries."""
 
 from routeloom.queries.inputs_sql import endpoint, merge
+from routeloom.queries.quality_sql import ORPHAN_COUNTS
+from routeloom.queries.reports_sql import ROUTE_REPORT
+from routeloom.queries.serving import LOAD_FIGURES
 from routeloom.schemas import MERGED_ROUTES
 
 AS_ENDPOINT = f"SELECT airport_id AS source_airport_id, {endpoint('a', 'source')} FROM staged_airports a"
@@ -32,3 +35,12 @@ FROM merged"""
 )
 
 TABLE_COLUMNS = f"SELECT ordinal, column_name FROM ({VERIFY_LOAD})"
+
+DATABASE_LOAD_AND_REPORT = f"""
+SELECT * FROM ({ROUTE_REPORT})
+UNION ALL
+SELECT 'load', unnest(range(1, {len(LOAD_FIGURES) + 1})), unnest({LOAD_FIGURES}), unnest([{", ".join(LOAD_FIGURES)}])
+FROM (
+    SELECT *, (SELECT count(*) FROM staged_routes) AS routes_read, (SELECT count(*) FROM staged_airports) AS airports_read,
+        complete_rows AS database_rows, {len(MERGED_ROUTES)} AS database_columns
+    FROM ({ORPHAN_COUNTS}))"""

@@ -10,6 +10,7 @@ from typing import Self
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.core.storage import Workspace
 from routeloom.errors import VerificationError
 from routeloom.session import is_single_process
 
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 BATCH_ROWS = 1000
 _LOAD_ATTEMPTS = 3
 _SETTINGS = "spark.routeloom.jdbc."
+_CONNECTIONS = 8
+# The SQL states for an unknown table or schema in Derby (two), PostgreSQL, MySQL and H2, SQL Server, and Db2.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42P01", "42S02", "S0002", "42704"}
 
 
 @dataclass(frozen=True)
@@ -26,25 +30,32 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_connections: int = _CONNECTIONS
     identifier_quote: str = '"'
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
-        """The database named by ``spark.routeloom.jdbc.url``, if set. Other settings with that prefix are options."""
+        """The database named by ``spark.routeloom.jdbc.url``, if set.
+
+        Of the other settings with that prefix, ``maxConnections`` limits the connections and the rest are options.
+        """
         names = (name for name in spark.conf.getAll if name.startswith(_SETTINGS))
         options = {name.removeprefix(_SETTINGS): spark.conf.get(name) for name in names}
-        return cls(options.pop("url"), options) if "url" in options else None
+        connections = int(options.pop("maxConnections", _CONNECTIONS))
+        return cls(options.pop("url"), options, connections) if "url" in options else None
 
     def replace(self, df: DataFrame, table: str, rows: int | None = None, batch_size: int = BATCH_ROWS) -> None:
-        """Replace a table with ``df``, whose number of ``rows`` is counted unless it is given.
+        """Replace a table with ``df``. Unless its number of ``rows`` is given, it is first stored and counted.
 
         Parallel connections fill a second table in batched inserts. Each commits on its own, so a task that
         is lost just after its commit inserts its rows twice, and the load is then repeated. Only a table with
         the right row count takes the old one's place, in one transaction.
         """
         spark, incoming = df.sparkSession, f"{table}_incoming"
-        rows = df.count() if rows is None else rows
+        if rows is None:
+            with Workspace(spark, "database-load") as workspace:
+                stored, rows = workspace.save_counted(df)
+                return self.replace(stored, table, rows, batch_size)
         writer = df.write.options(batchsize=batch_size, numPartitions=self.max_connections)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, incoming, "overwrite", dict(self.options))
@@ -56,25 +67,29 @@ class Database:
             log.warning("Loaded %d rows into %s instead of %d", loaded, incoming, rows)
         raise VerificationError(f"Could not load exactly {rows} rows for {table}")
 
-    def read(self, spark: SparkSession, table: str, split_on: Sequence[str] = ()) -> DataFrame:
-        """The whole table. ``split_on`` names integer columns by which to share it among the connections."""
-        shares = self._shares(split_on) if split_on else None
-        return spark.read.jdbc(self.url, table, predicates=shares, properties={"fetchsize": "1000", **self.options})
+    def read(self, spark: SparkSession, table: str, split_on: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, shared among the connections by the integer columns ``split_on``, by default by all."""
+        if split_on is None:
+            split_on = [name for name, kind in self._select(spark, table).dtypes if kind in ("int", "bigint")]
+        return self._select(spark, table, self._shares(split_on) if split_on else None)
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, computed in the database."""
-        return self.read(spark, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
+        return self._select(spark, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Whether the table exists. Any other failure, such as a refused connection, is raised."""
         try:
-            self.read(spark, table)
+            self._select(spark, table)
         except Py4JJavaError as error:
-            if _sql_state(error).startswith("42"):
+            if _sql_state(error) in _NO_SUCH_TABLE:
                 return False
             raise
         return True
 
+    def _select(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=shares, properties={"fetchsize": "1000", **self.options})
+
     def _shares(self, columns: Sequence[str]) -> list[str]:
         """One condition per connection; each row meets exactly one.
 
@@ -108,7 +123,7 @@ def _connect(spark: SparkSession, url: str, options: Mapping[str, str]):
 
 
 def _sql_state(error: Py4JJavaError) -> str:
-    """The database's own code for a failure. Class 42 covers unknown names, class 08 connections."""
+    """The database's own code for a failure."""
     cause = error.java_exception
     while cause is not None and "getSQLState" not in dir(cause):
         cause = cause.getCause()

@@ -1,54 +1,81 @@
 """Checks on the feeds as delivered: their size, their line format and what their fields hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import literal_table, union_all
+from routeloom.core.storage import exists
 from routeloom.functions.aggregates import total
 from routeloom.functions.parsing import null_if_missing
 from routeloom.schemas import FEED_SCHEMAS
-from routeloom.sources.feeds import LandingZone, read_lines, refuses_file, split_lines
+from routeloom.sources.feeds import LandingZone, refuses_file, split_lines
 
 # A download below either size is an error page or was cut off.
 MIN_CHARS = 1000
 MIN_LINES = 100
 
+_SIZES = ("line_count", "char_count", "byte_count")
 
-def size_figures(min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> list[Column]:
-    """Aggregates over ``line`` for a feed's size and the verdict on it. Each line end counts as one."""
-    lines, chars = F.count("line"), total(F.length("line") + 1)
-    verdict = (
+
+def _line_sizes() -> list[Column]:
+    sizes = F.count("line"), total(F.length("line") + 1), total(F.octet_length("line") + 1)
+    return [size.alias(name) for size, name in zip(sizes, _SIZES)]
+
+
+def _verdict(lines: Column, chars: Column, min_chars: int, min_lines: int) -> Column:
+    return (
         F.when(lines == 0, "missing")
         .when(chars < min_chars, "too_small")
         .when(lines < min_lines, "too_few_lines")
         .otherwise("ok")
+        .alias("verdict")
     )
-    size_in_bytes = total(F.octet_length("line") + 1).alias("byte_count")
-    return [lines.alias("line_count"), chars.alias("char_count"), size_in_bytes, verdict.alias("verdict")]
 
 
-def _audit(lines: DataFrame, expected: DataFrame, figures: Sequence[Column]) -> DataFrame:
-    """Each expected file joins the lines as a row without one, so that it is listed even if absent."""
-    return union_all([lines, expected]).groupBy(*expected.columns).agg(*figures)
+def size_figures(min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> list[Column]:
+    """Aggregates over ``line`` for a feed's size and the verdict on it. Each line end counts as one."""
+    lines, chars, size_in_bytes = _line_sizes()
+    return [lines, chars, size_in_bytes, _verdict(lines, chars, min_chars, min_lines)]
+
+
+def _file_sizes(scan: DataFrame, *keys: str) -> DataFrame:
+    """The sizes of each file in a scan of text that is split at line feeds only.
+
+    The reader drops a U+FEFF that opens a file. That shows as three bytes which no line accounts for, or as two
+    if the last line has no end.
+    """
+    files = scan.groupBy(*keys, "_metadata.file_path", "_metadata.file_size").agg(*_line_sizes())
+    dropped = (F.col("file_size") - F.col("byte_count")).between(2, 3).cast("long")
+    return files.withColumns({"char_count": F.col("char_count") + dropped, "byte_count": F.col("byte_count") + 3 * dropped})
+
+
+def _audit(files: Iterable[DataFrame], expected: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    """Each expected feed joins the files as an empty one, so that it is listed even if absent."""
+    feeds = union_all([expected.withColumns(dict.fromkeys(_SIZES, F.lit(0))), *files]).groupBy(*expected.columns)
+    sized = feeds.agg(*(total(name).alias(name) for name in _SIZES))
+    return sized.select("*", _verdict(F.col("line_count"), F.col("char_count"), min_chars, min_lines))
 
 
 def audit_feeds(
     spark: SparkSession, paths: Mapping[str, str], min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES
 ) -> DataFrame:
     """Lines, characters, bytes and a verdict for each feed, given its name and path."""
-    lines = union_all(read_lines(spark, path).withColumn("feed", F.lit(feed)) for feed, path in paths.items())
-    expected = literal_table(spark, [(feed,) for feed in paths], "feed string")
-    return _audit(lines, expected, size_figures(min_chars, min_lines))
+    files = (
+        _file_sizes(spark.read.schema("line string").text(path, lineSep="\n")).withColumn("feed", F.lit(feed))
+        for feed, path in paths.items()
+        if exists(spark, path)
+    )
+    return _audit(files, literal_table(spark, [(feed,) for feed in paths], "feed string"), min_chars, min_lines)
 
 
 def audit_landed_feeds(zone: LandingZone, min_chars: int = MIN_CHARS, min_lines: int = MIN_LINES) -> DataFrame:
     """The same for both feeds on every day of a landing zone, in one pass over its files."""
-    files = list(product(zone.run_dates(), FEED_SCHEMAS))
-    expected = literal_table(zone.spark, files, "run_date date, feed string")
-    return _audit(zone.lines(), expected, size_figures(min_chars, min_lines))
+    feeds = list(product(zone.run_dates(), FEED_SCHEMAS))
+    files = [_file_sizes(zone.lines(line_end="\n"), "run_date", "feed")] if feeds else []
+    return _audit(files, literal_table(zone.spark, feeds, "run_date date, feed string"), min_chars, min_lines)
 
 
 def malformed_feed_lines(feed_lines: DataFrame) -> DataFrame:

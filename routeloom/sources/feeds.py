@@ -99,7 +99,9 @@ class LandingZone:
 
     def land(self, lines: DataFrame) -> None:
         """Write rows of ``run_date``, ``feed`` and ``line``, replacing the files of those days and feeds."""
-        writer = lines.select("run_date", "feed", "line").write.partitionBy("run_date", "feed")
+        # A reader would take U+FEFF at the very start of a file for a byte-order mark, so such lines come last.
+        ordered = lines.sortWithinPartitions("run_date", "feed", F.col("line").startswith("\ufeff"))
+        writer = ordered.select("run_date", "feed", "line").write.partitionBy("run_date", "feed")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(self.root)
 
     def run_dates(self) -> list[date]:
@@ -111,12 +113,12 @@ class LandingZone:
         """Where one day's feed lies, if it was downloaded."""
         return f"{self.root}/run_date={run_date.isoformat()}/feed={feed}"
 
-    def lines(self) -> DataFrame:
-        """Every landed line with its ``run_date`` and ``feed``."""
+    def lines(self, line_end: str | None = None) -> DataFrame:
+        """Every landed line with its ``run_date`` and ``feed``. By default any usual line end counts as one."""
         schema = "line string, run_date date, feed string"
         if not self.run_dates():
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).text(self.root)
+        return self.spark.read.schema(schema).text(self.root, lineSep=line_end)
 
     def read(self, feed: str) -> DataFrame:
         """One feed's records of all days, as :func:`scan_feed` reads them, with their ``run_date``.

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -10,15 +11,18 @@ from routeloom.core.frames import literal_table
 from routeloom.plans import load, refresh, report, transform
 from routeloom.plans.daily import refresh_daily
 from routeloom.plans.refresh import RefreshOptions, RefreshRun
+from routeloom.queries import inputs
 from routeloom.schemas import AIRPORTS, ROUTES
 from routeloom.sources.catalog import PendingLoad, replace_table
-from routeloom.sources.database import embedded_database
+from routeloom.sources.database import Database, embedded_database
+from routeloom.sources.feed_audit import audit_feeds, audit_landed_feeds
 from routeloom.sources.feeds import LandingZone
 from tests.odd_data import AIRPORT_LINES, ROUTE_LINES
-from tests.support import airport, bag, by_key, route, write_lines
+from tests.support import airport, bag, by_key, route, stages_run, write_lines
 
 OPTIONS = RefreshOptions(min_chars=10, min_lines=2, retry_delay_seconds=0)
 ORPHANS = ["ZA,1,A,101,B,102,,0,320"] * 3
+ROUNDED = "section", "position", "label", "round(value, 6)"
 
 
 @pytest.fixture
@@ -121,15 +125,23 @@ def test_a_refresh_can_load_a_database_too(spark, feeds, table):
         assert database.count(spark, table) == 5
 
 
-def test_daily_runs_carry_on_from_their_log(spark, table, tmp_path, shared_dir):
-    zone = LandingZone(spark, str(tmp_path / "landing"))
+def land_and_refresh_day(spark, table: str, folder, day: int, routes: list[str]) -> dict:
+    zone, files = LandingZone(spark, str(folder / "landing")), {"airports": AIRPORT_LINES, "routes": routes}
+    lines = [(date(2024, 3, day), feed, line) for feed, file in files.items() for line in file]
+    zone.land(literal_table(spark, lines, "run_date date, feed string, line string"))
+    return by_key(refresh_daily(zone, table, str(folder / "log"), options=OPTIONS).drop("error"))
+
+
+def test_a_late_day_is_logged_and_replaces_only_an_older_table(spark, table, tmp_path):
+    for day, routes in (2, ROUTE_LINES), (4, ORPHANS), (3, ROUTE_LINES[:2]), (1, ROUTE_LINES):
+        runs = land_and_refresh_day(spark, table, tmp_path, day, routes)
+    assert runs[date(2024, 3, 3)] == ("ok", 4, 2, date(2024, 3, 3), 2)
+    assert runs[date(2024, 3, 1)] == ("superseded", 4, 8, date(2024, 3, 3), 2)
+    assert spark.table(table).count() == 2
 
-    def land_and_refresh(day: int, routes: list[str]) -> dict:
-        files = {"airports": AIRPORT_LINES, "routes": routes}
-        lines = [(date(2024, 3, day), feed, line) for feed, file in files.items() for line in file]
-        zone.land(literal_table(spark, lines, "run_date date, feed string, line string"))
-        return by_key(refresh_daily(zone, table, str(tmp_path / "log"), options=OPTIONS).drop("error"))
 
+def test_daily_runs_carry_on_from_their_log(spark, table, tmp_path, shared_dir):
+    land_and_refresh = partial(land_and_refresh_day, spark, table, tmp_path)
     land_and_refresh(1, ROUTE_LINES)
     land_and_refresh(2, ROUTE_LINES[:2])
     spark.sql(f"DROP TABLE {table}")
@@ -182,3 +194,56 @@ def test_verification_notices_what_differs(spark, table):
 def test_reports_need_a_table(spark, table, tmp_path):
     with pytest.raises(errors.ReportError):
         report.write_reports(spark, table, str(tmp_path))
+
+
+def test_a_load_that_fails_its_verification_or_its_database_is_never_published(spark, table, monkeypatch):
+    replace_table(spark.range(2), table)
+    staged = literal_table(spark, [route(1, 1)], ROUTES), literal_table(spark, [airport(1)], AIRPORTS)
+    with monkeypatch.context() as patch, pytest.raises(errors.VerificationError):
+        patch.setattr(PendingLoad, "stored_columns", lambda _: ["garbled"])
+        load.load_routes(*staged, table)
+    with pytest.raises(Exception, match="driver"):
+        load.load_routes(*staged, table, database=Database("jdbc:example:routes"))
+    assert bag(spark.table(table)) == {(0,): 1, (1,): 1}
+
+
+def test_reports_from_a_database_equal_those_from_the_catalog(spark, feeds, table, tmp_path):
+    staged = str(tmp_path / "staged_routes"), str(tmp_path / "staged_airports")
+    transform.transform_routes(spark, feeds[1], staged[0])
+    transform.transform_airports(spark, feeds[0], staged[1])
+    load.merge_and_load(spark, *staged, table)
+    expected = bag(report.report_items(report.write_reports(spark, table, str(tmp_path / "catalog"))).selectExpr(*ROUNDED))
+    with embedded_database(spark) as database:
+        with pytest.raises(errors.ReportError):
+            report.write_reports(spark, table, str(tmp_path / "database"), database)
+        assert load.merge_into_database(spark, *staged, database, table)["database_rows"] == 5
+        replace_table(spark.range(2), table)
+        reports = report.write_reports(spark, table, str(tmp_path / "database"), database)
+    assert bag(report.report_items(reports).selectExpr(*ROUNDED)) == expected
+
+
+def test_the_reports_take_one_pass_per_ranking_one_for_the_counts_and_two_for_the_distances(spark, data_dir, tmp_path):
+    table = inputs.served_table(spark, data_dir)
+    with stages_run(spark) as stages:
+        report.route_report(spark.table(table), str(tmp_path))
+    assert [read for read, _ in stages].count(spark.table(table).count()) == 3 + 1 + 2
+
+
+def test_a_transform_parses_once_and_a_failed_one_keeps_the_staged_table(spark, feeds, tmp_path):
+    with stages_run(spark) as stages:
+        staged = transform.transform_routes(spark, feeds[1], str(tmp_path / "staged"))
+    assert [read for read, _ in stages].count(len(ROUTE_LINES)) == 1
+    with pytest.raises(errors.MalformedFeedError):
+        transform.transform_routes(spark, write_lines(tmp_path / "bad.csv", [*ROUTE_LINES, '"open']), str(tmp_path / "staged"))
+    assert staged.rows.count() == 8
+
+
+def test_the_audit_counts_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
+    lines, zone = ["\ufeffé,1\r", "\ufeffb,2"], LandingZone(spark, str(tmp_path / "landing"))
+    text = "".join(f"{line}\n" for line in lines)
+    expected = {"routes": (2, len(text), len(text.encode()), "too_small"), "airports": (0, 0, 0, "missing")}
+    landed = [(date(2024, 3, 1), "routes", line) for line in lines]
+    zone.land(literal_table(spark, landed, "run_date date, feed string, line string"))
+    assert by_key(audit_landed_feeds(zone).drop("run_date")) == expected
+    paths = {"routes": write_lines(tmp_path / "routes.csv", lines), "airports": str(tmp_path / "absent.csv")}
+    assert by_key(audit_feeds(spark, paths)) == expected

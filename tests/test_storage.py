@@ -81,6 +81,12 @@ def test_the_last_published_load_outlives_the_catalog(spark, table, tmp_path):
     assert spark.table(table).count() == 3
 
 
+def test_a_cluster_refuses_a_machine_local_default_location(spark, table, monkeypatch):
+    monkeypatch.setattr(catalog, "is_single_process", lambda _: False)
+    with pytest.raises(ValueError, match="location"):
+        catalog.replace_table(spark.range(1), table)
+
+
 def test_a_table_of_another_kind_or_shape_is_replaced_too(spark, table):
     assert not catalog.table_exists(spark, table)
     spark.range(3).write.saveAsTable(table)
@@ -99,6 +105,9 @@ def test_a_database_table_is_replaced_and_read_in_shares(spark):
         assert database.count(spark, "pairs") == 5
         assert bag(database.read(spark, "pairs", split_on=["id"])) == bag(rows)
         assert catalog.scan_table(spark, "pairs", database).where("text = 'a'").count() == 2
+        assert catalog.scan_table(spark, "pairs", database).rdd.getNumPartitions() == database.max_connections
+        with pytest.raises(Exception, match="(?i)syntax"):
+            database.has_table(spark, "not a name")
     with pytest.raises(Exception, match="not found|FAILED_JDBC"):
         database.has_table(spark, "pairs")
 
@@ -117,9 +126,10 @@ def test_a_database_comes_from_the_session_and_hides_its_credentials(spark):
     assert Database.from_session(spark) is None
     # The address and password are made up for the test.
     named = {"spark.routeloom.jdbc.url": "jdbc:example:routes", "spark.routeloom.jdbc.password": "made-up"}
-    with support.settings(spark, named):
+    with support.settings(spark, {**named, "spark.routeloom.jdbc.maxConnections": "64"}):
         database = Database.from_session(spark)
     assert (database.url, database.options) == ("jdbc:example:routes", {"password": "made-up"})
+    assert database.max_connections == 64
     assert "made-up" not in repr(database)
 
 
