@@ -147,9 +147,9 @@ class ByteBpe:
             tokens[row + at], tokens[row + gone] = rank, self._void
             after[row + at], before[row + right] = right, at
             leaves = np.stack([left, at, gone])
-            ranks = self._ranks_of(tokens[row + left], rank), self._ranks_of(rank, tokens[row + right]), tokens[row + gone]
+            new_pairs = self._ranks_of(tokens[row + left], rank), self._ranks_of(rank, tokens[row + right])
             nodes = width + leaves
-            trees[tree + nodes] = np.stack(ranks) * width + leaves
+            trees[tree + nodes] = np.stack([*new_pairs, np.full(len(row), self._void)]) * width + leaves
             for _ in range(width.bit_length() - 1):
                 first_child = tree + (nodes & ~1)
                 nodes >>= 1
@@ -163,7 +163,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, id_col: str = "doc_id", t
     A null or empty text has no tokens. Rows are encoded whole and on their own, so null and repeated ids pass
     through, other columns are ignored, and an empty table gives an empty one.
     """
-    encoded = docs.select(id_col, over_texts(vocabulary.encode, text_col, "array<int>", _CHUNK_BYTES).alias("token_ids"))
+    token_ids = over_texts(vocabulary.encode, text_col, "array<int>", _CHUNK_BYTES)
+    encoded = docs.select(id_col, token_ids.alias("token_ids"))
     return encoded.select(id_col, F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
@@ -207,5 +208,6 @@ def verified_tokens(docs: DataFrame, vocabulary: ByteBpe, id_col: str = "doc_id"
         fields = token_ids.value_lengths().cast(pa.int64()), token_ids, pc.equal(vocabulary.decode(token_ids), texts)
         return pa.StructArray.from_arrays(fields, ["n_tokens", "token_ids", "round_trips"])
 
-    result = over_texts(encode_and_verify, text_col, "n_tokens long, token_ids array<int>, round_trips boolean", _CHUNK_BYTES)
+    result_type = "n_tokens long, token_ids array<int>, round_trips boolean"
+    result = over_texts(encode_and_verify, text_col, result_type, _CHUNK_BYTES)
     return docs.select(id_col, result.alias("result")).select(id_col, "result.*")

@@ -7,7 +7,6 @@ seeds give the candidates, and the words around each are then compared one by on
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +53,8 @@ class SpacedSeeds:
 
     def tolerance(self, words: int) -> int:
         """The most substitutions, up to the set number, among so many words that no mask placement misses."""
-        placements = [{shift + at for at in _ones(mask)} for mask in self.masks for shift in range(words - self.span + 1)]
+        shifts = range(words - self.span + 1)
+        placements = [{shift + at for at in _ones(mask)} for mask in self.masks for shift in shifts]
 
         def is_safe(count: int) -> bool:
             return all(any(read.isdisjoint(bad) for read in placements) for bad in combinations(range(words), count))
@@ -83,8 +83,8 @@ def _context(seeds: SpacedSeeds) -> Column:
 
 def _candidates(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each pair of equal seeds with both contexts. The documents' seeds are sifted where they are made."""
-    item_columns = F.col("at").alias("item_at"), F.size("words").alias("item_words"), _context(seeds).alias("item_context")
-    item_seeds = _seeded(items.distinct(), seeds).select("seed", "item_id", *item_columns)
+    item_seeds = _seeded(items.distinct(), seeds).select("seed", "item_id", "at", F.size("words"), _context(seeds))
+    item_seeds = item_seeds.toDF("seed", "item_id", "item_at", "item_words", "item_context")
     item_seeds, count = Workspace(docs.sparkSession, "seeds").save_counted(item_seeds)
     passes = max(1, math.ceil(count / seeds.broadcast_limit))
     sieves = (item_seeds.select("seed").where(F.pmod("seed", F.lit(passes)) == number) for number in range(passes))
@@ -103,7 +103,7 @@ def _verified(candidates: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows around the candidates that lie inside both texts and differ in few enough words."""
 
     def bits(flags: list[Column]) -> Column:
-        return reduce(Column.bitwiseOR, (F.when(flag, 1 << at).otherwise(0).cast("long") for at, flag in enumerate(flags)))
+        return sum(flag.eqNullSafe(True).cast("long") * 2**at for at, flag in enumerate(flags))
 
     equal = [F.col("context")[at] == F.col("item_context")[at] for at in range(len(seeds.context))]
     width = F.least("item_words", F.lit(seeds.window))

@@ -22,7 +22,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    return docs.select(rank.alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), F.struct("*").alias("row"))
+    return docs.select(rank, F.xxhash64(text), text, F.struct("*")).toDF(*KEY, "text", "row")
 
 
 def original_id() -> Column:

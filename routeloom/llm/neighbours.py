@@ -76,7 +76,8 @@ def _rerank(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Ta
         best = order[_first_of_runs(k, query[order])]
         found.append((query[best], row[best], scores[best]))
     query, row, scores = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores, "probe": queries["probe"].take(query)})
+    probes = queries["probe"].take(query)
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": scores, "probe": probes})
 
 
 @dataclass(frozen=True)

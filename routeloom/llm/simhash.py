@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits."""
+"""Group near-duplicate documents by SimHash (Charikar, 2002), which gives similar texts similar fingerprints."""
 
 from functools import partial
 from itertools import repeat
@@ -66,10 +66,12 @@ def near_duplicate_groups(
     text. Other columns are ignored, and an empty table gives an empty one.
     """
     signed, codes = _grouped(keyed(docs, id_col, text_col), shingle_words, max_distance)
-    groups = codes.groupBy("label").agg(F.min("first.id").alias("id")).select("label", original_id().alias("component_id"))
-    named = lookup_join(codes.select("code", "label"), groups, "label").drop("label")
+    groups = codes.groupBy("label").agg(F.min("first.id").alias("id"))
+    groups = groups.select("label", original_id().alias("component_id"))
+    named = lookup_join(codes.select("code", "label"), groups, "label", spread_by=["code"]).drop("label")
     fingerprint = F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint")
-    return lookup_join(signed, named, "code").select(original_id().alias(id_col), fingerprint, "component_id")
+    grouped = lookup_join(signed, named, "code", spread_by=["id"])
+    return grouped.select(original_id().alias(id_col), fingerprint, "component_id")
 
 
 def drop_near_duplicates(

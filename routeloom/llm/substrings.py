@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 
 from routeloom.core.frames import union_all
 from routeloom.core.sizing import shuffle_partitions
-from routeloom.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, runs, runs_from, slices_within
+from routeloom.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    runs,
+    runs_from,
+    slices_within,
+)
 from routeloom.llm.documents import KEY, keyed, original_id, utf8
 from routeloom.llm.suffix_array import suffix_arrays
 from routeloom.llm.windows import MIN_WINDOW, Pieces, WindowedTexts, piece_spans
@@ -79,7 +88,8 @@ def _opened(messages: pa.Table, row_type: np.dtype | str) -> tuple[np.ndarray, n
 def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pieces in order of appearance, each with its smallest id, and the number of each given one."""
     rows = np.column_stack([records["windows"], records["content"]])
-    numbers = binary_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).dictionary_encode().indices.to_numpy()
+    contents = binary_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+    numbers = contents.dictionary_encode().indices.to_numpy()
     distinct = records[runs(np.maximum.accumulate(numbers))[0]]
     smallest = distinct["id"].copy()
     np.minimum.at(smallest, numbers, records["id"].copy())
@@ -201,28 +211,31 @@ def _inherited(records: np.ndarray, distinct: np.ndarray, numbers: np.ndarray, r
     return np.where(records["id"] == distinct["id"][numbers], repeated[numbers], every_window)
 
 
-def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
-    """Merge a block's repeated windows into spans, and remove them."""
-    is_verdict = messages["is_verdict"].is_valid()
-    block = _Block(layout, len(layout.spans), docs, messages.filter(messages["is_verdict"].is_null()))
-    pieces, _, records = block.records()
-    repeated = _inherited(records, *_distinct(records), _opened(messages.filter(is_verdict).sort_by("bucket"), "<u4")[0])
-
-    # Any two windows of a piece overlap, so its first and last repeated ones cover all that it loses.
+def _merged_spans(texts: WindowedTexts, pieces: Pieces, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of bytes, each within one text, that repeated windows cover."""
     order = np.flatnonzero(repeated)
     order = order[np.argsort(pieces.start[order])]
-    repeated, texts = repeated[order], block.texts
-    starts = pieces.start[order] + np.frexp(repeated & -repeated)[1] - 1
-    ends = pieces.start[order] + np.frexp(repeated)[1] - 1 + layout.window
+    # Any two windows of a piece overlap, so those of its lowest and highest bit cover all that it loses.
+    lowest, highest = (np.frexp(bits[order])[1] - 1 for bits in (repeated & -repeated, repeated))
+    starts, ends = pieces.start[order] + lowest, pieces.start[order] + highest + texts.window
     text_of, begins = texts.text_of(starts), np.ones(len(starts), bool)
     begins[1:] = (starts[1:] > ends[:-1]) | (text_of[1:] != text_of[:-1])
     firsts, counts = runs_from(begins)
-    starts, ends = starts[firsts], ends[firsts + counts - 1]
+    return starts[firsts], ends[firsts + counts - 1]
+
+
+def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
+    """Remove a block's repeated windows. In order of buckets, the verdicts line up with the pieces that it sent."""
+    answers = messages.filter(messages["is_verdict"].is_null())
+    verdicts, _ = _opened(messages.filter(messages["is_verdict"]).sort_by("bucket"), "<u4")
+    block = _Block(layout, len(layout.spans), docs, answers)
+    texts, (pieces, _, records) = block.texts, block.records()
+    starts, ends = _merged_spans(texts, pieces, _inherited(records, *_distinct(records), verdicts))
 
     span_offsets = np.searchsorted(starts, texts.offsets)
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
     kept = texts.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    origins = texts.offsets[text_of[firsts]]
+    origins = texts.offsets[texts.text_of(starts)]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.table(
         {

@@ -112,9 +112,8 @@ def _stitched(blocks: DataFrame) -> DataFrame:
 
     across, within = preceding("path", order="stretch"), preceding("path", "stretch", order="start")
     totals = blocks.groupBy("path", "stretch").agg(F.sum("docs").alias("docs"), F.max("last_end").alias("last_end"))
-    carries = totals.select(
-        "path", "stretch", F.sum("docs").over(across).alias("docs_carry"), F.max("last_end").over(across).alias("end_carry")
-    ).fillna({"docs_carry": 0, "end_carry": -1})
+    carries = totals.select("path", "stretch", F.sum("docs").over(across), F.max("last_end").over(across))
+    carries = carries.toDF("path", "stretch", "docs_carry", "end_carry").fillna({"docs_carry": 0, "end_carry": -1})
     return blocks.join(carries, ["path", "stretch"]).select(
         "path",
         "start",

@@ -92,13 +92,14 @@ def _telling_subwords(examples: DataFrame, model: SubwordClassifier) -> np.ndarr
 def _bag_lists(model: SubwordClassifier, texts: pa.Array) -> pa.Array:
     bags = model.bags(texts)
     offsets = np.searchsorted(bags.text, np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays([list_array(bags.subword, offsets), list_array(bags.share, offsets)], ["subwords", "shares"])
+    lists = list_array(bags.subword, offsets), list_array(bags.share, offsets)
+    return pa.StructArray.from_arrays(lists, ["subwords", "shares"])
 
 
 def _refitted(examples: DataFrame, model: SubwordClassifier) -> SubwordClassifier:
     """Train on the examples' bags of known subwords, which are all that leaves the executors."""
     bag = over_texts(partial(_bag_lists, model), "text", "subwords array<long>, shares array<double>")
-    table = examples.select("digest", "label", bag.alias("bag")).select("digest", "label", "bag.*").toArrow().sort_by("digest")
+    table = examples.withColumn("bag", bag).select("digest", "label", "bag.*").toArrow().sort_by("digest")
     (subwords, offsets), (shares, _) = flat_lists(table["subwords"]), flat_lists(table["shares"])
     bags = Bags(np.repeat(np.arange(len(table)), np.diff(offsets)), subwords, shares)
     return model.fitted(bags, table["label"].to_numpy(), _PENALTY, _TRAINING_STEPS)
@@ -138,7 +139,11 @@ def toxicity(text: Column | str, model: SubwordClassifier) -> Column:
 
 
 def score_toxicity(
-    docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: SubwordClassifier,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Each row's id, its :func:`toxicity` ``score``, and ``predicted``: 1 if that reaches the threshold, else 0.
 
@@ -149,6 +154,8 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: SubwordClassifier, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, whose :func:`toxicity` is below the threshold."""
     return docs.where(toxicity(text_col, model) < threshold)

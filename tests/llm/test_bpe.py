@@ -86,7 +86,8 @@ def test_an_empty_table_gives_an_empty_one(spark, vocabulary):
 def test_the_query_gives_the_digests_of_ids_and_text(spark, data_dir, expected_ids):
     def digests(text: str) -> tuple:
         ids = expected_ids(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = {doc_id: digests(text or "") for doc_id, text in stored(data_dir, "documents", "doc_id", "text")}
     assert by_key(queries.bpe_round_trip(spark, data_dir)) == expected

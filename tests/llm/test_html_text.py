@@ -24,6 +24,7 @@ ARTICLE = "\n".join(["Headline", *PARAGRAPHS])
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 MENU = "<ul>" + "".join(f"<li><a href='/{word}'>{word}</a>" for word in prose(3, 12).split()) + "</ul>"
 NOTE, CHATTER = sentences(4, 1), "".join(f"<div><p>{sentences(seed, 9)}</p></div>" for seed in range(5, 12))
+REMARKS = "".join(f"<div class='h'><b>someone</b><p>{sentences(seed, 1)}</p></div>" for seed in range(30, 34))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{NOTE}</p></header><nav>{MENU}</nav><main><article><h1>Headline</h1>{BODY}
@@ -34,14 +35,15 @@ LAYOUTS = {
     "unnamed": f"""<div class="a">{MENU}</div><div class="b">{NOTE}</div><div class="c"><div class="d"><h1>Headline</h1>
         <div class="e">{BODY}</div></div><div class="f"><p>{NOTE}</p>{MENU}</div></div><p>{NOTE}</p>""",
     "unnamed comments": f"""<div class="c"><div class="d"><h1>Headline</h1>{BODY}</div><div class="g"><h3>Said</h3>
-        {"".join(f"<div class='h'><b>someone</b><p>{sentences(seed, 1)}</p></div>" for seed in range(30, 34))}</div></div>""",
+        {REMARKS}</div></div>""",
     "table": f"""<table><tr><td class="l">{MENU}<td class="m"><h1>Headline</h1>{BODY}<td class="r">{NOTE}</table>""",
     "furniture inside the article": f"""<article><header><h1>Headline</h1></header><p>{PARAGRAPHS[0]}</p>
-        <div class="ad-slot">{NOTE}</div><p>Yes.<script>let s = "<p>no</p>";</script></p><form><label>Mail</label></form>
+        <div class="ad-slot">{NOTE}</div><p>Yes.<script>let s = "<p>no</p>";</script></p><form>Your mail</form>
         <p hidden>{NOTE}</p><p>{PARAGRAPHS[2]}</p>{MENU}<section class="comments">{CHATTER}</section></article>""",
     "all in a form": f"<form><div class='nav'>{MENU}</div><div><h1>Headline</h1>{BODY}</div></form>",
     "line breaks": f"<div>{MENU}</div><div class='story'><b>Headline</b><br>{'<br><br>'.join(PARAGRAPHS)}</div>",
-    "missing end tags": f"<nav>{MENU}</nav><article><h1>Headline</h1><p><b>{'<p>'.join(PARAGRAPHS)}</article><footer>{NOTE}",
+    "missing end tags": f"""<nav>{MENU}</nav><article><h1>Headline</h1><p><b>{"<p>".join(PARAGRAPHS)}</article>
+        <footer>{NOTE}""",
 }
 
 
@@ -52,11 +54,11 @@ def test_only_the_article_is_left(layout):
 
 
 def test_text_is_decoded_and_spaced():
-    page = "<article><h1> A&amp;B </h1><p>un<i>bro</i>ken,\n\t <a href=x>linked</a> &lt;p&gt; &#233;&#x1F6EB;<!-- no --></p>"
+    page = "<article><h1> A&amp;B </h1><p>un<i>bro</i>ken,\n\t <a>linked</a> &lt;p&gt; &#233;&#x1F6EB;<!-- no --></p>"
     assert main_text(f"{page}<ul><li>one<li>two</ul><pre>a\n b</pre>") == "A&B\nunbroken, linked <p> é🛫\none\ntwo\na b"
 
 
-@pytest.mark.parametrize("page", ["", "<html></html>", f"<nav>{MENU}</nav><footer>{NOTE}</footer>", f"<div>{MENU}</div>"])
+@pytest.mark.parametrize("page", ["", "<html></html>", f"<nav>{MENU}</nav><footer>{NOTE}</footer>", f"<div>{MENU}"])
 def test_a_page_without_an_article_has_no_text(page):
     assert main_text(page) == ""
 
@@ -76,7 +78,8 @@ def test_odd_pages_are_read_whole(spark):
     page, long_page, deep_page = LAYOUTS["semantic"], f"<article>{BODY * 3000}", "<div>" * 20_000 + "Deep, down."
     rows = [(1, None, None), (2, "u", ""), (None, "u", page), (3, "u", page), (3, "u", page)]
     rows += [(4, "u", long_page), (5, "u", deep_page)]
-    pages = literal_table(spark, rows, "page_id long, url string, html string").selectExpr("*", "1 AS text", "'' AS n_chars")
+    pages = literal_table(spark, rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "1 AS text", "'' AS n_chars")
     texts = ["", "", ARTICLE, ARTICLE, ARTICLE, "\n".join(PARAGRAPHS * 3000), "Deep, down."]
     assert bag(extract_main_text(pages)) == Counter((*row[:2], text, len(text)) for row, text in zip(rows, texts))
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -30,7 +32,8 @@ def brute_force(text: str, notice: Notice) -> list[tuple]:
     words = words_of(text)
     spans = ((first, last) for first in range(len(words)) for last in range(first, min(first + 8, len(words))))
     chosen = []
-    for edits, first, last in sorted((edit_distance(" ".join(words[a : b + 1]), notice.phrase), a, b) for a, b in spans):
+    distances = ((edit_distance(" ".join(words[a : b + 1]), notice.phrase), a, b) for a, b in spans)
+    for edits, first, last in sorted(distances):
         if edits <= notice.max_edits and (not edits or all(last < a or b < first for _, _, a, b in chosen)):
             chosen.append((notice.label, edits, first, last))
     return chosen
@@ -73,7 +76,7 @@ def test_odd_rows_are_scanned_whole(spark):
     rows = [*odd_rows(), (8, f"{prose(8, 50_000)} MIT License"), (9, "mit license " * 3000)]
     scanned = scan_licenses(documents(spark, rows)).collect()
     expected = [(doc_id, len(words_of(text)), {8: 1, 9: 3000}.get(doc_id, 0)) for doc_id, text in rows]
-    assert sorted(((row.doc_id, row.n_words, len(row.matches)) for row in scanned), key=str) == sorted(expected, key=str)
+    assert Counter((row.doc_id, row.n_words, len(row.matches)) for row in scanned) == Counter(expected)
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
@@ -86,12 +89,14 @@ def test_a_notice_must_outlast_its_edits(spark):
 
 
 def test_the_query_keeps_exact_places_apart_from_fuzzy_labels(spark, data_dir, tmp_path):
-    rows = [*stored(data_dir, "documents", "doc_id", "text"), (-1, "MIT license, apache licence, mit_license"), (-2, None)]
+    rows = stored(data_dir, "documents", "doc_id", "text")
+    rows += [(-1, "MIT license, apache licence, mit_license"), (-2, None)]
     documents(spark, [*rows, (-3, "the MIT licence")]).write.parquet(str(tmp_path / "documents.parquet"))
     actual = by_key(queries.license_notices(spark, str(tmp_path)))
     for doc_id, text in rows:
         words = words_of(text)
-        places = [(at, BASE[p]) for at in range(len(words)) for p in BASE if words[at : at + len(p.split())] == p.split()]
+        phrases = product(range(len(words)), BASE)
+        places = [(at, BASE[name]) for at, name in phrases if words[at : at + len(name.split())] == name.split()]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
         expected = len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
         assert actual[doc_id][:5] == expected and set(labels) <= set(actual[doc_id][5].split(","))

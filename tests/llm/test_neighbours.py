@@ -68,7 +68,8 @@ def test_visiting_every_part_is_exact_even_in_shards_and_with_a_third_of_the_row
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     vectors = {1: [1.0, 0.0], 2: [1.0, 5.0], 3: [1.0, -5.0], 4: [-1e150, 1e-150], -5: [1.0, 0.0], 6: [2.0, 0.0]}
-    rows = [*enumerate(unusable, 100), (None, [1.0, 1.0]), *list(vectors.items())[:5], (6, [2.0]), (2, [1.0, 5.0]), (2, [9.0, 9.0])]
+    rows = [*enumerate(unusable, 100), (None, [1.0, 1.0]), *list(vectors.items())[:5]]
+    rows += [(6, [2.0]), (2, [1.0, 5.0]), (2, [9.0, 9.0])]
     table = embeddings(spark, rows)
     assert bag(nearest_neighbours(table, table), *RESULT) == brute_force(vectors, vectors, 20)
 

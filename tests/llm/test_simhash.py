@@ -67,7 +67,8 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, max_distance, pa
 @pytest.mark.parametrize(("partitions", "max_distance"), [(1, 2), (2, 2), (3, 2), (4, 5)])
 def test_thresholds_are_the_cheapest_that_are_valid(partitions, max_distance):
     costs = np.random.default_rng(1).exponential(size=(partitions, max_distance + 2, 30)).cumsum(axis=1)
-    valid = [t for t in product(range(-1, max_distance + 1), repeat=partitions) if sum(t) == max_distance - partitions + 1]
+    choices = product(range(-1, max_distance + 1), repeat=partitions)
+    valid = [thresholds for thresholds in choices if sum(thresholds) == max_distance - partitions + 1]
     for code, chosen in enumerate(hamming.allocate_thresholds(costs).T):
         assert tuple(chosen) == min(valid, key=lambda t: costs[np.arange(partitions), np.add(t, 1), code].sum())
 

@@ -28,7 +28,7 @@ def brute_force(rows: list[tuple], window: int = 50) -> list[tuple]:
         for at in range(len(data) - window + 1):
             if first[data[at : at + window]] < rank:
                 removed[at : at + window] = b"\1" * window
-        stretches = [list(places) for is_removed, places in groupby(range(len(data)), removed.__getitem__) if is_removed]
+        stretches = [list(places) for goes, places in groupby(range(len(data)), removed.__getitem__) if goes]
         kept = bytes(byte for byte, is_removed in zip(data, removed) if not is_removed)
         outcomes.append((doc_id, len(data), tuple((places[0], places[-1] + 1) for places in stretches), kept))
     return outcomes
@@ -59,7 +59,8 @@ def test_random_patchwork_matches_brute_force(spark, window):
     def patch() -> str:
         source = generator.choice(sources)
         start = generator.randrange(len(source))
-        return source[start : start + generator.randrange(3 * window)] + prose(generator.getrandbits(30), generator.randrange(3))
+        filler = prose(generator.getrandbits(30), generator.randrange(3))
+        return source[start : start + generator.randrange(3 * window)] + filler
 
     rows = [(generator.randrange(150), "".join(patch() for _ in range(generator.randrange(6)))) for _ in range(200)]
     assert_matches_brute_force(spark, rows, window, block_bytes=4000)

@@ -12,6 +12,8 @@ from routeloom.llm import token_files
 from routeloom.llm.token_files import TokenFormat, count_tokens, list_token_files, write_token_files
 from tests.support import bag
 
+ODD_DOCUMENTS = [(1, None), (2, []), (None, [7]), (3, [0, 65535]), (3, [0, 65535]), (4, [9] * 300_000)]
+
 
 def brute_force(name: str, tokens: list[int], separator: int) -> list[tuple]:
     docs, first = [], 0
@@ -51,15 +53,15 @@ def test_odd_listings(spark, tmp_path):
     path = tmp_path / "a.bin"
     np.array([1, 2, 50256], "<u2").tofile(path)
     rows = [(path.as_uri(), 6), (path.as_uri(), 6), (None, 6), ("file:///absent", None), ("file:///empty", 0)]
-    files = literal_table(spark, rows, "path string, length long").selectExpr("*", "0 AS size", "0 AS start", "0 AS ends")
+    files = literal_table(spark, rows, "path string, length long").selectExpr("*", "0 AS size", "0 AS ends")
     assert by_name(count_tokens(files)) == {("a.bin", 0, 0, 2, True): 1}
     assert count_tokens(files.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("rows", [[(1, None), (2, []), (None, [7]), (3, [0, 65535]), (3, [0, 65535]), (4, [9] * 300_000)], []])
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_written_files_give_back_every_count(spark, tmp_path, rows):
-    encoded = literal_table(spark, rows, "doc_id long, token_ids array<int>").withColumn("path", F.lit(0)).repartition(2)
-    manifest = write_token_files(encoded, tmp_path.as_uri())
+    encoded = literal_table(spark, rows, "doc_id long, token_ids array<int>").withColumn("path", F.lit(0))
+    manifest = write_token_files(encoded.repartition(2), tmp_path.as_uri())
     counts = count_tokens(manifest.groupBy("path").agg(F.max("end").alias("length")), block_tokens=50_000)
     expected = Counter((doc_id, len(ids or []), True) for doc_id, ids in rows)
     assert bag(counts.join(manifest, ["path", "doc_index"], "full"), "doc_id", "n_tokens", "is_terminated") == expected

@@ -1,6 +1,5 @@
 """The toxicity model by its accuracy on texts it has not seen. The insults are made up for the tests."""
 
-import os
 import random
 import zlib
 from collections import Counter
@@ -12,7 +11,7 @@ from routeloom.core.frames import literal_table
 from routeloom.llm import queries
 from routeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_rows, prose, stored
-from tests.support import bag, by_key
+from tests.support import bag, by_key, data_folder
 
 INSULTS = ["grumblewart", "snarkfiend", "blörgnose"]
 
@@ -73,7 +72,7 @@ def test_the_sample_is_bounded(spark):
 
 
 def test_the_query_ranks_held_out_documents_well_without_their_labels(spark, tmp_path):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = data_folder("sf0.01")
     labels = dict(stored(folder, "labels", "doc_id", "toxic"))
     held_out = {doc_id for (doc_id,) in stored(folder, "documents", "doc_id") if zlib.crc32(b"%d" % doc_id) % 3 == 1}
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
