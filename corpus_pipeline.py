@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of three consecutive lines, drop the documents that this empties, and recount ``n_chars``."""
+    """Cut later occurrences of three consecutive lines, drop documents left empty, and recount ``n_chars``."""
     kept = drop_repeated_lines(docs, window_lines=3)
     if "n_chars" not in kept.columns:
         return kept
