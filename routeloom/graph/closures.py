@@ -75,8 +75,8 @@ def _edges_on_one_cycle(pairs: DataFrame, lineages: DataFrame, workspace: Worksp
 
 def _impact(tree: DataFrame) -> DataFrame:
     """Subtrees below an airport stay together by block. Those in the block of its own edge stay with all above it."""
-    branches = tree.where(F.isnotnull("parent")).groupBy(F.col("parent").alias("node"), "label").agg(F.sum("size").alias("piece"))
-    loose = branches.join(tree, ["node", "label"], "left_anti")
+    by_block = tree.where(F.isnotnull("parent")).groupBy(F.col("parent").alias("node"), "label")
+    loose = by_block.agg(F.sum("size").alias("piece")).join(tree, ["node", "label"], "left_anti")
     others = tree.where(F.isnull("parent")).select("root", (F.col("size") - 1).alias("others"))
     airports = lookup_join(tree.select("node", "root"), others, "root", spread_by=["node"])
 

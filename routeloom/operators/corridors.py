@@ -45,8 +45,8 @@ def _distinct_arcs(routes: DataFrame, airports: DataFrame) -> DataFrame:
     merged = join_endpoints(routes.groupBy(*ROUTE_ENDS).count(), places, "inner", skewed_like=routes)
     ends = [pick("source_place", "dest_place").alias(role) for pick, role in zip((F.least, F.greatest), ROLES)]
     pairs = merged.groupBy(*ends).agg(F.sum("count").alias("routes"))
-    coordinates = (F.col(f"{role}.{axis}").alias(f"{role}_{axis}") for role in ROLES for axis in ("latitude", "longitude"))
-    return with_distance(pairs.select(*coordinates, "routes")).where(F.col("distance_km") <= MAX_ARC_KM)
+    coordinates = (f"{role}.{axis} AS {role}_{axis}" for role in ROLES for axis in ("latitude", "longitude"))
+    return with_distance(pairs.selectExpr(*coordinates, "routes")).where(F.col("distance_km") <= MAX_ARC_KM)
 
 
 def _parameterized(arcs: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def _parameterized(arcs: DataFrame) -> DataFrame:
     northing = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(F.radians(turn))
     bearing = F.atan2(F.cos(end) * F.sin(F.radians(turn)), northing)
     heading = {"turn": turn, "cos": F.cos(start), "sin": F.sin(start), "north": F.cos(bearing), "east": F.sin(bearing)}
-    climb = F.col("north") * F.col("cos")
-    circle = {"apex": F.atan2(climb, "sin"), "height": F.hypot(climb, "sin"), "angle": F.col("distance_km") / EARTH_RADIUS_KM}
+    climb, angle = F.col("north") * F.col("cos"), F.col("distance_km") / EARTH_RADIUS_KM
+    circle = {"apex": F.atan2(climb, "sin"), "height": F.hypot(climb, "sin"), "angle": angle}
     return computed_once(computed_once(arcs, **heading), **circle)
 
 
@@ -79,11 +79,12 @@ def _at_meridians() -> Column:
         approach = F.col("north") * F.col("sin") * F.sin(offset) + F.col("east") * F.cos(offset)
         return F.pmod(F.atan2(F.col("cos") * F.sin(offset), approach), F.lit(math.pi))
 
-    return F.transform(F.sequence(F.floor("source_longitude"), F.floor(F.col("source_longitude") + F.col("turn"))), crossing)
+    meridians = F.sequence(F.floor("source_longitude"), F.floor(F.col("source_longitude") + F.col("turn")))
+    return F.transform(meridians, crossing)
 
 
 def _at_parallels() -> Column:
-    """The angles at which it meets each whole parallel within the arc's range of latitudes, going up and coming down."""
+    """The angles at which it meets, going up and coming down, each whole parallel among the arc's latitudes."""
     full_turn, apex = F.lit(2 * math.pi), F.col("apex")
     extreme = F.degrees(F.asin(F.least("height", F.lit(1.0))))
     top = F.when(F.pmod(apex, full_turn) <= F.col("angle"), extreme)

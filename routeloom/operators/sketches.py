@@ -56,7 +56,8 @@ def approx_distance_quantiles(routes: DataFrame, rank_error: float = 0.002) -> D
     size = F.lit(min(max(math.ceil(3 / rank_error), 8), 2**16 - 1))
     scope = F.when(F.grouping("airline") == 1, "all").otherwise("airline").alias("scope")
     shards = routes.withColumn("shard", _shard()).groupingSets([["shard", "airline"], ["shard"]], "shard", "airline")
-    shards = shards.agg(scope, F.count("*").alias("routes"), F.kll_sketch_agg_double("distance_km", size).alias("sketch"))
+    sketch = F.kll_sketch_agg_double("distance_km", size).alias("sketch")
+    shards = shards.agg(scope, F.count("*").alias("routes"), sketch)
     quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit([*_QUANTILES.values()]))
     groups = shards.groupBy("scope", "airline").agg(F.sum("routes").alias("route_count"), quantiles.alias("km"))
     values = (F.col("km")[place].alias(name) for place, name in enumerate(_QUANTILES))

@@ -32,7 +32,9 @@ class Consolidation(NamedTuple):
         return listed.select("airport_id", *places.columns)
 
 
-def consolidate_airports(routes: DataFrame, airports: DataFrame, folder: str, max_metres: int = TWIN_METRES) -> Consolidation:
+def consolidate_airports(
+    routes: DataFrame, airports: DataFrame, folder: str, max_metres: int = TWIN_METRES
+) -> Consolidation:
     """Replace the tables ``masters``, ``mapping`` and ``routes`` under ``folder``.
 
     Ids that share a name and lie within ``max_metres`` are one place, and so are chains of them. The smallest id

@@ -24,7 +24,8 @@ def nearest_served_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one master record per place and the routes repointed to them, and list every id with its master."""
-    return consolidate.consolidate_airports(*inputs.staged(spark, data_dir), inputs.output_path(spark, "places")).overview()
+    folder = inputs.output_path(spark, "places")
+    return consolidate.consolidate_airports(*inputs.staged(spark, data_dir), folder).overview()
 
 
 def route_density_map(spark: SparkSession, data_dir: str) -> DataFrame:

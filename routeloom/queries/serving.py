@@ -15,7 +15,9 @@ from routeloom.sources import catalog, database, staging
 from routeloom.sources.catalog import SERVED_TABLE
 from routeloom.sources.database import Database
 
-LOAD_FIGURES = "routes_read airports_read missing_source missing_dest removed_rows database_rows database_columns".split()
+LOAD_FIGURES = (
+    "routes_read airports_read missing_source missing_dest removed_rows database_rows database_columns"
+).split()
 
 
 def as_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +123,11 @@ def load_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staged CSV into a database, report on that table alone, and list the items with the figures of the load."""
     staged_paths = side_by_side(spark, _staged_csv, inputs.staged(spark, data_dir))
+    report_dir = inputs.output_path(spark, "reports")
 
     def load_then_report(target: Database) -> DataFrame:
         figures = load.merge_into_database(spark, *staged_paths, target, SERVED_TABLE)
-        items = report.report_items(report.write_reports(spark, SERVED_TABLE, inputs.output_path(spark, "reports"), target))
+        items = report.report_items(report.write_reports(spark, SERVED_TABLE, report_dir, target))
         of_load = [("load", position, name, float(figures[name])) for position, name in enumerate(LOAD_FIGURES, 1)]
         return items.union(literal_table(spark, of_load, items.schema))
 

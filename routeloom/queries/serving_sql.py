@@ -41,6 +41,7 @@ SELECT * FROM ({ROUTE_REPORT})
 UNION ALL
 SELECT 'load', unnest(range(1, {len(LOAD_FIGURES) + 1})), unnest({LOAD_FIGURES}), unnest([{", ".join(LOAD_FIGURES)}])
 FROM (
-    SELECT *, (SELECT count(*) FROM staged_routes) AS routes_read, (SELECT count(*) FROM staged_airports) AS airports_read,
+    SELECT *, (SELECT count(*) FROM staged_routes) AS routes_read,
+        (SELECT count(*) FROM staged_airports) AS airports_read,
         complete_rows AS database_rows, {len(MERGED_ROUTES)} AS database_columns
     FROM ({ORPHAN_COUNTS}))"""

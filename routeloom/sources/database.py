@@ -73,6 +73,10 @@ class Database:
             split_on = [name for name, kind in self._select(spark, table).dtypes if kind in ("int", "bigint")]
         return self._select(spark, table, self._shares(split_on) if split_on else None)
 
+    def columns(self, spark: SparkSession, table: str) -> list[str]:
+        """The table's column names, in order."""
+        return self._select(spark, table).columns
+
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's row count, computed in the database."""
         return self._select(spark, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]

@@ -49,7 +49,8 @@ def _file_sizes(scan: DataFrame, *keys: str) -> DataFrame:
     """
     files = scan.groupBy(*keys, "_metadata.file_path", "_metadata.file_size").agg(*_line_sizes())
     dropped = (F.col("file_size") - F.col("byte_count")).between(2, 3).cast("long")
-    return files.withColumns({"char_count": F.col("char_count") + dropped, "byte_count": F.col("byte_count") + 3 * dropped})
+    restored = {"char_count": F.col("char_count") + dropped, "byte_count": F.col("byte_count") + 3 * dropped}
+    return files.withColumns(restored)
 
 
 def _audit(files: Iterable[DataFrame], expected: DataFrame, min_chars: int, min_lines: int) -> DataFrame:

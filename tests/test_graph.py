@@ -186,14 +186,16 @@ def test_betweenness_is_exact_when_every_airport_is_an_origin(spark):
 def test_betweenness_grows_its_sample_until_the_error_is_met(spark, tmp_path, no_broadcast):
     network = Network(_awkward_folder(tmp_path))
     links = literal_table(spark, list(network.links), "source long, dest long")
-    exact, scores = betweenness(network.outgoing, network.linked), by_key(airport_betweenness(links, relative_error=0.01))
+    scores = airport_betweenness(links, relative_error=0.01).drop("share")
+    exact = betweenness(network.outgoing, network.linked)
     assert len(network.linked) > 50
-    assert {node: score[:2] for node, score in scores.items()} == {n: pytest.approx((exact[n], 0)) for n in network.linked}
+    assert by_key(scores) == {node: pytest.approx((exact[node], 0)) for node in network.linked}
 
 
 def test_sampled_betweenness_finds_the_true_leaders(spark):
     network = Network(data_folder("sf0.01"))
-    scores, exact = by_key(queries.airport_betweenness(spark, network.folder)), betweenness(network.outgoing, network.linked)
+    scores = by_key(queries.airport_betweenness(spark, network.folder))
+    exact = betweenness(network.outgoing, network.linked)
     leaders = sorted(scores, key=scores.get, reverse=True)[:20]
     assert scores.keys() == network.linked and leaders[0] == network.hub
     assert len(dict(exact.most_common(20)).keys() & leaders) >= 15

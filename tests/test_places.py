@@ -39,9 +39,11 @@ def density(spark, arcs: list[tuple]) -> dict:
 def test_arcs_are_cut_exactly_also_across_the_date_line_and_the_poles(spark):
     generator = random.Random(1)
     points = [(generator.uniform(-90, 90), generator.uniform(-180, 180)) for _ in range(60)]
-    over_poles = [((80, 10.5), (70, -169.5)), ((-85, 0.5), (-85, -179.4)), ((90, 33), (88.5, 7.5)), ((-60, 20.5), (-90, 0))]
-    others = [((10.2, 179.5), (9.7, -179.5)), ((45.3, -180), (45.6, 180 - 1e-3)), ((5.5, 5.5), (5.5, 5.5)), ((1.5, 1.5), (1.5, 1.5001))]
-    arcs = [*zip(points[::2], points[1::2]), *over_poles, *others, others[0][::-1]]
+    over_poles = [((80, 10.5), (70, -169.5)), ((-85, 0.5), (-85, -179.4))]
+    at_poles = [((90, 33), (88.5, 7.5)), ((-60, 20.5), (-90, 0))]
+    date_line = [((10.2, 179.5), (9.7, -179.5)), ((9.7, -179.5), (10.2, 179.5)), ((45.3, -180), (45.6, 179.999))]
+    short = [((5.5, 5.5), (5.5, 5.5)), ((1.5, 1.5), (1.5, 1.5001))]
+    arcs = [*zip(points[::2], points[1::2]), *over_poles, *at_poles, *date_line, *short]
     actual, expected = density(spark, arcs), sampled_cells(Counter(arcs), step_km=0.05)
     assert {cell: actual.get(cell, 0) for cell in expected | Counter(actual)} == pytest.approx(
         {cell: expected[cell] for cell in expected | Counter(actual)}, abs=0.2
@@ -68,7 +70,7 @@ def test_the_map_of_the_supplied_routes(spark, data_dir):
 
 def test_a_chain_of_close_namesakes_becomes_one_place(spark, tmp_path):
     chain = [airport(5 - step, 1 + 0.008 * step, name="Twin") for step in range(3)]
-    others = [airport(6, 1.0, name="Twin"), airport(7, 1.0, name="Other"), airport(8, 1.5, name="Twin"), airport(3, 50.0)]
+    others = [airport(6, name="Twin"), airport(7, name="Other"), airport(8, 1.5, name="Twin"), airport(3, 50.0)]
     routes = literal_table(spark, [route(5, 7), route(5, 7), route(4, 6), route(3, 8), route(8, 99)], ROUTES)
     result = consolidate_airports(routes, literal_table(spark, chain + others, AIRPORTS), str(tmp_path))
     assert by_key(result.mapping) == {3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 8}

@@ -212,14 +212,14 @@ def test_reports_from_a_database_equal_those_from_the_catalog(spark, feeds, tabl
     transform.transform_routes(spark, feeds[1], staged[0])
     transform.transform_airports(spark, feeds[0], staged[1])
     load.merge_and_load(spark, *staged, table)
-    expected = bag(report.report_items(report.write_reports(spark, table, str(tmp_path / "catalog"))).selectExpr(*ROUNDED))
+    from_catalog = report.report_items(report.write_reports(spark, table, str(tmp_path / "catalog")))
     with embedded_database(spark) as database:
         with pytest.raises(errors.ReportError):
             report.write_reports(spark, table, str(tmp_path / "database"), database)
         assert load.merge_into_database(spark, *staged, database, table)["database_rows"] == 5
         replace_table(spark.range(2), table)
         reports = report.write_reports(spark, table, str(tmp_path / "database"), database)
-    assert bag(report.report_items(reports).selectExpr(*ROUNDED)) == expected
+    assert bag(report.report_items(reports).selectExpr(*ROUNDED)) == bag(from_catalog.selectExpr(*ROUNDED))
 
 
 def test_the_reports_take_one_pass_per_ranking_one_for_the_counts_and_two_for_the_distances(spark, data_dir, tmp_path):
@@ -233,8 +233,9 @@ def test_a_transform_parses_once_and_a_failed_one_keeps_the_staged_table(spark,
     with stages_run(spark) as stages:
         staged = transform.transform_routes(spark, feeds[1], str(tmp_path / "staged"))
     assert [read for read, _ in stages].count(len(ROUTE_LINES)) == 1
+    broken_feed = write_lines(tmp_path / "bad.csv", [*ROUTE_LINES, '"open'])
     with pytest.raises(errors.MalformedFeedError):
-        transform.transform_routes(spark, write_lines(tmp_path / "bad.csv", [*ROUTE_LINES, '"open']), str(tmp_path / "staged"))
+        transform.transform_routes(spark, broken_feed, str(tmp_path / "staged"))
     assert staged.rows.count() == 8
 
 
