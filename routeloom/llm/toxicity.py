@@ -23,7 +23,7 @@ THRESHOLD = 0.7
 
 _DIMENSIONS = 8
 _MAX_STAGES = 6
-_SUBWORDS_PER_STAGE, _SUBWORDS_TO_START = 384, 96
+_SUBWORDS_PER_STAGE, _SUBWORDS_TO_START = 384, 256
 # By how many standard errors a subword must be more common in the texts that the model rates too low.
 _MIN_EVIDENCE = 3.5
 _PENALTY, _TRAINING_STEPS = 0.1, 300
@@ -82,7 +82,7 @@ def _evidence(model: SubwordClassifier, batches: Iterator[pa.RecordBatch]) -> It
 def _telling_subwords(examples: DataFrame, model: SubwordClassifier) -> np.ndarray:
     """The subwords with the best evidence. A model without any starts with some even if the evidence is weak."""
     shares = examples.mapInArrow(lambda batches: _evidence(model, batches), "subword long, pull float, variance float")
-    evidence = F.round(F.sum("pull") / F.sqrt(F.sum("variance") + 0.1), 2).alias("evidence")
+    evidence = F.round(F.sum("pull") / F.sqrt(F.sum("variance") + 1), 2).alias("evidence")
     tested = shares.groupBy("subword").agg(evidence).where(F.col("evidence") > 0)
     best = tested.orderBy(F.desc("evidence"), "subword").take(_SUBWORDS_PER_STAGE)
     count = max(sum(row.evidence >= _MIN_EVIDENCE for row in best), 0 if len(model.vocabulary) else _SUBWORDS_TO_START)
