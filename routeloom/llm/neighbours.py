@@ -21,7 +21,10 @@ from routeloom.core.storage import Workspace
 from routeloom.llm.arrays import flat_lists, list_array, offsets_of, ranges, runs, slices_within
 from routeloom.llm.router import Router
 
-_SCORES_AT_ONCE = 2**21
+SAMPLE_ROWS = 2**15
+
+_FEWEST_PARTS, _SAMPLE_ROWS_PER_PART = 32, 256
+_COMPONENTS_PER_CELL, _SCORES_AT_ONCE = 2**22, 2**21
 _FOUND = "query_id long, vec_id long, score double, probe int"
 
 
@@ -82,27 +85,35 @@ def _rerank(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Ta
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """Stored ``rows`` of ``id``, ``vector`` and ``part``, the ``sizes`` of the parts, and their ``router``."""
+    """Stored ``rows`` of ``id``, ``vector`` and ``part``, the ``sizes`` of the parts, and their ``router``.
+
+    A task holds about ``cell_rows`` of them at most, and as many queries.
+    """
 
     router: Router
     rows: DataFrame
     sizes: np.ndarray
-    cell_rows: int = 2**14
+    cell_rows: int
 
     @staticmethod
-    def build(vectors: DataFrame, parts: int = 32, sample_rows: int = 8192) -> "PartitionIndex":
-        """Index all :func:`usable_vectors`. The parts are learned from at most ``sample_rows`` of them."""
+    def build(vectors: DataFrame, parts: int | None = None, sample_rows: int = SAMPLE_ROWS) -> "PartitionIndex":
+        """Index all :func:`usable_vectors`. The parts are learned from at most ``sample_rows`` of them.
+
+        By default their number grows with the square root of the rows, as far as the sample can fill them.
+        """
         workspace = Workspace(vectors.sparkSession, "vector-index")
         figures = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)))
         vectors, (total, dimensions) = workspace.save_measured(vectors, figures)
-        router = Router.fit(_matrix(_sample(vectors, total, sample_rows).toArrow()["vector"], dimensions), parts)
+        parts = parts or max(math.isqrt(total) // 4, _FEWEST_PARTS)
+        sample = _sample(vectors, total, min(parts * _SAMPLE_ROWS_PER_PART, sample_rows))
+        router = Router.fit(_matrix(sample.toArrow()["vector"], dimensions), parts)
 
         def best_part(batch: pa.Array) -> pa.Array:
             return pa.array(router.ranking(_matrix(batch, dimensions))[:, 0], pa.int32())
 
         rows = workspace.save(vectors.withColumn("part", F.arrow_udf(best_part, "int")("vector")))
         workspace.keep_only(rows)
-        return PartitionIndex(router, rows, _part_sizes(rows, router.parts))
+        return PartitionIndex(router, rows, _part_sizes(rows, router.parts), max(_COMPONENTS_PER_CELL // dimensions, 1))
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """The ``k`` nearest rows to each of the :func:`usable_vectors` in its ``probes`` most probable parts.
@@ -168,15 +179,15 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.95,
-    parts: int = 32,
-    sample_rows: int = 8192,
+    parts: int | None = None,
+    sample_rows: int = SAMPLE_ROWS,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Index a table and search it with as few probes as reach the ``recall``, as measured against brute force.
 
-    See :meth:`PartitionIndex.search` for the result. More ``parts`` make a search cheaper; ``sample_rows``, the
-    bound on what is fitted in memory, should be a hundred times as many or more.
+    See :meth:`PartitionIndex.search` for the result, the module for odd rows, and :meth:`PartitionIndex.build`
+    for ``parts`` and ``sample_rows``, the bound on what is fitted in memory.
     """
     index = PartitionIndex.build(usable_vectors(table, id_col, vector_col), parts, sample_rows)
     queries = Workspace(table.sparkSession, "vector-queries").save(usable_vectors(queries, id_col, vector_col))
