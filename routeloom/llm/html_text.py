@@ -4,6 +4,9 @@ The paragraphs of an article share their path from the root, and that path has f
 those of menus and notices. So each path's length and punctuation, in all and per block, are fused into one score.
 Scores are smoothed over the tree of paths, which lets a headline or a short list borrow from the prose beside it,
 and the blocks of the paths near the best score are the content.
+
+That needs no meaningful markup. Where a page has some, it weights the scores: the ratios alone cannot tell an article
+from a longer thread of comments.
 """
 
 import re
@@ -41,6 +44,8 @@ _FURNITURE_WORDS = _names(
     notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe"""
 )
 
+_OUTSIDE_LANDMARK_WEIGHT = 0.01
+
 _LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -155,10 +160,9 @@ def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
     for path in nested:
         path.is_muted = path.parent.is_muted or path.is_furniture()
     candidates = [path for path in paths if path.length and not path.is_muted]
-    # A page that marks where its article is has none outside.
-    candidates = [path for path in candidates if path.in_landmark] or candidates
+    outside_weight = _OUTSIDE_LANDMARK_WEIGHT if any(path.in_landmark for path in candidates) else 1
     for path in candidates:
-        path.score = path.fused()
+        path.score = path.fused() * (1 if path.in_landmark else outside_weight)
 
     for path in reversed(nested):
         path.parent.score = max(path.parent.score, path.score * path.couplings()[0])

@@ -85,11 +85,22 @@ def test_odd_pages_are_read_whole(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_finds_the_marked_article_of_every_page(spark, data_dir):
-    def article(page: str | None) -> str:
-        blocks = re.split(r"</?(?:p|h1|br)>", "".join(re.findall("<article>(.*)</article>", page or "", re.DOTALL)))
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks)))
+def marked_article(page: str | None) -> str:
+    blocks = re.split(r"</?(?:p|h1|br)>", "".join(re.findall("<article>(.*)</article>", page or "", re.DOTALL)))
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
 
+
+def test_the_ratios_alone_find_most_articles_when_the_markup_says_nothing(data_dir):
+    def anonymous(page: str) -> str:
+        for tag, name in {"nav": "k", "article": "l", "footer": "m"}.items():
+            page = page.replace(f"<{tag}>", f'<div class="{name}">').replace(f"</{tag}>", "</div>")
+        return page.replace('class="ad"', 'class="n"')
+
+    pages = [page for (page,) in stored(data_dir, "pages", "html") if page]
+    assert sum(main_text(anonymous(page)) == marked_article(page) for page in pages) >= 0.85 * len(pages)
+
+
+def test_the_query_finds_the_article_of_every_page(spark, data_dir):
     pages = stored(data_dir, "pages", "page_id", "url", "html")
-    expected = {page_id: (url, article(page), len(article(page))) for page_id, url, page in pages}
+    expected = {page_id: (url, marked_article(page), len(marked_article(page))) for page_id, url, page in pages}
     assert by_key(queries.page_texts(spark, data_dir)) == expected
