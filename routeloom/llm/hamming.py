@@ -107,18 +107,35 @@ def _field_values(matrix: np.ndarray, field: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Prober:
+class Prober:
     """The partitions, with the histogram of every field of each over all codes."""
 
     partitions: list[list[int]]
     histograms: np.ndarray
     max_distance: int
 
+    @staticmethod
+    def fit(codes: DataFrame, count: int, max_distance: int) -> "Prober":
+        """Partition the bits of a table of ``count`` codes, and count the values of every field, over all of them."""
+        both_set = _summed(codes, lambda bits: bits.T.astype(float) @ bits).reshape(_BITS, _BITS) / count
+        partitions = correlated_partitions(both_set, partition_count(count, max_distance))
+        fields = [field for bits in partitions for field in _fields(bits)]
+
+        def histograms(matrix: np.ndarray) -> np.ndarray:
+            values = (_field_values(matrix, field) for field in fields)
+            return np.stack([np.bincount(value, minlength=2**_HISTOGRAM_BITS) for value in values])
+
+        return Prober(partitions, _summed(codes, histograms).reshape(len(fields), -1), max_distance)
+
+    def thresholds(self, codes: np.ndarray) -> np.ndarray:
+        """The cheapest thresholds for each code, as ``[partition, code]``."""
+        return allocate_thresholds(self._costs(_bit_matrix(codes)))
+
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each code's entry in every partition, which may also probe, and its probes with bits flipped."""
         for batch in batches:
             codes = batch["code"].to_numpy()
-            for bits, thresholds in zip(self.partitions, allocate_thresholds(self._costs(_bit_matrix(codes)))):
+            for bits, thresholds in zip(self.partitions, self.thresholds(codes)):
                 for distance in range(max(thresholds.max(initial=0), 0) + 1):
                     flips = np.array([*map(_mask, combinations(bits, distance))], np.int64)
                     chosen = np.flatnonzero(np.maximum(thresholds, 0) >= distance)
@@ -145,17 +162,6 @@ class _Prober:
         return np.stack(costs)
 
 
-def _fit_prober(codes: DataFrame, count: int, max_distance: int) -> _Prober:
-    both_set = _summed(codes, lambda bits: bits.T.astype(float) @ bits).reshape(_BITS, _BITS) / count
-    partitions = correlated_partitions(both_set, partition_count(count, max_distance))
-    fields = [field for bits in partitions for field in _fields(bits)]
-
-    def histograms(matrix: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(_field_values(matrix, field), minlength=2**_HISTOGRAM_BITS) for field in fields])
-
-    return _Prober(partitions, _summed(codes, histograms).reshape(len(fields), -1), max_distance)
-
-
 def _narrower_masks(mask: int, max_distance: int) -> list[int]:
     """Masks that extend this one such that, of the other bits, close codes agree in all that one of them adds."""
     free = [bit for bit in range(_BITS) if not mask >> bit & 1]
@@ -229,7 +235,7 @@ def spanning_links(codes: DataFrame, max_distance: int, workspace: Workspace, bu
         raise ValueError(f"The distance must be from 0 to {_BITS // 4 - 1} bits")
     if not (count := codes.count()):
         return codes.select(F.col("code").alias("source"), F.col("code").alias("dest"))
-    prober = _fit_prober(codes, count, max_distance)
+    prober = Prober.fit(codes, count, max_distance)
     rows = codes.mapInArrow(prober.rows, "mask long, value long, code long, probes boolean")
     rows, total = _in_bounded_buckets(rows, [*map(_mask, prober.partitions)], max_distance, bucket_rows, workspace)
     cells = max(math.ceil(total / _ROWS_PER_CELL), 4 * codes.sparkSession.sparkContext.defaultParallelism)

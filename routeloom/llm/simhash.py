@@ -16,13 +16,17 @@ from routeloom.llm.documents import KEY, keyed, original_id, over_texts
 from routeloom.llm.hamming import spanning_links
 
 _SEED = 42
+_HASHES_AT_ONCE = 2**16
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).view("<i8")[0]
 
 

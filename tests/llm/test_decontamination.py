@@ -58,7 +58,7 @@ def test_random_texts_of_few_words_match_brute_force(spark, no_broadcast, broadc
     def texts(count: int) -> list[tuple]:
         return [(number, " ".join(generator.choices("abc", k=generator.randrange(13, 40)))) for number in range(count)]
 
-    rows, items = texts(300), texts(5)
+    rows, items = texts(300), texts(8)
     found = find_overlaps(documents(spark, rows), benchmark(spark, items), SpacedSeeds(broadcast_limit=broadcast_limit))
     expected = brute_force(rows, items)
     assert bag(found) == expected and 10 < len(expected) < 100

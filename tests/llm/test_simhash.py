@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -73,6 +74,16 @@ def test_thresholds_are_the_cheapest_that_are_valid(partitions, max_distance):
         assert tuple(chosen) == min(valid, key=lambda t: costs[np.arange(partitions), np.add(t, 1), code].sum())
 
 
+def test_codes_in_a_crowded_partition_probe_more_widely_elsewhere_instead(spark):
+    codes = np.random.default_rng(1).integers(-(2**63), 2**63, 30_000)
+    codes[:15_000] &= -(2**21)
+    prober = hamming.Prober.fit(spark.createDataFrame(pa.table({"code": codes})), len(codes), max_distance=2)
+    crowded = [sorted(bits) for bits in prober.partitions].index(list(range(21)))
+    thresholds = prober.thresholds(codes)
+    assert set(thresholds[crowded, :15_000]) == {-1} and set(thresholds.sum(axis=0)) == {0}
+    assert (thresholds[:, 15_000:] == 0).mean() > 0.99
+
+
 def test_correlated_bits_share_a_partition():
     rng = np.random.default_rng(1)
     bits = (rng.random((2000, 4)) < 0.5)[:, np.arange(64) % 4] ^ (rng.random((2000, 64)) < 0.2)
