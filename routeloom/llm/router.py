@@ -93,7 +93,7 @@ class Router:
         """Learn ``parts`` parts, rounded down to a power of two, or fewer if the sample is too small to fill them."""
         rng, points = np.random.default_rng(0), np.unique(directions(sample), axis=0)
         halvings = max(min(parts, len(points) // (2 * _NEIGHBOURS)), 1).bit_length() - 1
-        inner = rng.normal(size=(sample.shape[1], _HIDDEN_UNITS))
+        inner = rng.normal(scale=0.1, size=(sample.shape[1], _HIDDEN_UNITS))
         outer = np.zeros((_HIDDEN_UNITS, 2**halvings))
         router = Router((inner, np.zeros(_HIDDEN_UNITS), outer, np.zeros(2**halvings)))
         if not halvings:
