@@ -18,6 +18,7 @@ from routeloom.sources.database import Database
 LOAD_FIGURES = (
     "routes_read airports_read missing_source missing_dest removed_rows database_rows database_columns"
 ).split()
+_AIRPORT_TABLE = "served_airports"
 
 
 def as_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def merge_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the airports as a catalog table, and read it back."""
-    catalog.replace_table(inputs.airports(spark, data_dir), "served_airports", inputs.output_path(spark, "airports"))
-    return catalog.scan_table(spark, "served_airports")
+    catalog.replace_table(inputs.airports(spark, data_dir), _AIRPORT_TABLE, inputs.output_path(spark, "airports"))
+    return catalog.scan_table(spark, _AIRPORT_TABLE)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +109,9 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airports to a database table, and read it back."""
 
     def round_trip(target: Database) -> DataFrame:
-        target.replace(inputs.airports(spark, data_dir), "served_airports")
-        return catalog.scan_table(spark, "served_airports", target)
+        airports = inputs.airports(spark, data_dir)
+        database.write_jdbc(airports, target.url, _AIRPORT_TABLE, connections=target.max_connections, **target.options)
+        return catalog.scan_table(spark, _AIRPORT_TABLE, target)
 
     return _through_database(spark, round_trip)
 

@@ -134,9 +134,11 @@ def _sql_state(error: Py4JJavaError) -> str:
     return (cause and cause.getSQLState()) or ""
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = BATCH_ROWS, **options: str) -> None:
-    """Replace a database table with ``df``."""
-    Database(url, options).replace(df, table, batch_size=batch_size)
+def write_jdbc(
+    df: DataFrame, url: str, table: str, batch_size: int = BATCH_ROWS, connections: int = _CONNECTIONS, **options: str
+) -> None:
+    """Replace a database table with ``df``, which is computed at full width before the connections take its rows."""
+    Database(url, options, connections).replace(df, table, batch_size=batch_size)
 
 
 @contextmanager
