@@ -2,15 +2,16 @@
 
 One suffix array of a whole corpus fits no task, and most of it would order text that occurs once. Instead:
 
-1. Documents are dealt into *blocks* of a few megabytes, and cut into keyed pieces (see ``windows``).
+1. Each distinct text, under its smallest id, is dealt into a *block* of a few megabytes and cut into keyed pieces
+   (see ``windows``). Its later copies can tell nothing new, and every window of theirs is a repeat.
 2. Blocks send the keys alone to *buckets*, which answer whether a key is shared, or crowded by many different
    pieces. Crowded pieces are split and asked about again. A piece whose key occurs once cannot repeat.
 3. Blocks send each distinct shared piece to its bucket. There the pieces of a key form a short text, whose suffix
    array brings equal windows together, and so tells for each the first document that has it.
 4. Blocks merge the windows that came second into spans, and cut those out.
 
-Hashes only decide where bytes meet; every match is made on the bytes. A block sends a key a bounded number of
-times however often it holds it, so neither a flood of copies nor a common passage overloads a bucket.
+Copies are told by SHA-256. The shorter hashes only decide where bytes meet, and windows are matched on their bytes.
+A block sends a key a bounded number of times however often it holds it, so no common passage overloads a bucket.
 """
 
 import math
@@ -24,8 +25,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.core.frames import union_all
+from routeloom.core.frames import struct_of, union_all
 from routeloom.core.sizing import shuffle_partitions
+from routeloom.core.storage import Workspace
 from routeloom.llm.arrays import (
     binary_array,
     flat_bytes,
@@ -41,8 +43,9 @@ from routeloom.llm.suffix_array import suffix_arrays
 from routeloom.llm.windows import MIN_WINDOW, Pieces, WindowedTexts, piece_spans
 
 _MESSAGE = "block long, bucket long, payload binary"
-_RESULT = "id long, copies long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = "id long, rows long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
 _CROWD = 16
+_ROW_BYTES = 64
 _SORTED_AT_ONCE = 2**18
 # A question is a number made of a bucket, 32 more bits of the key and a byte that stands for the piece's content.
 # It travels without the bucket. An answer has the level, and whether the key is crowded, in that last byte.
@@ -240,7 +243,7 @@ def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
     return pa.table(
         {
             "id": block.docs["id"],
-            "copies": block.docs["copies"],
+            "rows": block.docs["rows"],
             "n_bytes": np.diff(texts.offsets),
             "removed_spans": list_array(spans, span_offsets),
             "kept": binary_array(kept, texts.offsets - offsets_of(ends - starts)[span_offsets]),
@@ -248,28 +251,23 @@ def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**22, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Each row's id, ``n_bytes``, ``removed_spans`` and the bytes that are ``kept``.
+def _dealt_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each document with its ``block``, its number of ``rows`` and whether it ``is_original``; and the block count."""
+    size = F.sum(F.length("text") + _ROW_BYTES).alias("size")
+    originals = texts.groupBy("digest", F.sha2("text", 256)).agg(F.min("id").alias("id"), size).select(*KEY, "size")
+    originals, total_bytes = Workspace(texts.sparkSession, "originals").save_measured(originals, F.sum("size"))
+    count = max(math.ceil((total_bytes or 0) / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
-    A byte is removed if a string of ``min_bytes`` UTF-8 bytes covers it that a document with a smaller id holds
-    too. Strings are judged on the input, and repeats within one document stay. Spans are maximal, with a
-    ``start`` and an excluded ``end`` in bytes; they may cut through a character. ``block_bytes`` sets how much
-    text a task holds at once, and has no effect on the result.
+    # Every later step reads this one shuffle of the texts. A row without text marks an original.
+    marked = union_all([texts, originals.select(*KEY)])
+    dealt = marked.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(count))).repartition("block")
+    text, is_original = F.first("text", ignorenulls=True), F.bool_or(F.isnull("text"))
+    blocks = dealt.groupBy("block", *KEY).agg(text, F.count("text"), is_original)
+    return blocks.toDF("block", *KEY, "text", "rows", "is_original"), count
 
-    A null text is empty. A null id ranks last, and rows that share an id do not remove from one another. Other
-    columns are ignored, and an empty table gives an empty one.
-    """
-    if min_bytes < MIN_WINDOW:
-        raise ValueError(f"Repeats must be at least {MIN_WINDOW} bytes long")
-    texts = keyed(docs, id_col, text_col).select(*KEY, utf8("text").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text") + min_bytes)).first()[0] or 0
-    count = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    layout = _Layout(min_bytes, min(count, _MAX_BUCKETS))
-    # Every step reads this one shuffle of the texts.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(count))).repartition("block")
-    blocks = dealt.groupBy("block", *KEY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+def _without_repeats(blocks: DataFrame, layout: _Layout) -> DataFrame:
+    """The exchanges between blocks and buckets, as one plan."""
 
     def in_blocks(step, messages: list[DataFrame], schema: str = _MESSAGE) -> DataFrame:
         by_block = blocks.toDF(*blocks.columns).groupBy("block")
@@ -280,7 +278,7 @@ def remove_repeated_substrings(
 
     def in_buckets(step, messages: DataFrame) -> DataFrame:
         # The messages are small for the work they cause, so their partitions must not be merged by size.
-        by_bucket = messages.repartition(min(layout.buckets, shuffle_partitions(docs)), "bucket").groupBy("bucket")
+        by_bucket = messages.repartition(min(layout.buckets, shuffle_partitions(blocks)), "bucket").groupBy("bucket")
         return by_bucket.applyInArrow(lambda received: step(received), _MESSAGE).repartition("block")
 
     answers = []
@@ -288,6 +286,34 @@ def remove_repeated_substrings(
         questions = in_blocks(partial(_ask, layout, level), answers)
         answers.append(in_buckets(partial(_answer, layout, level), questions))
     verdicts = in_buckets(partial(_judge, layout), in_blocks(partial(_send_pieces, layout), answers))
-    result = in_blocks(partial(_cut, layout), [*answers, verdicts.withColumn("is_verdict", F.lit(True))], _RESULT)
-    repeated_rows = result.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return in_blocks(partial(_cut, layout), [*answers, verdicts.withColumn("is_verdict", F.lit(True))], _RESULT)
+
+
+def _as_later_copies(copies: DataFrame, window: int) -> DataFrame:
+    size = F.length("text").cast("long")
+    everything = F.array(struct_of(start=F.lit(0).cast("long"), end=size))
+    spans, kept = F.when(size < window, F.array()).otherwise(everything), F.when(size < window, F.col("text"))
+    return copies.select("id", "rows", size, spans, F.coalesce(kept, F.lit(b"")))
+
+
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**22, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each row's id, ``n_bytes``, ``removed_spans`` and the bytes that are ``kept``.
+
+    A byte is removed if a string of ``min_bytes`` UTF-8 bytes covers it that a document with a smaller id holds
+    too. Strings are judged on the input, and repeats within one document stay. Spans are maximal, with a
+    ``start`` and an excluded ``end`` in bytes; they may cut through a character. ``block_bytes`` sets how much
+    text a task holds at once, and has no effect on the result.
+
+    A null text is empty. A null id ranks last, and rows that share an id do not remove from one another. Other
+    columns are ignored, and an empty table gives an empty one.
+    """
+    if min_bytes < MIN_WINDOW:
+        raise ValueError(f"Repeats must be at least {MIN_WINDOW} bytes long")
+    texts = keyed(docs, id_col, text_col).select(*KEY, utf8("text").alias("text"))
+    blocks, count = _dealt_into_blocks(texts, block_bytes)
+    originals = _without_repeats(blocks.where("is_original"), _Layout(min_bytes, min(count, _MAX_BUCKETS)))
+    result = originals.union(_as_later_copies(blocks.where(~F.col("is_original")), min_bytes))
+    repeated_rows = result.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
     return repeated_rows.select(original_id().alias(id_col), "n_bytes", "removed_spans", "kept")

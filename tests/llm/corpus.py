@@ -10,7 +10,7 @@ from routeloom.core.frames import literal_table
 
 # Names that the operators use for their own columns and results.
 CLASHING = """id digest row lines filled firsts covered kept window words at seed item_id code label first block
-score predicted fingerprint component_id n_tokens token_ids n_words matches scan n_bytes copies trip result""".split()
+score predicted fingerprint component_id n_tokens token_ids n_words matches scan n_bytes rows trip result""".split()
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:

@@ -83,6 +83,11 @@ def test_odd_rows_match_brute_force(spark):
     assert_matches_brute_force(spark, [*odd_rows(), (8, prose(7, 30_000)), (9, "z" * 70_000), (10, "z" * 60)])
 
 
+def test_whole_copies_go_only_if_they_hold_a_window(spark):
+    texts = [prose(3, 40).encode()[:length].decode(errors="ignore") for length in (0, 49, 50, 51, 120)]
+    assert_matches_brute_force(spark, [(number // 2, texts[number % 5]) for number in range(40)])
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
 
@@ -94,4 +99,4 @@ def test_the_query_matches_brute_force_and_shuffles_the_texts_once(spark, data_d
     }
     result = queries.repeated_substrings(spark, data_dir)
     assert by_key(result) == expected
-    assert physical_plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    assert physical_plan(result).partition("== Initial Plan ==")[0].count("text:string>") == 1
