@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -42,8 +43,9 @@ from routeloom.llm.documents import KEY, keyed, original_id, utf8
 from routeloom.llm.suffix_array import suffix_arrays
 from routeloom.llm.windows import MIN_WINDOW, Pieces, WindowedTexts, piece_spans
 
-_MESSAGE = "block long, bucket long, payload binary"
+_MESSAGE = "block int, bucket int, payload binary"
 _RESULT = "id long, rows long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
+_UNIQUE, _SHARED, _CROWDED = -1, 0, 1
 _CROWD = 16
 _ROW_BYTES = 64
 _SORTED_AT_ONCE = 2**18
@@ -55,7 +57,11 @@ _KEY_BITS, _QUESTION_BYTES, _MAX_BUCKETS = 32, 5, 2**23
 @dataclass(frozen=True)
 class _Layout:
     window: int
-    buckets: int
+    blocks: int
+
+    @property
+    def buckets(self) -> int:
+        return min(self.blocks, _MAX_BUCKETS)
 
     @property
     def spans(self) -> list[int]:
@@ -73,7 +79,7 @@ class _Layout:
 
 def _messages(blocks: np.ndarray | int, buckets: np.ndarray | int, rows: np.ndarray) -> pa.Table:
     """One compressed message for each run of rows with the same block and bucket."""
-    blocks, buckets = (np.broadcast_to(np.int64(number), len(rows)) for number in (blocks, buckets))
+    blocks, buckets = (np.broadcast_to(np.int32(number), len(rows)) for number in (blocks, buckets))
     firsts, counts = runs(blocks, buckets)
     compress = zstandard.ZstdCompressor(level=1).compress
     payloads = [compress(rows[first : first + count].tobytes()) for first, count in zip(firsts, counts)]
@@ -109,14 +115,14 @@ class _Block:
         self.texts = WindowedTexts(*flat_bytes(self.docs["text"]), layout.window)
         self.open = self.texts.pieces(layout.spans[0])
         self.shared: list[tuple[Pieces, np.ndarray]] = []
-        told = np.append(np.sort(_opened(answers, "<i8")[0]), np.iinfo(np.int64).max) if levels else None
+        told = _opened(answers, "<i8")[0] if levels else None
         for level in range(levels):
             keys = self.keys(level)
-            asked = keys << 8 | level << 1
-            answer = told[np.searchsorted(told, asked)] - asked
-            self.shared.append((self.open.take(answer == 0), keys[answer == 0]))
+            places = pc.index_in(keys << 7 | level, pa.array(told >> 1))
+            state = pa.array(told & 1).take(places).fill_null(_UNIQUE).to_numpy()
+            self.shared.append((self.open.take(state == _SHARED), keys[state == _SHARED]))
             if level + 1 < len(layout.spans):
-                self.open = self.open.take(answer == 1).split(layout.spans[level + 1])
+                self.open = self.open.take(state == _CROWDED).split(layout.spans[level + 1])
 
     def keys(self, level: int) -> np.ndarray:
         """The keys of the open pieces, with their bucket in the high bits."""
@@ -158,8 +164,8 @@ def _answer(layout: _Layout, level: int, messages: pa.Table) -> pa.Table:
     variants = np.add.reduceat(np.diff(ordered, prepend=-1) != 0, firsts)
     is_crowded = (variants > _CROWD) & (level + 1 < len(layout.spans))
     states = np.empty(len(order), np.int8)
-    states[order] = np.repeat(np.where(counts > 1, is_crowded, -1), counts)
-    told, bucket = states >= 0, messages["bucket"][0].as_py()
+    states[order] = np.repeat(np.select([is_crowded, counts > 1], [_CROWDED, _SHARED], _UNIQUE), counts)
+    told, bucket = states != _UNIQUE, messages["bucket"][0].as_py()
     answers = (bucket << _KEY_BITS | questions[told] >> 8) << 8 | level << 1 | states[told]
     return _messages(blocks[told], bucket, answers.astype("<i8"))
 
@@ -193,10 +199,11 @@ def _judge(layout: _Layout, messages: pa.Table) -> pa.Table:
     """For each piece sent, in the same order, a bit for each of its windows that an earlier document has."""
     records, blocks = _opened(messages, layout.record)
     distinct, numbers = _distinct(records)
-    # Keys with equally many pieces make texts of like length, whose suffixes are sorted side by side.
+    # Keys with equally many pieces make texts of like length, whose suffixes are sorted side by side. A lone piece
+    # has nothing to match: its windows all differ, since each has the core at another place.
     order = np.argsort(distinct["key"])
     firsts, counts = runs(distinct["key"][order])
-    by_size = np.argsort(counts)
+    by_size = np.argsort(counts)[np.count_nonzero(counts == 1) :]
     firsts, counts, repeated = firsts[by_size], counts[by_size], np.zeros(len(distinct), np.int64)
     for batch in slices_within(counts * layout.width, _SORTED_AT_ONCE):
         members = order[ranges(firsts[batch], counts[batch])]
@@ -251,6 +258,11 @@ def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
     )
 
 
+def _dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal numbered groups to the tasks in turn. So few and large groups would fill them unevenly if hashed."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows)), number)
+
+
 def _dealt_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """Each document with its ``block``, its number of ``rows`` and whether it ``is_original``; and the block count."""
     size = F.sum(F.length("text") + _ROW_BYTES).alias("size")
@@ -260,7 +272,7 @@ def _dealt_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, i
 
     # Every later step reads this one shuffle of the texts. A row without text marks an original.
     marked = union_all([texts, originals.select(*KEY)])
-    dealt = marked.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(count))).repartition("block")
+    dealt = _dealt(marked.withColumn("block", F.pmod(F.hash(*KEY), F.lit(count))), "block", count)
     text, is_original = F.first("text", ignorenulls=True), F.bool_or(F.isnull("text"))
     blocks = dealt.groupBy("block", *KEY).agg(text, F.count("text"), is_original)
     return blocks.toDF("block", *KEY, "text", "rows", "is_original"), count
@@ -273,13 +285,13 @@ def _without_repeats(blocks: DataFrame, layout: _Layout) -> DataFrame:
         by_block = blocks.toDF(*blocks.columns).groupBy("block")
         if not messages:
             return by_block.applyInArrow(lambda table: step(table), schema)
-        together = by_block.cogroup(union_all(messages).groupBy("block"))
+        together = by_block.cogroup(_dealt(union_all(messages), "block", layout.blocks).groupBy("block"))
         return together.applyInArrow(lambda table, received: step(table, received), schema)
 
     def in_buckets(step, messages: DataFrame) -> DataFrame:
-        # The messages are small for the work they cause, so their partitions must not be merged by size.
-        by_bucket = messages.repartition(min(layout.buckets, shuffle_partitions(blocks)), "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(lambda received: step(received), _MESSAGE).repartition("block")
+        by_bucket = _dealt(messages, "bucket", layout.buckets).groupBy("bucket")
+        # Ending in a shuffle lets several later steps read the replies without computing them again.
+        return _dealt(by_bucket.applyInArrow(lambda received: step(received), _MESSAGE), "block", layout.blocks)
 
     answers = []
     for level in range(len(layout.spans)):
@@ -313,7 +325,7 @@ def remove_repeated_substrings(
         raise ValueError(f"Repeats must be at least {MIN_WINDOW} bytes long")
     texts = keyed(docs, id_col, text_col).select(*KEY, utf8("text").alias("text"))
     blocks, count = _dealt_into_blocks(texts, block_bytes)
-    originals = _without_repeats(blocks.where("is_original"), _Layout(min_bytes, min(count, _MAX_BUCKETS)))
+    originals = _without_repeats(blocks.where("is_original"), _Layout(min_bytes, count))
     result = originals.union(_as_later_copies(blocks.where(~F.col("is_original")), min_bytes))
     repeated_rows = result.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
     return repeated_rows.select(original_id().alias(id_col), "n_bytes", "removed_spans", "kept")
