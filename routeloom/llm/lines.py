@@ -81,9 +81,17 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id",
 
 
 def drop_repeated_lines(
-    docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, window_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars"
 ) -> DataFrame:
-    """The documents, with all their columns, after :func:`dedup_lines`. Those that it leaves blank are dropped."""
-    is_emptied = (F.size("covered") > 0) & (F.size(F.array_except("filled", "covered")) == 0)
-    kept = _covered(docs, window_lines, id_col, text_col).where(~is_emptied)
-    return kept.select(F.col("row").withField(f"`{text_col}`", _remaining_text()).alias("row")).select("row.*")
+    """The documents, with all their columns, after :func:`dedup_lines`. Those that it leaves blank are dropped.
+
+    If the table has the ``length_col``, it is counted anew for the texts that have changed.
+    """
+    is_cut, row = F.size("covered") > 0, F.col("row")
+    is_emptied = is_cut & (F.size(F.array_except("filled", "covered")) == 0)
+    kept = _covered(docs, window_lines, id_col, text_col).where(~is_emptied).withColumn("text", _remaining_text())
+    updated = row.withField(f"`{text_col}`", F.col("text"))
+    if length_col in docs.columns:
+        length = F.length("text").cast(docs.schema[length_col].dataType)
+        updated = updated.withField(f"`{length_col}`", F.when(is_cut, length).otherwise(row[length_col]))
+    return kept.select(updated.alias("row")).select("row.*")

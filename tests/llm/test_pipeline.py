@@ -44,7 +44,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         lost.append(Counter(doc_id for (doc_id,) in (bag(before, "doc_id") - bag(docs, "doc_id")).elements()))
     assert lost == [*map(Counter, (range(200, 240), [302, None], [311, 2, 3, 4, None], [320]))]
-    assert (301, prose(301, 40), len(prose(301, 40))) in bag(docs, "doc_id", "text", "n_chars")
+    cut, untouched = (301, prose(301, 40), len(prose(301, 40))), (*PLANTED[0], None)
+    assert {cut, untouched} <= bag(docs, "doc_id", "text", "n_chars").keys()
 
     tokens = corpus_pipeline.run(spark, folder)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary"))
