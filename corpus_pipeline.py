@@ -8,7 +8,6 @@ whole, and an empty table gives an empty one. Repeated rows fare alike until the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routeloom.core.storage import Workspace
 from routeloom.llm.bpe import verified_tokens
@@ -28,10 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later occurrences of three consecutive lines, drop documents left empty, and recount ``n_chars``."""
-    kept = drop_repeated_lines(docs, window_lines=3)
-    if "n_chars" not in kept.columns:
-        return kept
-    return kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
+    return drop_repeated_lines(docs, window_lines=3)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
