@@ -37,14 +37,15 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 # The open elements that a start tag ends, although their end tags are missing.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Words in a class, id or role that name what surrounds an article.
-_FURNITURE_WORDS = _names(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe"""
+# Words in a class, id or role that name adverts, and all that surrounds an article.
+_ADVERT_WORDS = _names("ad ads advert adverts advertisement promo sponsor sponsored")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
+    reply share sidebar signup social subscribe"""
 )
-
-_OUTSIDE_LANDMARK_WEIGHT = 0.01
+# Weights of text outside a page's own mark for its content. Teasers are marked as articles too, but have no headline.
+_OUTSIDE_SURE_MARK, _OUTSIDE_DOUBTFUL_MARK = 0.01, 0.3
 
 _LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+")
@@ -87,6 +88,11 @@ class _Path:
         return 0.6 if self.parent.parent and self.tag not in _LANDMARKS else 0.3, 0.4
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return set(map(str.lower, _NAME_PART.findall(_LAYOUT_MODIFIER.sub("", names))))
+
+
 class _Page(HTMLParser):
     """A page as ``blocks`` of text in page order, each with its path. ``paths`` has parents before children."""
 
@@ -112,7 +118,10 @@ class _Page(HTMLParser):
         _, path, is_hidden = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        self._open.append((tag, self._extended(path, tag, values) if tag in _BLOCKS else path, bool(is_hidden)))
+        if tag in _BLOCKS:
+            self._open.append((tag, self._extended(path, tag, values), bool(is_hidden)))
+        else:
+            self._open.append((tag, path, bool(is_hidden or _name_words(values) & _ADVERT_WORDS)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,10 +142,8 @@ class _Page(HTMLParser):
             self._link_length += len(data.strip()) if self._open_tags["a"] else 0
 
     def _extended(self, parent: _Path, tag: str, values: dict[str, str]) -> _Path:
-        classes = values.get("class", "")
-        names = _LAYOUT_MODIFIER.sub("", f"{classes} {values.get('id', '')} {values.get('role', '')}")
-        furniture = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names))) | _FURNITURE & {tag}
-        key = parent, tag, furniture, *_NAME_PART.findall(classes)
+        furniture = _FURNITURE_WORDS & _name_words(values) | _FURNITURE & {tag}
+        key = parent, tag, furniture, *_NAME_PART.findall(values.get("class", ""))
         if key not in self.paths:
             self.paths[key] = _Path(parent, tag, furniture)
         return self.paths[key]
@@ -152,6 +159,10 @@ class _Page(HTMLParser):
         self._parts, self._link_length = [], 0
 
 
+def _weight_outside(marks: list[_Path]) -> float:
+    return min((_OUTSIDE_SURE_MARK if mark.holds_headline else _OUTSIDE_DOUBTFUL_MARK for mark in marks), default=1)
+
+
 def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
     """Fuse, smooth and threshold the paths of one page."""
     nested = paths[1:]
@@ -160,9 +171,11 @@ def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
     for path in nested:
         path.is_muted = path.parent.is_muted or path.is_furniture()
     candidates = [path for path in paths if path.length and not path.is_muted]
-    outside_weight = _OUTSIDE_LANDMARK_WEIGHT if any(path.in_landmark for path in candidates) else 1
+    marks = [path for path in nested if path.tag in _LANDMARKS and not path.is_muted]
+    articles = [mark for mark in marks if mark.tag == "article"]
+    outside_articles, outside_marks = _weight_outside(articles), _weight_outside(marks)
     for path in candidates:
-        path.score = path.fused() * (1 if path.in_landmark else outside_weight)
+        path.score = path.fused() * (1 if path.in_article else outside_articles if path.in_landmark else outside_marks)
 
     for path in reversed(nested):
         path.parent.score = max(path.parent.score, path.score * path.couplings()[0])

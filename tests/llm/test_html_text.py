@@ -36,10 +36,13 @@ LAYOUTS = {
         <div class="e">{BODY}</div></div><div class="f"><p>{NOTE}</p>{MENU}</div></div><p>{NOTE}</p>""",
     "unnamed comments": f"""<div class="c"><div class="d"><h1>Headline</h1>{BODY}</div><div class="g"><h3>Said</h3>
         {REMARKS}</div></div>""",
+    "unnamed comments beside the article": f"<main><article><h1>Headline</h1>{BODY}</article><div>{CHATTER}</div>",
+    "teasers as articles": f"<div><h1>Headline</h1>{BODY}</div><div class='z'><article>Read, more.</article></div>",
     "table": f"""<table><tr><td class="l">{MENU}<td class="m"><h1>Headline</h1>{BODY}<td class="r">{NOTE}</table>""",
     "furniture inside the article": f"""<article><header><h1>Headline</h1></header><p>{PARAGRAPHS[0]}</p>
         <div class="ad-slot">{NOTE}</div><p>Yes.<script>let s = "<p>no</p>";</script></p><form>Your mail</form>
-        <p hidden>{NOTE}</p><p>{PARAGRAPHS[2]}</p>{MENU}<section class="comments">{CHATTER}</section></article>""",
+        <p hidden>{NOTE}</p><p>{PARAGRAPHS[2]}<span class="sponsored">Buy</span></p>{MENU}
+        <section class="comments">{CHATTER}</section></article>""",
     "all in a form": f"<form><div class='nav'>{MENU}</div><div><h1>Headline</h1>{BODY}</div></form>",
     "line breaks": f"<div>{MENU}</div><div class='story'><b>Headline</b><br>{'<br><br>'.join(PARAGRAPHS)}</div>",
     "missing end tags": f"""<nav>{MENU}</nav><article><h1>Headline</h1><p><b>{"<p>".join(PARAGRAPHS)}</article>
