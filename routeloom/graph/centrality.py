@@ -26,7 +26,7 @@ def airport_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float =
     ends = union_all([links.select("source", "routes"), links.select(F.col("dest").alias("source"))])
     airports, size = workspace.save_counted(ends.groupBy("source").agg(F.sum("routes").alias("departures")))
     chance = (F.col("routes") / F.col("departures") * damping).alias("chance")
-    moves = workspace.save(lookup_join(links, airports, "source").select("source", "dest", chance))
+    moves = workspace.save(lookup_join(links, airports, "source", spread_by=["dest"]).select("source", "dest", chance))
 
     scores = airports.select("source", F.lit(1.0).alias("score"))
     jumps = airports.select("source", F.lit(1 - damping).alias("score"))

@@ -45,7 +45,7 @@ def _merge_with_neighbours(edges: DataFrame, scope: tuple[str, ...], seed: int,
     walk = pointers
     for _ in range(_POINTER_HOPS - 1):
         arrived = walk.select(*scope, "node", F.col("next").alias("at"))
-        walk = lookup_join(arrived, pointers.toDF(*scope, "at", "next"), [*scope, "at"])
+        walk = lookup_join(arrived, pointers.toDF(*scope, "at", "next"), [*scope, "at"], spread_by=["node"])
     # A walk ends by bouncing between two nodes that point to each other; both stand for the first of them.
     label = F.when(_priority("at", seed) < _priority("next", seed), F.col("at")).otherwise(F.col("next"))
     merges = workspace.save(walk.select(*scope, "node", label.alias("label")))
@@ -142,7 +142,7 @@ def _first_relatives(edges: DataFrame, seed: int, workspace: Workspace) -> DataF
             break
         channels = arcs.unionByName(marks.select("forward", F.col("mark").alias("sender"), "node"))
         senders = marks.select("forward", F.col("node").alias("sender"), "mark")
-        sent = lookup_join(channels, senders, ["forward", "sender"])
+        sent = lookup_join(channels, senders, ["forward", "sender"], spread_by=["node"])
         offers = union_all([sent, marks.withColumn("is_own", F.lit(True))])
     return marks.groupBy("node").agg(
         F.max(F.when(F.col("forward"), F.col("mark"))).alias("ancestor"),

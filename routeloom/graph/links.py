@@ -62,11 +62,13 @@ def annotate_ends(edges: DataFrame, values: DataFrame, how: str = "inner", scope
 
 def relabel(members: DataFrame, merges: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Follow each member's ``label`` to the one it was merged into, if any. Both tables map a node to a label."""
-    followed = lookup_join(members, merges.toDF(*scope, "label", "merged"), [*scope, "label"], "left")
+    key = [*scope, "label"]
+    followed = lookup_join(members, merges.toDF(*key, "merged"), key, "left", spread_by=["node"])
     return followed.select(*scope, "node", F.coalesce("merged", "label").alias("label"))
 
 
 def name_groups(members: DataFrame, kind: str) -> DataFrame:
     """Turn stored rows of ``node`` and ``label`` into each ``airport_id`` with its group's smallest id and size."""
     groups = members.groupBy("label").agg(F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    return lookup_join(members, groups, "label").drop("label").withColumnRenamed("node", "airport_id")
+    named = lookup_join(members, groups, "label", spread_by=["node"])
+    return named.drop("label").withColumnRenamed("node", "airport_id")
