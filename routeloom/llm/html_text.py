@@ -104,19 +104,19 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_length = 0
-        self.feed(_MARKED_SECTION.sub("<! [", _OVERLONG_REFERENCE.sub("�", html)))
+        self.feed(_MARKED_SECTION.sub("<! [", _OVERLONG_REFERENCE.sub("\ufffd", html)))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        if tag in _VOID or tag in ("html", "head", "body"):
+        values = {name: value or "" for name, value in attrs}
+        if tag in _VOID or tag in ("html", "head", "body") or tag == "a" and "href" not in values:
             return
         while tag in _BLOCKS and ((inner := self._open[-1][1].tag) == "p" or inner in _ENDS.get(tag, ())):
             self.handle_endtag(inner)
         _, path, is_hidden = self._open[-1]
-        values = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         if tag in _BLOCKS:
             self._open.append((tag, self._extended(path, tag, values), bool(is_hidden)))

@@ -57,7 +57,8 @@ def test_only_the_article_is_left(layout):
 
 
 def test_text_is_decoded_and_spaced():
-    page = "<article><h1> A&amp;B </h1><p>un<i>bro</i>ken,\n\t <a>linked</a> &lt;p&gt; &#233;&#x1F6EB;<!-- no --></p>"
+    page = "<a name=top><article><h1> A&amp;B </h1>"
+    page += "<p>un<i>bro</i>ken,\n\t <a href=x>linked</a> &lt;p&gt; &#233;&#x1F6EB;<!-- no --></p>"
     assert main_text(f"{page}<ul><li>one<li>two</ul><pre>a\n b</pre>") == "A&B\nunbroken, linked <p> é🛫\none\ntwo\na b"
 
 
