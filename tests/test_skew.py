@@ -69,13 +69,24 @@ def test_the_hub_is_split_even_if_its_routes_arrive_in_one_partition(spark, skew
     assert max(sizes.values()) < routes.where(f"source_airport_id = {HUB}").count() * 0.7
 
 
-def test_an_incremental_refresh_scans_the_routes_once_per_batch_and_never_shuffles_them(spark, data_dir):
+def incremental_work(spark, data_dir: str) -> tuple[int, int, list[float]]:
+    """The batches of an incremental refresh, its scans of the routes, and each stage's shuffled rows per route."""
     routes = inputs.routes(spark, data_dir).count()
-    batches = open_duckdb(data_dir).sql("SELECT DISTINCT epoch_us(received_at) // 86400000000 FROM airport_updates")
+    days = open_duckdb(data_dir).sql("SELECT DISTINCT epoch_us(received_at) // 86400000000 FROM airport_updates")
     with stages_run(spark) as stages:
         history.incremental_refresh(spark, data_dir)
-    assert 0 < [read for read, _ in stages].count(routes) <= 1 + len(batches)
-    assert max(shuffled for _, shuffled in stages) < routes / 2
+    return len(days), [read for read, _ in stages].count(routes), [shuffled / routes for _, shuffled in stages]
+
+
+def test_an_incremental_refresh_scans_the_routes_once_per_batch_and_never_shuffles_them(spark, data_dir):
+    batches, scans, shuffled = incremental_work(spark, data_dir)
+    assert 0 < scans <= 1 + batches and max(shuffled) < 0.5
+
+
+def test_without_broadcasts_it_lays_the_routes_out_once_for_all_batches(spark, data_dir, no_broadcast):
+    batches, scans, shuffled = incremental_work(spark, data_dir)
+    # Merging afresh would shuffle all routes twice per batch.
+    assert 0 < scans <= 4 and sum(shuffled) < batches
 
 
 @pytest.mark.parametrize(
