@@ -12,13 +12,13 @@ from a longer thread of comments.
 import re
 from collections import Counter
 from collections.abc import Sequence
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.documents import decoded, over_texts
+from routeloom.llm.markup import END, START, tokens
 
 
 def _names(names: str) -> frozenset[str]:
@@ -51,9 +51,6 @@ _LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-# Input on which the standard parser raises: numbers too long to convert, and marked sections.
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-_MARKED_SECTION = re.compile(r"<!\[")
 
 
 class _Path:
@@ -93,29 +90,32 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return set(map(str.lower, _NAME_PART.findall(_LAYOUT_MODIFIER.sub("", names))))
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page as ``blocks`` of text in page order, each with its path. ``paths`` has parents before children."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[tuple[_Path, str]] = []
         self.paths: dict[tuple, _Path] = {(): _Path()}
         self._open = [("", self.paths[()], False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_length = 0
-        self.feed(_MARKED_SECTION.sub("<! [", _OVERLONG_REFERENCE.sub("\ufffd", html)))
-        self.close()
+        for kind, content, attributes in tokens(html):
+            if kind == START:
+                self._open_element(content, attributes)
+            elif kind == END:
+                self._close_element(content)
+            else:
+                self._add_text(content)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _open_element(self, tag: str, values: dict[str, str]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_block()
-        values = {name: value or "" for name, value in attrs}
         if tag in _VOID or tag in ("html", "head", "body") or tag == "a" and "href" not in values:
             return
         while tag in _BLOCKS and ((inner := self._open[-1][1].tag) == "p" or inner in _ENDS.get(tag, ())):
-            self.handle_endtag(inner)
+            self._close_element(inner)
         _, path, is_hidden = self._open[-1]
         is_hidden = is_hidden or tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         if tag in _BLOCKS:
@@ -124,7 +124,7 @@ class _Page(HTMLParser):
             self._open.append((tag, path, bool(is_hidden or _name_words(values) & _ADVERT_WORDS)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close_element(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         if tag in _BLOCKS:
@@ -136,7 +136,7 @@ class _Page(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._open[-1][2]:
             self._parts.append(data)
             self._link_length += len(data.strip()) if self._open_tags["a"] else 0

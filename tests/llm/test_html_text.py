@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -78,6 +79,17 @@ def test_any_markup_gives_tidy_lines(fragments):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<!--", "<a b='", "<a = ", "<", "</", "<![", "&#1", "<script>"])
+def test_unterminated_markup_takes_no_quadratic_time(broken):
+    started = time.process_time()
+    assert main_text(f"<article><p>Kept.</p></article><footer>{broken * 50_000}") == "Kept."
+    assert time.process_time() - started < 5
+
+
+def test_quoted_attributes_may_hold_markup():
+    assert main_text("""<ARTICLE title="a > b" data-x='<p>'><svg/><P CLASS = "Ad">No.</P><p>1 < 2</p>""") == "1 < 2"
+
+
 def test_odd_pages_are_read_whole(spark):
     page, long_page, deep_page = LAYOUTS["semantic"], f"<article>{BODY * 3000}", "<div>" * 20_000 + "Deep, down."
     rows = [(1, None, None), (2, "u", ""), (None, "u", page), (3, "u", page), (3, "u", page)]
