@@ -12,6 +12,7 @@ One suffix array of a whole corpus fits no task, and most of it would order text
 
 Copies are told by SHA-256. The shorter hashes only decide where bytes meet, and windows are matched on their bytes.
 A block sends a key a bounded number of times however often it holds it, so no common passage overloads a bucket.
+What blocks and buckets send is packed (see ``messages``), and stays so however many there are.
 """
 
 import math
@@ -21,7 +22,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +40,10 @@ from routeloom.llm.arrays import (
     slices_within,
 )
 from routeloom.llm.documents import KEY, keyed, original_id, utf8
+from routeloom.llm.messages import MESSAGE, Channel
 from routeloom.llm.suffix_array import suffix_arrays
 from routeloom.llm.windows import MIN_WINDOW, Pieces, WindowedTexts, piece_spans
 
-_MESSAGE = "block int, bucket int, payload binary"
 _RESULT = "id long, rows long, n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
 _UNIQUE, _SHARED, _CROWDED = -1, 0, 1
 _CROWD = 16
@@ -52,12 +52,14 @@ _SORTED_AT_ONCE = 2**18
 # A question is a number made of a bucket, 32 more bits of the key and a byte that stands for the piece's content.
 # It travels without the bucket. An answer has the level, and whether the key is crowded, in that last byte.
 _KEY_BITS, _QUESTION_BYTES, _MAX_BUCKETS = 32, 5, 2**23
+_QUESTION, _ANSWER, _VERDICT = f"{_QUESTION_BYTES}u1", "<i8", "<u4"
 
 
 @dataclass(frozen=True)
 class _Layout:
     window: int
     blocks: int
+    direct_blocks: int
 
     @property
     def buckets(self) -> int:
@@ -76,22 +78,9 @@ class _Layout:
         """A piece as it travels to its bucket, with the first document of its block that holds it."""
         return np.dtype([("key", "<u4"), ("id", "<i8"), ("windows", "u1"), ("content", "u1", self.width)])
 
-
-def _messages(blocks: np.ndarray | int, buckets: np.ndarray | int, rows: np.ndarray) -> pa.Table:
-    """One compressed message for each run of rows with the same block and bucket."""
-    blocks, buckets = (np.broadcast_to(np.int32(number), len(rows)) for number in (blocks, buckets))
-    firsts, counts = runs(blocks, buckets)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [compress(rows[first : first + count].tobytes()) for first, count in zip(firsts, counts)]
-    return pa.table({"block": blocks[firsts], "bucket": buckets[firsts], "payload": pa.array(payloads, pa.binary())})
-
-
-def _opened(messages: pa.Table, row_type: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of all messages, and the block that each belongs to."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    payloads = [decompress(payload) for payload in messages["payload"].to_pylist()]
-    counts = np.fromiter(map(len, payloads), np.int64) // np.dtype(row_type).itemsize
-    return np.frombuffer(b"".join(payloads), row_type), np.repeat(messages["block"].to_numpy(), counts)
+    def channel(self, row_type: np.dtype | str) -> Channel:
+        """The way by which rows of a type travel between blocks and buckets."""
+        return Channel.among(self.blocks, row_type, self.direct_blocks)
 
 
 def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +104,7 @@ class _Block:
         self.texts = WindowedTexts(*flat_bytes(self.docs["text"]), layout.window)
         self.open = self.texts.pieces(layout.spans[0])
         self.shared: list[tuple[Pieces, np.ndarray]] = []
-        told = _opened(answers, "<i8")[0] if levels else None
+        told = layout.channel(_ANSWER).opened(answers)[0] if levels else None
         for level in range(levels):
             keys = self.keys(level)
             places = pc.index_in(keys << 7 | level, pa.array(told >> 1))
@@ -151,12 +140,12 @@ def _ask(layout: _Layout, level: int, docs: pa.Table, answers: pa.Table | None =
     sent[firsts] += (variants == 1) & (occurrences[firsts] > 1)
     questions = np.repeat(questions, sent).astype("<i8")
     rows = questions.view(np.uint8).reshape(-1, 8)[:, :_QUESTION_BYTES]
-    return _messages(block.number, questions >> 8 * _QUESTION_BYTES, rows)
+    return layout.channel(_QUESTION).packed(block.number, questions >> 8 * _QUESTION_BYTES, rows)
 
 
 def _answer(layout: _Layout, level: int, messages: pa.Table) -> pa.Table:
     """Tell each block which of its keys occur more than once, and which of those are crowded."""
-    rows, blocks = _opened(messages, f"{_QUESTION_BYTES}u1")
+    rows, blocks = layout.channel(_QUESTION).opened(messages)
     questions = np.pad(rows, ((0, 0), (0, 8 - _QUESTION_BYTES))).view("<i8").ravel()
     order = np.argsort(questions)
     ordered = questions[order]
@@ -165,9 +154,9 @@ def _answer(layout: _Layout, level: int, messages: pa.Table) -> pa.Table:
     is_crowded = (variants > _CROWD) & (level + 1 < len(layout.spans))
     states = np.empty(len(order), np.int8)
     states[order] = np.repeat(np.select([is_crowded, counts > 1], [_CROWDED, _SHARED], _UNIQUE), counts)
-    told, bucket = states != _UNIQUE, messages["bucket"][0].as_py()
+    told, bucket = states != _UNIQUE, messages["receiver"][0].as_py()
     answers = (bucket << _KEY_BITS | questions[told] >> 8) << 8 | level << 1 | states[told]
-    return _messages(blocks[told], bucket, answers.astype("<i8"))
+    return layout.channel(_ANSWER).packed(bucket, blocks[told], answers.astype(_ANSWER))
 
 
 def _send_pieces(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -176,7 +165,7 @@ def _send_pieces(layout: _Layout, docs: pa.Table, answers: pa.Table) -> pa.Table
     distinct, numbers = _distinct(records)
     bucket_of = np.empty(len(distinct), np.int64)
     bucket_of[numbers] = buckets
-    return _messages(block.number, bucket_of, distinct)
+    return layout.channel(layout.record).packed(block.number, bucket_of, distinct)
 
 
 def _first_holders(pieces: np.ndarray, window: int) -> np.ndarray:
@@ -197,7 +186,7 @@ def _first_holders(pieces: np.ndarray, window: int) -> np.ndarray:
 
 def _judge(layout: _Layout, messages: pa.Table) -> pa.Table:
     """For each piece sent, in the same order, a bit for each of its windows that an earlier document has."""
-    records, blocks = _opened(messages, layout.record)
+    records, blocks = layout.channel(layout.record).opened(messages)
     distinct, numbers = _distinct(records)
     # Keys with equally many pieces make texts of like length, whose suffixes are sorted side by side. A lone piece
     # has nothing to match: its windows all differ, since each has the core at another place.
@@ -212,7 +201,7 @@ def _judge(layout: _Layout, messages: pa.Table) -> pa.Table:
         is_later = _first_holders(pieces, layout.window) < np.repeat(pieces["id"], windows)
         repeated[members] = np.add.reduceat(is_later << ranges(0 * windows, windows), offsets_of(windows)[:-1])
     verdicts = _inherited(records, distinct, numbers, repeated)
-    return _messages(blocks, messages["bucket"][0].as_py(), verdicts.astype("<u4"))
+    return layout.channel(_VERDICT).packed(messages["receiver"][0].as_py(), blocks, verdicts.astype(_VERDICT))
 
 
 def _inherited(records: np.ndarray, distinct: np.ndarray, numbers: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -237,7 +226,7 @@ def _merged_spans(texts: WindowedTexts, pieces: Pieces, repeated: np.ndarray) ->
 def _cut(layout: _Layout, docs: pa.Table, messages: pa.Table) -> pa.Table:
     """Remove a block's repeated windows. In order of buckets, the verdicts line up with the pieces that it sent."""
     answers = messages.filter(messages["is_verdict"].is_null())
-    verdicts, _ = _opened(messages.filter(messages["is_verdict"]).sort_by("bucket"), "<u4")
+    verdicts, _ = layout.channel(_VERDICT).opened(messages.filter(messages["is_verdict"]))
     block = _Block(layout, len(layout.spans), docs, answers)
     texts, (pieces, _, records) = block.texts, block.records()
     starts, ends = _merged_spans(texts, pieces, _inherited(records, *_distinct(records), verdicts))
@@ -281,23 +270,25 @@ def _dealt_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, i
 def _without_repeats(blocks: DataFrame, layout: _Layout) -> DataFrame:
     """The exchanges between blocks and buckets, as one plan."""
 
-    def in_blocks(step, messages: list[DataFrame], schema: str = _MESSAGE) -> DataFrame:
+    def in_blocks(step, messages: list[DataFrame], schema: str = MESSAGE) -> DataFrame:
         by_block = blocks.toDF(*blocks.columns).groupBy("block")
         if not messages:
             return by_block.applyInArrow(lambda table: step(table), schema)
-        together = by_block.cogroup(_dealt(union_all(messages), "block", layout.blocks).groupBy("block"))
+        together = by_block.cogroup(_dealt(union_all(messages), "receiver", layout.blocks).groupBy("receiver"))
         return together.applyInArrow(lambda table, received: step(table, received), schema)
 
-    def in_buckets(step, messages: DataFrame) -> DataFrame:
-        by_bucket = _dealt(messages, "bucket", layout.buckets).groupBy("bucket")
+    def in_buckets(step, messages: DataFrame, row_type: np.dtype | str, reply_type: str) -> DataFrame:
+        by_bucket = _dealt(layout.channel(row_type).relayed(messages), "receiver", layout.buckets).groupBy("receiver")
+        replies = by_bucket.applyInArrow(lambda received: step(received), MESSAGE)
         # Ending in a shuffle lets several later steps read the replies without computing them again.
-        return _dealt(by_bucket.applyInArrow(lambda received: step(received), _MESSAGE), "block", layout.blocks)
+        return _dealt(layout.channel(reply_type).relayed(replies), "receiver", layout.blocks)
 
     answers = []
     for level in range(len(layout.spans)):
         questions = in_blocks(partial(_ask, layout, level), answers)
-        answers.append(in_buckets(partial(_answer, layout, level), questions))
-    verdicts = in_buckets(partial(_judge, layout), in_blocks(partial(_send_pieces, layout), answers))
+        answers.append(in_buckets(partial(_answer, layout, level), questions, _QUESTION, _ANSWER))
+    pieces = in_blocks(partial(_send_pieces, layout), answers)
+    verdicts = in_buckets(partial(_judge, layout), pieces, layout.record, _VERDICT)
     return in_blocks(partial(_cut, layout), [*answers, verdicts.withColumn("is_verdict", F.lit(True))], _RESULT)
 
 
@@ -309,14 +300,20 @@ def _as_later_copies(copies: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**22, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 50,
+    block_bytes: int = 2**22,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    direct_blocks: int = 2**13,
 ) -> DataFrame:
     """Each row's id, ``n_bytes``, ``removed_spans`` and the bytes that are ``kept``.
 
     A byte is removed if a string of ``min_bytes`` UTF-8 bytes covers it that a document with a smaller id holds
     too. Strings are judged on the input, and repeats within one document stay. Spans are maximal, with a
     ``start`` and an excluded ``end`` in bytes; they may cut through a character. ``block_bytes`` sets how much
-    text a task holds at once, and has no effect on the result.
+    text a task holds at once. Beyond ``direct_blocks`` such blocks, each exchange takes two shuffles to keep its
+    messages few and large. Neither has any effect on the result.
 
     A null text is empty. A null id ranks last, and rows that share an id do not remove from one another. Other
     columns are ignored, and an empty table gives an empty one.
@@ -325,7 +322,7 @@ def remove_repeated_substrings(
         raise ValueError(f"Repeats must be at least {MIN_WINDOW} bytes long")
     texts = keyed(docs, id_col, text_col).select(*KEY, utf8("text").alias("text"))
     blocks, count = _dealt_into_blocks(texts, block_bytes)
-    originals = _without_repeats(blocks.where("is_original"), _Layout(min_bytes, count))
+    originals = _without_repeats(blocks.where("is_original"), _Layout(min_bytes, count, direct_blocks))
     result = originals.union(_as_later_copies(blocks.where(~F.col("is_original")), min_bytes))
     repeated_rows = result.withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
     return repeated_rows.select(original_id().alias(id_col), "n_bytes", "removed_spans", "kept")

@@ -66,10 +66,11 @@ def test_random_patchwork_matches_brute_force(spark, window):
     assert_matches_brute_force(spark, rows, window, block_bytes=4000)
 
 
-def test_a_passage_in_ever_new_surroundings_is_removed_exactly(spark):
+@pytest.mark.parametrize("options", [{}, {"direct_blocks": 1}], ids=["direct", "relayed"])
+def test_a_passage_in_ever_new_surroundings_is_removed_exactly(spark, options):
     passages = [prose(2, 40).encode()[:length].decode(errors="ignore") for length in (30, 48, 49, 50, 52, 200)]
     rows = [(n, f"{prose(-n - 9, 5)}{passages[n % 6]}{prose(n + 9, 5)}") for n in range(1500)]
-    assert_matches_brute_force(spark, rows, block_bytes=30_000)
+    assert_matches_brute_force(spark, rows, block_bytes=30_000, **options)
 
 
 def test_the_boundary_cases(spark):
