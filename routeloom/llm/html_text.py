@@ -26,7 +26,8 @@ def _names(names: str) -> frozenset[str]:
 
 
 # HTML elements by the part they play. Any other element is inline and belongs to the block around it.
-_PROSE = _names("p h1 h2 h3 h4 h5 h6 pre blockquote")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("p pre blockquote")
 _LISTS = _names("ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption hgroup details summary")
 _LANDMARKS = _names("article main")
 _CONTAINERS = _names("div section center address fieldset")
@@ -37,18 +38,31 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 # The open elements that a start tag ends, although their end tags are missing.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Words in a class, id or role that name adverts, and all that surrounds an article.
-_ADVERT_WORDS = _names("ad ads advert adverts advertisement promo sponsor sponsored")
-_FURNITURE_WORDS = _ADVERT_WORDS | _names(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
-    reply share sidebar signup social subscribe"""
+# The attributes that name an element, and the words in them for adverts, menus and all else that surrounds an article.
+_NAMING_ATTRIBUTES = "class", "id", "role", "itemprop"
+_ADVERT_WORDS = _names("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored")
+_MENU_WORDS = _names("menu nav navbar navigation")
+_OTHER_FURNITURE_WORDS = _names(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus footer header masthead modal newsletter notice pagination popup related replies reply share
+    sidebar signup social subscribe"""
 )
+_FURNITURE_WORDS = _ADVERT_WORDS | _MENU_WORDS | _OTHER_FURNITURE_WORDS
 # Weights of text outside a page's own mark for its content. Teasers are marked as articles too, but have no headline.
 _OUTSIDE_SURE_MARK, _OUTSIDE_DOUBTFUL_MARK = 0.01, 0.3
 
-_LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+")
+# Names that mention furniture without being any: those of a post's own header, of its topics and of layouts.
+_POST_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]{1,2}header")
+_MISLEADING_NAME = re.compile(
+    rf"{_POST_HEADER.pattern}|\b(?:tag|category|has|with|no)[-_]\S+|\b(?:content-sidebar|sidebar-content)-wrap"
+)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The usual headings of a thread of reader comments in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"""(?: (?: \d+ \s | (?: reader|user ) s?'? \s )? (?: comments?|kommentare?|commentaires?|comentarios? )
+          | \d+ \s (?: responses?|reply|replies ) | leave \s a \s (?: comment|reply ) ) [\s:(\d)]*""",
+    re.VERBOSE | re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -61,9 +75,10 @@ class _Path:
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.in_landmark = tag in _LANDMARKS or bool(parent and parent.in_landmark)
         self.holds_headline = tag in ("h1", "main")
-        self.is_muted = False
+        self.holds_page_part = tag == "article" or bool(furniture & _MENU_WORDS)
+        self.is_muted = self.in_main_article = self.is_post_header = False
         self.blocks = self.length = self.link_length = self.punctuation = 0
-        self.score = 0.0
+        self.score = self.best_within = 0.0
 
     def fused(self) -> float:
         """The geometric mean of four features: text length and punctuation, each in all and per block."""
@@ -74,7 +89,10 @@ class _Path:
         """Whether the element surrounds the article. One that holds the headline may wrap it despite its name."""
         if self.tag in ("nav", "aside", "footer") or self.furniture & {"header", "masthead"} and not self.in_landmark:
             return True
-        return bool(self.furniture) and not self.holds_headline
+        if self.holds_headline or self.furniture == {"form"} and self.holds_page_part:
+            return False
+        # Articles within the one that has the headline are how HTML marks its comments.
+        return bool(self.furniture) or self.tag == "article" and self.parent.in_main_article
 
     def couplings(self) -> tuple[float, float]:
         """The shares of a score that pass out of this element, and into it."""
@@ -86,8 +104,14 @@ class _Path:
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return set(map(str.lower, _NAME_PART.findall(_LAYOUT_MODIFIER.sub("", names))))
+    if not attributes:
+        return set()
+    names = _MISLEADING_NAME.sub("", " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES))
+    return set(map(str.lower, [*_NAME_PART.findall(names), attributes.get("aria-label", "")]))
+
+
+def _hides_content(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in _UNREAD or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
 class _Page:
@@ -98,6 +122,7 @@ class _Page:
         self.paths: dict[tuple, _Path] = {(): _Path()}
         self._open = [("", self.paths[()], False)]
         self._open_tags: Counter[str] = Counter()
+        self._cells_in_row: Counter[_Path] = Counter()
         self._parts: list[str] = []
         self._link_length = 0
         for kind, content, attributes in tokens(html):
@@ -117,11 +142,11 @@ class _Page:
         while tag in _BLOCKS and ((inner := self._open[-1][1].tag) == "p" or inner in _ENDS.get(tag, ())):
             self._close_element(inner)
         _, path, is_hidden = self._open[-1]
-        is_hidden = is_hidden or tag in _UNREAD or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        is_hidden = is_hidden or _hides_content(tag, values)
         if tag in _BLOCKS:
-            self._open.append((tag, self._extended(path, tag, values), bool(is_hidden)))
+            self._open.append((tag, self._extended(path, tag, values), is_hidden))
         else:
-            self._open.append((tag, path, bool(is_hidden or _name_words(values) & _ADVERT_WORDS)))
+            self._open.append((tag, path, is_hidden or bool(_name_words(values) & _ADVERT_WORDS)))
         self._open_tags[tag] += 1
 
     def _close_element(self, tag: str) -> None:
@@ -143,14 +168,34 @@ class _Page:
 
     def _extended(self, parent: _Path, tag: str, values: dict[str, str]) -> _Path:
         furniture = _FURNITURE_WORDS & _name_words(values) | _FURNITURE & {tag}
-        key = parent, tag, furniture, *_NAME_PART.findall(values.get("class", ""))
+        # The columns of a table that lays out the page often differ in nothing but their place.
+        self._cells_in_row[parent] += tag == "td"
+        column = self._cells_in_row[parent] if tag == "td" else 0
+        key = parent, tag, furniture, column, *_NAME_PART.findall(values.get("class", ""))
         if key not in self.paths:
             self.paths[key] = _Path(parent, tag, furniture)
+            self.paths[key].is_post_header = bool(_POST_HEADER.search(values.get("class", "")))
+        self._cells_in_row[self.paths[key]] = 0
         return self.paths[key]
 
+    def _begin_thread(self, heading: _Path) -> _Path:
+        """Give a heading, and all that follows it within its container, a path that is named as comments."""
+        container = heading.parent
+        if "comments" in container.furniture:
+            return heading
+        thread = self._extended(container, container.tag if container.tag in _ENDS else "div", {"class": "comments"})
+        for depth in reversed(range(len(self._open))):
+            tag, path, is_hidden = self._open[depth]
+            if path not in (heading, container):
+                break
+            self._open[depth] = tag, thread, is_hidden
+        return thread
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             path = self._open[-1][1]
+            if path.tag in _HEADINGS and path.tag != "h1" and _THREAD_HEADING.fullmatch(text):
+                path = self._begin_thread(path)
             path.blocks += 1
             path.length += len(text)
             path.link_length += min(self._link_length, len(text))
@@ -163,24 +208,44 @@ def _weight_outside(marks: list[_Path]) -> float:
     return min((_OUTSIDE_SURE_MARK if mark.holds_headline else _OUTSIDE_DOUBTFUL_MARK for mark in marks), default=1)
 
 
-def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
-    """Fuse, smooth and threshold the paths of one page."""
-    nested = paths[1:]
+def _mute_furniture(nested: list[_Path]) -> None:
     for path in reversed(nested):
         path.parent.holds_headline |= path.holds_headline
+        path.parent.holds_page_part |= path.holds_page_part
     for path in nested:
+        path.in_main_article = path.parent.in_main_article or path.tag == "article" and path.holds_headline
         path.is_muted = path.parent.is_muted or path.is_furniture()
+    # Where the site's name takes the first rank, or nothing does, an article's header has a headline of the second.
+    if all(path.is_muted for path in nested if path.tag == "h1"):
+        for path in nested:
+            if path.tag == "h2" and path.in_article and path.parent.furniture == {"header"}:
+                path.is_muted = path.parent.parent.is_muted
+
+
+def _smooth(nested: list[_Path]) -> None:
+    """Pass scores up the tree and down again. A lone headline gets the best beside it, however deep that lies."""
+    for path in reversed(nested):
+        path.parent.best_within = max(path.parent.best_within, path.best_within, path.score)
+        path.parent.score = max(path.parent.score, path.score * path.couplings()[0])
+    for path in nested:
+        path.score = max(path.score, path.parent.score * path.couplings()[1])
+    signs = [path for path in nested if path.tag in ("h1", "article") and not path.is_muted]
+    if len(signs) == 1 and (headline := signs[0]).tag == "h1":
+        post = headline.parent.parent if headline.parent.is_post_header else headline.parent
+        headline.score = max(headline.score, post.best_within if post.parent else 0)
+
+
+def _content_paths(paths: list[_Path], threshold: float) -> set[_Path]:
+    """Fuse, smooth and threshold the paths of one page."""
+    nested = paths[1:]
+    _mute_furniture(nested)
     candidates = [path for path in paths if path.length and not path.is_muted]
     marks = [path for path in nested if path.tag in _LANDMARKS and not path.is_muted]
     articles = [mark for mark in marks if mark.tag == "article"]
     outside_articles, outside_marks = _weight_outside(articles), _weight_outside(marks)
     for path in candidates:
         path.score = path.fused() * (1 if path.in_article else outside_articles if path.in_landmark else outside_marks)
-
-    for path in reversed(nested):
-        path.parent.score = max(path.parent.score, path.score * path.couplings()[0])
-    for path in nested:
-        path.score = max(path.score, path.parent.score * path.couplings()[1])
+    _smooth(nested)
 
     def weighted(path: _Path) -> float:
         return path.score if path.tag in _PROSE else path.score * (1 - path.link_length / path.length)

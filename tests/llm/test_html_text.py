@@ -48,6 +48,22 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div class='story'><b>Headline</b><br>{'<br><br>'.join(PARAGRAPHS)}</div>",
     "missing end tags": f"""<nav>{MENU}</nav><article><h1>Headline</h1><p><b>{"<p>".join(PARAGRAPHS)}</article>
         <footer>{NOTE}""",
+    "comments told by their heading": f"<div><h1>Headline</h1>{BODY}</div><div><h3>7 Comments</h3>{CHATTER}</div>",
+    "comments that follow on": f"<article><h1>Headline</h1>{BODY}<h2><b>Kommentare</b> (7)</h2>{CHATTER}</article>",
+    "comments in a like section": f"""<article><h1>Headline</h1><section><h2>Comments</h2>{CHATTER}</section>
+        <section>{BODY}</section></article>""",
+    "comments as articles": f"<article><h1>Headline</h1>{BODY}<div><article>{CHATTER}</article></div></article>",
+    "names run together or in capitals": f"""<div><h1>Headline</h1>{BODY}<ol class="commentlist"><li>{CHATTER}</ol>
+        <ins class="adsbygoogle">Buy</ins><p aria-label="Advertisement">Buy</div><DIV CLASS=COMMENTS>{CHATTER}</DIV>""",
+    "table without names": f"""<table><tr><td>{MENU}<td><h1>Headline</h1>{"<br>".join(PARAGRAPHS)}<td>{NOTE}
+        <tr><td colspan=3>{NOTE}</table>""",
+    "a form around a lesser headline": f"<form><nav>{MENU}</nav><div><h2>Headline</h2>{BODY}</div></form>",
+    "names of layouts and topics": f"""<div class="content-sidebar-wrap"><article class="tag-social category-ads">
+        <h2>Headline</h2>{BODY}</article><div class="sidebar">{CHATTER}</div></div>""",
+    "the site's name as first heading": f"""<header><h1>Site</h1></header>
+        <article><header><h2>Headline</h2><p>By someone</p></header>{BODY}</article>""",
+    "a post's own header": f"<div class='post'><div class='post-header'><h1>Headline</h1></div>{BODY}</div>",
+    "a deeply wrapped body": f"<div><h1>Headline</h1><div class='a'><div class='b'>{BODY}</div></div></div><p>{NOTE}",
 }
 
 
@@ -79,7 +95,7 @@ def test_any_markup_gives_tidy_lines(fragments):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("broken", ["<a ", "<!--", "<a b='", "<a = ", "<", "</", "<![", "&#1", "<script>"])
+@pytest.mark.parametrize("broken", ["<a ", "<!--", "<a b='", "<a = ", "<", "</", "<![", "&#1", "<script>", "<b><h2>Comments"])
 def test_unterminated_markup_takes_no_quadratic_time(broken):
     started = time.process_time()
     assert main_text(f"<article><p>Kept.</p></article><footer>{broken * 50_000}") == "Kept."
