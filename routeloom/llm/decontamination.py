@@ -18,8 +18,8 @@ from routeloom.core.storage import Workspace
 from routeloom.llm.documents import KEY, keyed, original_id
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# A seed with the words around it takes about as much memory as this many bare seeds.
-_CONTEXT_COST = 40
+# The memory that a seed takes when it is broadcast: bare, and with the words around it apart from their letters.
+_SEED_BYTES, _CONTEXT_BYTES = 16, 512
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,23 @@ def _context(seeds: SpacedSeeds) -> Column:
     return F.array(*(F.get("words", F.col("at") + offset) for offset in seeds.context))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each seed of each item with its place and context, and the ``width`` of that item's windows."""
+    width = F.least(F.size("words"), F.lit(seeds.window))
+    return _seeded(benchmark.select("item_id", "text").distinct(), seeds).select(
+        "seed",
+        "item_id",
+        F.col("at").alias("item_at"),
+        (F.size("words") - width + 1).alias("item_windows"),
+        _context(seeds).alias("item_context"),
+        width.alias("width"),
+    )
+
+
+def _candidates(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each pair of equal seeds with both contexts. The documents' seeds are sifted where they are made."""
-    item_seeds = _seeded(items.distinct(), seeds).select("seed", "item_id", "at", F.size("words"), _context(seeds))
-    item_seeds = item_seeds.toDF("seed", "item_id", "item_at", "item_words", "item_context")
-    item_seeds, count = Workspace(docs.sparkSession, "seeds").save_counted(item_seeds)
+    figures = F.array(F.count("*"), F.sum(F.octet_length(F.concat_ws("", "item_context")) + _CONTEXT_BYTES))
+    item_seeds, (count, size) = Workspace(docs.sparkSession, "seeds").save_measured(item_seeds, figures)
     passes = max(1, math.ceil(count / seeds.broadcast_limit))
     sieves = (item_seeds.select("seed").where(F.pmod("seed", F.lit(passes)) == number) for number in range(passes))
     hits = union_all(
@@ -94,38 +106,25 @@ def _candidates(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFr
         .select("seed", *KEY, "at", _context(seeds).alias("context"))
         for sieve in sieves
     )
-    if count * _CONTEXT_COST <= seeds.broadcast_limit:
+    if (size or 0) <= seeds.broadcast_limit * _SEED_BYTES:
         return hits.join(F.broadcast(item_seeds), "seed")
     return lookup_join(Workspace(docs.sparkSession, "seed-hits").save(hits), item_seeds, "seed")
 
 
 def _verified(candidates: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The windows around the candidates that lie inside both texts and differ in few enough words."""
+    """Each window, at an ``offset`` from a candidate, that lies inside both texts with few ``substitutions``."""
 
     def bits(flags: list[Column]) -> Column:
         return sum(flag.eqNullSafe(True).cast("long") * 2**at for at, flag in enumerate(flags))
 
     equal = [F.col("context")[at] == F.col("item_context")[at] for at in range(len(seeds.context))]
-    width = F.least("item_words", F.lit(seeds.window))
     compared = computed_once(candidates, differing=bits([~e for e in equal]), outside=bits([e.isNull() for e in equal]))
-    windows = compared.withColumns({"width": width, "shift": F.explode(F.lit([*range(seeds.window - seeds.span + 1)]))})
+    windows = compared.withColumn("shift", F.explode(F.lit([*range(seeds.window - seeds.span + 1)])))
     in_window = F.expr("shiftleft(shiftleft(1L, width) - 1, shift)")
     substitutions = F.bit_count(F.col("differing").bitwiseAND(in_window))
     allowed = F.lit([seeds.tolerance(words) for words in range(seeds.window + 1)])[F.col("width")]
-    offset = F.col("shift") + seeds.context.start
-    return windows.where((F.col("outside").bitwiseAND(in_window) == 0) & (substitutions <= allowed)).select(
-        *KEY,
-        "item_id",
-        (F.col("at") + offset).cast("long").alias("first_word"),
-        (F.col("at") + offset + F.col("width") - 1).cast("long").alias("last_word"),
-        (F.col("item_at") + offset).alias("item_window"),
-        (F.col("item_words") - F.col("width") + 1).alias("item_windows"),
-        substitutions.alias("substitutions"),
-    )
-
-
-def _overlapping_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    return _verified(_candidates(docs, benchmark.select("item_id", "text"), seeds), seeds)
+    close = windows.where((F.col("outside").bitwiseAND(in_window) == 0) & (substitutions <= allowed))
+    return close.withColumns({"offset": F.col("shift") + seeds.context.start, "substitutions": substitutions})
 
 
 def find_overlaps(
@@ -145,12 +144,13 @@ def find_overlaps(
     Null and empty texts overlap nothing, and null ids are reported as null. Rows that share an id are reported
     together. Other columns are ignored, and the result is empty if either table is.
     """
-    windows = _overlapping_windows(keyed(docs, id_col, text_col), benchmark, seeds)
+    windows = _verified(_candidates(keyed(docs, id_col, text_col), _item_seeds(benchmark, seeds), seeds), seeds)
+    start, item_start = ((F.col(place) + F.col("offset")).cast("long") for place in ("at", "item_at"))
     return windows.groupBy(original_id().alias(id_col), "item_id").agg(
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
+        F.min(start).alias("first_word"),
+        F.max(start + F.col("width") - 1).alias("last_word"),
         F.min("substitutions").alias("substitutions"),
-        (F.count_distinct("item_window") / F.max("item_windows")).alias("item_share"),
+        (F.count_distinct(item_start) / F.max("item_windows")).alias("item_share"),
     )
 
 
@@ -161,8 +161,12 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, in whose own text :func:`find_overlaps` finds nothing."""
+    """The rows, with all their columns, in whose own text :func:`find_overlaps` finds nothing.
+
+    A passage that many items share, such as an instruction, is compared with a document once, not once per item.
+    """
     docs = keyed(docs, id_col, text_col)
-    contaminated = _overlapping_windows(docs, benchmark, seeds).select(*KEY).distinct()
+    passages = _item_seeds(benchmark, seeds).select("seed", "item_context", "width").distinct()
+    contaminated = _verified(_candidates(docs, passages, seeds), seeds).select(*KEY).distinct()
     # Saving tells the planner how few they are, so that it need not shuffle the texts.
     return docs.join(Workspace(docs.sparkSession, "contaminated").save(contaminated), KEY, "left_anti").select("row.*")

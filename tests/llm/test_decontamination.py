@@ -80,6 +80,15 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(drop_contaminated(docs, items)) == bag(documents(spark, odd_rows()))
 
 
+def test_a_passage_of_many_items_is_looked_for_once(spark, shared_dir):
+    rows = [(n, prose(n, 20) if n % 3 else f"{prose(n, 5)} {with_replaced(ITEM, [n % 13])}") for n in range(90)]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(n, ITEM + "!" * n) for n in range(500)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(90) if n % 3]
+    (stored_seeds,) = shared_dir.glob("routeloom-seeds-*/*")
+    seeds = SpacedSeeds()
+    assert spark.read.parquet(str(stored_seeds)).count() == len(seeds.masks) * (seeds.window - seeds.span + 1)
+
+
 def test_empty_tables_overlap_nothing(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
