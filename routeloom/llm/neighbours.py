@@ -9,6 +9,8 @@ once, with the smallest of its vectors. Short vectors are filled up with zeros.
 """
 
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from routeloom.core.sizing import shuffle_partitions
 from routeloom.core.storage import Workspace
 from routeloom.llm.arrays import flat_lists, list_array, offsets_of, ranges, runs, slices_within
-from routeloom.llm.router import Router
+from routeloom.llm.router import Router, RouterTree, directions
 
 SAMPLE_ROWS = 2**15
 
@@ -51,6 +53,43 @@ def _sample(vectors: DataFrame, total: int, size: int) -> DataFrame:
     return vectors.where(F.pmod(lot, F.lit(max(total, 1))) < 2 * size).orderBy(lot).limit(size)
 
 
+def _points(vectors: pa.Array, router: Router | RouterTree) -> np.ndarray:
+    return directions(_matrix(vectors, router.dimensions))[:, : router.dimensions]
+
+
+def _filed(vectors: DataFrame, router: Router | RouterTree) -> DataFrame:
+    """Add each row's ``part``."""
+
+    def best_part(batch: pa.Array) -> pa.Array:
+        return pa.array(router.best_part(_points(batch, router)), pa.int32())
+
+    return vectors.withColumn("part", F.arrow_udf(best_part, "int")("vector"))
+
+
+def _of_part(numbers: np.ndarray) -> Column:
+    """The one of the numbers that belongs to a row's ``part``. As one text, even thousands are quick to plan."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")[F.col("part")]
+
+
+def _branched(root: Router, vectors: DataFrame, total: int, parts: int, sample_rows: int) -> RouterTree:
+    """Divide each part of the root into ``parts``, in a task of its own, by at most ``sample_rows`` of its rows."""
+    size = min(parts * _SAMPLE_ROWS_PER_PART, sample_rows)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        branch = Router.fit(_matrix(rows.sort_by("lot")["vector"][:size], root.dimensions), parts)
+        return pa.table({"part": rows["part"][:1], "layers": [pickle.dumps(branch.layers)]})
+
+    with Workspace(vectors.sparkSession, "vector-branches") as workspace:
+        thinned = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(total, 1))) < 2 * size * root.parts)
+        filed = workspace.save(_filed(thinned, root).withColumn("lot", F.xxhash64("id", "part")))
+        # A crowded part is thinned further before the shuffle.
+        samples = filed.where(F.pmod("lot", _of_part(_part_sizes(filed, root.parts))) < size)
+        fitted = dict(samples.groupBy("part").applyInArrow(fit, "part int, layers binary").collect())
+    undivided = Router.fit(np.zeros((0, root.dimensions)), 1)
+    branches = (Router(pickle.loads(fitted[part])) if part in fitted else undivided for part in range(root.parts))
+    return RouterTree(root, tuple(branches))
+
+
 def _first_of_runs(count: int, *keys: np.ndarray) -> np.ndarray:
     firsts, sizes = runs(*keys)
     return ranges(firsts, np.minimum(sizes, count))
@@ -90,28 +129,29 @@ class PartitionIndex:
     A task holds about ``cell_rows`` of them at most, and as many queries.
     """
 
-    router: Router
+    router: Router | RouterTree
     rows: DataFrame
     sizes: np.ndarray
     cell_rows: int
 
     @staticmethod
     def build(vectors: DataFrame, parts: int | None = None, sample_rows: int = SAMPLE_ROWS) -> "PartitionIndex":
-        """Index all :func:`usable_vectors`. The parts are learned from at most ``sample_rows`` of them.
+        """Index all :func:`usable_vectors`. No network learns from more than ``sample_rows`` of them.
 
-        By default their number grows with the square root of the rows, as far as the sample can fill them.
+        By default the number of parts grows with the square root of the rows. Beyond what one sample can fill,
+        which by default is 128, a first network chooses among at most so many others, each with a sample of its own.
         """
         workspace = Workspace(vectors.sparkSession, "vector-index")
         figures = F.array(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)))
         vectors, (total, dimensions) = workspace.save_measured(vectors, figures)
         parts = parts or max(math.isqrt(total) // 4, _FEWEST_PARTS)
-        sample = _sample(vectors, total, min(parts * _SAMPLE_ROWS_PER_PART, sample_rows))
-        router = Router.fit(_matrix(sample.toArrow()["vector"], dimensions), parts)
-
-        def best_part(batch: pa.Array) -> pa.Array:
-            return pa.array(router.ranking(_matrix(batch, dimensions))[:, 0], pa.int32())
-
-        rows = workspace.save(vectors.withColumn("part", F.arrow_udf(best_part, "int")("vector")))
+        widest = max(sample_rows // _SAMPLE_ROWS_PER_PART, _FEWEST_PARTS)
+        first_parts = parts if parts <= widest else min(math.isqrt(parts), widest)
+        sample = _sample(vectors, total, min(first_parts * _SAMPLE_ROWS_PER_PART, sample_rows))
+        router = Router.fit(_matrix(sample.toArrow()["vector"], dimensions), first_parts)
+        if parts > widest:
+            router = _branched(router, vectors, total, parts // router.parts, sample_rows)
+        rows = workspace.save(_filed(vectors, router))
         workspace.keep_only(rows)
         return PartitionIndex(router, rows, _part_sizes(rows, router.parts), max(_COMPONENTS_PER_CELL // dimensions, 1))
 
@@ -156,17 +196,21 @@ class PartitionIndex:
     def _parts_to_visit(self, k: int, probes: int | None) -> Column:
         router, sizes = self.router, self.sizes
 
-        def route(batch: pa.Array) -> pa.Array:
-            ranking = router.ranking(_matrix(batch, router.dimensions))
+        def visits(vectors: pa.Array) -> pa.Array:
+            ranking = np.argsort(-router.probabilities(_points(vectors, router)), axis=1, kind="stable")
             rows_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
             visited = (np.arange(router.parts) < (probes or router.parts)) | (rows_before <= k)
             return list_array(ranking[visited].astype(np.int32), offsets_of(visited.sum(axis=1)))
 
+        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for chunk in slices_within(np.full(len(batch), router.parts), _SCORES_AT_ONCE):
+                    yield visits(batch[chunk])
+
         return F.arrow_udf(route, "array<int>")("vector")
 
     def _pieces(self, sizes: np.ndarray) -> Column:
-        counts = ", ".join(str(max(math.ceil(size / self.cell_rows), 1)) for size in sizes)
-        return F.expr(f"array({counts})[part]")
+        return _of_part(np.maximum(np.ceil(sizes / self.cell_rows), 1).astype(int)).cast("int")
 
 
 def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:

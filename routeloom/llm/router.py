@@ -1,13 +1,15 @@
 """Learn a partition of a vector space (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The nearest-neighbour graph of a sample is cut into parts of equal size with few edges between them. A small
-network then learns to tell the part from the vector, which extends the cut to the whole space.
+network then learns to tell the part from the vector, which extends the cut to the whole space. For more parts than
+one sample can fill, each part is cut again in the same way.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from routeloom.llm.arrays import offsets_of
 from routeloom.llm.learning import Adam, softmax
 
 _NEIGHBOURS = 10
@@ -79,9 +81,13 @@ class Router:
         """The number of parts."""
         return len(self.layers[-1])
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each non-zero vector, all parts from the most probable down."""
-        return np.argsort(-self._forward(directions(vectors)[:, : self.dimensions])[1], axis=1, kind="stable")
+    def probabilities(self, points: np.ndarray) -> np.ndarray:
+        """For each unit vector, the probability of every part."""
+        return softmax(self._forward(points)[1])
+
+    def best_part(self, points: np.ndarray) -> np.ndarray:
+        """The part under which each unit vector is filed."""
+        return self._forward(points)[1].argmax(axis=1)
 
     def _forward(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inner, inner_bias, outer, outer_bias = self.layers
@@ -110,3 +116,34 @@ class Router:
             gradients = points[batch].T @ blame, blame.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)
             optimiser.step(0.01 * (1 - step / _TRAINING_STEPS), *gradients)
         return router
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router of two levels: each part of the ``root`` is divided by its own one of the ``branches``."""
+
+    root: Router
+    branches: tuple[Router, ...]
+
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors."""
+        return self.root.dimensions
+
+    @property
+    def parts(self) -> int:
+        """The number of parts of all branches together."""
+        return sum(branch.parts for branch in self.branches)
+
+    def probabilities(self, points: np.ndarray) -> np.ndarray:
+        """For each unit vector, the probability of every part: that of its branch times its own within that."""
+        shares = zip(self.root.probabilities(points).T, self.branches)
+        return np.hstack([share[:, None] * branch.probabilities(points) for share, branch in shares])
+
+    def best_part(self, points: np.ndarray) -> np.ndarray:
+        """The best part of the best branch, which takes two networks for each unit vector however many there are."""
+        chosen = self.root.best_part(points)
+        parts = offsets_of(np.array([branch.parts for branch in self.branches]))[chosen]
+        for number in np.unique(chosen):
+            parts[chosen == number] += self.branches[number].best_part(points[chosen == number])
+        return parts

@@ -55,6 +55,21 @@ def test_clustered_vectors_need_few_probes_although_only_a_sample_is_fitted(spar
     assert max(row.probe for row in found) <= 8
 
 
+def test_more_parts_than_one_sample_can_fill_are_learned_in_two_levels(spark):
+    points = clustered(9000)
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = usable_vectors(embeddings(spark, list(vectors.items())))
+    index = PartitionIndex.build(rows, parts=64, sample_rows=800)
+    assert index.sizes.sum() == 9000 and np.count_nonzero(index.sizes) > 50
+    found = bag(index.search(rows.where("id % 30 = 1"), k=10, probes=8), *RESULT)
+    assert recall(found, brute_force(vectors, range(1, 9000, 30), 10)) >= 0.9
+
+
+def test_an_empty_index_of_two_levels_has_one_empty_part(spark):
+    assert PartitionIndex.build(usable_vectors(embeddings(spark, [])), parts=4096).sizes.tolist() == [0]
+
+
 def test_visiting_every_part_is_exact_even_in_shards_and_with_a_third_of_the_rows_equal(spark):
     points = clustered(900)
     points[::3] = points[0] * 2
