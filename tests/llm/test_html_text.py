@@ -95,7 +95,9 @@ def test_any_markup_gives_tidy_lines(fragments):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("broken", ["<a ", "<!--", "<a b='", "<a = ", "<", "</", "<![", "&#1", "<script>", "<b><h2>Comments"])
+@pytest.mark.parametrize(
+    "broken", ["<a ", "<!--", "<a b='", "<a = ", "<", "</", "<![", "&#1", "<script>", "<b><h2>Comments"]
+)
 def test_unterminated_markup_takes_no_quadratic_time(broken):
     started = time.process_time()
     assert main_text(f"<article><p>Kept.</p></article><footer>{broken * 50_000}") == "Kept."
