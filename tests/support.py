@@ -87,8 +87,10 @@ def physical_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def stages_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
-    """Once the block ends, the rows that each of its stages has read from files and has written to a shuffle."""
+def stages_run(
+    spark: SparkSession, metrics: tuple[str, ...] = ("inputRecords", "shuffleWriteRecords")
+) -> Iterator[list[tuple[int, ...]]]:
+    """Once the block ends, figures of each of its stages: by default the rows read from files and those shuffled."""
     context, stages = spark.sparkContext, []
     context.setJobGroup(group := uuid.uuid4().hex, "measured")
     try:
@@ -99,7 +101,7 @@ def stages_run(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
     scheduler.listenerBus().waitUntilEmpty()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     attempts = map(scheduler.statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids)))
-    stages += [(attempt.inputRecords(), attempt.shuffleWriteRecords()) for attempt in attempts]
+    stages += [tuple(getattr(attempt, metric)() for metric in metrics) for attempt in attempts]
 
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
