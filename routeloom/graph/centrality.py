@@ -1,12 +1,18 @@
 """How central each airport is: by PageRank, by the dense core it belongs to, and by its reach."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.core.frames import union_all
 from routeloom.core.joins import RepeatedJoin, lookup_join
+from routeloom.core.sizing import sized_for_join
 from routeloom.core.storage import Workspace
-from routeloom.graph.links import nodes_of, partnerships
+from routeloom.graph.blocks import Block, BlockGraph
+from routeloom.graph.links import both_ways, linked_pairs, nodes_of
 
 _PAGERANK_STEPS_PER_SAVE = 6
 _CORE_STEPS_PER_SAVE = 3
@@ -57,25 +63,56 @@ def airport_core_numbers(links: DataFrame, airports: DataFrame) -> DataFrame:
     by it are asked again, so the tail of a long chain does not cost a pass over all links per step.
     """
     workspace = Workspace(links.sparkSession, "cores")
-    edges = workspace.save(partnerships(links))
+    pairs = workspace.save(linked_pairs(links).select("source", "dest"))
+    edges, has_fallen = both_ways(pairs), F.col("core") < F.col("before")
     partners, size = workspace.save_counted(edges.groupBy("source").agg(F.count("*").alias("core")))
-    cores, fallen, has_fallen = partners, size, F.col("core") < F.col("before")
+    cores, fallen = partners, size
+    with BlockGraph(pairs) as graph:
+        unbounded = graph.step(partial(_announce, np.iinfo(np.int32).max), {}, ["estimates"])
+        state = workspace.save(graph.step(_core_step, {"estimates": unbounded}, ["estimates", "cores"]))
+        while fallen > _BUSY_SHARE * size:
+            told = state
+            for _ in range(_CORE_STEPS_PER_SAVE - 1):
+                told = graph.step(_core_step, {"estimates": told}, ["estimates"])
+            state = workspace.save(graph.step(_core_step, {"estimates": told, "cores": state}, ["estimates", "cores"]))
+            listed = graph.table(_core_table, {"cores": state}, "source long, core long, before long")
+            cores, fallen = workspace.save_measured(listed, F.count_if(has_fallen))
+            workspace.keep_only(pairs, partners, cores, state)
     with RepeatedJoin(edges, "source") as outgoing:
         while fallen:
-            current = lowered = cores.select("source", "core")
-            if fallen > _BUSY_SHARE * size:
-                for _ in range(_CORE_STEPS_PER_SAVE):
-                    lowered = _h_index(outgoing.join(lowered, sized_like=partners), "dest")
-            else:
-                lowered = _reconsidered(outgoing, cores.where(has_fallen), current, edges)
+            current = cores.select("source", "core")
+            lowered = _reconsidered(outgoing, cores.where(has_fallen), current, edges, size)
             compared = current.union(lowered).groupBy("source").agg(F.min("core"), F.max("core"))
             cores, fallen = workspace.save_measured(compared.toDF("source", "core", "before"), F.count_if(has_fallen))
-            workspace.keep_only(edges, partners, cores)
-    workspace.discard(edges)
+            workspace.keep_only(pairs, partners, cores)
+    workspace.keep_only(partners, cores)
     numbers = cores.select("source", "core").toDF("airport_id", "core_number")
     return _per_airport(airports, partners.toDF("airport_id", "partners"), numbers)
 
 
+def _announce(cores: np.ndarray | int, block: Block) -> None:
+    for lane in 0, 1:
+        block.send("estimates", lane, np.arange(len(block.nodes)), cores, partners=np.ones(len(block.nodes)))
+
+
+def _core_step(block: Block) -> None:
+    """Lower every estimate to the h-index of the partners' ones, and keep it beside the one last kept."""
+    heard = (block.deliver(lane, sent, "partners") for lane, sent in block.lanes("estimates").items())
+    places, estimates, counts = map(np.concatenate, zip(*heard))
+    partners = block.totals(places, counts).astype(np.int64)
+    # Each airport has a run of cells, one for every k from its number of partners down to 1.
+    ends, owners = np.cumsum(partners), np.repeat(np.arange(len(partners)), partners)
+    cells = np.bincount(ends[places] - np.minimum(estimates, partners[places]), counts, len(owners))
+    at_least, k = np.cumsum(cells) - (ends - partners)[owners], ends[owners] - np.arange(len(owners))
+    cores = block.totals(owners, at_least >= k).astype(np.int64)
+    block.keep("cores", core=cores, before=block.read("cores").get("core", cores))
+    _announce(cores, block)
+
+
+def _core_table(block: Block) -> pa.Table:
+    return pa.table({"source": block.nodes, **block.read("cores")})
+
+
 def _h_index(estimates: DataFrame, airport: str) -> DataFrame:
     """For each airport, the largest k such that k of its rows have a ``core`` of at least k.
 
@@ -86,12 +123,15 @@ def _h_index(estimates: DataFrame, airport: str) -> DataFrame:
     return supported.groupBy(airport).max("core").toDF("source", "core")
 
 
-def _reconsidered(outgoing: RepeatedJoin, fallen: DataFrame, cores: DataFrame, edges: DataFrame) -> DataFrame:
-    """New estimates for the airports with a partner whose estimate has just dropped below their own."""
-    drops = outgoing.join(fallen).groupBy("dest").agg(F.min("core"), F.max("before")).toDF("source", "to", "from")
-    concerned = drops.join(cores, "source").where((F.col("to") < F.col("core")) & (F.col("core") <= F.col("from")))
-    asked = outgoing.join(concerned.select("source"), sized_like=cores)
-    answers = lookup_join(asked, cores.toDF("dest", "core"), "dest", skewed_like=edges, spread_by=["source"])
+def _reconsidered(
+    outgoing: RepeatedJoin, fallen: DataFrame, cores: DataFrame, edges: DataFrame, size: int
+) -> DataFrame:
+    """New estimates for those of ``size`` airports with a partner whose estimate has just dropped below their own."""
+    drops = outgoing.join(fallen, rows=size).groupBy("dest").agg(F.min("core"), F.max("before"))
+    concerned = drops.toDF("source", "to", "from").join(sized_for_join(cores, size), "source")
+    concerned = concerned.where((F.col("to") < F.col("core")) & (F.col("core") <= F.col("from")))
+    asked = outgoing.join(concerned.select("source"), rows=size)
+    answers = lookup_join(asked, cores.toDF("dest", "core"), "dest", skewed_like=edges, spread_by=["source"], rows=size)
     return _h_index(answers, "source")
 
 

@@ -35,3 +35,19 @@ def test_betweenness_is_exact_around_linked_hubs_with_extreme_ids(spark):
     nodes = set(sum(links, ()))
     exact = betweenness(neighbours(links), nodes)
     assert by_key(scores.select("airport_id", "betweenness")) == pytest.approx({node: exact[node] for node in nodes})
+
+
+def test_core_numbers_do_not_broadcast_estimates_that_merely_compress_well(spark, monkeypatch):
+    triangles = [(start + a, start + b) for start in range(100, 6100, 3) for a, b in combinations(range(3), 2)]
+    links = literal_table(spark, [*triangles, *pairwise([*range(5), 100])], LINKS)
+    plans, save_measured = [], Workspace.save_measured
+
+    def recording(workspace, df, metric):
+        plans.append(physical_plan(df))
+        return save_measured(workspace, df, metric)
+
+    monkeypatch.setattr(Workspace, "save_measured", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        cores = centrality.airport_core_numbers(links, links.selectExpr("explode(array(source, dest)) AS airport_id"))
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+    assert by_key(cores.groupBy("core_number").count()) == {1: 5, 2: 6000}
