@@ -3,10 +3,11 @@
 Except for :func:`codeshare_share`, these take the routes between two different, known airports.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.core.joins import lookup_join
+from routeloom.core.joins import aggregate_in_tasks, lookup_join
+from routeloom.core.sizing import task_count
 from routeloom.core.storage import Workspace
 from routeloom.functions.aggregates import commonest, percent, total
 from routeloom.operators.cleaning import clean_routes
@@ -26,14 +27,13 @@ def with_market(routes: DataFrame) -> DataFrame:
 
 def _offers(routes: DataFrame) -> DataFrame:
     """Each airline of each market once, with its rows in either direction and whether any is direct."""
-    return (
-        with_market(routes)
-        .groupBy(*MARKET, "airline")
-        .agg(
-            F.count_if("a_to_b").alias("rows_out"),
-            F.count_if(~F.col("a_to_b")).alias("rows_back"),
-            F.bool_or(is_direct()).alias("direct"),
-        )
+    return aggregate_in_tasks(
+        with_market(routes),
+        MARKET,
+        ["airline"],
+        F.count_if("a_to_b").alias("rows_out"),
+        F.count_if(~F.col("a_to_b")).alias("rows_back"),
+        F.bool_or(is_direct()).alias("direct"),
     )
 
 

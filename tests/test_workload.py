@@ -71,3 +71,13 @@ def test_small_batches_are_broadcast_to_routes_that_shuffle_to_their_other_end(s
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
         current = history.incremental_refresh(spark, folder)
         assert_matches_sql(current, open_duckdb(folder), history_sql.INCREMENTAL_REFRESH)
+
+
+def test_a_few_unknown_ids_are_dropped_without_shuffling_the_routes(spark, folder, small_limits):
+    with stages_run(spark) as stages:
+        inputs.flown(spark, folder).count()
+    assert max(shuffled for _, shuffled in stages) < ROUTES / 2
+
+
+def test_competition_is_counted_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
+    assert grouping_tasks(spark, folder, markets.market_competition, markets_sql.MARKET_COMPETITION) > 16
