@@ -57,22 +57,16 @@ def one_way_routes(routes: DataFrame) -> DataFrame:
     """The routes that an airline offers without a return, and how many other airlines do offer one."""
     offers = _offers(routes).drop("direct")
     flies_out, flies_back = F.col("rows_out") > 0, F.col("rows_back") > 0
-    unbalanced_markets = (
-        offers.groupBy(*MARKET)
-        .agg(
-            F.count_if(flies_out).alias("airlines_out"),
-            F.count_if(flies_back).alias("airlines_back"),
-            F.bool_or(flies_out != flies_back).alias("unbalanced"),
-        )
-        .where("unbalanced")
-    )
+    # The window holds one row per airline.
+    market = Window.partitionBy(*MARKET)
+    counts = {"airlines_out": F.count_if(flies_out).over(market), "airlines_back": F.count_if(flies_back).over(market)}
 
     def by_direction(if_out: str, if_back: str, name: str):
         return F.when(flies_out, F.col(if_out)).otherwise(F.col(if_back)).alias(name)
 
     return (
-        offers.where(flies_out != flies_back)
-        .join(unbalanced_markets, MARKET)
+        offers.withColumns(counts)
+        .where(flies_out != flies_back)
         .select(
             "airline",
             by_direction("airport_a", "airport_b", "source_airport_id"),

@@ -81,3 +81,8 @@ def test_a_few_unknown_ids_are_dropped_without_shuffling_the_routes(spark, folde
 
 def test_competition_is_counted_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
     assert grouping_tasks(spark, folder, markets.market_competition, markets_sql.MARKET_COMPETITION) > 16
+
+
+def test_one_way_routes_are_found_in_the_tasks_that_group_them(spark, folder, small_limits):
+    assert grouping_tasks(spark, folder, markets.one_way_routes, markets_sql.ONE_WAY_ROUTES) > 16
+    assert "Inner" not in physical_plan(markets.one_way_routes(spark, folder))
