@@ -29,30 +29,44 @@ def airport_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float =
     """
     workspace = Workspace(links.sparkSession, "pagerank")
     links = workspace.save(links)
-    ends = union_all([links.select("source", "routes"), links.select(F.col("dest").alias("source"))])
-    airports, size = workspace.save_counted(ends.groupBy("source").agg(F.sum("routes").alias("departures")))
-    chance = (F.col("routes") / F.col("departures") * damping).alias("chance")
-    moves = workspace.save(lookup_join(links, airports, "source", spread_by=["dest"]).select("source", "dest", chance))
-
-    scores = airports.select("source", F.lit(1.0).alias("score"))
-    jumps = airports.select("source", F.lit(1 - damping).alias("score"))
-    arriving, summed = F.col("chance") * F.col("score"), F.sum("score").alias("score")
-    decay = damping**_PAGERANK_STEPS_PER_SAVE
-    error = float(size > 0)
-    with RepeatedJoin(moves, "source") as outgoing:
+    step, decay, error = partial(_pagerank_step, damping), damping**_PAGERANK_STEPS_PER_SAVE, np.inf
+    with BlockGraph(links, weight="routes") as graph:
+        state = workspace.save(graph.step(_pagerank_start, {}, ["shares", "scores"]))
         while error > tolerance / 4:
-            stepped = scores
-            for _ in range(_PAGERANK_STEPS_PER_SAVE):
-                flows = jumps.union(outgoing.join(stepped, sized_like=scores).select("dest", arriving))
-                stepped = flows.groupBy("source").agg(summed)
-            compared = union_all([flows, scores.select("source", F.col("score").alias("before"))]).groupBy("source")
-            compared = compared.agg(summed, F.max("before").alias("before"))
-            scores, change = workspace.save_measured(compared, F.max(F.abs(F.col("before") / F.col("score") - 1)))
-            workspace.keep_only(airports, moves, scores)
-            error = change * decay / (1 - decay)
-    workspace.keep_only(airports, scores)
-    overall = scores.agg(summed).first().score
-    return scores.select(F.col("source").alias("airport_id"), (F.col("score") / overall).alias("score"))
+            stepped = state
+            for _ in range(_PAGERANK_STEPS_PER_SAVE - 1):
+                stepped = graph.step(step, {"shares": stepped}, ["shares"])
+            state = workspace.save(graph.step(step, {"shares": stepped, "scores": state}, ["shares", "scores"]))
+            listed = graph.table(_pagerank_table, {"scores": state}, "airport_id long, score double, change double")
+            scores, change = workspace.save_measured(listed, F.max("change"))
+            workspace.keep_only(state, scores)
+            error = (change or 0) * decay / (1 - decay)
+    workspace.keep_only(scores)
+    (overall,) = scores.agg(F.sum("score")).first()
+    return scores.select("airport_id", (F.col("score") / overall).alias("score"))
+
+
+def _pagerank_start(block: Block) -> None:
+    _share_out(block, np.ones(len(block.nodes)))
+
+
+def _pagerank_step(damping: float, block: Block) -> None:
+    scores = np.full(len(block.nodes), 1.0 - damping)
+    for lane, sent in block.lanes("shares").items():
+        places, _, shares = block.deliver(lane, sent, "share")
+        scores += damping * block.totals(places, shares)
+    _share_out(block, scores)
+
+
+def _share_out(block: Block, scores: np.ndarray) -> None:
+    """Keep the scores with their change since the last kept ones, and send on each one's share per departing route."""
+    block.keep("scores", score=scores, change=np.abs(block.read("scores").get("score", scores) / scores - 1))
+    departing = np.flatnonzero(block.outgoing_weights)
+    block.send("shares", 0, departing, share=scores[departing] / block.outgoing_weights[departing])
+
+
+def _pagerank_table(block: Block) -> pa.Table:
+    return pa.table({"airport_id": block.nodes, **block.read("scores")})
 
 
 def airport_core_numbers(links: DataFrame, airports: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def test_core_numbers_do_not_broadcast_estimates_that_merely_compress_well(spark
         cores = centrality.airport_core_numbers(links, links.selectExpr("explode(array(source, dest)) AS airport_id"))
     assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
     assert by_key(cores.groupBy("core_number").count()) == {1: 5, 2: 6000}
+
+
+def test_pagerank_shuffles_the_links_once_for_all_iterations(spark, no_broadcast):
+    links = random_links(3000, 30_000)
+    with stages_run(spark) as stages:
+        centrality.airport_pagerank(literal_table(spark, links, LINKS).selectExpr("*", "1 + source % 3 AS routes"))
+    assert sum(shuffled for _, shuffled in stages) < 3 * len(links)
+    assert centrality.airport_pagerank(literal_table(spark, [], f"{LINKS}, routes long")).count() == 0
