@@ -82,7 +82,8 @@ def airport_carrier_concentration(routes: DataFrame) -> DataFrame:
 
     An offer is one airline flying to one destination, however often it is listed.
     """
-    by_airline = routes.select(*ROUTE_KEY).distinct().groupBy("source_airport_id", "airline").count()
+    station = ["source_airport_id", "airline"]
+    by_airline = aggregate_in_tasks(routes, station, ["dest_airport_id"]).groupBy(*station).count()
     offers = F.sum("count")
     return by_airline.groupBy(F.col("source_airport_id").alias("airport_id")).agg(
         offers.alias("offers"),

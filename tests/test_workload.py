@@ -86,3 +86,8 @@ def test_competition_is_counted_in_as_many_tasks_as_the_routes_call_for(spark, f
 def test_one_way_routes_are_found_in_the_tasks_that_group_them(spark, folder, small_limits):
     assert grouping_tasks(spark, folder, markets.one_way_routes, markets_sql.ONE_WAY_ROUTES) > 16
     assert "Inner" not in physical_plan(markets.one_way_routes(spark, folder))
+
+
+def test_offers_are_told_apart_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
+    query, sql = markets.airport_carrier_concentration, markets_sql.AIRPORT_CARRIER_CONCENTRATION
+    assert grouping_tasks(spark, folder, query, sql) > 16
