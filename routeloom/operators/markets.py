@@ -102,10 +102,13 @@ def airline_overlap(routes: DataFrame, lineup_size: int = _LINEUP_SIZE) -> DataF
     ``lineup_size`` airlines is cut into blocks, and each pair of blocks is a piece of work of its own.
     """
     workspace = Workspace(routes.sparkSession, "overlap")
-    presence = workspace.save(with_market(routes).select(*MARKET, "airline").distinct())
-    crowded = presence.groupBy(*MARKET).agg(F.ceil(F.count("*") / lineup_size).alias("blocks"))
+    presence = workspace.save(aggregate_in_tasks(with_market(routes), MARKET, ["airline"]))
+    tasks = task_count(presence)
+    by_market = presence.repartition(tasks, *MARKET).groupBy(*MARKET)
+    crowded = by_market.agg(F.ceil(F.count("*") / lineup_size).alias("blocks"))
     blocked = lookup_join(presence, workspace.save(crowded.where(F.col("blocks") > 1)), MARKET, "left")
     blocked = blocked.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("airline"), "blocks"))
+    blocked = blocked.repartition(tasks, *MARKET, "block")
     lineups = blocked.groupBy(*MARKET, "blocks", "block").agg(F.sort_array(F.collect_list("airline")).alias("lineup"))
     meetings = _meetings_within(lineups).unionByName(_meetings_between(lineups.where(F.col("blocks") > 1)))
     shared = meetings.groupBy(

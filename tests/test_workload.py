@@ -91,3 +91,7 @@ def test_one_way_routes_are_found_in_the_tasks_that_group_them(spark, folder, sm
 def test_offers_are_told_apart_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
     query, sql = markets.airport_carrier_concentration, markets_sql.AIRPORT_CARRIER_CONCENTRATION
     assert grouping_tasks(spark, folder, query, sql) > 16
+
+
+def test_lineups_are_gathered_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
+    assert grouping_tasks(spark, folder, markets.airline_overlap, markets_sql.AIRLINE_OVERLAP) > 16
