@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from routeloom.core.frames import union_all
 from routeloom.core.joins import RepeatedJoin, lookup_join
+from routeloom.core.sizing import task_count
 from routeloom.core.storage import Workspace
 from routeloom.functions.aggregates import total
 from routeloom.graph.links import annotate_ends, name_groups, partnerships, relabel
 
+_DEGREE_PER_SLICE = 100_000
+
 
 def airport_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each linked airport's community. The same links always give the same split.
@@ -73,7 +76,7 @@ def _move_nodes(
         for sweep, seed in enumerate(seeds):
             # After the first sweep a quarter of the nodes rest, which breaks cycles of moves.
             awake = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(4)) > 0 if sweep else F.lit(True)
-            chosen = _best_labels(_options(outgoing, nodes), ends, awake)
+            chosen = _best_labels(_options(outgoing, nodes, task_count(between_nodes)), ends, awake)
             moved, quality = workspace.save_measured(chosen, _exact_sum(F.col("quality")))
             gain = quality - best_quality
             if sweep and gain > 0:
@@ -86,13 +89,18 @@ def _move_nodes(
     return best.select("node", "label")
 
 
-def _options(outgoing: RepeatedJoin, nodes: DataFrame) -> DataFrame:
-    """Each node's own community and those of its partners, with the ``weight`` of its edges into each."""
+def _options(outgoing: RepeatedJoin, nodes: DataFrame, tasks: int) -> DataFrame:
+    """Each node's own community and those of its partners, with the ``weight`` of its edges into each.
+
+    A node's options meet in one task, a hub's in several, so only the best of each task is shuffled again.
+    """
     groups = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), (F.count("*") == 1).alias("lone"))
     placed = lookup_join(nodes.drop("quality"), groups, "label", spread_by=["node"])
     senders = placed.drop("degree").withColumnRenamed("node", "source")
     offered = outgoing.join(senders, sized_like=nodes).withColumnRenamed("dest", "node")
-    options = union_all([placed, offered]).groupBy(*placed.columns)
+    slices = F.ceil(F.col("degree") / _DEGREE_PER_SLICE)
+    options = union_all([placed, offered]).withColumn("slice", F.pmod(F.hash("label"), slices))
+    options = options.repartition(tasks, "node", "slice").groupBy(*placed.columns, "slice")
     return options.agg(total("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("is_own"))
 
 

@@ -95,3 +95,17 @@ def test_offers_are_told_apart_in_as_many_tasks_as_the_routes_call_for(spark, fo
 
 def test_lineups_are_gathered_in_as_many_tasks_as_the_routes_call_for(spark, folder, small_limits):
     assert grouping_tasks(spark, folder, markets.airline_overlap, markets_sql.AIRLINE_OVERLAP) > 16
+
+
+def test_a_sweep_of_communities_shuffles_one_best_option_per_node(spark, monkeypatch):
+    best_labels, tasks_per_node = communities._best_labels, []
+
+    def recording(options, *arguments):
+        tasks_per_node.append(options.selectExpr("node", "spark_partition_id()").distinct().count())
+        tasks_per_node[-1] /= options.select("node").distinct().count()
+        return best_labels(options, *arguments)
+
+    monkeypatch.setattr(communities, "_best_labels", recording)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        communities.airport_communities(random_pairs(spark, 40, 200), min_gain=1)
+    assert set(tasks_per_node) == {1}
