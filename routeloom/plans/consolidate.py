@@ -9,10 +9,10 @@ from routeloom.core.frames import rows_of
 from routeloom.core.joins import lookup_join
 from routeloom.core.storage import Workspace, write_table
 from routeloom.graph.components import network_components
-from routeloom.operators.merging import join_endpoints
+from routeloom.operators.merging import end_ids, join_endpoints
 from routeloom.operators.places import TWIN_METRES, plausible_positions
 from routeloom.operators.spatial import close_pairs
-from routeloom.schemas import AIRPORT_ATTRIBUTES, AIRPORTS, ROLES, ROUTES
+from routeloom.schemas import AIRPORT_ATTRIBUTES, AIRPORTS, ROLES, ROUTE_ENDS, ROUTES
 
 
 class Consolidation(NamedTuple):
@@ -49,11 +49,21 @@ def consolidate_airports(
     own_masters = mapping.where(F.col("airport_id") == F.col("master_id"))
     masters = numbered.where(F.col("row") == 1).join(own_masters, "airport_id", "left_semi").select(*AIRPORTS.names)
 
-    new_ids = {f"{role}_airport_id": F.col(f"{role}_master_id") for role in ROLES}
-    repointed = join_endpoints(routes, mapping, "inner").withColumns(new_ids).select(*ROUTES.names)
+    repointed = _repointed(routes, mapping)
     return Consolidation(write_table(masters, f"{folder}/masters"), mapping, write_table(repointed, f"{folder}/routes"))
 
 
+def _repointed(routes: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The routes between known airports, with their masters' ids. Only ids that change or are unknown are joined."""
+    used = end_ids(routes).join(mapping, "airport_id", "left").withColumn("known", F.isnotnull("master_id"))
+    exceptions = used.where(~F.col("master_id").eqNullSafe(F.col("airport_id")))
+    exceptions = Workspace(routes.sparkSession, "repointing").save(exceptions)
+    joined = join_endpoints(routes.dropna(subset=list(ROUTE_ENDS)), exceptions)
+    new_ids = {end: F.coalesce(f"{role}_master_id", end) for role, end in zip(ROLES, ROUTE_ENDS)}
+    known = joined.where("source_known IS NOT FALSE AND dest_known IS NOT FALSE")
+    return known.withColumns(new_ids).select(*ROUTES.names)
+
+
 def _namesake_links(airports: DataFrame, max_metres: int) -> DataFrame:
     """Links that connect close namesakes. Those at one position link to their smallest id, not all to each other."""
     spot = ["name", "latitude", "longitude"]
@@ -62,5 +72,7 @@ def _namesake_links(airports: DataFrame, max_metres: int) -> DataFrame:
     named = workspace.save(named)
     spots = workspace.save(named.groupBy(*spot).agg(F.min("airport_id").alias("first")))
     at_one_spot = lookup_join(named, spots, spot, spread_by=["airport_id"]).select("first", "airport_id")
-    nearby = close_pairs(spots, "first", max_metres, alike=["name"]).select("first", "other")
+    shared_names = workspace.save(spots.groupBy("name").count().where(F.col("count") > 1).select("name"))
+    namesakes = workspace.save(lookup_join(spots, shared_names, "name", "left_semi", spread_by=["first"]))
+    nearby = close_pairs(namesakes, "first", max_metres, alike=["name"]).select("first", "other")
     return at_one_spot.union(nearby).toDF("source", "dest").where(F.col("source") != F.col("dest"))

@@ -109,3 +109,10 @@ def test_a_sweep_of_communities_shuffles_one_best_option_per_node(spark, monkeyp
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         communities.airport_communities(random_pairs(spark, 40, 200), min_gain=1)
     assert set(tasks_per_node) == {1}
+
+
+def test_routes_are_repointed_without_a_shuffle(spark, folder, small_limits):
+    with stages_run(spark) as stages:
+        overview = places.consolidate_airports(spark, folder)
+    assert max(shuffled for _, shuffled in stages) < ROUTES / 2
+    assert_matches_sql(overview, open_duckdb(folder), places_sql.CONSOLIDATE_AIRPORTS)
