@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routeloom.core.frames import computed_once, union_all
 from routeloom.core.joins import lookup_join
+from routeloom.core.sizing import task_count
 from routeloom.core.storage import Workspace
 from routeloom.functions.geo import AXES, EARTH_RADIUS_KM, haversine_km, position, unit_vector, whole_metres
 
@@ -94,22 +95,34 @@ def join_nearest(points: DataFrame, sites: DataFrame, label: str, leaf_sites: in
             break
         candidates = _prune(lookup_join(kept.where("divided").withColumnRenamed("cube", "parent"), tree, "parent"))
 
-    members = memberships.select("cube", label, *_PLACE).toDF("cube", label, "site_latitude", "site_longitude")
-    distance = whole_metres(haversine_km(position(), position("site_"))).alias("distance_m")
-    met = lookup_join(union_all(leaves), members, "cube").select(*_PLACE, F.struct(distance, label).alias("site"))
+    def measured(site: Column) -> Column:
+        distance = whole_metres(haversine_km(position(), (site["latitude"], site["longitude"])))
+        return F.struct(distance.alias("distance_m"), site[label].alias(label))
+
+    met = lookup_join(union_all(leaves), _leaf_lists(memberships, tree.where(divided), label, leaf_sites), "cube")
+    met = met.select(*_PLACE, F.array_min(F.transform("sites", measured)).alias("site"))
     nearest = met.groupBy(*_PLACE).agg(F.min("site").alias("site"))
     nearest = workspace.save(nearest.select(*_PLACE, f"site.{label}", "site.distance_m"))
     workspace.keep_only(nearest)
     return lookup_join(points, nearest, _PLACE, "left").select(*points.columns, label, "distance_m")
 
 
+def _leaf_lists(memberships: DataFrame, parents: DataFrame, label: str, length: int) -> DataFrame:
+    """The ``sites`` of each undivided ``cube``, in lists of bounded length. A point meets a whole list in one row."""
+    members = lookup_join(memberships, parents.select("cube"), "cube", "left_anti", spread_by=_PLACE)
+    page = F.floor((F.row_number().over(Window.partitionBy("cube").orderBy(*_PLACE)) - 1) / max(length, 1))
+    pages = members.withColumn("page", page).groupBy("cube", "page")
+    return pages.agg(F.collect_list(F.struct(*_PLACE, label)).alias("sites")).drop("page")
+
+
 def _on_levels(located: DataFrame, levels: list[int]) -> DataFrame:
     return located.withColumn("per_axis", F.explode(F.lit(levels))).withColumn("cube", cube(F.col("per_axis")))
 
 
 def _tree_memberships(sites: DataFrame, divided: Column, workspace: Workspace) -> tuple[DataFrame, list[int]]:
     """Each site in every ``cube`` from the root down to its leaf, and the levels that the tree has."""
-    cubes = _on_levels(sites, _LEVELS).groupBy("cube", "per_axis").agg(F.count("*").alias("sites"))
+    cubes = _on_levels(sites.repartition(task_count(sites), *_PLACE), _LEVELS)
+    cubes = cubes.groupBy("cube", "per_axis").agg(F.count("*").alias("sites"))
     parents, finest = workspace.save_measured(cubes.where(divided), F.max("per_axis"))
     levels = _LEVELS[: _LEVELS.index(finest) + 2] if finest else _LEVELS[:1]
     parts = _on_levels(sites, levels).where(F.col("per_axis") > 1)

@@ -116,3 +116,13 @@ def test_routes_are_repointed_without_a_shuffle(spark, folder, small_limits):
         overview = places.consolidate_airports(spark, folder)
     assert max(shuffled for _, shuffled in stages) < ROUTES / 2
     assert_matches_sql(overview, open_duckdb(folder), places_sql.CONSOLIDATE_AIRPORTS)
+
+
+def test_the_nearest_site_is_found_without_sorting_a_row_per_point_and_site(spark, folder):
+    airports = inputs.airports(spark, folder)
+    points, sites = airports.select("latitude", "longitude"), airports.where("airport_id < 1000")
+    with stages_run(spark, ("peakExecutionMemory",)) as few:
+        spatial.join_nearest(points, sites.limit(2), "airport_id", leaf_sites=2000)
+    with stages_run(spark, ("peakExecutionMemory",)) as many:
+        spatial.join_nearest(points, sites, "airport_id", leaf_sites=2000)
+    assert max(many)[0] - max(few)[0] < 2**25
