@@ -5,16 +5,18 @@ already. Two airports score the product of their affinities in the common circle
 regional base so counts for much, and a world hub for little.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.core.joins import lookup_join
+from routeloom.core.frames import struct_of, union_all
+from routeloom.core.joins import aggregate_in_tasks, lookup_join
 from routeloom.core.storage import Workspace
 from routeloom.graph.connections import detours
 from routeloom.graph.links import both_ways, linked_pairs
 from routeloom.models.evaluation import Evaluated, is_held_out, report
 
 _SORTABLE_PARTNERS = 100_000
+_PAGE_PLACES = 32
 
 
 def suggest(pairs: DataFrame, k: int = 5, sortable_partners: int = _SORTABLE_PARTNERS) -> DataFrame:
@@ -33,20 +35,38 @@ def suggest(pairs: DataFrame, k: int = 5, sortable_partners: int = _SORTABLE_PAR
     circles = lookup_join(circles, sizes, "via", skewed_like=partners.toDF("via", "member"))
     circles = workspace.save(_with_place(workspace.save(circles), sortable_partners))
 
-    affinity = F.col("known") / F.col("size")
-    head = F.explode(F.sequence(F.lit(1), F.least("size", F.col("known") + k))).alias("place")
-    asked = circles.select(F.col("member").alias("source"), "via", affinity.alias("own"), head)
-    listed = circles.select("via", "place", F.col("member").alias("dest"), affinity.alias("other"))
-    candidates = lookup_join(asked, listed, ["via", "place"]).where(F.col("source") != F.col("dest"))
-    scores = candidates.groupBy("source", "dest").agg(F.max(F.col("own") * F.col("other")).alias("score"))
+    scores = aggregate_in_tasks(
+        union_all([_candidates(circles, k), partners]),
+        ["source"],
+        ["dest"],
+        F.max("score").alias("score"),
+        F.bool_or(F.isnull("score")).alias("is_partner"),
+        skewed_like=circles.withColumnRenamed("member", "source"),
+        growth=k,
+    )
     rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("score"), "dest"))
-    best = scores.join(partners, ["source", "dest"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= k)
+    best = scores.where(~F.col("is_partner")).withColumn("rank", rank).where(F.col("rank") <= k)
     best = best.select("source", F.col("rank").cast("long"), "dest", "score")
     suggestions = workspace.save(best.toDF("airport_id", "rank", "suggested_airport_id", "score"))
     workspace.keep_only(suggestions)
     return suggestions
 
 
+def _candidates(circles: DataFrame, k: int) -> DataFrame:
+    """Each member as ``source``, with the head of its circle as ``dest``, which it fetches a page at a time."""
+
+    def page_of(place: Column) -> Column:
+        return F.floor((place - 1) / _PAGE_PLACES)
+
+    affinity, head = F.col("known") / F.col("size"), F.least("size", F.col("known") + k)
+    asked = circles.drop("place").withColumn("page", F.explode(F.sequence(F.lit(0), page_of(head))))
+    entries = F.collect_list(struct_of(place="place", dest="member", other=affinity)).alias("entries")
+    pages = circles.groupBy("via", page_of(F.col("place")).alias("page")).agg(entries)
+    met = lookup_join(asked, pages, ["via", "page"], spread_by=["member"]).select(*asked.columns, F.inline("entries"))
+    met = met.where((F.col("place") <= head) & (F.col("member") != F.col("dest")))
+    return met.select(F.col("member").alias("source"), "dest", (affinity * F.col("other")).alias("score"))
+
+
 def _with_place(circles: DataFrame, sortable_partners: int) -> DataFrame:
     """Number each circle from 1 by falling ``known``. A hub's is numbered in blocks, which are then offset."""
     block = ["via", "known", "block"]

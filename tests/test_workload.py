@@ -126,3 +126,10 @@ def test_the_nearest_site_is_found_without_sorting_a_row_per_point_and_site(spar
     with stages_run(spark, ("peakExecutionMemory",)) as many:
         spatial.join_nearest(points, sites, "airport_id", leaf_sites=2000)
     assert max(many)[0] - max(few)[0] < 2**25
+
+
+def test_suggestions_shuffle_the_candidates_once(spark, no_broadcast):
+    pairs = random_pairs(spark, 1000, 10_000)
+    with stages_run(spark) as stages:
+        suggestions.suggest(pairs)
+    assert sum(shuffled > 8 * pairs.count() for _, shuffled in stages) == 1
