@@ -133,3 +133,8 @@ def test_suggestions_shuffle_the_candidates_once(spark, no_broadcast):
     with stages_run(spark) as stages:
         suggestions.suggest(pairs)
     assert sum(shuffled > 8 * pairs.count() for _, shuffled in stages) == 1
+
+
+def test_a_load_stages_and_stores_its_rows_compressed(spark, folder, shared_dir):
+    assert_matches_sql(serving.merge_and_load(spark, folder), open_duckdb(folder), serving_sql.MERGE_AND_LOAD)
+    assert {"".join(file.suffixes[-2:]) for file in Path(shared_dir).rglob("part-*")} == {".csv.gz", ".zstd.parquet"}
