@@ -138,3 +138,12 @@ def test_suggestions_shuffle_the_candidates_once(spark, no_broadcast):
 def test_a_load_stages_and_stores_its_rows_compressed(spark, folder, shared_dir):
     assert_matches_sql(serving.merge_and_load(spark, folder), open_duckdb(folder), serving_sql.MERGE_AND_LOAD)
     assert {"".join(file.suffixes[-2:]) for file in Path(shared_dir).rglob("part-*")} == {".csv.gz", ".zstd.parquet"}
+
+
+def test_verifying_a_load_merges_equal_routes_as_one_row(spark, folder, no_broadcast):
+    verified = serving.verify_load(spark, folder)
+    with stages_run(spark) as stages:
+        assert_matches_sql(verified, open_duckdb(folder), serving_sql.VERIFY_LOAD)
+    # Every route is listed twice, and those from the hub meet both of its rows.
+    from_hub = inputs.routes(spark, folder).where("source_airport_id = 1").count()
+    assert max(shuffled for _, shuffled in stages) <= (ROUTES + from_hub) / 2
