@@ -12,8 +12,6 @@ from routeloom.graph.links import annotate_ends, both_ways, linked_pairs, name_g
 from routeloom.operators.merging import airport_ids
 from routeloom.schemas import ROUTE_ENDS
 
-_POINTER_HOPS = 4
-
 
 def _priority(node: str, seed: int) -> Column:
     """A shuffled order of the nodes, without ties. Plain ids would be a worst case along a numbered chain."""
@@ -42,14 +40,16 @@ def connected_components(edges: DataFrame, workspace: Workspace, scope: tuple[st
 def _merge_with_neighbours(edges: DataFrame, scope: tuple[str, ...], seed: int, workspace: Workspace) -> DataFrame:
     first_neighbour = F.min_by("dest", _priority("dest", seed)).alias("next")
     pointers = workspace.save(both_ways(edges).groupBy(*scope, F.col("source").alias("node")).agg(first_neighbour))
-    walk = pointers
-    for _ in range(_POINTER_HOPS - 1):
-        arrived = walk.select(*scope, "node", F.col("next").alias("at"))
-        walk = lookup_join(arrived, pointers.toDF(*scope, "at", "next"), [*scope, "at"], spread_by=["node"])
+    # Two joins make four hops, because the second follows pointers that the first has doubled.
+    arrived = pointers.toDF(*scope, "node", "at")
+    doubled = lookup_join(arrived, pointers.toDF(*scope, "at", "next"), [*scope, "at"], spread_by=["node"])
+    doubled = workspace.save(doubled.select(*scope, "node", "at", "next"))
+    halfway = doubled.select(*scope, "node", F.col("next").alias("via"))
+    walk = lookup_join(halfway, doubled.toDF(*scope, "via", "at", "next"), [*scope, "via"], spread_by=["node"])
     # A walk ends by bouncing between two nodes that point to each other; both stand for the first of them.
     label = F.when(_priority("at", seed) < _priority("next", seed), F.col("at")).otherwise(F.col("next"))
     merges = workspace.save(walk.select(*scope, "node", label.alias("label")))
-    workspace.discard(pointers)
+    workspace.discard(pointers, doubled)
     return merges
 
 

@@ -147,3 +147,10 @@ def test_verifying_a_load_merges_equal_routes_as_one_row(spark, folder, no_broad
     # Every route is listed twice, and those from the hub meet both of its rows.
     from_hub = inputs.routes(spark, folder).where("source_airport_id = 1").count()
     assert max(shuffled for _, shuffled in stages) <= (ROUTES + from_hub) / 2
+
+
+def test_four_pointer_hops_take_two_joins(spark, no_broadcast):
+    chain = literal_table(spark, list(pairwise(range(AIRPORTS))), LINKS)
+    with Workspace(spark, "hops") as workspace, stages_run(spark) as stages:
+        components._merge_with_neighbours(chain, (), 0, workspace)
+    assert sum(shuffled >= AIRPORTS for _, shuffled in stages) <= 5
