@@ -14,7 +14,7 @@ def routes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's domestic and international routes."""
-    return breakdowns.routes_by_country(inputs.merged(spark, data_dir, "country"))
+    return breakdowns.routes_by_country(inputs.merged(spark, data_dir, "country", by_source=True))
 
 
 def routes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def equipment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airlines_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading airlines of every country."""
-    return rankings.top_airlines_per_country(inputs.merged(spark, data_dir, "country"))
+    return rankings.top_airlines_per_country(inputs.merged(spark, data_dir, "country", by_source=True))
 
 
 def airport_carrier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

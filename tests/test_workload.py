@@ -154,3 +154,9 @@ def test_four_pointer_hops_take_two_joins(spark, no_broadcast):
     with Workspace(spark, "hops") as workspace, stages_run(spark) as stages:
         components._merge_with_neighbours(chain, (), 0, workspace)
     assert sum(shuffled >= AIRPORTS for _, shuffled in stages) <= 5
+
+
+def test_countries_are_counted_without_sorting_the_merged_routes(spark, folder, no_broadcast):
+    counted = markets.routes_by_country(spark, folder)
+    assert "ShuffledHashJoin [source_airport_id" in physical_plan(counted)
+    assert_matches_sql(counted, open_duckdb(folder), markets_sql.ROUTES_BY_COUNTRY)
