@@ -1,14 +1,17 @@
 """How much the iterative graph jobs shuffle and broadcast."""
 
 import random
+import subprocess
+import sys
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark import cloudpickle
 
 from routeloom.core.frames import literal_table
 from routeloom.core.storage import Workspace
 from routeloom.graph import centrality
-from routeloom.graph.betweenness import airport_betweenness
+from routeloom.graph.betweenness import _advance, _retreat, airport_betweenness
 from tests.brute_force import betweenness, neighbours
 from tests.support import by_key, physical_plan, settings, stages_run
 
@@ -59,3 +62,9 @@ def test_pagerank_shuffles_the_links_once_for_all_iterations(spark, no_broadcast
         centrality.airport_pagerank(literal_table(spark, links, LINKS).selectExpr("*", "1 + source % 3 AS routes"))
     assert sum(shuffled for _, shuffled in stages) < 3 * len(links)
     assert centrality.airport_pagerank(literal_table(spark, [], f"{LINKS}, routes long")).count() == 0
+
+
+def test_task_code_loads_where_the_library_is_not_installed():
+    tasks = cloudpickle.dumps([_advance, _retreat, centrality._pagerank_step, centrality._core_step])
+    script = "import pickle, sys; sys.modules['routeloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=tasks, check=True)
